@@ -46,6 +46,11 @@ def any_infinite(names: Iterable[str]) -> Column:
     return any_of(F.abs(column(name)).eqNullSafe(math.inf) for name in names)
 
 
+def is_drawn(row_hash: Column, share: float) -> Column:
+    """True for about ``share`` of all 64-bit hashes: a draw that no row order can change."""
+    return row_hash <= min(int(2**64 * share), 2**64 - 1) - 2**63
+
+
 def first_case(cases: Mapping[str, Column], otherwise: Column | str | None = None) -> Column:
     """The name of the first case whose condition holds."""
     (name, condition), *later = cases.items()
@@ -57,8 +62,11 @@ def first_case(cases: Mapping[str, Column], otherwise: Column | str | None = Non
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, as a list in the given order."""
-    flagged = [F.when(condition, name) for name, condition in conditions.items()]
-    return F.array_compact(F.array(*flagged).cast("array<string>"))
+    listed = [
+        F.when(condition, F.array(F.lit(name))).otherwise(F.array())
+        for name, condition in conditions.items()
+    ]
+    return F.concat(F.array().cast("array<string>"), *listed)
 
 
 def record(**fields: Column | str | float | None) -> Column:

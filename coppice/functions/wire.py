@@ -32,7 +32,6 @@ TRANSIENT_STATUSES = (429, 500, 503)
 TRANSIENT_ERRORS = ("timeout", "connection")
 
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_NUMBER_TYPE = r"(?:BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
 _ISO_TIMES = {
     "timeZone": "UTC",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS",
@@ -40,6 +39,11 @@ _ISO_TIMES = {
     "dateFormat": "yyyy-MM-dd'T00:00:00.000'",
 }
 
+# White space, strings and numbers as the JSON standard defines them.
+_GAP = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+
 
 def endpoint_of(typed_name: Column) -> Column:
     """The endpoint meant by a typed name: outer white space goes first, then outer slashes."""
@@ -74,6 +78,24 @@ def encode_payload(names: Iterable[str], rows: Column) -> Column:
     return F.concat(F.lit(opening), F.array_join(rows, ","), F.lit(closing))
 
 
+def _tokens(*patterns: str) -> str:
+    """A pattern for these JSON tokens in a row, with any white space around them."""
+    return _GAP.join(["", *patterns, ""])
+
+
+def _list_of(item: str) -> str:
+    return rf"\[(?:{_tokens(item)}(?:,{_tokens(item)})*+)?+{_GAP}\]"
+
+
+def _is_exactly(text: Column, *patterns: str) -> Column:
+    return text.rlike(rf"\A{_tokens(*patterns)}\z")
+
+
+def text_list(text: Column) -> Column:
+    """A JSON list of strings as an array; null for any other text."""
+    return F.when(_is_exactly(text, _list_of(_STRING)), F.from_json(text, "array<string>"))
+
+
 def strict_json(text: Column) -> Column:
     """The text as a variant, or null unless it is exactly one JSON value.
 
@@ -96,34 +118,34 @@ def _has_null(values: Column) -> Column:
     return F.exists(values, lambda value: value.isNull())
 
 
-def _number_or_null(cell: Column) -> Column:
-    is_number = F.schema_of_variant(cell).rlike(rf"\A{_NUMBER_TYPE}")
-    return F.when(is_number, F.try_variant_get(cell, "$", "double"))
+def has_null_cell(rows: Column) -> Column:
+    return F.exists(rows, _has_null)
 
 
-def _text_or_null(element: Column) -> Column:
-    return F.when(F.schema_of_variant(element) == "STRING", element.cast("string"))
+def _is_number(element: Column) -> Column:
+    return F.schema_of_variant(element).rlike(r"\A(?:BIGINT|DOUBLE|DECIMAL)")
 
 
-def _texts(listed: Column) -> Column:
-    texts = F.try_variant_get(listed, "$", "array<string>")
-    only_text = F.schema_of_variant(listed).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(only_text & ~_has_null(texts), texts)
+def _number_or_null(element: Column) -> Column:
+    return F.when(_is_number(element), element.cast("double"))
 
 
-def text_list(text: Column) -> Column:
-    """A JSON list of strings as an array; null for any other text."""
-    return bind(strict_json(text), _texts)
+def _text_or_null(element: Column) -> Column:
+    return F.when(F.schema_of_variant(element) == "STRING", element.cast("string"))
 
 
-def _data_rows(data: Column) -> Column:
-    """Rows of numbers and nulls are cast in one step; only others are examined cell by cell."""
-    numeric = F.schema_of_variant(data).rlike(rf"\AARRAY<(?:VOID|ARRAY<(?:VOID|{_NUMBER_TYPE})>)>")
-    at_once = F.try_variant_get(data, "$", "array<array<double>>")
-    cells = F.try_variant_get(data, "$", "array<array<variant>>")
-    one_by_one = F.transform(cells, lambda row: F.transform(row, _number_or_null))
-    return F.when(numeric, record(rows=at_once, numeric=True)).otherwise(
-        record(rows=one_by_one, numeric=False)
+def _examine_payload(request: Column) -> Column:
+    """``decode_payload`` for any JSON value, cell by cell."""
+    names = F.try_variant_get(request, "$.dataframe_split.columns", "array<variant>")
+    cells = F.try_variant_get(request, "$.dataframe_split.data", "array<array<variant>>")
+    columns = F.transform(names, _text_or_null)
+    return F.when(
+        ~_has_null(columns) & ~_has_null(cells),
+        record(
+            columns=columns,
+            rows=F.transform(cells, lambda row: F.transform(row, _number_or_null)),
+            numeric=F.forall(F.flatten(cells), lambda x: F.is_variant_null(x) | _is_number(x)),
+        ),
     )
 
 
@@ -131,55 +153,46 @@ def decode_payload(payload: Column) -> Column:
     """A payload as ``struct<columns, rows, numeric>``, or null if it is not a request at all.
 
     ``rows`` holds doubles, with null for every cell that is not a JSON number. ``numeric`` says
-    that all cells are numbers or JSON nulls.
+    that all cells are numbers or JSON nulls. Nearly every payload is just that, which a pattern
+    can tell, and is then read straight into its type at a fraction of a variant's cost.
     """
-
-    def parts(request: Column) -> Column:
-        names = F.try_variant_get(request, "$.dataframe_split.columns", "variant")
-        data = F.try_variant_get(request, "$.dataframe_split.data", "variant")
-        return record(columns=bind(names, _texts), data=bind(data, _data_rows))
-
-    def checked(found: Column) -> Column:
-        names, data = found["columns"], found["data"]
-        return F.when(
-            names.isNotNull() & ~_has_null(data["rows"]),
-            record(columns=names, rows=data["rows"], numeric=data["numeric"]),
-        )
-
-    return bind(bind(strict_json(payload), parts), checked)
-
-
-def has_null_cell(rows: Column) -> Column:
-    return F.exists(rows, _has_null)
+    numbers = _list_of(_list_of(f"(?:{_NUMBER}|null)"))
+    table = ('"columns"', ":", _list_of(_STRING), ",", '"data"', ":", numbers)
+    is_plain = _is_exactly(payload, r"\{", '"dataframe_split"', ":", r"\{", *table, r"\}", r"\}")
+    typed = "dataframe_split struct<columns: array<string>, data: array<array<double>>>"
+    plain = bind(
+        F.from_json(payload, typed)["dataframe_split"],
+        lambda found: record(columns=found["columns"], rows=found["data"], numeric=True),
+    )
+    return F.when(is_plain, plain).otherwise(bind(strict_json(payload), _examine_payload))
 
 
 def decode_body(body: Column, labels_only: bool = False) -> Column:
     """A reply's text as ``struct<fault, predictions>``, of which exactly one is null.
 
-    Predictions that are not strings come as compact JSON, or with ``labels_only`` as null. A
-    variant would sort their keys, so their JSON is read from the text once more.
+    Predictions that are not strings come as compact JSON, or with ``labels_only`` as null.
     """
-
-    def listed(found: Column) -> Column:
-        kind = F.schema_of_variant(found)
-        labels = F.try_variant_get(found, "$", "array<string>")
-        if labels_only:
-            mixed = F.transform(F.try_variant_get(found, "$", "array<variant>"), _text_or_null)
-        else:
-            mixed = F.from_json(body, "predictions array<string>")["predictions"]
-        return (
-            F.when(kind == "ARRAY<STRING>", record(fault=None, predictions=labels))
-            .when(kind.startswith("ARRAY<"), record(fault=None, predictions=mixed))
-            .when(found.isNull(), record(fault="missing_predictions", predictions=None))
-            .otherwise(record(fault="not_a_list", predictions=None))
+    labels = _list_of(f"(?:{_STRING}|null)")
+    is_plain = _is_exactly(body, r"\{", '"predictions"', ":", labels, r"\}")
+    as_written = F.from_json(body, "predictions array<string>")["predictions"]
+
+    def examine(reply: Column) -> Column:
+        elements = F.try_variant_get(reply, "$.predictions", "array<variant>")
+        fault = first_case(
+            {
+                "invalid_json": reply.isNull(),
+                "missing_predictions": F.isnull(F.variant_get(reply, "$.predictions", "variant")),
+            },
+            otherwise="not_a_list",
         )
-
-    def decoded(reply: Column) -> Column:
-        return F.when(reply.isNull(), record(fault="invalid_json", predictions=None)).otherwise(
-            bind(F.try_variant_get(reply, "$.predictions", "variant"), listed)
+        predictions = F.transform(elements, _text_or_null) if labels_only else as_written
+        return F.when(elements.isNull(), record(fault=fault, predictions=None)).otherwise(
+            record(fault=None, predictions=predictions)
         )
 
-    return bind(strict_json(body), decoded)
+    return F.when(is_plain, record(fault=None, predictions=as_written)).otherwise(
+        bind(strict_json(body), examine)
+    )
 
 
 def is_answered() -> Column:

@@ -131,10 +131,12 @@ def join_predictions(
     return paired.withColumn("answered", F.col("answered").isNotNull())
 
 
-def attach_predictions(numbered: DataFrame, answers: DataFrame, batch_col: str) -> DataFrame:
+def attach_predictions(
+    numbered: DataFrame, answers: DataFrame, batch_col: str, id_col: str
+) -> DataFrame:
     """Every batch row with its batch's ``outcome``, and its ``prediction`` where that is ok."""
     failed = answers.select(batch_col, F.col("fault").isNotNull().alias("failed"))
-    rows = lookup(numbered, failed, [batch_col], row_id=[batch_col, "row_no"])
+    rows = lookup(numbered, failed, [batch_col], row_id=[id_col])
     outcome = first_case(
         {"no_reply": F.col("failed").isNull(), "failed": F.col("failed"), OK: F.col("answered")},
         otherwise="count_mismatch",

@@ -1,4 +1,10 @@
-"""Fit a random forest with MLlib, with the same result however the input is stored."""
+"""Fit a random forest with MLlib, at a cost that stops growing with the number of rows.
+
+MLlib's trees see a feature only as one of a few dozen bins, so rows with the same label and bins
+are the same to them. Such rows are counted first, in one aggregation, and MLlib is given the
+counts as weights. Every row takes part, but a table with few features shrinks to a bounded number
+of points however long it is.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +13,27 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.values import column, is_finite, names_where
+from coppice.functions.values import column, is_drawn, is_finite
 from coppice.operators.forest import Forest, Node, Tree
 from coppice.operators.prediction import signature_inputs
 from coppice.runtime import checkpoint, collect_bounded, scratch_folder
 
 MAX_CLASSES = 1_000
 
-# The fit's partition count follows from the row count alone, never from the cluster's size.
+# As in MLlib, the bins' edges are quantiles of about this many rows drawn at random.
+ROWS_FOR_EDGES = 10_000
+
+# The fit's partition count follows from the data alone, never from the cluster's size.
 SMALL_FIT_PARTITIONS = 8
-MIN_ROWS_PER_PARTITION = 5_000
-MAX_ROWS_PER_PARTITION = 250_000
+MIN_POINTS_PER_PARTITION = 5_000
+MAX_POINTS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,108 +56,167 @@ class ColumnRoles:
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The forest's shape and seed, and how finely it sees the data.
+
+    Up to ``bootstrap_units`` rows, a tree's bootstrap sample draws single rows. From a longer table
+    it draws blocks of equal rows, none larger than one ``bootstrap_units``-th of the table.
+    """
+
     n_estimators: int = 100
     max_depth: int = 4
     random_state: int = 42
-    max_bins: int = 64
+    max_bins: int = 32
+    bootstrap_units: int = 100_000
+
+
+class _UnwrappedTreesModel(RandomForestClassificationModel):
+    """PySpark would wrap every tree in a Python object, which takes a second and is not needed."""
+
+    trees = None
+
+
+class _Classifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _UnwrappedTreesModel(java_model)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checked rows in a fixed layout. Any number of forests can be fitted on one."""
+    """Binned and weighted rows in a fixed layout. Any number of forests can be fitted on one."""
 
     points: DataFrame
+    edges: Sequence[Sequence[float]]
     signature: tuple[str, ...]
     classes: tuple[str, ...]
     n_rows: int
 
     def fit(self, settings: ForestSettings = ForestSettings()) -> Forest:
         """Gini trees on bootstrap samples, trying ``floor(sqrt(features))`` features per split."""
-        model = RandomForestClassifier(
+        model = _Classifier(
             numTrees=settings.n_estimators,
             maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
             seed=settings.random_state,
+            maxBins=max(map(len, self.edges)) + 1,
+            featureSubsetStrategy=str(math.isqrt(len(self.signature))),
             impurity="gini",
             bootstrap=True,
-            featureSubsetStrategy=str(math.isqrt(len(self.signature))),
+            weightCol="weight",
         ).fit(self.points)
-        trees = _trees_of(self.points.sparkSession, model, len(self.classes))
-        return Forest(self.signature, self.classes, trees)
-
-
-def _partition_count(n_rows: int) -> int:
-    while_small = min(SMALL_FIT_PARTITIONS, math.ceil(n_rows / MIN_ROWS_PER_PARTITION))
-    return max(while_small, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
-
-
-def training_set(rows: DataFrame, roles: ColumnRoles) -> TrainingSet:
-    """Check the rows and lay them out for fitting; missing or infinite values are refused.
+        return Forest(self.signature, self.classes, self._trees_of(model))
+
+    def _trees_of(self, model: RandomForestClassificationModel) -> tuple[Tree, ...]:
+        """Read the nodes from the model's saved form, the one public place with their counts."""
+        spark = self.points.sparkSession
+        path = f"{scratch_folder(spark, 'fit')}/model"
+        model.write().session(spark).save(path)
+        trees = defaultdict(dict)
+        for saved in spark.read.parquet(f"{path}/data").toArrow().to_pylist():
+            trees[saved["treeID"]][saved["nodeData"]["id"]] = self._node_of(saved["nodeData"])
+        return tuple(
+            tuple(node for _, node in sorted(nodes.items())) for _, nodes in sorted(trees.items())
+        )
 
-    MLlib draws its bootstrap samples by partition and position, so a seed alone does not make a
-    fit repeatable. The rows are therefore partitioned and sorted by their id.
-    """
-    signature = tuple(roles.features)
-    inputs = signature_inputs(rows, signature, roles.features)
-    label = roles.label()
-    unfit = {name: F.bool_or(~is_finite(value)) for name, value in zip(signature, inputs)}
-    per_class = rows.groupBy(label.alias("label")).agg(
-        F.count("*").alias("n_rows"), names_where(unfit).alias("unfit")
+    def _node_of(self, saved: dict) -> Node:
+        counts = tuple(int(count) for count in saved["impurityStats"][: len(self.classes)])
+        if saved["leftChild"] < 0:
+            return Node(counts)
+        feature = saved["split"]["featureIndex"]
+        last_left_bin = math.floor(saved["split"]["leftCategoriesOrThreshold"][0])
+        threshold = self.edges[feature][last_left_bin]
+        return Node(counts, feature, threshold, saved["leftChild"], saved["rightChild"])
+
+
+def _class_sizes(examples: DataFrame, signature: Sequence[str]) -> dict[str, int]:
+    """Count the rows per label, in the same pass that refuses missing and infinite values."""
+    fit = [F.every(is_finite(F.get("values", at))) for at in range(len(signature))]
+    per_class = examples.groupBy("label").agg(
+        F.count("*").alias("n_rows"), F.array(*fit).alias("fit")
     )
     found = collect_bounded(per_class, MAX_CLASSES, "classes in the target")
     if not found:
         raise ValueError("There are no rows to train on.")
     if any(entry.label is None for entry in found):
-        raise ValueError(f"The target {roles.target_col!r} has missing values.")
-    offenders = [name for name in signature if any(name in entry.unfit for entry in found)]
+        raise ValueError("The target has missing values.")
+    offenders = [name for at, name in enumerate(signature) if not all(e.fit[at] for e in found)]
     if offenders:
         raise ValueError(f"Features hold missing or infinite values: {offenders}.")
+    return {entry.label: entry.n_rows for entry in found}
+
+
+def _edges(values: np.ndarray, max_bins: int) -> list[float]:
+    """Midpoints between neighbouring values that cut them into bins of about equal size."""
+    distinct, counts = np.unique(values, return_counts=True)
+    midpoints = distinct[:-1] / 2 + distinct[1:] / 2
+    if len(distinct) > max_bins:
+        ranks = np.arange(1, max_bins) * len(values) / max_bins
+        midpoints = midpoints.take(np.searchsorted(counts.cumsum(), ranks), mode="clip")
+    return np.unique(midpoints).tolist() or distinct.tolist()
+
+
+def _count_by_bins(examples: DataFrame, edges: Sequence[Sequence[float]]) -> DataFrame:
+    """``(label, bins, count)``. A value on an edge belongs to the bin below it."""
+    values, bins = ([f"{kind}_{at}" for at in range(len(edges))] for kind in ("value", "bin"))
+    bucketizer = Bucketizer(
+        splitsArray=[[-math.inf, *np.nextafter(own, math.inf), math.inf] for own in edges],
+        inputCols=values,
+        outputCols=bins,
+    )
+    columns = [f"values[{at}] AS {name}" for at, name in enumerate(values)]
+    binned = bucketizer.transform(examples.selectExpr("label", *columns))
+    return binned.groupBy("label", F.array(*bins).cast("array<smallint>").alias("bins")).count()
 
-    classes = sorted(entry.label for entry in found)
-    n_rows = sum(entry.n_rows for entry in found)
-    ids = [column(name) for name in roles.id_cols]
-    laid_out = checkpoint(
-        rows.select(
-            F.struct(*ids).alias("id"),
-            F.array(*inputs).alias("values"),
-            (F.array_position(F.lit(classes), label) - 1).cast("double").alias("label"),
-        )
-        .repartition(_partition_count(n_rows), "id")
-        .sortWithinPartitions("id")
-        .drop("id")
+
+def _lay_out(cells: DataFrame, classes: Sequence[str], block_rows: int, width: int) -> DataFrame:
+    """Turn the counts into points of at most ``block_rows`` rows, in a repeatable order.
+
+    MLlib draws its bootstrap samples by partition and position, so a seed alone does not make a
+    fit repeatable. The points are therefore partitioned and sorted by their content.
+    """
+    blocks = checkpoint(cells).withColumn(
+        "offset", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(block_rows)))
+    )
+    n_points = blocks.count()
+    partitions = max(
+        min(SMALL_FIT_PARTITIONS, math.ceil(n_points / MIN_POINTS_PER_PARTITION)),
+        math.ceil(n_points / MAX_POINTS_PER_PARTITION),
     )
-    # Declaring the sizes saves MLlib a pass over the rows and lifts its limit of 100 classes.
+    identity = ["label", "bins", "offset"]
+    laid_out = checkpoint(blocks.repartition(partitions, *identity).sortWithinPartitions(identity))
+
+    # Declaring the sizes saves MLlib a pass over the points and lifts its limit of 100 classes.
     label_info = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
-    feature_info = {"ml_attr": {"num_attrs": len(signature)}}
-    points = laid_out.select(
-        array_to_vector(F.col("values")).alias("features", metadata=feature_info),
-        F.col("label").alias("label", metadata=label_info),
+    feature_info = {"ml_attr": {"num_attrs": width}}
+    class_no = F.array_position(F.lit(list(classes)), F.col("label")) - 1
+    return laid_out.select(
+        array_to_vector(F.col("bins")).alias("features", metadata=feature_info),
+        class_no.cast("double").alias("label", metadata=label_info),
+        F.least(F.col("count") - F.col("offset"), F.lit(block_rows)).cast("double").alias("weight"),
+    )
+
+
+def training_set(
+    rows: DataFrame, roles: ColumnRoles, settings: ForestSettings = ForestSettings()
+) -> TrainingSet:
+    """Check, bin and count stored rows. The result does not depend on their order or layout."""
+    signature = tuple(roles.features)
+    examples = rows.select(
+        F.xxhash64(*map(column, roles.id_cols)).alias("row_hash"),
+        roles.label().alias("label"),
+        F.array(*signature_inputs(rows, signature, roles.features)).alias("values"),
     )
-    return TrainingSet(points, signature, tuple(classes), n_rows)
+    sizes = _class_sizes(examples, signature)
+    classes, n_rows = tuple(sorted(sizes)), sum(sizes.values())
+
+    drawn = examples.where(is_drawn(F.col("row_hash"), ROWS_FOR_EDGES / n_rows)).select("values")
+    flat = drawn.toArrow()["values"].combine_chunks().flatten().to_numpy()
+    edges = [_edges(values, settings.max_bins) for values in flat.reshape(-1, len(signature)).T]
+
+    block_rows = math.ceil(n_rows / settings.bootstrap_units)
+    points = _lay_out(_count_by_bins(examples, edges), classes, block_rows, len(signature))
+    return TrainingSet(points, edges, signature, classes, n_rows)
 
 
 def fit_forest(
     rows: DataFrame, roles: ColumnRoles, settings: ForestSettings = ForestSettings()
 ) -> Forest:
-    return training_set(rows, roles).fit(settings)
-
-
-def _trees_of(
-    spark: SparkSession, model: RandomForestClassificationModel, class_count: int
-) -> tuple[Tree, ...]:
-    """Read the nodes from the model's saved form, the one public place with their class counts."""
-    path = f"{scratch_folder(spark, 'fit')}/model"
-    model.write().session(spark).save(path)
-    trees = defaultdict(dict)
-    for saved in spark.read.parquet(f"{path}/data").toArrow().to_pylist():
-        data = saved["nodeData"]
-        node = Node(tuple(int(count) for count in data["impurityStats"][:class_count]))
-        if data["leftChild"] >= 0:
-            node = node._replace(
-                feature=data["split"]["featureIndex"],
-                threshold=data["split"]["leftCategoriesOrThreshold"][0],
-                left_node=data["leftChild"],
-                right_node=data["rightChild"],
-            )
-        trees[saved["treeID"]][data["id"]] = node
-    return tuple(tuple(nodes[at] for at in range(len(nodes))) for _, nodes in sorted(trees.items()))
+    return training_set(rows, roles, settings).fit(settings)

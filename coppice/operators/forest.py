@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +29,8 @@ class Node(NamedTuple):
 Tree = tuple[Node, ...]
 
 
-def _leaf_shares(tree: Tree, values: np.ndarray) -> np.ndarray:
-    """The class shares of the leaf each row reaches; a row goes left up to the threshold."""
+def _leaves_reached(tree: Tree, values: np.ndarray) -> np.ndarray:
+    """The leaf that each row ends in; a row goes left up to and including the threshold."""
     leaf_of_row = np.empty(values.shape[1], dtype=np.intp)
     pending = [(0, np.arange(values.shape[1]))]
     while pending:
@@ -41,8 +42,7 @@ def _leaf_shares(tree: Tree, values: np.ndarray) -> np.ndarray:
             goes_left = values[node.feature].take(rows) <= node.threshold
             pending.append((node.left_node, rows.compress(goes_left)))
             pending.append((node.right_node, rows.compress(~goes_left)))
-    counts = np.array([node.counts for node in tree], dtype=float)
-    return (counts / counts.sum(axis=1, keepdims=True)).take(leaf_of_row, axis=0)
+    return leaf_of_row
 
 
 def _cut_tree(tree: Tree, depth: int, at: int = 0, new_at: int = 0) -> Tree:
@@ -83,11 +83,21 @@ class Forest:
     classes: tuple[str, ...]
     trees: tuple[Tree, ...]
 
+    @cached_property
+    def _node_shares(self) -> list[np.ndarray]:
+        counts = [np.array([node.counts for node in tree], dtype=float) for tree in self.trees]
+        return [own / own.sum(axis=1, keepdims=True) for own in counts]
+
+    def _running_totals(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows' summed leaf shares after each tree, in one array that is updated in place."""
+        total = np.zeros((values.shape[1], len(self.classes)))
+        for tree, shares in zip(self.trees, self._node_shares):
+            total += shares.take(_leaves_reached(tree, values), axis=0)
+            yield total
+
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         """Each class's share of the leaf reached, averaged over the trees."""
-        total = np.zeros((values.shape[1], len(self.classes)))
-        for tree in self.trees:
-            total += _leaf_shares(tree, values)
+        *_, total = self._running_totals(values)
         return total / len(self.trees)
 
     def predict(self, values: np.ndarray) -> np.ndarray:
@@ -95,12 +105,8 @@ class Forest:
 
     def staged_classes(self, values: np.ndarray) -> np.ndarray:
         """The winning class's position after one tree, after two, and so on."""
-        total = np.zeros((values.shape[1], len(self.classes)))
-        stages = []
-        for count, tree in enumerate(self.trees, 1):
-            total += _leaf_shares(tree, values)
-            stages.append(winning_class(total / count))
-        return np.stack(stages)
+        totals = enumerate(self._running_totals(values), 1)
+        return np.stack([winning_class(total / count) for count, total in totals])
 
     def cut_to_depth(self, depth: int) -> Forest:
         """The forest that a fit limited to ``depth`` grows, since trees grow from the top down.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 200_000
+from coppice.functions.values import is_drawn
+
+ROWS_PER_SALT = 5_000
+MAX_SALTS = 16_384
 MAX_HOT_KEYS = 256
 PROBE_SHARE = 0.01
 
@@ -16,12 +18,12 @@ _SALT = "_salt"
 
 
 def _hot_keys(rows: DataFrame, key: Column, row_hash: Column) -> dict[int, int]:
-    """The heaviest keys, each with the number of tasks it needs, estimated from a probe."""
-    probe = rows.where(row_hash < int(2**64 * PROBE_SHARE) - 2**63)
-    probed_per_task = ROWS_PER_TASK * PROBE_SHARE
-    heavy = probe.groupBy(key).count().where(F.col("count") > probed_per_task)
-    heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {key_hash: math.ceil(count / probed_per_task) for key_hash, count in heaviest}
+    """The heaviest keys, each with the number of salts it needs, estimated from a probe."""
+    probe = rows.where(is_drawn(row_hash, PROBE_SHARE))
+    salts = F.ceil(F.count("*") / (ROWS_PER_SALT * PROBE_SHARE)).alias("salts")
+    heavy = probe.groupBy(key).agg(salts).where(F.col("salts") > 1)
+    heaviest = heavy.orderBy(F.desc("salts")).limit(MAX_HOT_KEYS).collect()
+    return {key_hash: min(needed, MAX_SALTS) for key_hash, needed in heaviest}
 
 
 def lookup(
@@ -43,15 +45,15 @@ def lookup(
     if not hot:
         return rows.join(table, list(on), how)
 
-    tasks_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     # Both sides must hash a key alike, which takes equal types.
-    table_key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    table_key = F.xxhash64(*[F.col(name).cast(dict(rows.dtypes)[name]) for name in on])
 
-    def tasks(key_hash: Column) -> Column:
-        return F.coalesce(F.try_element_at(tasks_by_key, key_hash), F.lit(1))
+    def salts(key_hash: Column) -> Column:
+        return F.coalesce(F.try_element_at(salts_by_key, key_hash), F.lit(1))
 
-    salted = rows.withColumn(_SALT, F.pmod(row_hash, tasks(key)))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks(table_key) - 1)))
+    salted = rows.withColumn(_SALT, F.pmod(row_hash, salts(key)))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts(table_key) - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 

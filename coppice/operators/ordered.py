@@ -8,7 +8,7 @@ row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -43,22 +43,24 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sum_over(value: Column, frame: Callable[[WindowSpec], WindowSpec]) -> Fold:
+def sum_before(value: Column) -> Fold:
+    """The sum over the group's earlier rows; 0 for the first."""
     return Fold(
         value,
         summary=lambda value, _: F.sum(value),
-        over=lambda value, window: F.sum(value).over(frame(window)),
+        over=lambda value, window: F.sum(value).over(_earlier(window)),
         combine=lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried),
     )
 
 
-def sum_before(value: Column) -> Fold:
-    """The sum over the group's earlier rows; 0 for the first."""
-    return _sum_over(value, _earlier)
-
-
 def group_sum(value: Column) -> Fold:
-    return _sum_over(value, _whole)
+    """The sum over all of the group's rows."""
+    return Fold(
+        value,
+        summary=lambda value, _: F.sum(value),
+        over=lambda value, window: F.sum(value).over(_whole(window)),
+        combine=lambda inside, carried: F.coalesce(carried, inside),
+    )
 
 
 def row_index() -> Fold:
@@ -90,35 +92,46 @@ def previous(value: Column) -> Fold:
     )
 
 
+def _carries(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """For each piece of a group that spans slices, what the group's other pieces add to it."""
+    summaries = sliced.groupBy(_SLICE, *by).agg(
+        *[fold.summary(fold.value, F.struct(*order)).alias(name) for name, fold in folds.items()]
+    )
+    across = Window.partitionBy(*by).orderBy(_SLICE)
+    carry = F.struct(*[fold.over(F.col(name), across).alias(name) for name, fold in folds.items()])
+    spans_slices = F.count("*").over(_whole(across)) > 1
+    return summaries.select(
+        F.struct(_SLICE, *by).alias(_PIECE), F.when(spans_slices, carry).alias(_CARRY)
+    ).dropna()
+
+
 def scan_in_order(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: Fold
 ) -> DataFrame:
     """Add one column per fold, going through each group in ascending ``order``.
 
     ``order`` must tell a group's rows apart. The slices are checkpointed because their bounds
-    come from a sample, and both readers below have to see the same ones.
+    come from a sample, and the window and the summaries have to see the same ones.
     """
     sliced = checkpoint(
         rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
     )
-    piece = F.struct(_SLICE, *by).alias(_PIECE)
+    slices = sliced.rdd.getNumPartitions()
     inside = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    across = Window.partitionBy(*by).orderBy(_SLICE)
-
-    summaries = sliced.groupBy(_SLICE, *by).agg(
-        *[fold.summary(fold.value, F.struct(*order)).alias(name) for name, fold in folds.items()]
-    )
-    carried = [fold.over(F.col(name), across).alias(name) for name, fold in folds.items()]
-    spans_slices = F.count("*").over(_whole(across)) > 1
-    carries = summaries.select(piece, F.when(spans_slices, F.struct(*carried)).alias(_CARRY))
-
-    scanned = sliced.select(
-        "*", piece, *[fold.over(fold.value, inside).alias(name) for name, fold in folds.items()]
+    # Placed by id, each slice gets a task of its own; hashing would put several in the same one.
+    scanned = sliced.repartitionById(max(1, slices), _SLICE).withColumns(
+        {name: fold.over(fold.value, inside) for name, fold in folds.items()}
     )
-    # Only a slice's first and last group can span slices: at most two rows per shuffle partition.
-    stitched = scanned.join(F.broadcast(carries.where(F.col(_CARRY).isNotNull())), _PIECE, "left")
-    return stitched.withColumns(
-        {name: fold.combine(F.col(name), F.col(_CARRY)[name]) for name, fold in folds.items()}
+    carried = dict.fromkeys(folds, F.lit(None))
+    if slices > 1:
+        # Only a slice's first and last group can span slices, so this is two rows per slice.
+        carries = F.broadcast(_carries(sliced, by, order, folds))
+        scanned = scanned.withColumn(_PIECE, F.struct(_SLICE, *by)).join(carries, _PIECE, "left")
+        carried = {name: F.col(_CARRY)[name] for name in folds}
+    return scanned.withColumns(
+        {name: fold.combine(F.col(name), carried[name]) for name, fold in folds.items()}
     ).drop(_SLICE, _PIECE, _CARRY)
 
 

@@ -113,3 +113,6 @@ def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run each endpoint should serve: its current one, or a comparable run that beats it."""
     store = RunStore(spark, scratch_folder(spark, "promotion"))
     return choose_served_runs(store, ModelRegistry(spark, data_dir), load(spark, data_dir, "runs"))
+
+
+JOBS = (experiment_get_or_create, run_log, model_promotion)

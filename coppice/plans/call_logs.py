@@ -43,7 +43,7 @@ def judged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_measurements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The requested measurements with their place in their request, and the given columns."""
-    rows = load(spark, data_dir, "measurements", distinct=True)
+    rows = load(spark, data_dir, "measurements", F.col(BATCH).isNotNull(), distinct=True)
     return batches.number_batch_rows(
         rows.select("measurement_id", BATCH, *columns), BATCH, "measurement_id"
     )
@@ -107,7 +107,8 @@ def failure_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested measurement with its prediction from the last reply, if the counts match."""
     answers = checkpoint(batches.last_answers(load(spark, data_dir, "replies"), BATCH))
-    attached = batches.attach_predictions(numbered_measurements(spark, data_dir), answers, BATCH)
+    numbered = numbered_measurements(spark, data_dir)
+    attached = batches.attach_predictions(numbered, answers, BATCH, "measurement_id")
     return attached.select(
         "measurement_id", BATCH, F.col("row_no").cast("int"), "outcome", "prediction"
     )
@@ -191,3 +192,14 @@ def retry_plan(spark: SparkSession, data_dir: str, retry: RetryPolicy = RetryPol
         .where(~F.col("answered"))
         .select(BATCH, attempts, action.alias("action"), next_at.alias("next_at"))
     )
+
+
+JOBS = (
+    row_arity_check,
+    request_signature_check,
+    response_decode,
+    failure_classify,
+    prediction_attach,
+    logged_call_results,
+    retry_plan,
+)

@@ -144,3 +144,6 @@ def confirmed_label_merge(spark: SparkSession, data_dir: str, batches: int = 2)
     for batch in range(batches):
         labelled.merge(confirmations.where(batch_no == batch), measurements)
     return labelled.read()
+
+
+JOBS = (dataset_release, confirmed_label_merge)

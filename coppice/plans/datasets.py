@@ -142,3 +142,15 @@ def split_summary(spark: SparkSession, data_dir: str, test_size: float = 0.2) ->
             is_splittable().alias("splittable"),
         )
     )
+
+
+JOBS = (
+    validate_dataset,
+    null_profile,
+    dataset_summary,
+    class_distribution,
+    head_rows,
+    feature_distribution,
+    stratified_split,
+    split_summary,
+)

@@ -210,3 +210,14 @@ def served_stored_parity(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_rows") > 0)
         .withColumn("agrees", F.col("served_label") == F.col("stored_label"))
     )
+
+
+JOBS = (
+    endpoint_model_history,
+    endpoint_health_daily,
+    endpoint_outages,
+    cold_start_impact,
+    approx_latency_percentiles,
+    served_quality,
+    served_stored_parity,
+)

@@ -172,3 +172,16 @@ def run_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             specimens_where(a["prediction"] != b["prediction"]).alias("n_disagree"),
         )
     )
+
+
+JOBS = (
+    confusion_matrix,
+    accuracy,
+    weighted_prf,
+    split_metrics,
+    classification_report,
+    evaluation_export,
+    bootstrap_accuracy_interval,
+    misclassified_specimens,
+    run_pair_comparison,
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.functions.values import all_finite
+from coppice.functions.values import all_finite, finite_or_null, record
 from coppice.operators.quantiles import count_up_to, value_at, value_ranks
 from coppice.operators.reshape import finite_values
 from coppice.runtime import checkpoint
@@ -80,17 +80,24 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's range and rough quantiles per feature, to spot wrong units and bad gauges."""
     percents = (5, 50, 95)
-    sketch = F.percentile_approx("value", [p / 100 for p in percents], QUANTILE_SKETCH_ACCURACY)
-    measurements = load(spark, data_dir, "measurements", spread=True)
-    return (
-        finite_values(measurements, ["site_id"], MEASURE_COLUMNS)
-        .groupBy("site_id", "feature")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            *[sketch[at].alias(f"p{percent:02d}") for at, percent in enumerate(percents)],
+
+    def summary(feature: str) -> Column:
+        value = finite_or_null(F.col(feature))
+        sketch = F.percentile_approx(value, [p / 100 for p in percents], QUANTILE_SKETCH_ACCURACY)
+        return record(
+            feature=feature,
+            n_values=F.count(value),
+            min_value=F.min(value),
+            max_value=F.max(value),
+            **{f"p{percent:02d}": sketch[at] for at, percent in enumerate(percents)},
         )
+
+    return (
+        load(spark, data_dir, "measurements", spread=True)
+        .groupBy("site_id")
+        .agg(F.array(*map(summary, MEASURE_COLUMNS)).alias("features"))
+        .select("site_id", F.inline("features"))
+        .where(F.col("n_values") > 0)
     )
 
 
@@ -117,3 +124,6 @@ def approx_distinct_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("all"), F.zeroifnull(F.sum("n_rows")), *[F.hll_union_agg(name) for name in counted]
     )
     return daily.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
+
+
+JOBS = (feature_drift, approx_feature_quantiles, approx_distinct_inputs)

@@ -46,12 +46,12 @@ MAX_ROWS_PER_PAYLOAD = 100_000
 ROWS_PER_COMMIT = 50_000_000
 
 
-def _in_waves(rows: DataFrame, key: list[str], n_rows: int, rows_per_wave: int) -> list[DataFrame]:
+def _in_waves(rows: DataFrame, key: Column, n_rows: int, rows_per_wave: int) -> list[DataFrame]:
     """Deal stored rows into parts that can each be read, sent and committed alone."""
     waves = math.ceil(n_rows / rows_per_wave)
     if waves <= 1:
         return [rows] * waves
-    dealt = rows.withColumn("_wave", F.pmod(F.xxhash64(*key), F.lit(waves)))
+    dealt = rows.withColumn("_wave", F.pmod(F.xxhash64(key), F.lit(waves)))
     path = f"{scratch_folder(rows.sparkSession, 'waves')}/rows"
     stored = write_and_read(dealt.hint("rebalance", "_wave"), path, partition_by="_wave")
     return [stored.where(F.col("_wave") == wave).drop("_wave") for wave in range(waves)]
@@ -97,7 +97,6 @@ def remote_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_within_capacity(
     rows: DataFrame,
-    id_col: str,
     output: str,
     endpoint: Endpoint,
     columns: Mapping[str, str] | None = None,
@@ -117,8 +116,9 @@ def score_within_capacity(
         paced = capacity.pace(endpoint)
         return score_remotely(callers, paced, columns, retry=retry, failure_col="failure")
 
+    rows = checkpoint(rows)
     table = Table(rows.sparkSession, output, scored(rows).schema.toDDL())
-    waves = _in_waves(rows, [id_col], rows.count(), rows_per_commit)
+    waves = _in_waves(rows, F.to_json(F.struct("*")), rows.count(), rows_per_commit)
     for number, wave in enumerate(waves):
         table.append(scored(wave), token=f"{number}-of-{len(waves)}")
     return table.read()
@@ -135,7 +135,6 @@ def live_endpoint_score(
     capacity = Capacity() if endpoint else Capacity(concurrent_calls=8, calls_per_second=800)
     scored = score_within_capacity(
         load(spark, data_dir, "measurements", distinct=True),
-        "measurement_id",
         scratch_folder(spark, "live"),
         endpoint or stand_ins.behind_https(stand_ins.petal_rule),
         MEASURES,
@@ -230,7 +229,7 @@ def resume_scoring(
     done = _settled_calls(log.read()).where(F.col("fault").isNull())
     pending = to_send.join(done, part, "left_anti")
     n_pending = pending.agg(F.zeroifnull(F.sum(F.size("ids")))).first()[0]
-    for wave in _in_waves(pending, part, n_pending, rows_per_commit):
+    for wave in _in_waves(pending, F.struct(*part), n_pending, rows_per_commit):
         log.append(send_payloads(wave, endpoint))
 
     good_first = F.struct(F.col("fault").isNotNull(), "called_at")
@@ -314,3 +313,14 @@ def train_serve_score(spark: SparkSession, data_dir: str) -> DataFrame:
     both = prediction.with_prediction(served, run.evaluation.forest, MEASURES, "direct")
     same = F.col("prediction").eqNullSafe(F.col("direct")).alias("same_as_direct")
     return both.select("measurement_id", "site_id", "prediction", same)
+
+
+JOBS = (
+    request_batches,
+    remote_score,
+    live_endpoint_score,
+    remote_score_requests,
+    remote_score_resume,
+    remote_score_with_retries,
+    train_serve_score,
+)

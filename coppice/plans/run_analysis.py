@@ -182,3 +182,13 @@ def run_config_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         (f1 - before["f1"]).alias("f1_change"),
         F.coalesce(f1 > F.col("best_so_far"), F.lit(True)).alias("new_best"),
     )
+
+
+JOBS = (
+    run_leaderboard,
+    run_overfit_gap,
+    run_reproducibility,
+    run_record_audit,
+    hyperparameter_summary,
+    run_config_diff,
+)

@@ -132,3 +132,6 @@ def run_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     runs.add_runs(load(spark, data_dir, "runs"))
     runs.merge(load(spark, data_dir, "run_updates"))
     return runs.entries()
+
+
+JOBS = (run_update_merge,)

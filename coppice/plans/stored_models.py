@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.values import record
@@ -21,8 +21,8 @@ from coppice.sources.models import MAX_MODELS, ModelRegistry
 from coppice.sources.tables import Table, write_and_read
 
 
-def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "measurements", distinct=True, spread=True)
+def _measurements(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    return load(spark, data_dir, "measurements", where, distinct=True, spread=True)
 
 
 def _with_each_prediction(rows: DataFrame, forests: dict[int, Forest]) -> DataFrame:
@@ -149,7 +149,7 @@ def backfill_predictions(
     )
     if only_date:
         routes = routes.where(F.col("request_date") == only_date)
-    requested = _measurements(spark, data_dir).dropna(subset=["request_id"])
+    requested = _measurements(spark, data_dir, F.col("request_id").isNotNull())
     how = "inner" if only_date else "left"
     routed = lookup(requested, routes, ["request_id"], how, row_id=["measurement_id"])
     forests = registry.forests(registry.periods())
@@ -166,3 +166,15 @@ def score_with_active_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested measurement with the label its endpoint's model of the day would give it."""
     output = scratch_folder(spark, "backfill")
     return backfill_predictions(spark, data_dir, output).drop("request_date")
+
+
+JOBS = (
+    model_reload_score,
+    signature_conform,
+    class_probabilities,
+    stored_model_evaluate,
+    model_swap_impact,
+    tree_count_curve,
+    permutation_importance,
+    score_with_active_model,
+)

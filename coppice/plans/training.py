@@ -37,7 +37,7 @@ from coppice.sources.catalog import (
     load,
     trainable_specimens,
 )
-from coppice.sources.csv_folder import read_all_files
+from coppice.sources.csv_folder import read_files, unread_files
 from coppice.sources.tables import Table, write_and_read
 from coppice.sources.tracking import RunStore
 
@@ -51,35 +51,40 @@ def train_from_folder(
     store: RunStore,
     settings: RunSettings = RunSettings(),
     features: Sequence[str] = tuple(MEASURES),
-    expected: DataFrame | None = None,
+    manifest: DataFrame | None = None,
 ) -> tuple[Run, DataFrame]:
     """Train on the pooled rows of a folder's fit files; returns the run and every file's verdict.
 
-    A file is fit if it passes all rules and has exactly the given features, all finite. The others
-    are listed with the reason under ``rejected_files`` in the store, as is any ``name`` in
-    ``expected`` that is not in the folder.
+    A file is fit if it passes all rules and has exactly the given features, all finite. Before the
+    fit, all verdicts are written to ``file_verdicts`` in the store, with the offending columns.
+    With a ``manifest`` they include the files that should be in the folder and are not.
     """
-    found = read_all_files(store.spark, folder, expected)
-    judged = judge_files(found, FILE_ID_COLUMN, FILE_TARGET_COLUMN, features)
-    judged = checkpoint(judged.hint("rebalance"))
-    is_fit = F.col("verdict") == VALID
-    verdicts = "name string, verdict string, offenders array<string>"
-    Table(store.spark, f"{store.root}/rejected_files", verdicts).replace(judged.where(~is_fit))
+    spark = store.spark
+
+    def judge(found: DataFrame) -> DataFrame:
+        return judge_files(found, FILE_ID_COLUMN, FILE_TARGET_COLUMN, features)
+
+    judged = checkpoint(judge(read_files(spark, folder)).hint("rebalance"))
+    verdicts = Table(
+        spark, f"{store.root}/file_verdicts", "name string, verdict string, offenders array<string>"
+    )
+    verdicts.replace(judged.union(judge(unread_files(folder, judged, manifest))))
 
     sources = {name: f"feature_{at}" for at, name in enumerate(features)}
-    cells = named_cells(judged.where(is_fit), ["name"], {**sources, FILE_TARGET_COLUMN: "label"})
+    fit = judged.where(F.col("verdict") == VALID)
+    cells = named_cells(fit, ["name"], {**sources, FILE_TARGET_COLUMN: "label"})
     values = [F.col(source).cast("double") for source in sources.values()]
     rows = cells.select("name", "row_no", *values, "label").hint("rebalance")
     run = trainer.train(rows, ColumnRoles(["name", "row_no"], "label", sources), store, settings)
-    return run, judged.select("name", "verdict", "offenders")
+    return run, verdicts.read()
 
 
 def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all fit uploads, and return each side's size and metrics as they were recorded."""
     work = scratch_folder(spark, "train-from-csv")
     store, settings = RunStore(spark, f"{work}/store"), RunSettings(dataset_version="uploads")
-    expected = restore_uploads(spark, data_dir, f"{work}/uploads")
-    run, verdicts = train_from_folder(f"{work}/uploads", store, settings, expected=expected)
+    manifest = restore_uploads(spark, data_dir, f"{work}/uploads")
+    run, verdicts = train_from_folder(f"{work}/uploads", store, settings, manifest=manifest)
     is_fit = F.col("verdict") == VALID
     accepted, rejected = verdicts.agg(F.count_if(is_fit), F.count_if(~is_fit)).first()
     sides = [
@@ -327,3 +332,16 @@ def predict_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def gini_tree_grow(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact tree of depth 4 on the whole catalogue, as a baseline that a person can read."""
     return grow_exact_tree(trainable_specimens(spark, data_dir), "species", MEASURE_COLUMNS)
+
+
+JOBS = (
+    train_from_csv,
+    train_evaluate,
+    train_each_dataset_version,
+    train_wide_table,
+    train_rerun_after_stop,
+    model_save,
+    forest_fit,
+    predict_append,
+    gini_tree_grow,
+)

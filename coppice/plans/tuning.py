@@ -85,7 +85,7 @@ def search_forest_sizes(
     """
     spark = store.spark
     sides, experiment = trainer.prepare(rows, roles, store, settings)
-    training_rows = training_set(trainer.training_side(sides), roles)
+    training_rows = training_set(trainer.training_side(sides), roles, settings.forest)
 
     def runs_with(n_estimators: int) -> list[dict]:
         deepest = settings.with_forest(n_estimators=n_estimators, max_depth=max(depths))
@@ -169,7 +169,7 @@ def grow_until_stable(
     Each step keeps the trees it has and fits only the additional ones, from a seed of their own.
     """
     sides, experiment = trainer.prepare(rows, roles, store, settings)
-    training_rows = training_set(trainer.training_side(sides), roles)
+    training_rows = training_set(trainer.training_side(sides), roles, settings.forest)
     tested = sides.where(F.col("split") == TEST).withColumn("before", F.lit(None).cast("string"))
     prediction = F.col("prediction")
 
@@ -219,8 +219,7 @@ def _split_by_time(spark: SparkSession, data_dir: str, test_after: datetime) ->
     """The usable specimens and confirmed measurements; those received later are the test side."""
     is_recent = F.col("received_at") > timestamp_literal(test_after)
     confirmed = (
-        load(spark, data_dir, "measurements", distinct=True)
-        .where(all_finite(MEASURE_COLUMNS))
+        load(spark, data_dir, "measurements", all_finite(MEASURE_COLUMNS), distinct=True)
         .join(confirmed_labels(load(spark, data_dir, "confirmations")), "measurement_id")
         .select(
             F.lit("measurement").alias("source"),
@@ -276,3 +275,12 @@ def retrain_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
         """train_rows bigint, test_rows bigint, stored_model_id bigint, stored_accuracy double,
         new_accuracy double, promote boolean""",
     )
+
+
+JOBS = (
+    cross_validate,
+    hyperparameter_search,
+    seed_sensitivity,
+    forest_grow_until_stable,
+    retrain_challenger,
+)

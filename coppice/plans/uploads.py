@@ -25,11 +25,11 @@ FILE_COLUMNS = {FILE_ID_COLUMN: "id_text", **MEASURES, FILE_TARGET_COLUMN: "spec
 
 
 def restore_uploads(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Put every upload in ``folder`` as ``<file_id>.csv``; returns the names that belong there."""
+    """Put every upload in ``folder`` as ``<file_id>.csv``; returns their names and sizes."""
     uploads = load(spark, data_dir, "csv_files", spread=True)
     named = uploads.select(F.concat("file_id", F.lit(".csv")).alias("name"), "content")
     write_files(named, folder)
-    return named.select("name")
+    return named.select("name", F.octet_length("content").alias("n_bytes"))
 
 
 def scan_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -137,3 +137,6 @@ def dataset_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     changed = F.col("lines_added") + F.col("lines_removed") > 0
     return replacements.join(differences, "file_id").withColumn("changed", changed)
+
+
+JOBS = (csv_scan, csv_schema_infer, csv_validate, feature_projection, dataset_change_audit)

@@ -51,18 +51,18 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-# Rows that agree in these columns are exact copies, left by at-least-once delivery.
-IDENTITY = {
-    "specimens": ["specimen_id"],
-    "measurements": ["measurement_id"],
-    "requests": ["request_id"],
-    "replies": ["reply_id"],
-    "confirmations": ["confirmation_id"],
-    "run_updates": ["update_id"],
-    "run_predictions": ["run_id", "specimen_id"],
+# Rows that agree in this column and in their texts are copies, left by at-least-once delivery.
+ROW_IDS = {
+    "specimens": "specimen_id",
+    "measurements": "measurement_id",
+    "requests": "request_id",
+    "replies": "reply_id",
+    "confirmations": "confirmation_id",
+    "run_updates": "update_id",
+    "run_predictions": "specimen_id",
 }
 
-SMALL_BYTES_PER_CORE = 16 << 20
+SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -70,9 +70,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(
-    spark: SparkSession, data_dir: str, name: str, *, distinct: bool = False, spread: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    where: Column | None = None,
+    *,
+    distinct: bool = False,
+    spread: bool = False,
 ) -> DataFrame:
-    """Read a table under its declared schema.
+    """Read a table, or its rows that meet ``where``, under its declared schema.
 
     ``distinct`` keeps one of each row's copies. ``spread`` is for jobs that work hard on every
     row: a table too small to occupy all cores is dealt out to them, and a larger one is left as
@@ -80,8 +86,12 @@ def load(
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if where is not None:
+        rows = rows.where(where)
     if distinct:
-        rows = rows.dropDuplicates(IDENTITY[name])
+        # Copies agree in their texts too. As keys these can be hashed; as values they force a sort.
+        texts = [column for column, kind in rows.dtypes if kind == "string"]
+        rows = rows.dropDuplicates([ROW_IDS[name], *texts])
     cores = spark.sparkContext.defaultParallelism
     if spread and files.size_in_bytes(spark, path) < cores * SMALL_BYTES_PER_CORE:
         rows = rows.repartition(cores)
@@ -90,5 +100,5 @@ def load(
 
 def trainable_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct specimens that have a label and four finite measures."""
-    specimens = load(spark, data_dir, "specimens", distinct=True, spread=True)
-    return specimens.where(F.col("species").isNotNull() & all_finite(MEASURE_COLUMNS))
+    usable = F.col("species").isNotNull() & all_finite(MEASURE_COLUMNS)
+    return load(spark, data_dir, "specimens", usable, distinct=True, spread=True)

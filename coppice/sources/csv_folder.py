@@ -67,21 +67,20 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(name.alias("name"), F.col("content").cast("string"))
 
 
-def read_all_files(spark: SparkSession, folder: str, expected: DataFrame | None = None) -> DataFrame:
-    """``read_files`` plus the files that a scan cannot see, so that they can be reported.
+def unread_files(folder: str, read: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """``(name, content)`` of the files that ``read_files`` gave no row for, to be reported too.
 
-    A file of no bytes has empty content. A ``name`` in ``expected`` that is not in the folder has
-    null content.
+    A file of no bytes has empty content, and a file that is not in the folder has null content.
+    ``manifest`` lists the ``name`` and ``n_bytes`` of the files that belong there; without it the
+    folder is listed.
     """
-    found = read_files(spark, folder)
-    uris = local_frame(spark, [{"uri": uri} for uri in found.inputFiles()], "uri string")
-    listed = uris.select(_name_within(files.full_uri(spark, folder), F.col("uri")).alias("name"))
-    empty = listed.join(found.select("name"), "name", "left_anti").withColumn("content", F.lit(""))
-    everything = found.unionByName(empty)
-    if expected is None:
-        return everything
-    absent = expected.select("name").join(listed, "name", "left_anti")
-    return everything.unionByName(absent, allowMissingColumns=True)
+    spark = read.sparkSession
+    if manifest is None:
+        uris = [{"uri": uri} for uri in read_files(spark, folder).inputFiles()]
+        name = _name_within(files.full_uri(spark, folder), F.col("uri")).alias("name")
+        manifest = local_frame(spark, uris, "uri string").select(name, F.lit(0).alias("n_bytes"))
+    content = F.when(F.col("n_bytes") == 0, "").alias("content")
+    return manifest.join(read, "name", "left_anti").select("name", content)
 
 
 def read_csv_table(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:

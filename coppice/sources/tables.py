@@ -164,7 +164,8 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        self.log.replace(self.read())
+        """Store the fold in key order, so that a read of some keys can skip most files."""
+        self.log.replace(self.read().orderBy(self.key))
 
     def read(self) -> DataFrame:
         return self.merge(self.log.history(), self.key)

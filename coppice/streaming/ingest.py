@@ -71,3 +71,6 @@ class UploadIngest(MergingJob):
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the latest accepted upload of every file; a rejected upload replaces nothing."""
     return replay(UploadIngest(spark, scratch_folder(spark, "stream-ingest")), data_dir)
+
+
+JOBS = (stream_csv_ingest,)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from coppice.runtime import map_concurrently, scratch_folder
+from coppice.runtime import checkpoint, map_concurrently, scratch_folder
 from coppice.sources import files
 from coppice.sources.catalog import SCHEMAS, load
 
@@ -35,6 +35,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{state}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
@@ -89,16 +90,12 @@ class MergingJob(StreamJob):
 
     @abstractmethod
     def merge(self, batch: DataFrame, token: str) -> None:
-        """Bring the tables up to date with one non-empty batch of the transformed stream."""
+        """Bring the tables up to date with one batch of the transformed stream."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             # Stateful operators must run once and to the end, even if every write is skipped.
-            try:
-                if batch.persist().count():
-                    self.merge(batch, f"batch{batch_id}")
-            finally:
-                batch.unpersist()
+            self.merge(checkpoint(batch), f"batch{batch_id}")
 
         stream = self.transform(*streams)
         return stream.writeStream.outputMode(self.output_mode).foreachBatch(each_batch)

@@ -108,3 +108,6 @@ def stream_live_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     measurements = load(spark, data_dir, "measurements")
     job = LiveConfusion(spark, scratch_folder(spark, "stream-confusion"), measurements, forest)
     return replay(job, data_dir)
+
+
+JOBS = (stream_best_run, stream_live_confusion)

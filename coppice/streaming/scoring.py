@@ -86,3 +86,6 @@ def stream_remote_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct measurement, scored on arrival by an endpoint; redeliveries cost no call."""
     job = RemoteScoring(spark, scratch_folder(spark, "stream-remote"), stand_ins.petal_rule)
     return replay(job, data_dir)
+
+
+JOBS = (stream_score, stream_remote_score)

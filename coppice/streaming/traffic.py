@@ -188,3 +188,6 @@ class ReplyMatching(MergingJob):
 def stream_reply_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request, and whether a successful answer came within 60 seconds of its creation."""
     return replay(ReplyMatching(spark, scratch_folder(spark, "stream-match")), data_dir)
+
+
+JOBS = (stream_input_quality, stream_failure_windows, stream_reply_match)
