@@ -24,6 +24,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _OPENING = rf'(?:"{_INSIDE_QUOTES}"|(?!"))'
 _CELL = rf"{_OPENING}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
+_NEXT_RECORD = rf"(?:\r?\n)*+(?!\z){_RECORD}(?:\r?\n|\z)"
 
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _NUMBER = r"(?i)\A *+[+-]?(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?) *+\z"
@@ -40,13 +41,15 @@ def _non_empty(texts: Column) -> Column:
     return F.array_remove(texts, "")
 
 
-def _split_lines(text: Column) -> Column:
+def lines(text: Column) -> Column:
+    """The non-empty physical lines of a text, whatever their endings; quotes mean nothing."""
     return _non_empty(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"))
 
 
-def lines(content: Column) -> Column:
-    """The non-empty physical lines of a file, whatever their endings; quotes mean nothing."""
-    return _split_lines(_terminated(content))
+def line_blocks(content: Column, lines_per_block: int) -> Column:
+    """A file without its byte-order mark, cut into texts of so many physical lines."""
+    pattern = rf"\G((?:[^\n]*+\n){{1,{lines_per_block}}}+)"
+    return F.regexp_extract_all(_terminated(content), F.lit(pattern))
 
 
 def _unquoted(cell: Column) -> Column:
@@ -65,7 +68,7 @@ def records(content: Column) -> Column:
     """A file's header and rows as lists of cells; null if it is null or a quote never closes."""
 
     def cut(text: Column) -> Column:
-        plain = F.transform(_split_lines(text), lambda line: F.split(line, ","))
+        plain = F.transform(lines(text), lambda line: F.split(line, ","))
         logical_lines = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})\r?\n"))
         quoted = F.transform(_non_empty(logical_lines), _quoted_cells)
         quotes_close = text.rlike(rf"\A(?:{_RECORD}\r?\n)*+\z")
@@ -74,6 +77,17 @@ def records(content: Column) -> Column:
     return bind(_terminated(content), cut)
 
 
+def heading(content: Column) -> Column:
+    """A file's text up to the end of its header."""
+    return F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}?+{_NEXT_RECORD}", 0)
+
+
+def parts(content: Column, records_per_part: int) -> Column:
+    """The text cut after every so many records. Whatever is no record becomes a last part."""
+    full_part = rf"(?:\A{_BYTE_ORDER_MARK})?+(?:{_NEXT_RECORD}){{1,{records_per_part}}}+"
+    return F.regexp_extract_all(content, F.lit(rf"(?s)\G({full_part}|.++)"))
+
+
 def position(header: Column, name: str) -> Column:
     """Where the first column of that name stands, from 0; -1 if there is none."""
     return (F.array_position(header, name) - 1).cast("int")

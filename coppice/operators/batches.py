@@ -19,7 +19,9 @@ OK = "ok"
 def number_batch_rows(rows: DataFrame, batch_col: str, id_col: str) -> DataFrame:
     """The rows that belong to a batch, with ``row_no`` from 0 in id order and ``batch_rows``."""
     batched = rows.where(F.col(batch_col).isNotNull())
-    return scan_in_order(batched, [batch_col], [id_col], row_no=row_index(), batch_rows=group_size())
+    return scan_in_order(
+        batched, [batch_col], [id_col], row_no=row_index(), batch_rows=group_size()
+    )
 
 
 def pack_batches(
@@ -69,7 +71,7 @@ def shape_fault(request: Column) -> Column:
 def check_shapes(requests: DataFrame, batch_col: str) -> DataFrame:
     """Each ``payload``'s verdict, its width, and how many of its rows have another."""
     request = F.col("request")
-    return requests.select(batch_col, wire.decode_payload(F.col("payload")).alias("request")).select(
+    return requests.withColumn("request", wire.decode_payload(F.col("payload"))).select(
         batch_col,
         F.coalesce(shape_fault(request), F.lit(OK)).alias("verdict"),
         F.array_size(request["columns"]).alias("n_columns"),
@@ -127,7 +129,8 @@ def join_predictions(
         F.posexplode_outer("predictions").alias("row_no", "prediction"),
         F.lit(True).alias("answered"),
     )
-    paired = numbered.join(elements, [batch_col, "batch_rows", "row_no"], how)
+    # Spark takes the elements to be as few as the replies, and must not broadcast them for that.
+    paired = numbered.join(elements.hint("merge"), [batch_col, "batch_rows", "row_no"], how)
     return paired.withColumn("answered", F.col("answered").isNotNull())
 
 

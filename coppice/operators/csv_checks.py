@@ -1,22 +1,27 @@
-"""Judge and unpack CSV files held one per row, in a ``content`` column.
+"""Judge and unpack CSV files held one per row, in a ``content`` column with a unique ``key``.
 
-A file is accepted or rejected whole. Its verdict is computed in the row that holds it, so going
-from text to checked, typed rows takes no shuffle.
+A file is accepted or rejected whole. For a file of ordinary size the verdict is computed in the
+row that holds it, with no shuffle. A long file is cut into parts that are examined by many tasks,
+and what they find is merged and handed back to every part. Results therefore have one row per
+part, and ``part_no`` 0 stands for the file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions import csv_text
-from coppice.functions.values import bind, is_finite, record
+from coppice.functions.values import bind, first_case, is_finite, record
 from coppice.operators.reshape import with_computed
 from coppice.operators.validation import rule_error
 
 VALID = "valid"
+LONG_FILE_BYTES = 1 << 20
+RECORDS_PER_PART = 10_000
 
 # The verdicts that stand for one of the validation rules.
 _BROKEN_RULE = {
@@ -29,88 +34,145 @@ _BROKEN_RULE = {
 }
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``found``, ``header`` and ``rows``.
+class _Fact(NamedTuple):
+    """Something found in one part's ``header`` and ``rows``, and how parts add up to a file."""
+
+    of_part: Column
+    merge: Callable[[str], Column]
 
-    The last two are null for a file that was not found, has a quote that never closes, or has a
-    row longer than its header.
-    """
 
+def _with_cells(parts: DataFrame) -> DataFrame:
     def divide(records: Column) -> Column:
         header = F.coalesce(F.get(records, 0), F.array())
-        rows = F.slice(records, 2, F.size(records))
-        too_long = F.exists(records, lambda cells: F.size(cells) > F.size(header))
-        return F.when(~too_long, record(header=header, rows=rows))
+        return record(header=header, rows=F.slice(records, 2, F.array_size(records)))
+
+    table = bind(csv_text.records(F.concat("_heading", "content")), divide)
+    return parts.select("*", F.inline(F.array(table))).drop("_heading")
+
 
+def _examine(files: DataFrame, key: str, facts: Mapping[str, _Fact]) -> DataFrame:
+    """One row per part, with its own ``header`` and ``rows`` and the facts of its whole file."""
     content = F.col("content")
-    parsed = with_computed(files, _table=bind(csv_text.records(content), divide))
-    return parsed.select("*", content.isNotNull().alias("found"), "_table.*").drop(
-        "content", "_table"
+    of_parts = {name: fact.of_part for name, fact in facts.items()}
+    is_long = F.zeroifnull(F.octet_length(content)) > LONG_FILE_BYTES
+    whole = files.where(~is_long).withColumns({"part_no": F.lit(0), "_heading": F.lit("")})
+
+    cut = F.posexplode(csv_text.parts(content, RECORDS_PER_PART)).alias("part_no", "content")
+    parts = (
+        with_computed(files.where(is_long), _heading=csv_text.heading(content))
+        .select(*files.drop("content").columns, "_heading", cut)
+        .withColumn("_heading", F.when(F.col("part_no") > 0, F.col("_heading")).otherwise(""))
+        .repartition(key, "part_no")
     )
+    of_files = (
+        _with_cells(parts)
+        .withColumns(of_parts)
+        .groupBy(key)
+        .agg(F.max("part_no").alias("part_no"), *[f.merge(n).alias(n) for n, f in facts.items()])
+        .withColumn("part_no", F.explode(F.sequence(F.lit(0), "part_no")))
+    )
+    # Without the hint Spark may broadcast the parts, which gathers them in one task again.
+    informed = parts.join(of_files.hint("shuffle_hash"), [key, "part_no"])
+    return with_computed(_with_cells(whole), **of_parts).unionByName(_with_cells(informed))
 
 
-def _finding(verdict: str, condition: Column) -> Column:
-    return F.when(condition, record(verdict=verdict, offenders=F.array().cast("array<string>")))
+def _malformed() -> _Fact:
+    too_long = F.exists("rows", lambda cells: F.size(cells) > F.size("header"))
+    return _Fact(F.col("rows").isNull() | too_long, F.bool_or)
 
 
-def _finding_in(verdict: str, offenders: Column) -> Column:
-    return bind(
-        offenders, lambda names: F.when(F.size(names) > 0, record(verdict=verdict, offenders=names))
-    )
+def parse_files(files: DataFrame, key: str) -> DataFrame:
+    """Add ``header`` and ``rows``.
 
+    Both are null for a file that was not found, has a quote that never closes, or has a row longer
+    than its header.
+    """
+    parts = _examine(files, key, {"_malformed": _malformed()})
+    readable = {name: F.when(~F.col("_malformed"), F.col(name)) for name in ("header", "rows")}
+    return parts.withColumns(readable).drop("_malformed")
 
-def _columns_with(fault: Callable[[Column], Column], positions: Column) -> Column:
-    """The names of the columns at ``positions`` in which some cell has the fault."""
-    faulty = F.filter(positions, lambda at: F.exists("rows", lambda cells: fault(F.get(cells, at))))
-    return F.transform(faulty, lambda at: F.get("header", at))
+
+def feature_positions(id_name: str, target_name: str) -> Column:
+    """Where the features stand: everywhere in the header but at the first id and first target."""
+    reserved = [csv_text.position(F.col("header"), name) for name in (id_name, target_name)]
+    return F.array_except(F.transform("header", lambda _, at: at), F.array(*reserved))
+
+
+def _columns_with(fault: Callable[[Column], Column], positions: Column) -> _Fact:
+    """Those of the ``positions`` at which some cell has the fault."""
+    return _Fact(
+        F.filter(positions, lambda at: F.exists("rows", lambda cells: fault(F.get(cells, at)))),
+        lambda name: F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))),
+    )
 
 
 def judge_files(
-    files: DataFrame, id_name: str, target_name: str, signature: Sequence[str] | None = None
+    files: DataFrame,
+    key: str,
+    id_name: str,
+    target_name: str,
+    signature: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Parse the files and add ``verdict``, ``offenders`` and ``feature_positions``.
+    """Add ``header`` and ``rows``, and the whole file's ``verdict``, ``offenders`` and ``n_rows``.
 
     The verdict names the first rule a file breaks. With a ``signature`` the file must also have
     exactly those features, in any order, and only finite values in them, so that it can be pooled
     with others.
     """
-    header, rows = F.col("header"), F.col("rows")
-    positions = F.transform(header, lambda _, at: at)
-    id_at, target_at = (csv_text.position(header, name) for name in (id_name, target_name))
-    parsed = with_computed(
-        parse_files(files),
-        _target_at=target_at,
-        feature_positions=F.array_except(positions, F.array(id_at, target_at)),
+    header, features = F.col("header"), feature_positions(id_name, target_name)
+    labels = bind(
+        csv_text.position(header, target_name),
+        lambda at: F.transform("rows", lambda cells: F.get(cells, at)),
     )
-    features = F.col("feature_positions")
-    first_label = F.get(F.get(rows, 0), "_target_at")
-    findings = [
-        _finding("not_found", ~F.col("found")),
-        _finding("malformed", header.isNull()),
-        _finding_in(
-            "missing_columns", F.array_except(F.lit(sorted([id_name, target_name])), header)
-        ),
-        _finding("no_rows", F.size(rows) == 0),
-        _finding_in("missing_values", _columns_with(csv_text.is_missing, positions)),
-        _finding("one_class", F.forall(rows, lambda row: F.get(row, "_target_at") == first_label)),
-        _finding("no_features", F.size(features) == 0),
-        _finding_in("non_numeric", _columns_with(lambda cell: ~csv_text.is_number(cell), features)),
-    ]
+    facts = {
+        "_malformed": _malformed(),
+        "_n_rows": _Fact(F.array_size("rows").cast("bigint"), F.sum),
+        "_first_label": _Fact(F.array_min(labels), F.min),
+        "_last_label": _Fact(F.array_max(labels), F.max),
+        "_gaps": _columns_with(csv_text.is_missing, F.transform(header, lambda _, at: at)),
+        "_texts": _columns_with(lambda cell: ~csv_text.is_number(cell), features),
+    }
+
+    def names_at(positions: str) -> Column:
+        return F.transform(positions, lambda at: F.get(header, at))
+
+    absent = F.array_except(F.lit(sorted([id_name, target_name])), header)
+    offenders = {
+        "missing_columns": absent,
+        "missing_values": names_at("_gaps"),
+        "non_numeric": names_at("_texts"),
+    }
+    rules = {
+        "not_found": F.col("content").isNull(),
+        "malformed": F.col("_malformed"),
+        "missing_columns": F.size(absent) > 0,
+        "no_rows": F.col("_n_rows") == 0,
+        "missing_values": F.size("_gaps") > 0,
+        "one_class": F.col("_first_label") == F.col("_last_label"),
+        "no_features": F.size(features) == 0,
+        "non_numeric": F.size("_texts") > 0,
+    }
     if signature is not None:
-        expected = F.sort_array(F.lit([id_name, target_name, *signature]))
-        infinite = _columns_with(lambda cell: ~is_finite(cell.try_cast("double")), features)
-        findings += [
-            _finding("other_columns", F.sort_array(header) != expected),
-            _finding_in("infinite_values", infinite),
-        ]
-    outcome = F.coalesce(*findings, _finding(VALID, F.lit(True)))
-    return parsed.select("*", F.inline(F.array(outcome))).drop("found", "_target_at")
-
-
-def require_valid(judged: DataFrame, name_col: str) -> None:
+        facts["_infinities"] = _columns_with(lambda x: ~is_finite(x.try_cast("double")), features)
+        expected = F.lit([id_name, target_name, *signature])
+        rules["other_columns"] = F.sort_array(header) != F.sort_array(expected)
+        rules["infinite_values"] = F.size("_infinities") > 0
+        offenders["infinite_values"] = names_at("_infinities")
+
+    judged = with_computed(_examine(files, key, facts), verdict=first_case(rules, VALID))
+    at_fault = [F.when(F.col("verdict") == verdict, names) for verdict, names in offenders.items()]
+    return judged.withColumns(
+        {
+            "offenders": F.coalesce(*at_fault, F.array()),
+            "n_rows": F.when(~F.col("_malformed"), F.col("_n_rows")),
+        }
+    ).drop(*facts)
+
+
+def require_valid(judged: DataFrame, key: str) -> None:
     """Strict form of ``judge_files``: raise for the first file that is not valid."""
-    rejected = judged.where(F.col("verdict") != VALID).select(name_col, "verdict", "offenders")
-    first = rejected.orderBy(name_col).first()
+    rejected = judged.where(F.col("verdict") != VALID).select(key, "verdict", "offenders")
+    first = rejected.orderBy(key).first()
     if first is None:
         return
     name, verdict, offenders = first
@@ -122,13 +184,15 @@ def require_valid(judged: DataFrame, name_col: str) -> None:
 
 
 def named_cells(parsed: DataFrame, keep: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """One row per data row, numbered from 1, with the cells under the given header names.
+    """One row per data row, numbered from 1 in its file, with the cells under the given names.
 
     ``columns`` maps header names to output columns. A column the file lacks is null.
     """
     positions = F.array(*[csv_text.position(F.col("header"), name) for name in columns])
-    rows = parsed.select(*keep, positions.alias("_at"), "rows").select(
-        *keep, "_at", F.posexplode("rows").alias("_index", "cells")
+    # The header is record 0 of part 0.
+    first_row_no = F.greatest(F.col("part_no").cast("bigint") * RECORDS_PER_PART, F.lit(1))
+    rows = parsed.withColumn("_at", positions).select(
+        *keep, "_at", "part_no", F.posexplode("rows").alias("_index", "cells")
     )
     cells = [F.get("cells", F.col("_at")[i]).alias(out) for i, out in enumerate(columns.values())]
-    return rows.select(*keep, (F.col("_index") + 1).cast("bigint").alias("row_no"), *cells, "cells")
+    return rows.select(*keep, (first_row_no + F.col("_index")).alias("row_no"), *cells, "cells")

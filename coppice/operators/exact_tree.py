@@ -74,7 +74,8 @@ def _candidates(points: DataFrame) -> DataFrame:
     )
     n_left, n_node = F.col("n_left"), F.col("n_node")
     left_purity = F.col("left_squares").cast("double") / n_left
-    right_purity = (F.col("node_squares") - F.col("lost_squares")).cast("double") / (n_node - n_left)
+    right_squares = F.col("node_squares") - F.col("lost_squares")
+    right_purity = right_squares.cast("double") / (n_node - n_left)
     mixed = F.col("node_squares") < n_node.cast("decimal(18, 0)") * n_node
     return cuts.where((n_left > 0) & mixed).select(
         *line, "lower", "value", (1 - (left_purity + right_purity) / n_node).alias("impurity")

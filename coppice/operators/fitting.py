@@ -88,7 +88,11 @@ class TrainingSet:
     edges: Sequence[Sequence[float]]
     signature: tuple[str, ...]
     classes: tuple[str, ...]
-    n_rows: int
+    class_sizes: tuple[int, ...]
+
+    @property
+    def n_rows(self) -> int:
+        return sum(self.class_sizes)
 
     def fit(self, settings: ForestSettings = ForestSettings()) -> Forest:
         """Gini trees on bootstrap samples, trying ``floor(sqrt(features))`` features per split."""
@@ -119,7 +123,8 @@ class TrainingSet:
     def _node_of(self, saved: dict) -> Node:
         counts = tuple(int(count) for count in saved["impurityStats"][: len(self.classes)])
         if saved["leftChild"] < 0:
-            return Node(counts)
+            # From a handful of rows, a tree's bootstrap sample can come out empty.
+            return Node(counts if any(counts) else self.class_sizes)
         feature = saved["split"]["featureIndex"]
         last_left_bin = math.floor(saved["split"]["leftCategoriesOrThreshold"][0])
         threshold = self.edges[feature][last_left_bin]
@@ -213,7 +218,7 @@ def training_set(
 
     block_rows = math.ceil(n_rows / settings.bootstrap_units)
     points = _lay_out(_count_by_bins(examples, edges), classes, block_rows, len(signature))
-    return TrainingSet(points, edges, signature, classes, n_rows)
+    return TrainingSet(points, edges, signature, classes, tuple(map(sizes.get, classes)))
 
 
 def fit_forest(

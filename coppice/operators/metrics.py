@@ -112,7 +112,7 @@ def run_summary(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def nested_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group: its sorted ``classes``, ``accuracy``, ``macro_avg`` and ``weighted_avg``."""
+    """One row per group: sorted ``classes``, ``accuracy``, ``macro_avg`` and ``weighted_avg``."""
     n_rows = F.sum("support")
     macro = {score: _exact_sum(F.col(score)) / F.count("*") for score in _SCORES}
     weighted = {"precision": _weighted("precision"), "recall": _accuracy(), "f1": _weighted("f1")}

@@ -121,9 +121,8 @@ def _with_segment(
     cuts = (
         with_class_facts(targets, "inner")
         .where(F.array_contains("_targets._slot", F.col("_slot")))
-        .select("_class", "_draw", "_targets", F.struct("_slot", offset.alias("offset")).alias("at"))
-        .select("_class", "_draw", "at", F.explode("_targets").alias("target"))
-        .where(F.col("at") == F.col("target"))
+        .withColumn("_place", F.struct("_slot", offset.cast("bigint").alias("offset")))
+        .where(F.array_contains("_targets", F.col("_place")))
         .groupBy("_class")
         .agg(F.collect_list("_draw").alias("_cuts"))
     )

@@ -135,14 +135,15 @@ def rebuild_scored_rows(requests: DataFrame, replies: DataFrame, output: str) ->
     refused = checked.where(~passed).select(*requests.columns, "failed_check")
     refused.write.parquet(f"{output}/quarantine")
 
+    paired = F.arrays_zip(request["rows"].alias("cells"), predictions)
     rows = checked.where(passed).select(
-        BATCH, "request.columns", predictions, F.posexplode("request.rows").alias("row_no", "cells")
+        BATCH, "request.columns", F.posexplode(paired).alias("row_no", "row")
     )
     measures = [
-        F.get("cells", (F.array_position("columns", name) - 1).cast("int")).alias(column)
+        F.get("row.cells", (F.array_position("columns", name) - 1).cast("int")).alias(column)
         for name, column in MEASURES.items()
     ]
-    prediction = F.get(predictions, "row_no").alias("prediction")
+    prediction = F.col("row.predictions").alias("prediction")
     return write_and_read(rows.select(BATCH, "row_no", *measures, prediction), f"{output}/scored")
 
 

@@ -18,8 +18,9 @@ NULL_PROFILE_SQL = f"SELECT *, n_null + n_nan > 0 AS has_missing FROM ({_COLUMN_
 
 VALIDATE_DATASET_SQL = f"""
 WITH gaps AS (
-    SELECT dataset_version, coalesce(list(column_name ORDER BY list_position({_COLUMNS}, column_name))
-                                     FILTER (has_missing), []) AS names
+    SELECT dataset_version,
+           coalesce(list(column_name ORDER BY list_position({_COLUMNS}, column_name))
+                    FILTER (has_missing), []) AS names
     FROM ({NULL_PROFILE_SQL}) GROUP BY dataset_version),
 classes AS (SELECT dataset_version, count(DISTINCT species) AS n FROM specimens GROUP BY ALL),
 rules AS (

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.functions.run_fields import param
+from coppice.functions.values import all_finite
 from coppice.operators import metrics
 from coppice.operators.joins import lookup
 from coppice.operators.ordered import row_index, scan_in_order
 from coppice.operators.resampling import accuracy_interval
-from coppice.operators.split import TEST
+from coppice.operators.split import TEST, TRAIN
 from coppice.runtime import checkpoint, scratch_folder
-from coppice.sources.catalog import load
+from coppice.sources.catalog import MEASURE_COLUMNS, load
 from coppice.sources.tracking import EvaluationStore
 
 RUN_SIDE = ["run_id", "split"]
@@ -118,12 +120,48 @@ def misclassified_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's test rows with the measures of a training row, and its accuracy without them.
+
+    A split by id puts two records of the same flower on different sides, which flatters the test
+    score. Specimens that are unknown or have a measure that is not finite are left out.
+    """
+    specimens = load(spark, data_dir, "specimens", all_finite(MEASURE_COLUMNS))
+    rows = lookup(
+        load(spark, data_dir, "run_predictions", distinct=True),
+        specimens.select("specimen_id", *MEASURE_COLUMNS).distinct(),
+        ["specimen_id"],
+        "inner",
+        row_id=["run_id", "specimen_id"],
+    )
+    is_tested = (F.col("split") == TEST) & F.col("prediction").isNotNull()
+    by_measures = rows.groupBy("run_id", *MEASURE_COLUMNS).agg(
+        F.bool_or(F.col("split") == TRAIN).alias("seen"),
+        F.count_if(is_tested).alias("n_tested"),
+        F.count_if(is_tested & (F.col("prediction") == F.col("species"))).alias("n_right"),
+    )
+
+    def unseen(count: str) -> Column:
+        return F.sum(F.when(F.col("seen"), 0).otherwise(F.col(count)))
+
+    return (
+        by_measures.where(F.col("n_tested") > 0)
+        .groupBy("run_id")
+        .agg(
+            F.sum("n_tested").alias("test_rows"),
+            (F.sum("n_tested") - unseen("n_tested")).alias("n_seen"),
+            (F.sum("n_right") / F.sum("n_tested")).alias("accuracy"),
+            F.try_divide(unseen("n_right"), unseen("n_tested")).alias("unseen_accuracy"),
+        )
+    )
+
+
 def _answers_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per specimen and block of runs, the list of what those runs predicted for it.
 
     Runs on the same data and seed share their test rows, so they are put in the same blocks.
     """
-    test_rows = F.struct(F.col("params")["dataset_version"], F.col("params")["random_state"])
+    test_rows = F.struct(param("dataset_version"), param("random_state"))
     runs = load(spark, data_dir, "runs").select("run_id", "experiment", test_rows.alias("setup"))
     blocks = scan_in_order(runs, ["experiment"], ["setup", "run_id"], place=row_index()).select(
         "run_id", "experiment", F.expr(f"place div {RUNS_PER_BLOCK}").alias("block")
@@ -183,5 +221,6 @@ JOBS = (
     evaluation_export,
     bootstrap_accuracy_interval,
     misclassified_specimens,
+    split_leakage,
     run_pair_comparison,
 )

@@ -1,7 +1,7 @@
 """The results of the evaluation jobs, stated in DuckDB SQL."""
 
 from coppice.operators.metrics import METRICS
-from coppice.plans.shared_sql import scores_by
+from coppice.plans.shared_sql import ALL_FINITE, MEASURE_LIST, scores_by
 
 _SCORED = "scored AS (SELECT DISTINCT * FROM run_predictions WHERE prediction IS NOT NULL)"
 _TESTED = f"""{_SCORED},
@@ -71,6 +71,17 @@ mistakes AS (
 SELECT DISTINCT specimen_id, species, dataset_version, n_runs, n_wrong, mistaken_for
 FROM tallies JOIN mistakes USING (specimen_id) LEFT JOIN specimens USING (specimen_id)"""
 
+SPLIT_LEAKAGE_SQL = f"""
+WITH {_TESTED},
+vectors AS (SELECT DISTINCT specimen_id, [{MEASURE_LIST}] AS x FROM specimens WHERE {ALL_FINITE}),
+trained_on AS (
+    SELECT DISTINCT run_id, x, true AS seen FROM run_predictions JOIN vectors USING (specimen_id)
+    WHERE split = 'train')
+SELECT run_id, count(*) AS test_rows, count(seen) AS n_seen, avg(is_right::INTEGER) AS accuracy,
+       avg(is_right::INTEGER) FILTER (seen IS NULL) AS unseen_accuracy
+FROM tested JOIN vectors USING (specimen_id) LEFT JOIN trained_on USING (run_id, x)
+GROUP BY run_id"""
+
 RUN_PAIR_COMPARISON_SQL = f"""
 WITH {_TESTED},
 known AS (SELECT tested.*, experiment FROM tested JOIN runs USING (run_id))

@@ -43,7 +43,7 @@ from coppice.sources.tracking import RunStore
 MAX_ROWS_PER_PAYLOAD = 100_000
 
 # Long jobs commit their replies about this often, which bounds what a stop can lose.
-ROWS_PER_COMMIT = 50_000_000
+ROWS_PER_COMMIT = 10_000_000
 
 
 def _in_waves(rows: DataFrame, key: Column, n_rows: int, rows_per_wave: int) -> list[DataFrame]:
@@ -208,8 +208,7 @@ def resume_scoring(
     are logged under ``folder``, so a later start does not send their batches again.
     """
     spark = numbered.sparkSession
-    call = f"{BATCH} bigint, part_no bigint, batch_rows bigint, ids array<bigint>"
-    log = Table(spark, f"{folder}/replies", f"{call}, {ATTEMPT_FIELDS}")
+    log = Table(spark, f"{folder}/replies", f"{BATCH} bigint, ids array<bigint>, {ATTEMPT_FIELDS}")
     scored = Table(
         spark,
         f"{folder}/scored",
@@ -217,14 +216,14 @@ def resume_scoring(
     )
 
     first_of_each_length = (
-        batches.with_answer(earlier_replies.where(wire.is_answered()))
+        batches.with_answer(earlier_replies.where(wire.is_answered()), labels_only=True)
         .groupBy(BATCH, F.array_size("predictions"))
         .agg(F.min_by("predictions", "reply_id").alias("predictions"))
         .select(BATCH, "predictions")
     )
     rows = checkpoint(batches.join_predictions(numbered, first_of_each_length, BATCH, "left"))
 
-    part = [BATCH, "part_no", "batch_rows"]
+    part = [BATCH, "ids"]
     to_send = checkpoint(_payloads(rows.where(~F.col("answered"))))
     done = _settled_calls(log.read()).where(F.col("fault").isNull())
     pending = to_send.join(done, part, "left_anti")
@@ -233,9 +232,9 @@ def resume_scoring(
         log.append(send_payloads(wave, endpoint))
 
     good_first = F.struct(F.col("fault").isNotNull(), "called_at")
-    best = F.min_by(F.struct("ids", "fault", "predictions"), good_first).alias("best")
+    best = F.min_by(F.struct("fault", "predictions"), good_first).alias("best")
     calls = _settled_calls(log.read()).groupBy(*part).agg(best).join(to_send, part, "left_semi")
-    sent = _rows_of(calls.select(BATCH, "best.*"), F.lit("sent").alias("origin"))
+    sent = _rows_of(calls.select(*part, "best.*"), F.lit("sent").alias("origin"))
     kept = rows.where("answered").withColumn("origin", F.lit("kept"))
     scored.replace(kept.select(sent.columns).union(sent))
     return scored.read()

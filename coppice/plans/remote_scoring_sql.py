@@ -38,11 +38,13 @@ FROM payloads"""
 REMOTE_SCORE_RESUME_SQL = f"""
 WITH {ANSWERS}, {BATCH_ROWS},
 good AS (
-    SELECT request_id, len(predictions) AS batch_size, arg_min(predictions, reply_id) AS predictions
-    FROM answers WHERE predictions IS NOT NULL GROUP BY ALL)
+    SELECT request_id, len(predictions) AS batch_size, predictions, prediction_types
+    FROM answers WHERE predictions IS NOT NULL
+    QUALIFY reply_id = min(reply_id) OVER (PARTITION BY request_id, batch_size))
 SELECT measurement_id, request_id,
        CASE WHEN predictions IS NULL THEN 'sent' ELSE 'kept' END AS origin,
-       CASE WHEN predictions IS NULL THEN {PETAL_RULE} ELSE predictions[place] END AS prediction
+       CASE WHEN predictions IS NULL THEN {PETAL_RULE}
+            WHEN prediction_types[place] = 'VARCHAR' THEN predictions[place] END AS prediction
 FROM batch_rows LEFT JOIN good USING (request_id, batch_size)"""
 
 REMOTE_SCORE_WITH_RETRIES_SQL = f"""

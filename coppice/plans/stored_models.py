@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from coppice.functions.values import record
 from coppice.operators import prediction
-from coppice.operators.forest import Forest
+from coppice.operators.forest import TIE_TOLERANCE, Forest
 from coppice.operators.joins import lookup
+from coppice.operators.labels import confirmed_labels
 from coppice.operators.metrics import pair_counts, summary_metrics
 from coppice.operators.resampling import feature_importance
 from coppice.plans.training import SPECIMEN_ROLES
@@ -85,6 +86,29 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("measurement_id", "prediction", "confidence", "probabilities")
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """How often the newest model is right at each level of confidence, by the confirmed labels.
+
+    It shows whether a confidence can be taken at its word, and below which one a person should
+    look at a row. Band k holds the confidences from k / bands up to the next band.
+    """
+    _, forest = ModelRegistry(spark, data_dir).newest()
+    labels = confirmed_labels(load(spark, data_dir, "confirmations"))
+    labelled = load(spark, data_dir, "measurements", distinct=True).join(labels, "measurement_id")
+    band = F.least(F.floor((F.col("confidence") + TIE_TOLERANCE) * bands), F.lit(bands - 1))
+    is_right = F.col("prediction") == F.col("species")
+    return (
+        prediction.with_probabilities(labelled, forest, MEASURES)
+        .groupBy(band.cast("int").alias("band"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_right).alias("n_correct"),
+            F.avg("confidence").alias("mean_confidence"),
+            (F.count_if(is_right) / F.count("*")).alias("accuracy"),
+        )
+    )
+
+
 def stored_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored models on the same labelled rows, ranked within each dataset version."""
     forests = ModelRegistry(spark, data_dir).forests()
@@ -172,6 +196,7 @@ JOBS = (
     model_reload_score,
     signature_conform,
     class_probabilities,
+    confidence_calibration,
     stored_model_evaluate,
     model_swap_impact,
     tree_count_curve,

@@ -1,6 +1,7 @@
 """The results of scoring with stored forests, stated in DuckDB SQL."""
 
 from coppice.plans.shared_sql import (
+    LABELS,
     LEAF_SHARES,
     MEASURE_LIST,
     MEASURE_NAMES,
@@ -24,6 +25,19 @@ CLASS_PROBABILITIES_SQL = f"""
 WITH RECURSIVE {NEWEST_PREDICTIONS}
 SELECT id AS measurement_id, prediction, confidence, probabilities FROM stored"""
 
+CONFIRMED_PREDICTIONS = f"""{LABELS},
+inputs AS (
+    SELECT DISTINCT measurement_id AS id, {NEWEST_MODEL} AS model_id, *
+    FROM measurements JOIN labels USING (measurement_id)),
+{STORED_PREDICTIONS}"""
+
+CONFIDENCE_CALIBRATION_SQL = f"""
+WITH RECURSIVE {CONFIRMED_PREDICTIONS}
+SELECT least(floor((confidence + 1e-9) * 10), 9)::INTEGER AS band, count(*) AS n_rows,
+       count(*) FILTER (prediction = species) AS n_correct, avg(confidence) AS mean_confidence,
+       n_correct / n_rows AS accuracy
+FROM inputs JOIN stored USING (id, model_id) GROUP BY band"""
+
 _VALUE_NAMED = f"[{MEASURE_LIST}][list_position({MEASURE_NAMES}, name)]"
 
 SIGNATURE_CONFORM_SQL = f"""

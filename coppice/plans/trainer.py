@@ -73,11 +73,6 @@ class Evaluation:
     def side(self, split: str) -> DataFrame:
         return self.scored.where(F.col("split") == split)
 
-    def first_rows(self, split: str, count: int) -> DataFrame:
-        """The side's rows with the lowest ids, without their predictions."""
-        rows = self.side(split).drop("prediction")
-        return rows.orderBy(*map(column, self.roles.id_cols)).limit(count)
-
 
 @dataclass(frozen=True)
 class Run:
@@ -129,9 +124,10 @@ def count_disagreements(rows: DataFrame, roles: ColumnRoles, one: Forest, other:
 
 
 def input_example(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
-    """The rows' features under their signature names, after the ids they come from."""
+    """The rows with the lowest ids: those ids, then the features under their signature names."""
+    ids = [column(name) for name in roles.id_cols]
     features = [column(source).alias(name) for name, source in roles.features.items()]
-    return rows.select(*map(column, roles.id_cols), *features)
+    return rows.select(*ids, *features).orderBy(*ids).limit(EXAMPLE_ROWS)
 
 
 def _run_record(
@@ -184,7 +180,7 @@ def execute_run(
 
     root = experiment.artifact_root
     run = Run(run_id, run_folder(root, run_id), model_folder(root, run_id), evaluation)
-    example = input_example(evaluation.first_rows(TRAIN, EXAMPLE_ROWS), roles)
+    example = input_example(training_side(sides), roles)
     pairs = evaluation.pairs.withColumn("run_id", F.lit(run_id))
     run_concurrently(
         spark,
@@ -193,7 +189,7 @@ def execute_run(
     )
     progress("stored")
 
-    trial_rows = evaluation.first_rows(TEST, RELOAD_CHECK_ROWS)
+    trial_rows = evaluation.side(TEST).limit(RELOAD_CHECK_ROWS)
     if count_disagreements(trial_rows, roles, forest, load_model(spark, run.model_path)):
         raise RuntimeError(f"The model stored at '{run.model_path}' does not predict as fitted.")
     progress("verified")

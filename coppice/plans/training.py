@@ -62,13 +62,15 @@ def train_from_folder(
     spark = store.spark
 
     def judge(found: DataFrame) -> DataFrame:
-        return judge_files(found, FILE_ID_COLUMN, FILE_TARGET_COLUMN, features)
+        parts = judge_files(found, "name", FILE_ID_COLUMN, FILE_TARGET_COLUMN, features)
+        return parts.drop("content")
 
     judged = checkpoint(judge(read_files(spark, folder)).hint("rebalance"))
     verdicts = Table(
         spark, f"{store.root}/file_verdicts", "name string, verdict string, offenders array<string>"
     )
-    verdicts.replace(judged.union(judge(unread_files(folder, judged, manifest))))
+    unread = judge(unread_files(folder, judged, manifest))
+    verdicts.replace(judged.unionByName(unread).where(F.col("part_no") == 0))
 
     sources = {name: f"feature_{at}" for at, name in enumerate(features)}
     fit = judged.where(F.col("verdict") == VALID)
@@ -280,8 +282,7 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     specimens = checkpoint(trainable_specimens(spark, data_dir))
     fitted = fit_forest(specimens, SPECIMEN_ROLES)
     path = models.model_folder(scratch_folder(spark, "model-save"), trainer.new_run_id())
-    first_rows = specimens.orderBy("specimen_id").limit(trainer.EXAMPLE_ROWS)
-    models.save_model(spark, path, fitted, trainer.input_example(first_rows, SPECIMEN_ROLES))
+    models.save_model(spark, path, fitted, trainer.input_example(specimens, SPECIMEN_ROLES))
 
     reloaded, signature = models.load_model(spark, path), models.load_signature(spark, path)
     mismatches = trainer.count_disagreements(specimens, SPECIMEN_ROLES, fitted, reloaded)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from coppice.functions import csv_text
 from coppice.functions.values import record
-from coppice.operators.csv_checks import VALID, judge_files, named_cells, parse_files
+from coppice.operators.csv_checks import (
+    RECORDS_PER_PART,
+    VALID,
+    feature_positions,
+    judge_files,
+    named_cells,
+    parse_files,
+)
 from coppice.operators.ordered import previous, scan_in_order
 from coppice.runtime import checkpoint, scratch_folder
 from coppice.sources.catalog import (
@@ -35,13 +42,15 @@ def restore_uploads(spark: SparkSession, data_dir: str, folder: str) -> DataFram
 def scan_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of training files into ``output/rows``, matching columns by header name.
 
-    A malformed file gives no rows and goes whole to ``output/quarantine``.
+    A malformed file gives no rows and goes whole to ``output/quarantine``, a long one in parts.
     """
-    parsed = parse_files(read_files(spark, folder).withColumn("text", F.col("content")))
     malformed = F.col("header").isNull()
+    parsed = parse_files(read_files(spark, folder), "name").withColumn(
+        "content", F.when(malformed, F.col("content"))
+    )
     # Uploads are many, small and uneven; rebalancing turns them into files of a sensible size.
-    kept = checkpoint(parsed.withColumn("text", F.when(malformed, F.col("text"))).hint("rebalance"))
-    kept.where(malformed).select("name", "text").write.parquet(f"{output}/quarantine")
+    kept = checkpoint(parsed.hint("rebalance"))
+    kept.where(malformed).select("name", "part_no", "content").write.parquet(f"{output}/quarantine")
     typed = named_cells(kept, ["name"], FILE_COLUMNS).select(
         "name",
         "row_no",
@@ -63,28 +72,31 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's columns, with the type that fits all their cells and the number of gaps."""
-    parsed = parse_files(load(spark, data_dir, "csv_files", spread=True))
-    cells = parsed.select("file_id", "header", F.explode_outer("rows").alias("cells")).select(
-        "file_id", "cells", F.posexplode("header").alias("at", "column_name")
+    parsed = parse_files(load(spark, data_dir, "csv_files", spread=True), "file_id")
+    cells = parsed.withColumn("cells", F.explode_outer("rows")).select(
+        "file_id", "part_no", "cells", F.posexplode("header").alias("at", "column_name")
     )
     cell, is_row = F.get("cells", "at"), F.col("cells").isNotNull()
-    return cells.groupBy("file_id", (F.col("at") + 1).alias("column_no"), "column_name").agg(
-        F.count_if(is_row & csv_text.is_missing(cell)).alias("n_missing"),
-        F.when(F.bool_or(is_row), csv_text.inferred_type(cell))
-        .otherwise("string")
-        .alias("inferred_type"),
+    inferred_type = F.when(F.bool_or(is_row), csv_text.inferred_type(cell)).otherwise("string")
+    return (
+        cells.where(is_row | (F.col("part_no") == 0))
+        .groupBy("file_id", (F.col("at") + 1).alias("column_no"), "column_name")
+        .agg(
+            F.count_if(is_row & csv_text.is_missing(cell)).alias("n_missing"),
+            inferred_type.alias("inferred_type"),
+        )
     )
 
 
 def _judged_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = load(spark, data_dir, "csv_files", spread=True)
-    return judge_files(uploads, FILE_ID_COLUMN, FILE_TARGET_COLUMN)
+    return judge_files(uploads, "file_id", FILE_ID_COLUMN, FILE_TARGET_COLUMN)
 
 
 def csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's verdict: the first rule it breaks, and the columns at fault."""
-    n_rows = F.array_size("rows").cast("bigint").alias("n_rows")
-    return _judged_uploads(spark, data_dir).select("file_id", "verdict", "offenders", n_rows)
+    files = _judged_uploads(spark, data_dir).where(F.col("part_no") == 0)
+    return files.select("file_id", "verdict", "offenders", "n_rows")
 
 
 def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +104,15 @@ def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = (
         _judged_uploads(spark, data_dir)
         .where(F.col("verdict") == VALID)
-        .withColumn("feature_names", F.transform("feature_positions", lambda i: F.get("header", i)))
+        .withColumn("positions", feature_positions(FILE_ID_COLUMN, FILE_TARGET_COLUMN))
+        .withColumn("feature_names", F.transform("positions", lambda at: F.get("header", at)))
     )
     rows = named_cells(
         valid,
-        ["file_id", "feature_names", "feature_positions"],
+        ["file_id", "feature_names", "positions"],
         {FILE_ID_COLUMN: "id_text", FILE_TARGET_COLUMN: "label"},
     )
-    features = F.transform("feature_positions", lambda at: F.get("cells", at).cast("double"))
+    features = F.transform("positions", lambda at: F.get("cells", at).cast("double"))
     return rows.select(
         "file_id", "row_no", "id_text", "feature_names", features.alias("features"), "label"
     )
@@ -109,7 +122,7 @@ def dataset_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload that replaced one of the same name and version, with the lines that differ.
 
     Runs on a version whose files changed cannot be compared. A line counts +1 in the new file and
-    -1 in the old one, so the two are compared by a sum and never meet in one row.
+    -1 in the old one, so the two are compared by a sum, to which many tasks can contribute.
     """
     uploads = load(spark, data_dir, "csv_files")
     replacements = scan_in_order(
@@ -122,11 +135,14 @@ def dataset_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     both_files = F.array(
         record(file_id=F.col("file_id"), sign=1), record(file_id=F.col("previous_file_id"), sign=-1)
     )
+    blocks = csv_text.line_blocks(F.col("content"), RECORDS_PER_PART)
     line, surplus = F.col("line"), F.col("surplus")
     differences = (
         replacements.select(F.col("file_id").alias("new_file_id"), F.inline(both_files))
         .join(uploads.select("file_id", "content"), "file_id")
-        .withColumn("line", F.explode_outer(csv_text.lines(F.col("content"))))
+        .select("new_file_id", "sign", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .repartition("new_file_id", "block_no")
+        .withColumn("line", F.explode_outer(csv_text.lines(F.col("block"))))
         .groupBy("new_file_id", "line")
         .agg(F.sum(F.when(line.isNotNull(), F.col("sign"))).alias("surplus"))
         .groupBy(F.col("new_file_id").alias("file_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,17 +33,20 @@ _CONVERSIONS = {
 def write_files(contents: DataFrame, folder: str) -> None:
     """Write each ``(name, content)`` row as a file, byte for byte; null content gives none.
 
-    Every task writes its own rows, and a retried task writes the same bytes again.
+    A file gets its name only once it is complete, so a task that is lost or run twice cannot leave
+    half of one.
     """
     files.make_folder(contents.sparkSession, folder)
     uri = files.full_uri(contents.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
+        unfinished = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
-                with system.open_output_stream(f"{root}/{name.as_py()}", compression=None) as file:
+                with system.open_output_stream(unfinished, compression=None) as file:
                     file.write(content.as_buffer())
+                system.move(unfinished, f"{root}/{name.as_py()}")
             yield batch.select(["name"])
 
     found = contents.select("name", "content").where(F.col("content").isNotNull())

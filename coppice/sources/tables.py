@@ -58,8 +58,9 @@ class Table:
         """Make ``rows`` the whole table; they may be computed from its current contents."""
         self._write(rows, "replace", token)
 
-    def has(self, token: str) -> bool:
-        return any(commit.token == token for commit in self._commits())
+    def is_fragmented(self) -> bool:
+        """Whether so many commits have piled up that the table should be rewritten as one."""
+        return len(self.folders()) > COMPACT_AFTER_COMMITS
 
     def folders(self) -> list[str]:
         """The commit folders that make up the table now, oldest first."""
@@ -160,7 +161,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, token: str = "") -> None:
         self.log.append(rows, token)
-        if len(self.log.folders()) > COMPACT_AFTER_COMMITS:
+        if self.log.is_fragmented():
             self.compact()
 
     def compact(self) -> None:

@@ -2,70 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.functions import csv_text
-from coppice.operators.csv_checks import VALID, judge_files
-from coppice.operators.reshape import with_computed
+from coppice.operators.csv_checks import VALID, judge_files, named_cells
+from coppice.operators.joins import lookup
 from coppice.plans.uploads import FILE_COLUMNS
 from coppice.runtime import run_concurrently, scratch_folder
-from coppice.sources.catalog import FILE_ID_COLUMN, FILE_TARGET_COLUMN, MEASURE_FIELDS, MEASURES
+from coppice.sources.catalog import (
+    FILE_ID_COLUMN,
+    FILE_TARGET_COLUMN,
+    MEASURE_COLUMNS,
+    MEASURE_FIELDS,
+    MEASURES,
+    SCHEMAS,
+)
 from coppice.sources.tables import KeyedTable, Table, keep_latest
 from coppice.streaming.job import MergingJob, replay
 
-_UPLOAD = "file_id bigint, dataset_version string, file_name string, uploaded_at timestamp_ntz"
-_ROWS = f"array<struct<id_text string, {MEASURE_FIELDS}, species string>>"
+FILE = ["dataset_version", "file_name"]
 
 
 class UploadIngest(MergingJob):
-    """An accepted upload is stored as one record, so it replaces its predecessor in one step."""
+    """Keeps the accepted uploads' ``rows``, and in ``current`` which upload each file now is.
+
+    Rows are written before ``current`` points to them, so an upload replaces its predecessor in
+    one step. Superseded rows are left out on reading, and for good whenever the rows are compacted.
+    """
 
     reads = ("csv_files",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.accepted = KeyedTable(
+        self.rows = Table(
             spark,
-            f"{folder}/accepted",
-            f"{_UPLOAD}, rows {_ROWS}",
-            ["dataset_version", "file_name"],
-            keep_latest("uploaded_at", "file_id"),
-        )
-        reason = "verdict string, offenders array<string>"
-        self.quarantine = Table(spark, f"{folder}/quarantine", f"{_UPLOAD}, {reason}, text string")
-
-    def transform(self, uploads: DataFrame) -> DataFrame:
-        def in_table_order(cells: Column) -> Column:
-            return F.struct(*[F.get(cells, F.col("at")[i]) for i in range(len(FILE_COLUMNS))])
-
-        judged = judge_files(
-            uploads.withColumn("text", F.col("content")),
-            FILE_ID_COLUMN,
-            FILE_TARGET_COLUMN,
-            list(MEASURES),
+            f"{folder}/rows",
+            f"""file_id bigint, row_no bigint, dataset_version string, file_name string,
+            id_text string, {MEASURE_FIELDS}, species string""",
         )
-        positions = F.array(*[csv_text.position(F.col("header"), name) for name in FILE_COLUMNS])
-        is_fit = F.col("verdict") == VALID
-        return with_computed(judged, at=positions).withColumns(
-            {
-                "rows": F.when(is_fit, F.transform("rows", in_table_order).cast(_ROWS)),
-                "text": F.when(~is_fit, F.col("text")),
-            }
+        self.current = KeyedTable(
+            spark,
+            f"{folder}/current",
+            "dataset_version string, file_name string, uploaded_at timestamp_ntz, file_id bigint",
+            FILE,
+            keep_latest("uploaded_at", "file_id"),
         )
+        reason = "part_no int, verdict string, offenders array<string>"
+        self.quarantine = Table(spark, f"{folder}/quarantine", f"{SCHEMAS['csv_files']}, {reason}")
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        judged = judge_files(batch, "file_id", FILE_ID_COLUMN, FILE_TARGET_COLUMN, list(MEASURES))
+        return judged.withColumn("content", F.when(F.col("verdict") != VALID, F.col("content")))
 
     def merge(self, batch: DataFrame, token: str) -> None:
         is_fit = F.col("verdict") == VALID
+        rows = named_cells(batch.where(is_fit), ["file_id", *FILE], FILE_COLUMNS).withColumns(
+            {name: F.col(name).cast("double") for name in MEASURE_COLUMNS}
+        )
         run_concurrently(
             self.spark,
             lambda: self.quarantine.append(batch.where(~is_fit), token),
-            lambda: self.accepted.upsert(batch.where(is_fit), token),
+            lambda: self.rows.append(rows, token),
         )
+        self.current.upsert(batch.where(is_fit & (F.col("part_no") == 0)), token)
+        if self.rows.is_fragmented():
+            self.rows.replace(self.result())
 
     def result(self) -> DataFrame:
-        rows = self.accepted.read().select("*", F.posexplode_outer("rows").alias("index", "row"))
-        row_no = (F.col("index") + 1).cast("bigint").alias("row_no")
-        return rows.select("file_id", row_no, "dataset_version", "file_name", "row.*")
+        return lookup(
+            self.rows.read(),
+            self.current.read(),
+            ["file_id"],
+            "left_semi",
+            row_id=["file_id", "row_no"],
+        )
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coppice.runtime import checkpoint, map_concurrently, scratch_folder
 from coppice.sources import files
-from coppice.sources.catalog import SCHEMAS, load
+from coppice.sources.catalog import SCHEMAS, load, table_path
 
 MAX_BYTES_PER_BATCH = 32 << 30
 DELIVERIES = 3
@@ -85,9 +85,14 @@ class MergingJob(StreamJob):
     output_mode = "append"
 
     def transform(self, *streams: DataFrame) -> DataFrame:
+        """The steps that run on the stream itself, such as those that keep state."""
         (stream,) = streams
         return stream
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """The steps that run on one batch alone, before it is stored for ``merge``."""
+        return batch
+
     @abstractmethod
     def merge(self, batch: DataFrame, token: str) -> None:
         """Bring the tables up to date with one batch of the transformed stream."""
@@ -95,7 +100,7 @@ class MergingJob(StreamJob):
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             # Stateful operators must run once and to the end, even if every write is skipped.
-            self.merge(checkpoint(batch), f"batch{batch_id}")
+            self.merge(checkpoint(self.prepare(batch)), f"batch{batch_id}")
 
         stream = self.transform(*streams)
         return stream.writeStream.outputMode(self.output_mode).foreachBatch(each_batch)
@@ -104,10 +109,23 @@ class MergingJob(StreamJob):
 def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Backfill a job from the stored tables it reads, and return its result.
 
-    The rows arrive unchanged in several deliveries, in no particular order. The job stops after
-    each delivery and restarts from its checkpoint for the next.
+    Tables that fill several batches by themselves are streamed from where they lie. Smaller ones
+    are delivered in parts, so that even they take the job through its checkpoint and its merges.
     """
     spark = job.spark
+    paths = {table: table_path(data_dir, table) for table in job.reads}
+    if any(files.size_in_bytes(spark, path) > MAX_BYTES_PER_BATCH for path in paths.values()):
+        # The braces make each path a pattern, which unlike a plain path may also match one file.
+        streams = [open_stream(spark, table_path(data_dir, f"{{{t}}}"), t) for t in paths]
+        job.start(*streams).awaitTermination()
+    else:
+        _deliver_in_parts(job, data_dir, deliveries)
+    return job.result()
+
+
+def _deliver_in_parts(job: StreamJob, data_dir: str, deliveries: int) -> None:
+    """Hand over all rows unchanged, in no particular order, restarting the job for each part."""
+    spark = job.spark
     work = scratch_folder(spark, "replay")
 
     def stage(table: str) -> None:
@@ -124,4 +142,3 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
             if files.exists(spark, staged):
                 files.move(spark, staged, f"{work}/inbox/{table}/{delivery}")
         job.start(*streams).awaitTermination()
-    return job.result()

@@ -1,12 +1,7 @@
 """The final tables of the model-watching streams, stated in DuckDB SQL."""
 
-from coppice.plans.shared_sql import (
-    BEST_FIRST,
-    COMPARABLE_RUNS,
-    LABELS,
-    NEWEST_MODEL,
-    STORED_PREDICTIONS,
-)
+from coppice.plans.shared_sql import BEST_FIRST, COMPARABLE_RUNS
+from coppice.plans.stored_models_sql import CONFIRMED_PREDICTIONS
 
 STREAM_BEST_RUN_SQL = f"""
 WITH {COMPARABLE_RUNS}
@@ -16,10 +11,6 @@ FROM comparable WHERE f1 IS NOT NULL WINDOW peers AS (PARTITION BY experiment, d
 QUALIFY row_number() OVER (peers {BEST_FIRST}) = 1"""
 
 STREAM_LIVE_CONFUSION_SQL = f"""
-WITH RECURSIVE {LABELS},
-inputs AS (
-    SELECT DISTINCT measurement_id AS id, {NEWEST_MODEL} AS model_id, *
-    FROM measurements JOIN labels USING (measurement_id)),
-{STORED_PREDICTIONS}
+WITH RECURSIVE {CONFIRMED_PREDICTIONS}
 SELECT species, prediction, count(*) AS n_rows FROM inputs JOIN stored USING (id, model_id)
 GROUP BY ALL"""

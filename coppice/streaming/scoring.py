@@ -12,7 +12,7 @@ from coppice.operators.forest import Forest
 from coppice.operators.joins import key_range
 from coppice.operators.prediction import with_prediction
 from coppice.operators.remote import score_remotely
-from coppice.runtime import checkpoint, scratch_folder
+from coppice.runtime import scratch_folder
 from coppice.serving import stand_ins
 from coppice.serving.protocol import Endpoint
 from coppice.sources import files
@@ -65,16 +65,16 @@ class RemoteScoring(MergingJob):
         schema = "measurement_id bigint, site_id bigint, outcome string, prediction string"
         self.scored = Table(spark, f"{folder}/scored", schema)
 
-    def transform(self, measurements: DataFrame) -> DataFrame:
-        return measurements.select("measurement_id", "site_id", *MEASURE_COLUMNS)
-
-    def merge(self, batch: DataFrame, token: str) -> None:
+    def prepare(self, batch: DataFrame) -> DataFrame:
         key = "measurement_id"
         done = self.scored.read().where(key_range(batch, key))
-        new = checkpoint(batch.dropDuplicates([key]).join(done, key, "left_anti"))
+        arrived = batch.select(key, "site_id", *MEASURE_COLUMNS).dropDuplicates([key])
+        return arrived.join(done, key, "left_anti")
+
+    def merge(self, batch: DataFrame, token: str) -> None:
         scorable = all_finite(MEASURE_COLUMNS)
-        answered = score_remotely(new.where(scorable), self.endpoint, MEASURES)
-        rows = answered.unionByName(new.where(~scorable), allowMissingColumns=True)
+        answered = score_remotely(batch.where(scorable), self.endpoint, MEASURES)
+        rows = answered.unionByName(batch.where(~scorable), allowMissingColumns=True)
         outcome = F.when(scorable, OK).otherwise("unscorable")
         self.scored.append(rows.withColumn("outcome", outcome), token)
 

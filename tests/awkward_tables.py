@@ -185,7 +185,8 @@ class _Maker:
         for reply_id, (key, *answer) in zip(self.ids(len(calls)), calls):
             delay = timedelta(microseconds=self.pick([0, 0, -1, 1, 1500, 59_000_000]))
             called_at = self.mostly(created[key] + delay, [self.moment()], 0.3)
-            replies.append((reply_id, key, called_at, self.pick([None, 0, 7, 1000, 60_000]), *answer))
+            latency_ms = self.pick([None, 0, 7, 1000, 60_000])
+            replies.append((reply_id, key, called_at, latency_ms, *answer))
 
         measured = [row[0] for row in measurements[:150]] + [123_456_789]
         confirmations = [
@@ -267,9 +268,8 @@ class _Maker:
             leaf = self.pick([node for node in nodes if not node])
             left, right = self.random.sample([len(nodes), len(nodes) + 1], 2)
             threshold = self.pick([0.0, 1.4, 2.0, 2.8, 3.0])
-            leaf.update(
-                feature=self.pick(range(width)), threshold=threshold, left_node=left, right_node=right
-            )
+            feature = self.pick(range(width))
+            leaf.update(feature=feature, threshold=threshold, left_node=left, right_node=right)
             nodes += [{}, {}]
         for node in nodes:
             counts = [1] + [self.pick([0, 1, 2]) for _ in range(class_count - 1)]

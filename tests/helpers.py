@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib.util
 import math
 import uuid
 from collections.abc import Iterator
@@ -12,9 +13,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from coppice.jobs import Job
 from coppice.serving.protocol import Call, Endpoint, Reply
 from coppice.sources.catalog import SCHEMAS, table_path
 
@@ -37,6 +40,19 @@ def duck(data_dir: str, sql: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def statement_of(job: Job) -> str | None:
+    """The SQL that lies beside a job and states its result, if there is any."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.functions import csv_text
+from coppice.operators import csv_checks
 from coppice.operators.csv_checks import judge_files, require_valid
-from coppice.plans.uploads import scan_csv_folder
+from coppice.plans import uploads
 from coppice.runtime import local_frame
 from coppice.sources.csv_folder import read_csv_table, read_files, unread_files, write_files
+from coppice.streaming import ingest
+from tests.helpers import assert_same_rows, duck, largest_task_share, statement_of
 
 
 def read_by_character(text: str) -> list[list[str]] | None:
@@ -49,17 +52,32 @@ def files_of(spark, *contents):
 
 def test_every_short_text_is_cut_as_a_reader_of_single_characters_cuts_it(spark):
     texts = ["".join(t) for size in range(7) for t in itertools.product('a,"\r\n', repeat=size)]
-    parsed = files_of(spark, *texts).select("content", csv_text.records(F.col("content")))
-    for text, table in parsed.collect():
-        assert table == read_by_character(text), repr(text)
+    content = F.col("content")
+    parts = csv_text.parts(content, 2)
+    parsed = files_of(spark, *texts).select(
+        content, csv_text.records(content), parts, F.flatten(F.transform(parts, csv_text.records))
+    )
+    for text, table, pieces, table_by_parts in parsed.collect():
+        assert table == table_by_parts == read_by_character(text), repr(text)
+        assert "".join(pieces) == text
 
 
 def test_long_files_and_long_cells_are_read_whole(spark):
     long_cell = 'x""\n,' * 200_000
     long_file = "Id,x,Species\n" + '1,2,"a"\n' * 100_000 + f'2,3,"{long_cell}"'
-    judged = judge_files(files_of(spark, long_file), "Id", "Species")
-    found = judged.selectExpr("verdict", "size(rows)", "length(rows[100000][2])").first()
-    assert tuple(found) == ("valid", 100_001, 800_000)
+    judged = judge_files(files_of(spark, long_file), "name", "Id", "Species")
+    rows = csv_checks.named_cells(judged, ["verdict", "n_rows"], {"Species": "label"})
+    last = rows.where("length(label) > 1").select("verdict", "n_rows", "row_no", F.length("label"))
+    assert [tuple(row) for row in last.collect()] == [("valid", 100_001, 100_001, 800_000)]
+    assert largest_task_share(rows) < 0.6
+
+
+@pytest.mark.parametrize("job", uploads.JOBS + ingest.JOBS)
+def test_cutting_every_file_into_parts_changes_no_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(csv_checks, "LONG_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_checks, "RECORDS_PER_PART", 2)
+    monkeypatch.setattr(uploads, "RECORDS_PER_PART", 2)
+    assert_same_rows(job(spark, awkward_dir), duck(awkward_dir, statement_of(job)))
 
 
 def test_cells_are_numbers_only_in_their_plain_spellings(spark):
@@ -84,7 +102,8 @@ def test_cells_are_numbers_only_in_their_plain_spellings(spark):
     ],
 )
 def test_the_strict_form_stops_at_the_first_broken_rule(spark, content, error, message):
-    judged = judge_files(files_of(spark, "Id,x,Species\n1,1,10\n1,inf,2", content), "Id", "Species")
+    files = files_of(spark, "Id,x,Species\n1,1,10\n1,inf,2", content)
+    judged = judge_files(files, "name", "Id", "Species")
     require_valid(judged.where("name = 0"), "name")
     with pytest.raises(error, match=message):
         require_valid(judged, "name")
@@ -105,13 +124,13 @@ def test_a_scan_quarantines_malformed_files_whole(spark, tmp_path):
     (tmp_path / "in" / "v1").mkdir(parents=True)
     (tmp_path / "in" / "v1" / "good.csv").write_text("Species,Id\na,1\nNA,x")
     (tmp_path / "in" / "bad.csv").write_text("Id\n1\n2,3")
-    rows = scan_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    rows = uploads.scan_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert sorted(map(tuple, rows.select("name", "row_no", "id", "species").collect())) == [
         ("v1/good.csv", 1, 1, "a"),
         ("v1/good.csv", 2, None, None),
     ]
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
-    assert dict(quarantine.collect()) == {"bad.csv": "Id\n1\n2,3"}
+    assert dict(quarantine.select("name", "content").collect()) == {"bad.csv": "Id\n1\n2,3"}
 
 
 @pytest.mark.parametrize("read", [read_files, read_csv_table])

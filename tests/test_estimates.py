@@ -66,7 +66,8 @@ def test_distinct_inputs(spark, folder):
         SELECT coalesce(day, 'all') AS period, count(*) AS n_rows,
                count(DISTINCT measurement_id) AS n_measurements, count(DISTINCT site_id) AS n_sites,
                count(DISTINCT ({MEASURE_LIST})) FILTER ({ALL_FINITE}) AS n_vectors
-        FROM (SELECT *, received_at::DATE::VARCHAR AS day FROM measurements) GROUP BY ROLLUP (day)"""
+        FROM (SELECT *, received_at::DATE::VARCHAR AS day FROM measurements)
+        GROUP BY ROLLUP (day)"""
     periods = {row["period"]: row for row in duck(folder, exact)}
     for row in inputs.approx_distinct_inputs(spark, folder).collect():
         truth = periods.pop(row.period)
@@ -110,17 +111,21 @@ def test_permutation_importance_is_near_its_mean_over_all_permutations(spark, da
     values = np.array([[row[MEASURES[name]] for row in specimens] for name in forest.signature])
     truth, n = np.array([row["species"] for row in specimens], dtype=object), len(specimens)
 
-    def accuracy_with(feature: int, value: float) -> float:
-        changed = values.copy()
-        changed[feature] = value
-        return (forest.predict(changed) == truth).mean()
+    def mean_over_all_donors(feature: int) -> float:
+        """Values between the same two thresholds act alike, so one of each stands for them."""
+        cuts = sorted(n.threshold for tree in forest.trees for n in tree if n.feature == feature)
+        intervals = np.searchsorted(cuts, values[feature])
+        _, donors, counts = np.unique(intervals, return_index=True, return_counts=True)
+        changed = np.tile(values, len(donors))
+        changed[feature] = values[feature, donors].repeat(n)
+        right = forest.predict(changed).reshape(len(donors), n) == truth
+        return np.average(right.mean(axis=1), weights=counts)
 
     result = stored_models.permutation_importance(spark, data_dir).collect()
     assert result == stored_models.permutation_importance(spark, data_dir).collect()
     assert tuple(row.feature for row in result) == forest.signature
     for at, row in enumerate(result):
-        donors, counts = np.unique(values[at], return_counts=True)
-        mean = np.average([accuracy_with(at, donor) for donor in donors], weights=counts)
+        mean = mean_over_all_donors(at)
         assert (row.n_rows, row.base_accuracy) == (n, (forest.predict(values) == truth).mean())
         assert row.shuffled_accuracy == pytest.approx(mean, abs=2.5 / math.sqrt(n))
         assert row.importance == row.base_accuracy - row.shuffled_accuracy

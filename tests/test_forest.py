@@ -80,7 +80,7 @@ def test_a_long_table_shrinks_to_few_points_that_carry_all_its_rows(spark):
 
 def test_one_row_one_class_and_many_classes_can_be_fitted(spark):
     one = spark.createDataFrame([(1, 1.0, 1.0, 1.0, "only")], SCHEMA)
-    assert accuracy(one, fit_forest(one, ROLES, SMALL)) == 1
+    assert fit_forest(one, ROLES, SMALL).probabilities(np.ones((3, 1))).tolist() == [[1.0]]
     many = spark.range(300).selectExpr("id", "id x", "id y", "id z", "string(id div 2) kind")
     assert len(fit_forest(many, ROLES, replace(SMALL, max_depth=1)).classes) == 150
 

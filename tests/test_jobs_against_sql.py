@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
-
 import pytest
 
-from coppice.jobs import Job, available_jobs
-from tests.helpers import assert_same_rows, duck
-
-
-def statement_of(job: Job) -> str | None:
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
-
+from coppice.jobs import available_jobs
+from tests.helpers import assert_same_rows, duck, statement_of
 
 STATED_JOBS = {name: job for name, job in available_jobs().items() if statement_of(job)}
 

@@ -29,7 +29,7 @@ def test_the_report_matches_one_worked_out_by_hand(scored):
 
 def test_the_summary_matches_mllib(scored):
     summary = metrics.summary_metrics(metrics.pair_counts(scored, "truth")).first()
-    numeric = scored.selectExpr("double(ascii(truth)) label", "double(ascii(prediction)) prediction")
+    numeric = scored.selectExpr("1D * ascii(truth) label", "1D * ascii(prediction) prediction")
     theirs = ["accuracy", "weightedPrecision", "weightedRecall", "f1"]
     for ours, name in zip(metrics.METRICS, theirs):
         evaluator = MulticlassClassificationEvaluator(metricName=name)

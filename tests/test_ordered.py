@@ -12,16 +12,11 @@ from pyspark.sql import functions as F
 from coppice.operators import ordered
 from coppice.operators.joins import key_range, lookup
 from coppice.operators.quantiles import count_up_to, quantile, value_at, value_ranks
-from tests.helpers import assert_same_rows, session_settings
+from tests.helpers import assert_same_rows, largest_task_share, session_settings
 
 ROWS = 120_000
 
 
-def largest_task_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("slices", [1, 3, 17])
 def test_folds_equal_a_sequential_pass_however_the_groups_are_sliced(spark, slices):
     chance = random.Random(slices)

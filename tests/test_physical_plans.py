@@ -18,9 +18,9 @@ def plan_of(spark, sample_dir, capsys, monkeypatch):
     """The plan of a job or a DataFrame, with the tables treated as large."""
     monkeypatch.setattr(catalog, "SMALL_BYTES_PER_CORE", 0)
 
-    def explain(subject) -> str:
+    def explain(subject, mode: str = "formatted") -> str:
         rows = available_jobs()[subject](spark, sample_dir) if isinstance(subject, str) else subject
-        rows.explain("formatted")
+        rows.explain(mode)
         plan = capsys.readouterr().out
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
         return plan
@@ -33,14 +33,18 @@ def count_of(operator: str, plan: str) -> int:
 
 
 @pytest.mark.parametrize("name", ["csv_validate", "feature_projection"])
-def test_files_are_parsed_once_and_judged_without_a_shuffle_or_python(plan_of, name):
-    plan = plan_of(name)
-    assert count_of("Exchange", plan) == 0 and "Python" not in plan
-    assert plan.count("regexp_extract_all") == 2
+def test_ordinary_files_are_parsed_once_and_never_shuffled(spark, sample_dir, plan_of, name):
+    result = available_jobs()[name](spark, sample_dir)
+    result.collect()
+    executed = plan_of(result, "simple").split("== Initial Plan ==")[0]
+    assert "Exchange" not in executed and "Python" not in executed
+    ordinary_files, long_files = executed.split("FileScan")
+    assert ordinary_files.count("regexp_extract_all") == 2 and "EmptyRelation" in long_files
 
 
 @pytest.mark.parametrize(
-    "name", ["class_probabilities", "stored_model_evaluate", "model_swap_impact", "served_stored_parity"]
+    "name",
+    ["class_probabilities", "stored_model_evaluate", "model_swap_impact", "served_stored_parity"],
 )
 def test_rows_cross_to_python_once_for_all_models(plan_of, name):
     assert count_of("ArrowEvalPython", plan_of(name)) == 1
@@ -65,7 +69,9 @@ def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(status,FINISHED\)", plan_of("run_reproducibility"))
 
 
-@pytest.mark.parametrize("name", ["retry_plan", "approx_latency_percentiles", "endpoint_model_history"])
+@pytest.mark.parametrize(
+    "name", ["retry_plan", "approx_latency_percentiles", "endpoint_model_history"]
+)
 def test_payloads_and_bodies_are_not_read_when_not_needed(plan_of, name):
     assert not re.search("ReadSchema: .*(payload|body)", plan_of(name))
 

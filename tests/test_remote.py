@@ -101,7 +101,8 @@ def test_each_row_gets_its_own_answer_in_bounded_calls(spark, tmp_path):
 
 def test_no_rows_make_no_call(spark, tmp_path):
     endpoint = CallRecorder(tmp_path, echo_first_cell)
-    assert score_remotely(spark.range(9).where("id < 0"), endpoint).collect() == endpoint.calls == []
+    assert score_remotely(spark.range(9).where("id < 0"), endpoint).collect() == []
+    assert endpoint.calls == []
 
 
 @pytest.mark.parametrize(
@@ -170,7 +171,9 @@ def test_resuming_sends_only_what_is_still_open(spark, awkward_dir, tmp_path):
 
     def start(answer):
         endpoint = CallRecorder(tmp_path, answer)
-        scored = remote_scoring.resume_scoring(numbered, replies, str(tmp_path / "job"), endpoint, 60)
+        scored = remote_scoring.resume_scoring(
+            numbered, replies, str(tmp_path / "job"), endpoint, rows_per_commit=60
+        )
         return scored, endpoint.calls
 
     def half_down(call: Call) -> Reply:
@@ -178,7 +181,8 @@ def test_resuming_sends_only_what_is_still_open(spark, awkward_dir, tmp_path):
 
     scored, first_calls = start(half_down)
     assert scored.count() == len(expected)
-    assert len(first_calls) == len({row["request_id"] for row in expected if row["origin"] == "sent"})
+    open_batches = {row["request_id"] for row in expected if row["origin"] == "sent"}
+    assert len(first_calls) == len(open_batches)
     scored, second_calls = start(stand_ins.petal_rule)
     assert len(second_calls) == sum(call.batch_rows % 2 for call in first_calls) > 0
     assert_same_rows(scored, expected)
@@ -202,13 +206,15 @@ def test_a_batch_too_large_for_one_call_gives_the_same_rows(spark, awkward_dir,
 def test_a_paced_job_keeps_to_the_rate_keeps_failures_and_does_not_repeat(spark, tmp_path):
     def stamp(call: Call) -> Reply:
         ids = [row[0] for row in json.loads(call.payload)["dataframe_split"]["data"]]
-        return Reply(400 if 0 in ids else 200, json.dumps({"predictions": [time.time()] * len(ids)}))
+        body = json.dumps({"predictions": [time.time()] * len(ids)})
+        return Reply(400 if 0 in ids else 200, body)
 
     endpoint, capacity = CallRecorder(tmp_path, stamp), Capacity(1, calls_per_second=5)
 
     def start():
+        output = str(tmp_path / "out")
         return remote_scoring.score_within_capacity(
-            spark.range(7_000), str(tmp_path / "out"), endpoint, None, capacity, rows_per_commit=4_000
+            spark.range(7_000), output, endpoint, None, capacity, rows_per_commit=4_000
         ).collect()
 
     rows = start()

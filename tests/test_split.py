@@ -22,7 +22,8 @@ def training_quotas(sizes: dict[str, int], test_size: float) -> dict[str, int]:
 
 
 def labelled(spark, sizes: dict[str, int]):
-    return spark.createDataFrame(enumerate(Counter(sizes).elements()), "id bigint, `the.label` string")
+    rows = enumerate(Counter(sizes).elements())
+    return spark.createDataFrame(rows, "id bigint, `the.label` string")
 
 
 SIZES = {"big": 1_200, "mid": 37, "b": 2, "a": 2, "lone": 1, "": 1}
@@ -71,7 +72,8 @@ def test_a_training_side_can_be_split_again_with_the_same_seed(spark):
 
 def test_quotas_stay_exact_beyond_64_bit_products(spark):
     sizes = {"a": 3 * 10**12 + 1, "b": 2 * 10**12 + 3, "c": 7}
-    quotas = split.class_quotas(spark.createDataFrame(sizes.items(), "label string, n_rows long"), 0.2)
+    classes = spark.createDataFrame(sizes.items(), "label string, n_rows bigint")
+    quotas = split.class_quotas(classes, 0.2)
     assert dict(quotas.select("label", "n_train").collect()) == training_quotas(sizes, 0.2)
 
 
@@ -99,7 +101,8 @@ def test_a_strict_split_needs_every_class_on_both_sides(spark, sizes, message):
 
 
 def test_both_sides_are_written_and_single_rows_reported(spark, tmp_path):
-    split_table(labelled(spark, SIZES).withColumn("x", F.lit(1.5)), "id", "the.label", str(tmp_path))
+    rows = labelled(spark, SIZES).withColumn("x", F.lit(1.5))
+    split_table(rows, "id", "the.label", str(tmp_path))
     test_side = spark.read.parquet(str(tmp_path / "sides" / "split=test"))
     assert (test_side.count(), test_side.columns) == (249, ["id", "the.label", "x"])
     reported = spark.read.parquet(str(tmp_path / "single_row_classes")).collect()

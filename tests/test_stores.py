@@ -47,7 +47,8 @@ def test_compaction_changes_no_total_and_forgets_no_token(spark, tmp_path, monke
 
 
 def test_a_release_is_plain_csv_that_holds_each_kept_row_once(spark, awkward_dir, tmp_path):
-    release, specimens = curation.Release(spark, str(tmp_path)), load(spark, awkward_dir, "specimens")
+    release = curation.Release(spark, str(tmp_path))
+    specimens = load(spark, awkward_dir, "specimens")
     first = records(release.publish(specimens))
     assert_same_rows(release.publish(specimens), first)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,8 +14,9 @@ from coppice.sources import tables
 from coppice.sources.models import ModelRegistry
 from coppice.streaming.job import StreamJob, open_stream, replay
 from coppice.streaming.scoring import RemoteScoring, StoredModelScoring
-from tests.helpers import CallRecorder, assert_same_rows, duck
-from tests.test_jobs_against_sql import statement_of
+from coppice.streaming.traffic import ReplyMatching
+from coppice.streaming.traffic_sql import STREAM_REPLY_MATCH_SQL
+from tests.helpers import CallRecorder, assert_same_rows, duck, statement_of
 
 MERGING_JOBS = [name for name in available_jobs() if name.startswith("stream_")]
 MERGING_JOBS.remove("stream_score")
@@ -46,6 +49,16 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, awkward_dir, m
     assert crashed
 
 
+def test_large_tables_are_streamed_in_place(spark, awkward_dir, tmp_path, monkeypatch):
+    replies = spark.read.parquet(f"{awkward_dir}/replies.parquet")
+    replies.repartition(3).write.parquet(str(tmp_path / "replies.parquet"))
+    shutil.copy(f"{awkward_dir}/requests.parquet", tmp_path)
+    monkeypatch.setattr("coppice.streaming.job.MAX_BYTES_PER_BATCH", 1)
+    job = ReplyMatching(spark, str(tmp_path / "job"))
+    assert_same_rows(replay(job, str(tmp_path)), duck(awkward_dir, STREAM_REPLY_MATCH_SQL))
+    assert len(job.matches.log.folders()) == 3
+
+
 def test_a_redelivered_row_is_never_sent_again(spark, awkward_dir, tmp_path):
     endpoint = CallRecorder(tmp_path, stand_ins.strict_petal_rule)
     replay(RemoteScoring(spark, str(tmp_path / "job"), endpoint), awkward_dir, deliveries=5)
@@ -57,7 +70,8 @@ def test_a_replayed_batch_is_not_appended_to_the_scored_table_again(spark, awkwa
     rows = spark.read.parquet(f"{awkward_dir}/measurements.parquet")
     rows.write.parquet(str(tmp_path / "inbox"))
     stream = open_stream(spark, str(tmp_path / "inbox"), "measurements")
-    job = StoredModelScoring(spark, str(tmp_path / "job"), *ModelRegistry(spark, awkward_dir).newest())
+    model_id, forest = ModelRegistry(spark, awkward_dir).newest()
+    job = StoredModelScoring(spark, str(tmp_path / "job"), model_id, forest)
     job.start(stream).awaitTermination()
     for commit in (tmp_path / "job" / "checkpoint" / "commits").iterdir():
         commit.unlink()

@@ -22,7 +22,7 @@ from coppice.plans.shared_sql import (
     TRAINABLE,
 )
 from coppice.plans.trainer import RunSettings
-from coppice.sources.catalog import MEASURE_COLUMNS, MEASURES, load, trainable_specimens
+from coppice.sources.catalog import MEASURES, load, trainable_specimens
 from coppice.sources.models import load_example
 from coppice.sources.tracking import EvaluationStore, RunStore
 from tests.helpers import assert_same_rows, duck
@@ -65,13 +65,13 @@ def test_training_from_uploads_pools_exactly_the_fit_files(spark, data_dir, samp
         data_dir,
         f"""WITH {CSV_VERDICTS}
         SELECT count(*) AS n, count(DISTINCT cell) AS classes, count(DISTINCT file_id) AS accepted,
-               (SELECT count(*) FROM csv_files) AS files
+               (SELECT count(*) FROM csv_files) - accepted AS rejected
         FROM cells JOIN fit_files USING (file_id) WHERE column_name = 'Species'""",
     )
     train, test = training.train_from_csv(spark, data_dir).collect()
     assert (train.n_rows, test.n_rows) == split_sizes(facts["n"])
     for side in (train, test):
-        assert side[2:5] == (facts["classes"], facts["accepted"], facts["files"] - facts["accepted"])
+        assert side[2:5] == (facts["classes"], facts["accepted"], facts["rejected"])
         assert side.recall_weighted == side.accuracy
         if data_dir == sample_dir:
             assert min(side.accuracy, side.f1_weighted) >= 0.8
@@ -204,7 +204,8 @@ def test_appending_predictions_leaves_the_other_columns_alone(spark, sample_dir)
 
 
 def test_a_served_model_answers_as_the_fitted_one_does(spark, sample_dir):
-    served = {r.measurement_id: r for r in remote_scoring.train_serve_score(spark, sample_dir).collect()}
+    rows = remote_scoring.train_serve_score(spark, sample_dir).collect()
+    served = {row.measurement_id: row for row in rows}
     scorable = duck(sample_dir, f"SELECT measurement_id FROM measurements WHERE {ALL_FINITE}")
     assert served.keys() == {row["measurement_id"] for row in scorable}
     assert all(row.same_as_direct for row in served.values())

@@ -61,6 +61,7 @@ def test_the_report_gives_every_rule_its_own_result(spark):
 
 
 def test_features_keep_their_order_and_the_target_becomes_text(spark):
-    table = spark.createDataFrame([(10, 2.0, 7, 1.0)], "Species int, `b.c` double, Id int, a double")
+    schema = "Species int, `b.c` double, Id int, a double"
+    table = spark.createDataFrame([(10, 2.0, 7, 1.0)], schema)
     projected = project_features(table, "Id", "Species").first().asDict()
     assert list(projected.items()) == [("Id", 7), ("b.c", 2.0), ("a", 1.0), ("Species", "10")]
