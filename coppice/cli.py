@@ -8,6 +8,8 @@ import os
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
+
 from coppice.jobs import available_jobs, summary_of
 from coppice.operators.fitting import ForestSettings
 from coppice.operators.prediction import with_prediction
@@ -21,6 +23,9 @@ from coppice.sources.catalog import FILE_ID_COLUMN, FILE_TARGET_COLUMN
 from coppice.sources.csv_folder import read_csv_table
 from coppice.sources.tracking import RunStore
 
+# What the library and Spark raise about bad input; their message is all that a user needs.
+_REFUSALS = (AnalysisException, EndpointError, OSError, LookupError, TypeError, ValueError)
+
 
 def _setting_defaults(settings: type) -> dict:
     return {field.name: field.default for field in fields(settings) if field.name != "forest"}
@@ -145,5 +150,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.action(arguments)
-    except (EndpointError, FileNotFoundError, LookupError, TypeError, ValueError) as error:
+    except _REFUSALS as error:
         raise SystemExit(f"coppice: {error}") from error

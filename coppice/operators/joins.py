@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ ROWS_PER_SALT = 5_000
 MAX_SALTS = 16_384
 MAX_HOT_KEYS = 256
 PROBE_SHARE = 0.01
+MAX_BROADCAST_KEYS = 1_000_000
 
 _SALT = "_salt"
 
@@ -57,7 +58,19 @@ def lookup(
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
-def key_range(batch: DataFrame, key: str) -> Column:
-    """A filter to the span of a batch's keys, which lets a scan skip the rest of a large table."""
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(lowest, highest)
+def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that rids a large table of rows that cannot match a batch, before any shuffle.
+
+    The span of the batch's keys lets the scan skip files. If the batch is small enough, its keys
+    are broadcast as well, and only the rows that do match are left.
+    """
+    lowest, highest, n_rows = batch.agg(F.min(key), F.max(key), F.count("*")).first()
+
+    def narrow(table: DataFrame) -> DataFrame:
+        in_span = table.where(F.col(key).between(lowest, highest))
+        if n_rows > MAX_BROADCAST_KEYS:
+            return in_span
+        keys = F.broadcast(batch.select(F.col(key).alias("_wanted")))
+        return in_span.join(keys, F.col(key) == F.col("_wanted"), "left_semi")
+
+    return narrow

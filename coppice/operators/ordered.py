@@ -120,15 +120,18 @@ def scan_in_order(
     )
     slices = sliced.rdd.getNumPartitions()
     inside = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    # Placed by id, each slice gets a task of its own; hashing would put several in the same one.
-    scanned = sliced.repartitionById(max(1, slices), _SLICE).withColumns(
-        {name: fold.over(fold.value, inside) for name, fold in folds.items()}
-    )
-    carried = dict.fromkeys(folds, F.lit(None))
-    if slices > 1:
+    within_slices = {name: fold.over(fold.value, inside) for name, fold in folds.items()}
+    if slices <= 1:
+        scanned, carried = sliced.withColumns(within_slices), dict.fromkeys(folds, F.lit(None))
+    else:
         # Only a slice's first and last group can span slices, so this is two rows per slice.
         carries = F.broadcast(_carries(sliced, by, order, folds))
-        scanned = scanned.withColumn(_PIECE, F.struct(_SLICE, *by)).join(carries, _PIECE, "left")
+        # Placed by id, each slice gets a task of its own; hashing would put several in the same.
+        scanned = (
+            sliced.repartitionById(slices, _SLICE)
+            .withColumns({**within_slices, _PIECE: F.struct(_SLICE, *by)})
+            .join(carries, _PIECE, "left")
+        )
         carried = {name: F.col(_CARRY)[name] for name in folds}
     return scanned.withColumns(
         {name: fold.combine(F.col(name), carried[name]) for name, fold in folds.items()}

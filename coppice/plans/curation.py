@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.values import any_infinite, any_missing, first_case, record
-from coppice.operators.joins import lookup
+from coppice.operators.joins import lookup, narrowing_to
 from coppice.operators.labels import RECENCY, label_changes
 from coppice.runtime import checkpoint, scratch_folder
 from coppice.sources.catalog import (
@@ -116,20 +116,16 @@ class LabelledMeasurements:
 
     def merge(self, confirmations: DataFrame, measurements: DataFrame) -> None:
         """Insert, correct and withdraw labels; those of unknown measurements are quarantined."""
-        key = ["measurement_id"]
-        concerned = confirmations.select(key).distinct()
-        measured = checkpoint(
-            measurements.select(*key, *MEASURE_COLUMNS).dropDuplicates(key).join(concerned, key)
-        )
+        key = "measurement_id"
+        narrow = narrowing_to(confirmations, key)
+        candidates = narrow(measurements).select(key, *MEASURE_COLUMNS).dropDuplicates([key])
+        measured = checkpoint(candidates.join(confirmations.select(key).distinct(), key))
         unknown = lookup(
-            confirmations.distinct(),
-            measured.select(key),
-            key,
-            "left_anti",
-            row_id=["confirmation_id"],
+            confirmations.distinct(), measured, [key], "left_anti", row_id=["confirmation_id"]
         )
         self.quarantine.upsert(unknown)
-        self.table.upsert(label_changes(confirmations, self.table.read()).join(measured, key))
+        changes = label_changes(confirmations, narrow(self.table.read()))
+        self.table.upsert(changes.join(measured, key))
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("species").isNotNull())

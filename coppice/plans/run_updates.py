@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.values import first_case, record
-from coppice.operators.joins import lookup
+from coppice.operators.joins import lookup, narrowing_to
 from coppice.runtime import checkpoint, scratch_folder
 from coppice.sources.catalog import SCHEMAS, load
 from coppice.sources.tables import KeyedTable
@@ -115,7 +115,8 @@ class UpdatableRuns:
     def merge(self, updates: DataFrame) -> None:
         """Rewrite the runs that have updates, and quarantine the updates that must not apply."""
         claims = checkpoint(_winners(_claims(updates)))
-        touched = checkpoint(self.table.read().join(claims.select("run_id").distinct(), "run_id"))
+        stored = narrowing_to(claims, "run_id")(self.table.read())
+        touched = checkpoint(stored.join(claims.select("run_id").distinct(), "run_id"))
         known = lookup(claims, touched.select("run_id"), ["run_id"], "left_semi", row_id=ENTRY)
         winners = checkpoint(_winners(_entries(touched).unionByName(known)))
         self.quarantine.upsert(_refused(updates, winners))

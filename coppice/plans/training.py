@@ -60,17 +60,14 @@ def train_from_folder(
     With a ``manifest`` they include the files that should be in the folder and are not.
     """
     spark = store.spark
-
-    def judge(found: DataFrame) -> DataFrame:
-        parts = judge_files(found, "name", FILE_ID_COLUMN, FILE_TARGET_COLUMN, features)
-        return parts.drop("content")
-
-    judged = checkpoint(judge(read_files(spark, folder)).hint("rebalance"))
-    verdicts = Table(
-        spark, f"{store.root}/file_verdicts", "name string, verdict string, offenders array<string>"
+    parts = judge_files(
+        read_files(spark, folder), "name", FILE_ID_COLUMN, FILE_TARGET_COLUMN, features
     )
-    unread = judge(unread_files(folder, judged, manifest))
-    verdicts.replace(judged.unionByName(unread).where(F.col("part_no") == 0))
+    judged = checkpoint(parts.drop("content").hint("rebalance"))
+    read = judged.where(F.col("part_no") == 0).select("name", "verdict", "offenders")
+    unread = unread_files(folder, read, manifest).withColumn("offenders", F.array())
+    verdicts = Table(spark, f"{store.root}/file_verdicts", read.schema.toDDL())
+    verdicts.replace(read.union(unread))
 
     sources = {name: f"feature_{at}" for at, name in enumerate(features)}
     fit = judged.where(F.col("verdict") == VALID)

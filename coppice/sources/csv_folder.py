@@ -72,19 +72,18 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unread_files(folder: str, read: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
-    """``(name, content)`` of the files that ``read_files`` gave no row for, to be reported too.
+    """The files that ``read_files`` gave no row for, with the ``verdict`` empty or not_found.
 
-    A file of no bytes has empty content, and a file that is not in the folder has null content.
-    ``manifest`` lists the ``name`` and ``n_bytes`` of the files that belong there; without it the
-    folder is listed.
+    ``manifest`` lists the ``name`` and ``n_bytes`` of the files that belong in the folder; without
+    it the folder is listed.
     """
     spark = read.sparkSession
     if manifest is None:
         uris = [{"uri": uri} for uri in read_files(spark, folder).inputFiles()]
         name = _name_within(files.full_uri(spark, folder), F.col("uri")).alias("name")
         manifest = local_frame(spark, uris, "uri string").select(name, F.lit(0).alias("n_bytes"))
-    content = F.when(F.col("n_bytes") == 0, "").alias("content")
-    return manifest.join(read, "name", "left_anti").select("name", content)
+    verdict = F.when(F.col("n_bytes") == 0, "empty").otherwise("not_found").alias("verdict")
+    return manifest.join(read, "name", "left_anti").select("name", verdict)
 
 
 def read_csv_table(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:

@@ -31,6 +31,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same from any working directory."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.run_fields import is_finished
@@ -14,6 +14,7 @@ from coppice.operators.forest import Forest
 from coppice.operators.metrics import confusion_arrays, nested_report
 from coppice.operators.split import TEST
 from coppice.runtime import checkpoint, local_frame, map_concurrently
+from coppice.sources import files
 from coppice.sources.catalog import SCHEMAS
 from coppice.sources.models import load_model
 from coppice.sources.tables import COMMIT, KeyedTable, Table
@@ -74,7 +75,8 @@ class RunStore:
             names = local_frame(self.spark, [{"experiment": name}], "experiment string")
             self.register(names, artifact_location)
         location = entry.artifact_location if entry else artifact_location
-        return Experiment(self, name, location or f"{self.root}/artifacts")
+        artifact_root = files.absolute(self.spark, location or f"{self.root}/artifacts")
+        return Experiment(self, name, artifact_root)
 
     def append_runs(self, records: DataFrame) -> None:
         """Add the records whose run is not there yet.
@@ -121,7 +123,7 @@ class EvaluationStore:
         self.reports = Table(spark, f"{path}/report", _REPORT, "shard", "json")
         self.confusions = Table(spark, f"{path}/confusion", _CONFUSION, "shard")
 
-    def _shard(self, run_id):
+    def _shard(self, run_id: Column) -> Column:
         return F.pmod(F.hash(run_id), F.lit(self.shards))
 
     def add(self, pairs: DataFrame) -> None:
@@ -130,7 +132,7 @@ class EvaluationStore:
         def append_new(work: tuple[Table, DataFrame]) -> None:
             table, records = work
             new = records.join(table.read().select("run_id"), "run_id", "left_anti")
-            table.append(new.withColumn("shard", self._shard("run_id")))
+            table.append(new.withColumn("shard", self._shard(F.col("run_id"))))
 
         reports = nested_report(pairs.where(F.col("split") == TEST), ["run_id"])
         confusions = confusion_arrays(pairs, ["run_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coppice.functions import run_fields
 from coppice.functions.values import record
 from coppice.operators.forest import Forest
-from coppice.operators.joins import key_range
+from coppice.operators.joins import narrowing_to
 from coppice.operators.labels import RECENCY, label_changes
 from coppice.operators.prediction import with_prediction
 from coppice.runtime import scratch_folder
@@ -86,9 +86,9 @@ class LiveConfusion(MergingJob):
 
     def merge(self, batch: DataFrame, token: str) -> None:
         key = "measurement_id"
-        in_range = key_range(batch, key)
-        changes = label_changes(batch, self.labels.read().where(in_range))
-        measured = changes.join(self.measurements.where(in_range).dropDuplicates([key]), key)
+        narrow = narrowing_to(batch, key)
+        changes = label_changes(batch, narrow(self.labels.read()))
+        measured = changes.join(narrow(self.measurements).dropDuplicates([key]), key)
         self.labels.upsert(with_prediction(measured, self.forest, MEASURES), token)
 
         moves = F.array(

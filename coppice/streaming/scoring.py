@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from coppice.functions.values import all_finite
 from coppice.operators.batches import OK
 from coppice.operators.forest import Forest
-from coppice.operators.joins import key_range
+from coppice.operators.joins import narrowing_to
 from coppice.operators.prediction import with_prediction
 from coppice.operators.remote import score_remotely
 from coppice.runtime import scratch_folder
@@ -67,7 +67,7 @@ class RemoteScoring(MergingJob):
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         key = "measurement_id"
-        done = self.scored.read().where(key_range(batch, key))
+        done = narrowing_to(batch, key)(self.scored.read())
         arrived = batch.select(key, "site_id", *MEASURE_COLUMNS).dropDuplicates([key])
         return arrived.join(done, key, "left_anti")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coppice.functions import wire
 from coppice.functions.times import milliseconds_between
 from coppice.functions.values import any_infinite, any_missing
-from coppice.operators.joins import key_range, lookup
+from coppice.operators.joins import lookup, narrowing_to
 from coppice.plans.call_logs import BATCH, with_request_facts
 from coppice.runtime import checkpoint, run_concurrently, scratch_folder
 from coppice.serving.protocol import TIMEOUT_SECONDS
@@ -103,7 +103,7 @@ class FailureWindows(MergingJob):
         return first_deliveries(calls, "reply_id")
 
     def merge(self, batch: DataFrame, token: str) -> None:
-        calls = with_request_facts(batch, self.requests.where(key_range(batch, BATCH)))
+        calls = with_request_facts(batch, narrowing_to(batch, BATCH)(self.requests))
         added = calls.groupBy("endpoint", F.window("called_at", WINDOW_LENGTH, WINDOW_STEP)).agg(
             F.count("*").alias("n_calls"),
             F.count_if("failed").alias("n_failed"),
@@ -153,10 +153,10 @@ class ReplyMatching(MergingJob):
         return requests.select(BATCH, "created_at").unionByName(answers, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, token: str) -> None:
-        in_range, is_reply = key_range(batch, BATCH), F.col("reply_id").isNotNull()
+        narrow, is_reply = narrowing_to(batch, BATCH), F.col("reply_id").isNotNull()
         new_requests = batch.where(~is_reply).select(BATCH, "created_at")
-        stored_requests = self.matches.log.read().where(in_range).select(new_requests.columns)
-        early = self.early.read().where(in_range)
+        stored_requests = narrow(self.matches.log.read()).select(new_requests.columns)
+        early = narrow(self.early.read())
         replies = (
             batch.where(is_reply)
             .select(*early.columns, F.lit(True).alias("is_new"))

@@ -116,8 +116,12 @@ def test_files_come_back_from_a_folder_byte_for_byte(spark, tmp_path):
     write_files(written, folder)
     read = read_files(spark, folder)
     manifest = written.select("name", F.octet_length("content").alias("n_bytes"))
-    assert dict(read.union(unread_files(folder, read, manifest)).collect()) == contents
-    assert dict(unread_files(folder, read).collect()) == {"empty.csv": ""}
+    assert dict(read.collect()) == {name: text for name, text in contents.items() if text}
+    assert dict(unread_files(folder, read).collect()) == {"empty.csv": "empty"}
+    assert dict(unread_files(folder, read, manifest).collect()) == {
+        "empty.csv": "empty",
+        "lost.csv": "not_found",
+    }
 
 
 def test_a_scan_quarantines_malformed_files_whole(spark, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.operators import ordered
-from coppice.operators.joins import key_range, lookup
+from coppice.operators.joins import lookup, narrowing_to
 from coppice.operators.quantiles import count_up_to, quantile, value_at, value_ranks
 from tests.helpers import assert_same_rows, largest_task_share, session_settings
 
@@ -111,7 +111,11 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
         assert largest_task_share(lookup(rows, table, ["key"], "inner", row_id=["id"])) < 0.45
 
 
-def test_the_key_range_of_an_empty_batch_matches_nothing(spark):
-    table = spark.range(10)
-    assert table.where(key_range(spark.range(3, 6), "id")).count() == 3
-    assert table.where(key_range(spark.range(0), "id")).isEmpty()
+def test_a_table_is_narrowed_to_a_small_batch_and_to_the_span_of_a_large_one(spark, monkeypatch):
+    def ids_left(batch) -> list[int]:
+        return sorted(row.id for row in narrowing_to(batch, "id")(spark.range(10)).collect())
+
+    assert ids_left(spark.range(0)) == []
+    assert ids_left(spark.range(3, 7, 3)) == [3, 6]
+    monkeypatch.setattr("coppice.operators.joins.MAX_BROADCAST_KEYS", 1)
+    assert ids_left(spark.range(3, 7, 3)) == [3, 4, 5, 6]

@@ -90,7 +90,7 @@ def test_a_run_leaves_complete_evidence_and_a_stopped_one_leaves_none(spark, sam
     assert json.loads(record.params["feature_columns"]) == list(MEASURES)
     assert record.metrics.keys() == set(SPLIT_METRICS)
     assert record.metrics["test_accuracy"] == share_right(run.evaluation.side("test").collect())
-    assert record.model_path.startswith(elsewhere)
+    assert record.model_path.startswith(f"file:{elsewhere}/")
     assert store.load_model(run.run_id) == run.evaluation.forest
     assert load_example(spark, record.model_path).count() == 5
     report, confusion = EvaluationStore(spark, run.folder).fetch(run.run_id)
