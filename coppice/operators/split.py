@@ -9,7 +9,7 @@ shuffled and no class has to fit in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,23 +73,46 @@ def require_splittable(rows: DataFrame, target_col: str, test_size: float) -> No
         raise ValueError("A side of the split would have fewer rows than there are classes.")
 
 
+def _locate_ranks(drawn: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per class, ``_targets``: the slot in which each of its ``ranks`` lies, and how far in."""
+    before = F.sum("count").over(Window.partitionBy("_class").orderBy("_slot")) - F.col("count")
+    return (
+        drawn.groupBy("_class", "_slot")
+        .count()
+        .withColumn("before", before)
+        .join(classes.select("_class", F.explode("ranks").alias("rank")), "_class")
+        .withColumn("offset", F.col("rank") - F.col("before"))
+        .where(F.col("offset").between(0, F.col("count") - 1))
+        .groupBy("_class")
+        .agg(F.collect_list(F.struct("_slot", "offset")).alias("_targets"))
+    )
+
+
+def _draws_at_targets(drawn: DataFrame) -> DataFrame:
+    """Per class, ``_cuts``: the draws that stand at its ``_targets``."""
+    offset = F.row_number().over(Window.partitionBy("_class", "_slot").orderBy("_draw")) - 1
+    return (
+        drawn.where(F.array_contains("_targets._slot", F.col("_slot")))
+        .withColumn("_place", F.struct("_slot", offset.cast("bigint").alias("offset")))
+        .where(F.array_contains("_targets", F.col("_place")))
+        .groupBy("_class")
+        .agg(F.collect_list("_draw").alias("_cuts"))
+    )
+
+
 def _with_segment(
     rows: DataFrame,
     id_cols: Sequence[str],
     target_col: str,
     by: Sequence[str],
     seed: int,
-    plan_cuts: Callable[[DataFrame], DataFrame],
+    plan: DataFrame,
 ) -> DataFrame:
     """Add ``_segment``: how many of its class's cuts lie at or before the row in random order.
 
-    ``plan_cuts`` adds to the class sizes a list ``ranks`` of where to cut, counted from 0.
+    ``plan`` is the ``class_sizes`` with a list ``ranks`` of where to cut, counted from 0.
     """
-    classes = checkpoint(
-        plan_cuts(class_sizes(rows, target_col, by)).select(
-            F.struct(*by, "label").alias("_class"), "n_rows", "ranks"
-        )
-    )
+    classes = checkpoint(plan.select(F.struct(*by, "label").alias("_class"), "n_rows", "ranks"))
     class_count, largest = classes.agg(F.count("*"), F.max("n_rows")).first()
     slot_bits = max(1, (largest or 0).bit_length() // 2)
 
@@ -103,33 +126,14 @@ def _with_segment(
         }
     )
 
-    def with_class_facts(facts: DataFrame, how: str) -> DataFrame:
+    def drawn_with(per_class: DataFrame, how: str) -> DataFrame:
         if class_count <= MAX_BROADCAST_CLASSES:
-            return drawn.join(F.broadcast(facts), "_class", how)
-        return lookup(drawn, facts, ["_class"], how, row_id=["_draw"])
+            return drawn.join(F.broadcast(per_class), "_class", how)
+        return lookup(drawn, per_class, ["_class"], how, row_id=["_draw"])
 
-    before = F.sum("count").over(Window.partitionBy("_class").orderBy("_slot")) - F.col("count")
-    targets = (
-        drawn.groupBy("_class", "_slot")
-        .count()
-        .withColumn("before", before)
-        .join(classes.select("_class", F.explode("ranks").alias("rank")), "_class")
-        .withColumn("offset", F.col("rank") - F.col("before"))
-        .where(F.col("offset").between(0, F.col("count") - 1))
-        .groupBy("_class")
-        .agg(F.collect_list(F.struct("_slot", "offset")).alias("_targets"))
-    )
-    offset = F.row_number().over(Window.partitionBy("_class", "_slot").orderBy("_draw")) - 1
-    cuts = (
-        with_class_facts(targets, "inner")
-        .where(F.array_contains("_targets._slot", F.col("_slot")))
-        .withColumn("_place", F.struct("_slot", offset.cast("bigint").alias("offset")))
-        .where(F.array_contains("_targets", F.col("_place")))
-        .groupBy("_class")
-        .agg(F.collect_list("_draw").alias("_cuts"))
-    )
+    cuts = checkpoint(_draws_at_targets(drawn_with(_locate_ranks(drawn, classes), "inner")))
     passed = F.array_size(F.filter("_cuts", lambda cut: cut <= F.col("_draw")))
-    return with_class_facts(checkpoint(cuts), "left").select(
+    return drawn_with(cuts, "left").select(
         *map(column, rows.columns), F.zeroifnull(passed).alias("_segment")
     )
 
@@ -146,13 +150,10 @@ def with_split(
 
     ``id_cols`` must be unique. ``rows`` is read several times, so it should be a stored table.
     """
-    check_test_size(test_size)
     require_new_column(rows, "split")
-
-    def after_training_rows(sizes: DataFrame) -> DataFrame:
-        return class_quotas(sizes, test_size, by).withColumn("ranks", F.array("n_train"))
-
-    placed = _with_segment(rows, id_cols, target_col, by, seed, after_training_rows)
+    quotas = class_quotas(class_sizes(rows, target_col, by), test_size, by)
+    plan = quotas.withColumn("ranks", F.array("n_train"))
+    placed = _with_segment(rows, id_cols, target_col, by, seed, plan)
     side = F.when(F.col("_segment") == 0, TRAIN).otherwise(TEST)
     return placed.withColumn("split", side).drop("_segment")
 
@@ -164,12 +165,9 @@ def with_folds(
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
     require_new_column(rows, "fold")
-
-    def evenly(sizes: DataFrame) -> DataFrame:
-        ranks = [F.expr(f"n_rows * {cut} div {folds}") for cut in range(1, folds)]
-        return sizes.withColumn("ranks", F.array(*ranks))
-
-    placed = _with_segment(rows, id_cols, target_col, (), seed, evenly)
+    ranks = [F.expr(f"n_rows * {cut} div {folds}") for cut in range(1, folds)]
+    plan = class_sizes(rows, target_col).withColumn("ranks", F.array(*ranks))
+    placed = _with_segment(rows, id_cols, target_col, (), seed, plan)
     # Each class starts at its own fold, or all the rare classes would land in the same one.
     start = F.pmod(F.xxhash64(F.lit(seed), column(target_col)), F.lit(folds))
     fold = ((F.col("_segment") + start) % folds).cast("int")

@@ -27,6 +27,14 @@ REASONS_LEFT_OUT = ("repeated", "no_species", "missing_measure", "infinite_measu
 _RELEASE_COLUMNS = {FILE_ID_COLUMN: "specimen_id", **MEASURES, FILE_TARGET_COLUMN: "species"}
 
 
+def _folder_name(version: Column) -> Column:
+    """The version itself if any file system can hold it, or else a plain form and a hash of it."""
+    plain = F.left(F.regexp_replace(version, "[^A-Za-z0-9.-]+", "_"), F.lit(100))
+    return F.when(version.rlike(r"\A[a-z0-9.-]{1,100}\z"), version).otherwise(
+        F.concat_ws("_", plain, F.md5(version))
+    )
+
+
 def _sort_out(specimens: DataFrame) -> DataFrame:
     """Give each row its ``reason``; a row's extra copies become one more row with their number."""
     fate = first_case(
@@ -46,6 +54,7 @@ def _sort_out(specimens: DataFrame) -> DataFrame:
         .select(*specimens.columns, F.inline(first_and_copies))
         .where(F.col("n_rows") > 0)
         .withColumn("released_version", F.concat("dataset_version", F.lit(RELEASE_SUFFIX)))
+        .withColumn("release", _folder_name(F.col("released_version")))
     )
 
 
@@ -57,8 +66,8 @@ class Release:
         self.files = Table(
             spark,
             f"{path}/files",
-            f"{header}, released_version string",
-            partition_by="released_version",
+            f"{header}, release string",
+            partition_by="release",
             file_format="csv",
             options=CSV_DIALECT | {"multiLine": "true", "lineSep": "\n"},
         )
@@ -72,19 +81,19 @@ class Release:
         is_kept = F.col("reason") == "kept"
         as_file = [F.col(column).alias(name) for name, column in _RELEASE_COLUMNS.items()]
         self.quarantine.replace(sorted_out.where(~is_kept))
-        self.files.replace(sorted_out.where(is_kept).select(*as_file, "released_version"))
+        self.files.replace(sorted_out.where(is_kept).select(*as_file, "release"))
 
         def rows_for(reason: str) -> Column:
             return F.zeroifnull(F.sum(F.when(F.col("reason") == reason, F.col("n_rows"))))
 
-        accounts = sorted_out.groupBy("dataset_version", "released_version").agg(
+        accounts = sorted_out.groupBy("dataset_version", "released_version", "release").agg(
             F.sum("n_rows").alias("n_input"),
             *[rows_for(reason).alias(f"n_{reason}") for reason in REASONS_LEFT_OUT],
             F.count_distinct(F.when(is_kept, F.col("species"))).alias("class_count"),
         )
-        read_back = self.files.read().groupBy("released_version").count()
-        return accounts.join(read_back, "released_version", "left").select(
-            *accounts.drop("class_count").columns,
+        read_back = self.files.read().groupBy("release").count()
+        return accounts.join(read_back, "release", "left").select(
+            *accounts.drop("release", "class_count").columns,
             F.zeroifnull("count").alias("n_kept"),
             "class_count",
             (F.col("class_count") >= 2).alias("trainable"),

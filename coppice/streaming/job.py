@@ -70,7 +70,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Run with the given trigger; by default, process what has arrived and then stop."""
-        writer = self.writer(*streams).trigger(**trigger or {"availableNow": True})
+        writer = self.writer(*streams).trigger(**(trigger or {"availableNow": True}))
         with _state_defaults(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -113,10 +113,11 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
     are delivered in parts, so that even they take the job through its checkpoint and its merges.
     """
     spark = job.spark
-    paths = {table: table_path(data_dir, table) for table in job.reads}
-    if any(files.size_in_bytes(spark, path) > MAX_BYTES_PER_BATCH for path in paths.values()):
+    sizes = [files.size_in_bytes(spark, table_path(data_dir, table)) for table in job.reads]
+    if max(sizes) > MAX_BYTES_PER_BATCH:
         # The braces make each path a pattern, which unlike a plain path may also match one file.
-        streams = [open_stream(spark, table_path(data_dir, f"{{{t}}}"), t) for t in paths]
+        patterns = {table: table_path(data_dir, "{" + table + "}") for table in job.reads}
+        streams = [open_stream(spark, pattern, table) for table, pattern in patterns.items()]
         job.start(*streams).awaitTermination()
     else:
         _deliver_in_parts(job, data_dir, deliveries)

@@ -53,7 +53,7 @@ def test_a_release_is_plain_csv_that_holds_each_kept_row_once(spark, awkward_dir
     assert_same_rows(release.publish(specimens), first)
 
     released = []
-    for path in max((tmp_path / "files").iterdir()).glob("released_version=*/*.csv"):
+    for path in max((tmp_path / "files").iterdir()).glob("release=*/*.csv"):
         with open(path, newline="", encoding="utf-8") as file:
             header, *lines = csv.reader(file)
         assert header == ["Id", *MEASURES, "Species"]
