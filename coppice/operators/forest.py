@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 TIE_TOLERANCE = 1e-9
+_NODES_PER_STEP = 12_000
 
 
 class Node(NamedTuple):
@@ -29,20 +30,39 @@ class Node(NamedTuple):
 Tree = tuple[Node, ...]
 
 
-def _leaves_reached(tree: Tree, values: np.ndarray) -> np.ndarray:
-    """The leaf that each row ends in; a row goes left up to and including the threshold."""
-    leaf_of_row = np.empty(values.shape[1], dtype=np.intp)
-    pending = [(0, np.arange(values.shape[1]))]
-    while pending:
-        at, rows = pending.pop()
-        node = tree[at]
-        if node.is_leaf:
-            leaf_of_row[rows] = at
-        elif len(rows):
-            goes_left = values[node.feature].take(rows) <= node.threshold
-            pending.append((node.left_node, rows.compress(goes_left)))
-            pending.append((node.right_node, rows.compress(~goes_left)))
-    return leaf_of_row
+class _Walker:
+    """All trees as flat arrays, so that one step moves every row a level down in every tree.
+
+    A leaf is its own child, which lets rows that arrive early stay where they are.
+    """
+
+    def __init__(self, trees: Sequence[Tree]):
+        nodes = [node for tree in trees for node in tree]
+        self.roots = np.cumsum([0, *map(len, trees[:-1])])
+        self.feature = np.array([node.feature or 0 for node in nodes])
+        self.threshold = np.array([node.threshold or 0.0 for node in nodes])
+        self.children = np.array(
+            [
+                root + child
+                for root, tree in zip(self.roots, trees)
+                for at, node in enumerate(tree)
+                for child in ((at, at) if node.is_leaf else (node.left_node, node.right_node))
+            ]
+        )
+        counts = np.array([node.counts for node in nodes], dtype=float)
+        self.shares = counts / counts.sum(axis=1, keepdims=True)
+        self.depth = max(no.bit_length() - 1 for tree in trees for no, _ in heap_order(tree))
+
+    def leaf_shares(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """The class shares by tree and row, for as many rows at a time as fit the CPU's cache."""
+        steps = 1 + len(values) * len(self.roots) // _NODES_PER_STEP
+        for rows in np.array_split(values, steps):
+            row_starts = np.arange(len(rows)) * values.shape[1]
+            at = self.roots[:, None].repeat(len(rows), axis=1)
+            for _ in range(self.depth):
+                goes_right = rows.take(row_starts + self.feature.take(at)) > self.threshold.take(at)
+                at = self.children.take(2 * at + goes_right)
+            yield self.shares.take(at, axis=0)
 
 
 def _cut_tree(tree: Tree, depth: int, at: int = 0, new_at: int = 0) -> Tree:
@@ -68,15 +88,16 @@ def heap_order(tree: Tree, at: int = 0, number: int = 1) -> Iterator[tuple[int,
 
 def winning_class(probabilities: np.ndarray) -> np.ndarray:
     """The first class that is level with the highest, so summation order cannot decide a tie."""
-    highest = probabilities.max(axis=1, keepdims=True)
-    return (probabilities >= highest - TIE_TOLERANCE).argmax(axis=1)
+    highest = probabilities.max(axis=-1, keepdims=True)
+    return (probabilities >= highest - TIE_TOLERANCE).argmax(axis=-1)
 
 
 @dataclass(frozen=True)
 class Forest:
     """Trees over the features named in ``signature``, predicting one of ``classes``.
 
-    Methods take finite values as a matrix with one line per feature and one column per row.
+    Methods take a matrix of finite values with one column per feature. A row goes left where its
+    value is at most the threshold.
     """
 
     signature: tuple[str, ...]
@@ -84,29 +105,21 @@ class Forest:
     trees: tuple[Tree, ...]
 
     @cached_property
-    def _node_shares(self) -> list[np.ndarray]:
-        counts = [np.array([node.counts for node in tree], dtype=float) for tree in self.trees]
-        return [own / own.sum(axis=1, keepdims=True) for own in counts]
-
-    def _running_totals(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows' summed leaf shares after each tree, in one array that is updated in place."""
-        total = np.zeros((values.shape[1], len(self.classes)))
-        for tree, shares in zip(self.trees, self._node_shares):
-            total += shares.take(_leaves_reached(tree, values), axis=0)
-            yield total
+    def _walker(self) -> _Walker:
+        return _Walker(self.trees)
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         """Each class's share of the leaf reached, averaged over the trees."""
-        *_, total = self._running_totals(values)
-        return total / len(self.trees)
+        return np.concatenate([shares.mean(axis=0) for shares in self._walker.leaf_shares(values)])
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         return np.array(self.classes, dtype=object)[winning_class(self.probabilities(values))]
 
     def staged_classes(self, values: np.ndarray) -> np.ndarray:
-        """The winning class's position after one tree, after two, and so on."""
-        totals = enumerate(self._running_totals(values), 1)
-        return np.stack([winning_class(total / count) for count, total in totals])
+        """Each row's winning class after one tree, after two, and so on, one line per stage."""
+        n_trees = np.arange(1, len(self.trees) + 1)[:, None, None]
+        stages = (shares.cumsum(axis=0) / n_trees for shares in self._walker.leaf_shares(values))
+        return np.concatenate([winning_class(stage) for stage in stages], axis=1)
 
     def cut_to_depth(self, depth: int) -> Forest:
         """The forest that a fit limited to ``depth`` grows, since trees grow from the top down.

@@ -43,13 +43,13 @@ def conformed(rows: DataFrame, signature: Sequence[str], columns: ColumnMap = No
 
 
 def _matrix(features: Sequence[pa.Array]) -> np.ndarray:
-    return np.stack([feature.to_numpy(zero_copy_only=False) for feature in features])
+    return np.column_stack([feature.to_numpy(zero_copy_only=False) for feature in features])
 
 
 def _labels(forest: Forest, values: np.ndarray) -> np.ndarray:
-    scorable = np.isfinite(values).all(axis=0)
+    scorable = np.isfinite(values).all(axis=1)
     labels = np.full(len(scorable), None, dtype=object)
-    labels[scorable] = forest.predict(values.compress(scorable, axis=1))
+    labels[scorable] = forest.predict(values[scorable])
     return labels
 
 

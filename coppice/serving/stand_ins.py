@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import io
 import json
-import math
 import secrets
 from email.message import Message
 from functools import partial
+from itertools import chain
 from urllib import request, response
 
 import numpy as np
@@ -34,7 +34,7 @@ def _refusal(status: int, message: str) -> Reply:
 
 
 def _all_numbers(rows: list[list]) -> bool:
-    return all(type(cell) in (int, float) for row in rows for cell in row)
+    return set(map(type, chain.from_iterable(rows))) <= {int, float}
 
 
 def _species_by_petal(length: float | None, width: float | None) -> str | None:
@@ -77,10 +77,10 @@ def serving(forest: Forest) -> Endpoint:
         names, rows = _table(call)
         if tuple(names) != forest.signature or any(len(row) != len(names) for row in rows):
             return _refusal(400, f"The model takes exactly {list(forest.signature)}.")
-        if not _all_numbers(rows) or not all(math.isfinite(cell) for row in rows for cell in row):
+        values = np.array(rows if _all_numbers(rows) else np.nan, dtype=float)
+        if not np.isfinite(values).all():
             return _refusal(400, "Every cell must be a finite number.")
-        values = np.array(rows, dtype=float).reshape(len(rows), len(names))
-        return _answer(forest.predict(np.ascontiguousarray(values.T)).tolist())
+        return _answer(forest.predict(values.reshape(len(rows), len(names))).tolist())
 
     return model_server
 

@@ -1,5 +1,5 @@
 """Continuous jobs. Their results do not depend on how a stream is cut, ordered or restarted.
 
-None sets a watermark, because a late row must still count. State that grows therefore lives on
-disk: in RocksDB for Spark's stateful operators, and in tables for everything else.
+None sets a watermark on event time, because a late row must still count. State that grows
+therefore lives on disk: in RocksDB for Spark's stateful operators, and otherwise in tables.
 """

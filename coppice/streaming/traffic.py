@@ -24,9 +24,12 @@ LATE_AFTER_MS = 60 * 60 * 1000
 WINDOW_LENGTH, WINDOW_STEP = "1 hour", "15 minutes"
 
 
-def first_deliveries(stream: DataFrame, id_col: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, id_col: str, forget_after: str | None = None) -> DataFrame:
     """Each id once, however late it comes again.
 
+    Where senders redeliver only for a known time, ``forget_after`` (such as "7 days") bounds the
+    state. It counts from a row's arrival, so no row is dropped for being late.
+
     A stream's ``dropDuplicates`` sends all copies of a row to one task. Copies within an Arrow
     batch are therefore dropped first, where they are read, which thins out a flood of them.
     """
@@ -35,7 +38,15 @@ def first_deliveries(stream: DataFrame, id_col: str) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch[id_col].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_col])
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if forget_after is None:
+        return thinned.dropDuplicates([id_col])
+    return (
+        thinned.withColumn("_arrived_at", F.current_timestamp())
+        .withWatermark("_arrived_at", forget_after)
+        .dropDuplicatesWithinWatermark([id_col])
+        .drop("_arrived_at")
+    )
 
 
 class InputQuality(MergingJob):
@@ -45,8 +56,9 @@ class InputQuality(MergingJob):
     key = ("site_id", "measured_date")
     flags = ("n_missing", "n_infinite", "n_late")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
         super().__init__(spark, folder)
+        self.forget_after = forget_after
         counts = ", ".join(f"{name} bigint" for name in ("n_delivered", "n_rows", *self.flags))
         schema = f"site_id bigint, measured_date date, {counts}"
         self.counts = KeyedTable(spark, f"{folder}/counts", schema, self.key, add_up)
@@ -61,9 +73,11 @@ class InputQuality(MergingJob):
             any_infinite(MEASURE_COLUMNS).alias("n_infinite"),
             (delay_ms > LATE_AFTER_MS).alias("n_late"),
         )
-        new = first_deliveries(flagged, "measurement_id").withColumn("n_rows", F.lit(True))
+        new = first_deliveries(flagged, "measurement_id", self.forget_after).select(
+            *self.key, F.lit(True).alias("n_rows"), *self.flags
+        )
         delivered = flagged.select(*self.key, F.lit(True).alias("n_delivered"))
-        return new.drop("measurement_id").unionByName(delivered, allowMissingColumns=True)
+        return new.unionByName(delivered, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, token: str) -> None:
         counts = [F.count_if(name).alias(name) for name in batch.columns if name not in self.key]
@@ -84,9 +98,12 @@ class FailureWindows(MergingJob):
 
     reads = ("replies",)
 
-    def __init__(self, spark: SparkSession, folder: str, requests: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, requests: DataFrame, forget_after: str | None = None
+    ):
         super().__init__(spark, folder)
         self.requests = requests
+        self.forget_after = forget_after
         schema = """endpoint string, window_start timestamp_ntz, n_calls bigint, n_failed bigint,
             n_throttled bigint"""
         key = ["endpoint", "window_start"]
@@ -100,7 +117,7 @@ class FailureWindows(MergingJob):
             (~wire.is_answered()).alias("failed"),
             (F.col("status") == 429).alias("throttled"),
         )
-        return first_deliveries(calls, "reply_id")
+        return first_deliveries(calls, "reply_id", self.forget_after)
 
     def merge(self, batch: DataFrame, token: str) -> None:
         calls = with_request_facts(batch, narrowing_to(batch, BATCH)(self.requests))

@@ -33,6 +33,7 @@ BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The clocks of the test session's time zone skip from 02:00 to 03:00 on this day.
 START = datetime(2025, 3, 9, 1, 30)
 
+# Made up for the tests, and broken on purpose.
 ODD_FILES = [
     None, "", BOM, "\n\r\n", HEADER, HEADER + "\r\n", "Id,Species\n1,a\n2,b",
     "id,species,x\n1,a,2", "Species,x\na,1", "Id;x;Species\n1;2;a", '"Id,x,Species\n1,2,a',
@@ -48,6 +49,7 @@ ODD_FILES = [
     HEADER + "\n1,1,2,3,inf,a\n2,1,2,3,4,b", HEADER + ",Id\n1,1,2,3,4,a,5\n2,1,2,3,4,b,6",
 ]
 
+# Made up for the tests, and broken on purpose.
 ODD_PAYLOADS = [
     None, "", "null", "[]", '{"dataframe_split":[]}', '{"dataframe_records":[{"a":1}]}',
     '{"Dataframe_split":{"columns":["a"],"data":[]}}', '{"dataframe_split":{"columns":["a"]}}',

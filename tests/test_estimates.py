@@ -108,16 +108,16 @@ def test_the_interval_of_a_huge_run_approaches_the_normal_one(spark):
 def test_permutation_importance_is_near_its_mean_over_all_permutations(spark, data_dir):
     specimens = duck(data_dir, f"WITH {TRAINABLE} FROM trainable")
     _, forest = ModelRegistry(spark, data_dir).newest()
-    values = np.array([[row[MEASURES[name]] for row in specimens] for name in forest.signature])
+    values = np.array([[row[MEASURES[name]] for name in forest.signature] for row in specimens])
     truth, n = np.array([row["species"] for row in specimens], dtype=object), len(specimens)
 
     def mean_over_all_donors(feature: int) -> float:
         """Values between the same two thresholds act alike, so one of each stands for them."""
         cuts = sorted(n.threshold for tree in forest.trees for n in tree if n.feature == feature)
-        intervals = np.searchsorted(cuts, values[feature])
+        intervals = np.searchsorted(cuts, values[:, feature])
         _, donors, counts = np.unique(intervals, return_index=True, return_counts=True)
-        changed = np.tile(values, len(donors))
-        changed[feature] = values[feature, donors].repeat(n)
+        changed = np.tile(values, (len(donors), 1))
+        changed[:, feature] = values[donors, feature].repeat(n)
         right = forest.predict(changed).reshape(len(donors), n) == truth
         return np.average(right.mean(axis=1), weights=counts)
 

@@ -80,7 +80,7 @@ def test_a_long_table_shrinks_to_few_points_that_carry_all_its_rows(spark):
 
 def test_one_row_one_class_and_many_classes_can_be_fitted(spark):
     one = spark.createDataFrame([(1, 1.0, 1.0, 1.0, "only")], SCHEMA)
-    assert fit_forest(one, ROLES, SMALL).probabilities(np.ones((3, 1))).tolist() == [[1.0]]
+    assert fit_forest(one, ROLES, SMALL).probabilities(np.ones((1, 3))).tolist() == [[1.0]]
     many = spark.range(300).selectExpr("id", "id x", "id y", "id z", "string(id div 2) kind")
     assert len(fit_forest(many, ROLES, replace(SMALL, max_depth=1)).classes) == 150
 
@@ -112,7 +112,7 @@ def test_a_value_on_the_threshold_goes_left_and_unscorable_rows_stay(spark):
 
 def test_probabilities_average_leaf_shares_and_a_tie_goes_to_the_first_class():
     forest = replace(STUMP, trees=(*STUMP.trees, (Node((1, 3)),)))
-    values = np.array([[1.0, 3.0]])
+    values = np.array([[1.0], [3.0]])
     assert forest.probabilities(values).tolist() == [[0.5, 0.5], [0.125, 0.875]]
     assert forest.predict(values).tolist() == ["low", "high"]
 

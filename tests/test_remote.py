@@ -12,6 +12,7 @@ from urllib import error, request, response
 import pytest
 from pyspark.sql import functions as F
 
+from coppice.operators.forest import Forest, Node
 from coppice.operators.remote import endpoint_errors, score_remotely, send_payloads
 from coppice.plans import remote_scoring, remote_scoring_sql
 from coppice.plans.call_logs import numbered_measurements
@@ -21,6 +22,7 @@ from coppice.serving.protocol import Call, Capacity, EndpointError, Reply, Retry
 from coppice.sources.catalog import MEASURE_COLUMNS, load
 from tests.helpers import CallRecorder, assert_same_rows, duck
 
+# Made up for the tests; it opens nothing.
 TOKEN = "made-up-token"
 
 
@@ -86,6 +88,24 @@ def test_missing_settings_are_named(monkeypatch):
         HttpsEndpoint.from_environment(name="model")
 
 
+@pytest.mark.parametrize(
+    ("names", "data", "status"),
+    [
+        (["X"], [[1], [3.5]], 200),
+        (["X"], [], 200),
+        (["x"], [[1]], 400),
+        (["X"], [[1, 2]], 400),
+        (["X"], [[None]], 400),
+        (["X"], [[True]], 400),
+    ],
+)
+def test_a_served_forest_refuses_what_breaks_its_signature(names, data, status):
+    endpoint = stand_ins.serving(Forest(("X",), ("only",), ((Node((1,)),),)))
+    reply = endpoint(Call(json.dumps({"dataframe_split": {"columns": names, "data": data}})))
+    assert reply.status == status
+    assert status != 200 or json.loads(reply.body) == {"predictions": ["only"] * len(data)}
+
+
 def test_each_row_gets_its_own_answer_in_bounded_calls(spark, tmp_path):
     rows = spark.range(0, 25, numPartitions=1).selectExpr(
         "id * 100000000000000001 `a.b`", "if(id < 3, null, id) n", "map('k', id) other"

@@ -14,8 +14,8 @@ from coppice.sources import tables
 from coppice.sources.models import ModelRegistry
 from coppice.streaming.job import StreamJob, open_stream, replay
 from coppice.streaming.scoring import RemoteScoring, StoredModelScoring
-from coppice.streaming.traffic import ReplyMatching
-from coppice.streaming.traffic_sql import STREAM_REPLY_MATCH_SQL
+from coppice.streaming.traffic import InputQuality, ReplyMatching
+from coppice.streaming.traffic_sql import STREAM_INPUT_QUALITY_SQL, STREAM_REPLY_MATCH_SQL
 from tests.helpers import CallRecorder, assert_same_rows, duck, statement_of
 
 MERGING_JOBS = [name for name in available_jobs() if name.startswith("stream_")]
@@ -59,6 +59,11 @@ def test_large_tables_are_streamed_in_place(spark, awkward_dir, tmp_path, monkey
     assert len(job.matches.log.folders()) == 3
 
 
+def test_bounded_state_still_counts_rows_that_are_years_late(spark, awkward_dir, tmp_path):
+    job = InputQuality(spark, str(tmp_path), forget_after="1 hour")
+    assert_same_rows(replay(job, awkward_dir), duck(awkward_dir, STREAM_INPUT_QUALITY_SQL))
+
+
 def test_a_redelivered_row_is_never_sent_again(spark, awkward_dir, tmp_path):
     endpoint = CallRecorder(tmp_path, stand_ins.strict_petal_rule)
     replay(RemoteScoring(spark, str(tmp_path / "job"), endpoint), awkward_dir, deliveries=5)
