@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coppice.jobs import available_jobs
-from tests.helpers import assert_same_rows, duck, statement_of
+from tests.helpers import assert_same_rows, duck, records, statement_of
 
 STATED_JOBS = {name: job for name, job in available_jobs().items() if statement_of(job)}
 
 
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases' rows, computed side by side, since one small job leaves cores idle."""
+
+    def run(name: str, tables: str) -> list[dict]:
+        return records(STATED_JOBS[name](spark, folders[tables]))
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_returns_what_its_sql_states(spark, data_dir, name):
-    job = STATED_JOBS[name]
-    expected = duck(data_dir, statement_of(job))
+def test_job_returns_what_its_sql_states(results, folders, name, tables):
+    expected = duck(folders[tables], statement_of(STATED_JOBS[name]))
     assert expected
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)
