@@ -9,7 +9,7 @@ from coppice.functions.run_fields import param
 from coppice.functions.values import all_finite
 from coppice.operators import metrics
 from coppice.operators.joins import lookup
-from coppice.operators.ordered import row_index, scan_in_order
+from coppice.operators.ordered import group_size, row_index, scan_in_order
 from coppice.operators.resampling import accuracy_interval
 from coppice.operators.split import TEST, TRAIN
 from coppice.runtime import checkpoint, scratch_folder
@@ -172,7 +172,26 @@ def _answers_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup(rows, blocks, ["run_id"], "inner", row_id=["run_id", "specimen_id"])
         .groupBy("experiment", "specimen_id", "block")
         .agg(answers.alias("answers"))
-        .drop("block")
+    )
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Two blocks' answers for one specimen, with the ``count`` of specimens that got the same.
+
+    The partner block is part of the join key, so a specimen's tiles do not meet in one task.
+    """
+    specimen = ["experiment", "specimen_id"]
+    numbered = checkpoint(
+        scan_in_order(blocks, specimen, ["block"], place=row_index(), n_blocks=group_size())
+    )
+    partners = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("place")
+    first = numbered.select(*specimen, partners, F.col("answers").alias("answers_a"))
+    second = numbered.select(*specimen, "place", F.col("answers").alias("answers_b"))
+    return (
+        first.join(second.hint("merge"), [*specimen, "place"])
+        .where(F.col("answers_a")[0]["run_id"] < F.element_at("answers_b", -1)["run_id"])
+        .groupBy("experiment", "answers_a", "answers_b")
+        .count()
     )
 
 
@@ -183,14 +202,7 @@ def run_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     becomes tiles of bounded size that spread over all tasks. Specimens that got the same answers
     share a tile with a count. Only then is a tile opened into the result rows it adds to.
     """
-    blocks = checkpoint(_answers_by_block(spark, data_dir))
-    first, second = (blocks.withColumnRenamed("answers", f"answers_{side}") for side in "ab")
-    tiles = (
-        first.join(second, ["experiment", "specimen_id"])
-        .where(F.col("answers_a")[0]["run_id"] < F.element_at("answers_b", -1)["run_id"])
-        .groupBy("experiment", "answers_a", "answers_b")
-        .count()
-    )
+    tiles = _tiles(_answers_by_block(spark, data_dir))
     a, b = F.col("a"), F.col("b")
 
     def specimens_where(condition: Column) -> Column:
