@@ -8,23 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.values import is_drawn
+from coppice.runtime import checkpoint_counted
 
 ROWS_PER_SALT = 5_000
-MAX_SALTS = 16_384
-MAX_HOT_KEYS = 256
 PROBE_SHARE = 0.01
 MAX_BROADCAST_KEYS = 1_000_000
 
+_KEY = "_key_hash"
 _SALT = "_salt"
+_SALTS = "_salts"
 
 
-def _hot_keys(rows: DataFrame, key: Column, row_hash: Column) -> dict[int, int]:
-    """The heaviest keys, each with the number of salts it needs, estimated from a probe."""
-    probe = rows.where(is_drawn(row_hash, PROBE_SHARE))
-    salts = F.ceil(F.count("*") / (ROWS_PER_SALT * PROBE_SHARE)).alias("salts")
-    heavy = probe.groupBy(key).agg(salts).where(F.col("salts") > 1)
-    heaviest = heavy.orderBy(F.desc("salts")).limit(MAX_HOT_KEYS).collect()
-    return {key_hash: min(needed, MAX_SALTS) for key_hash, needed in heaviest}
+def broadcast_if_small(keys: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it has few enough of them."""
+    n_rows = keys.count() if n_rows is None else n_rows
+    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_KEYS else keys
+
+
+def _hot_keys(rows: DataFrame, key: Column, row_hash: Column) -> DataFrame:
+    """Every heavy key with the number of salts it needs, estimated from a draw of the rows."""
+    drawn = rows.where(is_drawn(row_hash, PROBE_SHARE))
+    salts = F.ceil(F.count("*") / (ROWS_PER_SALT * PROBE_SHARE)).alias(_SALTS)
+    return drawn.groupBy(key.alias(_KEY)).agg(salts).where(F.col(_SALTS) > 1)
 
 
 def lookup(
@@ -34,28 +39,31 @@ def lookup(
     how: str = "left",
     *,
     row_id: Sequence[str],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table of any size that has one row per key.
 
-    The rows of a hot key are salted by ``row_id`` over as many tasks as they need, and only that
-    key's table row is copied to them. The probe decides how work is spread, never what is
-    returned. ``how`` is inner, left, left_semi or left_anti.
+    The rows of every hot key are salted by ``row_id`` over as many tasks as they need, and only
+    that key's table row is copied to them. ``how`` is inner, left, left_semi or left_anti.
+
+    Hot keys are looked for in ``rows``, or in ``probe`` if they are costly to compute: a plain scan
+    with the same key and id columns. That decides how work is spread, never what is returned.
     """
     key, row_hash = F.xxhash64(*on), F.xxhash64(*row_id)
-    hot = _hot_keys(rows, key, row_hash)
-    if not hot:
+    hot, n_hot = checkpoint_counted(_hot_keys(rows if probe is None else probe, key, row_hash))
+    if not n_hot:
         return rows.join(table, list(on), how)
 
-    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    def with_salts(side: DataFrame, key_hash: Column) -> DataFrame:
+        known = side.withColumn(_KEY, key_hash).join(broadcast_if_small(hot, n_hot), _KEY, "left")
+        return known.fillna(1, _SALTS).drop(_KEY)
+
     # Both sides must hash a key alike, which takes equal types.
     table_key = F.xxhash64(*[F.col(name).cast(dict(rows.dtypes)[name]) for name in on])
-
-    def salts(key_hash: Column) -> Column:
-        return F.coalesce(F.try_element_at(salts_by_key, key_hash), F.lit(1))
-
-    salted = rows.withColumn(_SALT, F.pmod(row_hash, salts(key)))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts(table_key) - 1)))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+    salted = with_salts(rows, key).withColumn(_SALT, F.pmod(row_hash, F.col(_SALTS)))
+    copies = with_salts(table, table_key).withColumn(_SALT, every_salt)
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT, _SALTS)
 
 
 def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

@@ -60,6 +60,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of ``rows``, and how many they are."""
+    stored = checkpoint(rows)
+    return stored, stored.count()
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of a table that has to be small; a larger one is refused, never cut short."""
     found = rows.limit(limit + 1).collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +43,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a ``full_uri``, for a Python task, which has no JVM to ask."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
