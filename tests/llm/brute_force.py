@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections import Counter
 from string import ascii_lowercase, ascii_uppercase
 
 import xxhash
@@ -87,6 +88,30 @@ def repeated_passages(docs: list[tuple]) -> list[tuple]:
     ]
 
 
+def contamination(docs: list[tuple], items: list[tuple]) -> dict[tuple, float]:
+    """Per document and item, the best similarity of any item-sized window, if it reaches 0.8."""
+
+    def words(text: str) -> list[str]:
+        return re.findall(r"[^\W_]+", text.lower())
+
+    shingles = {item_id: set(runs(words(text), 5)) for item_id, text in items}
+    n_items = Counter(shingle for own in shingles.values() for shingle in own)
+
+    def similarity(item: set, window: set) -> float:
+        weight = sum(1 / n_items[shingle] for shingle in item)
+        return sum(1 / n_items[shingle] for shingle in item & window) / (weight + len(window - item))
+
+    found = {}
+    for doc_id, text in docs:
+        own = runs(words(text), 5)
+        for item_id, item in items:
+            if not shingles[item_id].isdisjoint(own):
+                length = len(words(item)) - 4
+                windows = (set(own[max(end - length, 0) : end]) for end in range(len(own) + length))
+                found[doc_id, item_id] = max(similarity(shingles[item_id], at) for at in windows)
+    return {pair: best for pair, best in found.items() if best >= 0.8}
+
+
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = [
         (kind, *match.span())
