@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coppice.functions.values import bind, column, finite_or_null, first_case, record
+from coppice.functions.values import all_of, bind, column, finite_or_null, first_case, record
 
 # The HTTP statuses with a known cause, and the transport errors with a name of their own.
 HTTP_CAUSES = {
@@ -27,6 +28,29 @@ HTTP_CAUSES = {
 }
 TRANSPORT_CAUSES = ("timeout", "connection")
 
+# What most likely lies behind each way in which a call can fail.
+LIKELY_CAUSES = {
+    "timeout": "the endpoint is starting up or the batch is too large",
+    "connection": "the host name is wrong or cannot be reached from the executors",
+    "transport_other": "the exchange was broken off, perhaps by a proxy",
+    "bad_request": "the columns, their order or their types break the model's signature",
+    "unauthenticated": "the token is wrong or has expired",
+    "forbidden": "the token's owner may not query this endpoint",
+    "not_found": "the host has no endpoint of that name",
+    "rate_limited": "the calls come faster than the endpoint accepts them",
+    "server_error": "the model failed on these rows; see the endpoint's log",
+    "unavailable": "the endpoint is starting up, being updated or overloaded",
+    "http_other": "the address leads to something other than a model",
+    "invalid_json": "a proxy or login page answered, or the reply was cut short",
+    "missing_predictions": "the model answers in another format",
+    "not_a_list": "the model does not answer with one prediction per row",
+    "wrong_type": "the model's predictions are not of the type that was asked for",
+    "count_mismatch": "the model drops, adds or aggregates rows",
+}
+
+# The refusals that every further call would meet too.
+LASTING_STATUSES = (401, 403, 404)
+
 # The failures that may pass by themselves, so that sending the same request again makes sense.
 TRANSIENT_STATUSES = (429, 500, 503)
 TRANSIENT_ERRORS = ("timeout", "connection")
@@ -167,32 +191,92 @@ def decode_payload(payload: Column) -> Column:
     return F.when(is_plain, plain).otherwise(bind(strict_json(payload), _examine_payload))
 
 
-def decode_body(body: Column, labels_only: bool = False) -> Column:
+def _as_written(body: Column) -> Column:
+    """The predictions in a valid body as text, with every number spelt as it was sent.
+
+    Spark would respell numbers, so they pass through it as strings, marked by the body's hash.
+    """
+
+    def unquoted(seal: Column) -> Column:
+        opening, closing = F.concat(F.lit("<"), seal), F.concat(seal, F.lit(">"))
+        quote = F.lit('"')
+        next_number = F.lit(rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})')
+        replacement = F.concat(F.lit("$1"), quote, opening, F.lit("$2"), closing, quote)
+        quoted = F.regexp_replace(body, next_number, replacement)
+        marks = [F.concat(quote, opening), F.concat(closing, quote), opening, closing]
+        texts = F.from_json(quoted, "predictions array<string>")["predictions"]
+        return F.transform(texts, lambda text: reduce(F.replace, marks, text))
+
+    return bind(F.format_string("#%x#", F.xxhash64(body)), unquoted)
+
+
+def _fits(value: Column, kind: T.DataType) -> Column:
+    """Whether a variant is null or can be read as ``kind`` with nothing dropped or converted."""
+
+    def read_as(type_name: str) -> Column:
+        return F.try_variant_get(value, "$", type_name)
+
+    match kind:
+        case T.ArrayType():
+            fits = F.forall(read_as("array<variant>"), lambda item: _fits(item, kind.elementType))
+        case T.MapType(keyType=T.StringType()):
+            items = F.map_values(read_as("map<string, variant>"))
+            fits = F.forall(items, lambda item: _fits(item, kind.valueType))
+        case T.StructType():
+
+            def has_exactly_the_fields(found: Column) -> Column:
+                own = [_fits(found[field.name], field.dataType) for field in kind]
+                return all_of([F.size(found) == len(kind), *own])
+
+            fits = bind(read_as("map<string, variant>"), has_exactly_the_fields)
+        case T.IntegralType():
+            is_whole = F.schema_of_variant(value) == "BIGINT"
+            fits = is_whole & read_as(kind.simpleString()).isNotNull()
+        case T.DoubleType():
+            fits = _is_number(value)
+        case T.StringType() | T.BooleanType():
+            fits = F.schema_of_variant(value) == kind.simpleString().upper()
+        case _:
+            raise TypeError(f"JSON has no values of type {kind.simpleString()}.")
+    return F.coalesce(F.is_variant_null(value) | fits, F.lit(False))
+
+
+def decode_body(
+    body: Column, labels_only: bool = False, prediction_type: T.DataType | None = None
+) -> Column:
     """A reply's text as ``struct<fault, predictions>``, of which exactly one is null.
 
-    Predictions that are not strings come as compact JSON, or with ``labels_only`` as null.
+    Predictions that are not strings come as compact JSON, or with ``labels_only`` as null. With a
+    ``prediction_type`` they come in that type, and one that does not fit it is a fault.
     """
-    labels = _list_of(f"(?:{_STRING}|null)")
-    is_plain = _is_exactly(body, r"\{", '"predictions"', ":", labels, r"\}")
-    as_written = F.from_json(body, "predictions array<string>")["predictions"]
 
     def examine(reply: Column) -> Column:
         elements = F.try_variant_get(reply, "$.predictions", "array<variant>")
-        fault = first_case(
-            {
-                "invalid_json": reply.isNull(),
-                "missing_predictions": F.isnull(F.variant_get(reply, "$.predictions", "variant")),
-            },
-            otherwise="not_a_list",
-        )
-        predictions = F.transform(elements, _text_or_null) if labels_only else as_written
-        return F.when(elements.isNull(), record(fault=fault, predictions=None)).otherwise(
-            record(fault=None, predictions=predictions)
+        faults = {
+            "invalid_json": reply.isNull(),
+            "missing_predictions": F.isnull(F.variant_get(reply, "$.predictions", "variant")),
+            "not_a_list": elements.isNull(),
+        }
+        if prediction_type is not None:
+            faults["wrong_type"] = ~F.forall(elements, lambda item: _fits(item, prediction_type))
+            typed = T.StructType().add("predictions", T.ArrayType(prediction_type))
+            predictions = F.from_json(body, typed)["predictions"]
+        elif labels_only:
+            predictions = F.transform(elements, _text_or_null)
+        else:
+            predictions = _as_written(body)
+        return bind(
+            first_case(faults),
+            lambda fault: record(fault=fault, predictions=F.when(fault.isNull(), predictions)),
         )
 
-    return F.when(is_plain, record(fault=None, predictions=as_written)).otherwise(
-        bind(strict_json(body), examine)
-    )
+    examined = bind(strict_json(body), examine)
+    if prediction_type is not None:
+        return examined
+    labels = _list_of(f"(?:{_STRING}|null)")
+    is_plain = _is_exactly(body, r"\{", '"predictions"', ":", labels, r"\}")
+    plain = F.from_json(body, "predictions array<string>")["predictions"]
+    return F.when(is_plain, record(fault=None, predictions=plain)).otherwise(examined)
 
 
 def is_answered() -> Column:

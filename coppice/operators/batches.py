@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from coppice.functions import wire
 from coppice.functions.values import first_case
@@ -25,9 +26,13 @@ def number_batch_rows(rows: DataFrame, batch_col: str, id_col: str) -> DataFrame
 
 
 def pack_batches(
-    numbered: DataFrame, batch_col: str, id_col: str, columns: Mapping[str, str], max_rows: int
+    numbered: DataFrame,
+    batch_col: str,
+    id_col: str,
+    columns: Mapping[str, str],
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """One payload per batch, or per part of ``max_rows`` rows where a batch is longer.
+    """One payload per batch or, if ``max_rows`` is given, per part of that many rows.
 
     ``columns`` maps the names in the payload to table columns. ``ids`` lists a payload's rows.
     """
@@ -36,14 +41,13 @@ def pack_batches(
         F.col(id_col).alias("id"),
         wire.row_json(numbered.schema, columns.values()).alias("json"),
     )
-    part_no = F.expr(f"row_no div {int(max_rows)}").alias("part_no")
-    parts = numbered.groupBy(batch_col, "batch_rows", part_no).agg(
+    part_no = F.expr("0L" if max_rows is None else f"row_no div {int(max_rows)}")
+    parts = numbered.withColumn("part_no", part_no).groupBy(batch_col, "part_no").agg(
         F.sort_array(F.collect_list(entry)).alias("entries")
     )
     return parts.select(
         batch_col,
         "part_no",
-        "batch_rows",
         F.col("entries.id").alias("ids"),
         wire.encode_payload(columns, F.col("entries.json")).alias("payload"),
     )
@@ -89,11 +93,12 @@ def require_shapes(requests: DataFrame, batch_col: str) -> None:
         raise EndpointError(f"Batch {first[batch_col]} is refused: {first.verdict}{row}.")
 
 
-def with_answer(replies: DataFrame, labels_only: bool = False) -> DataFrame:
+def with_answer(
+    replies: DataFrame, labels_only: bool = False, prediction_type: DataType | None = None
+) -> DataFrame:
     """Add ``fault`` and ``predictions`` to logged calls; exactly one of the two is null."""
-    decoded = replies.withColumn(
-        "_body", F.when(wire.is_answered(), wire.decode_body(F.col("body"), labels_only))
-    )
+    body = wire.decode_body(F.col("body"), labels_only, prediction_type)
+    decoded = replies.withColumn("_body", F.when(wire.is_answered(), body))
     return decoded.withColumns(
         {
             "fault": F.coalesce(wire.delivery_fault(), F.col("_body.fault")),
@@ -107,11 +112,26 @@ def call_fault(n_predictions: Column, n_rows: Column) -> Column:
     return F.coalesce(F.col("fault"), F.when(n_predictions != n_rows, "count_mismatch"))
 
 
-def last_answers(replies: DataFrame, batch_col: str, labels_only: bool = False) -> DataFrame:
-    """``fault`` and ``predictions`` of each batch's reply with the highest ``reply_id``."""
-    last = F.max_by(F.struct("status", "body", "transport_error"), "reply_id")
+def complaint(n_rows: Column) -> Column:
+    """What to tell a person about a call of ``n_rows`` rows that has a ``call_fault``."""
+    causes = F.create_map(*[F.lit(text) for pair in wire.LIKELY_CAUSES.items() for text in pair])
+    counts = F.format_string("%d rows sent, %d predictions received", n_rows, F.size("predictions"))
+    return F.concat_ws(
+        "; ",
+        F.format_string("%s, probably because %s", "fault", causes[F.col("fault")]),
+        F.when(F.col("fault") == "count_mismatch", counts),
+        F.concat(F.lit("status "), "status"),
+        F.concat(F.lit("text "), F.nullif("body", F.lit(""))),
+    )
+
+
+def last_answers(
+    replies: DataFrame, batch_col: str, labels_only: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``fault``, ``predictions`` and ``keep`` of each batch's reply with the highest id."""
+    last = F.max_by(F.struct("status", "body", "transport_error", *keep), "reply_id")
     latest = replies.groupBy(batch_col).agg(last.alias("last")).select(batch_col, "last.*")
-    return with_answer(latest, labels_only).select(batch_col, "fault", "predictions")
+    return with_answer(latest, labels_only).select(batch_col, "fault", "predictions", *keep)
 
 
 def join_predictions(

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from coppice.runtime import checkpoint
 
+ROW_IDENTITY = ("_content", "_copy")
+
 _SLICE = "_slice"
 _PIECE = "_piece"
 _CARRY = "_carry"
@@ -138,6 +140,19 @@ def scan_in_order(
     ).drop(_SLICE, _PIECE, _CARRY)
 
 
+def with_row_identity(rows: DataFrame) -> DataFrame:
+    """Add ``ROW_IDENTITY``: a digest of the row and, among equal rows, a copy number.
+
+    The same rows get the same identities in any order, whatever the types of their columns.
+    """
+    to_microseconds = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    times = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], to_microseconds)
+    content = F.md5(F.to_json(F.struct("*"), times | {"timeZone": "UTC"}))
+    placed = rows.withColumns({"_content": content, "_place": F.monotonically_increasing_id()})
+    numbered = scan_in_order(checkpoint(placed), ["_content"], ["_place"], _copy=row_index())
+    return numbered.drop("_place")
+
+
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1 in ``row_no``.
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from coppice.functions import wire
 from coppice.functions.times import utc_now
 from coppice.functions.values import column
-from coppice.operators.batches import call_fault, with_answer
+from coppice.operators.batches import call_fault, complaint, with_answer
 from coppice.operators.validation import require_new_column
 from coppice.serving.protocol import NO_RETRY, Call, Endpoint, EndpointError, RetryPolicy
 
@@ -77,8 +77,8 @@ def _with_attempt_fields(fields: list[T.StructField]) -> T.StructType:
 def send_payloads(calls: DataFrame, endpoint: Endpoint, retry: RetryPolicy = NO_RETRY) -> DataFrame:
     """Send each row's ``payload`` unchanged, and return one row per attempt.
 
-    The result has the other input columns and the ``ATTEMPT_FIELDS``. The columns ``endpoint`` and
-    ``batch_rows`` are passed on with the call if the input has them.
+    The result has the other input columns and the ``ATTEMPT_FIELDS``. A column ``endpoint`` is
+    passed on with the call.
     """
     sender = _Sender(endpoint, retry)
 
@@ -125,13 +125,15 @@ def score_remotely(
     rows_per_call: int = ROWS_PER_CALL,
     retry: RetryPolicy = NO_RETRY,
     prediction_col: str = "prediction",
+    prediction_type: T.DataType | str | None = None,
     failure_col: str | None = None,
 ) -> DataFrame:
     """Append the endpoint's answer to every row, without a shuffle.
 
-    ``columns`` maps the names to send to table columns; by default all columns are sent. A call
-    that does not bring one prediction per row fails the job with its cause. With ``failure_col``
-    the cause is put in that column of the call's rows instead.
+    ``columns`` maps the names to send to table columns; by default all columns are sent. Answers
+    come in ``prediction_type``, or without one as their text. A call that does not bring one such
+    prediction per row fails the job with its cause. With ``failure_col`` that message is put in a
+    column of the call's rows instead.
     """
     if not isinstance(rows, DataFrame):
         raise TypeError(f"Expected a Spark DataFrame, not {type(rows).__name__}.")
@@ -143,19 +145,30 @@ def score_remotely(
         raise ValueError("A call must hold at least one row.")
     for name in filter(None, (prediction_col, failure_col)):
         require_new_column(rows, name)
+    if isinstance(prediction_type, str):
+        prediction_type = T.DataType.fromDDL(prediction_type)
 
     attempts = _send_rows(rows, columns, rows_per_call, _Sender(endpoint, retry))
-    calls = with_answer(attempts.where("is_last")).withColumn(
+    calls = with_answer(attempts.where("is_last"), prediction_type=prediction_type).withColumn(
         "fault", call_fault(F.size("predictions"), F.col("batch_rows"))
     )
-    complaint = F.format_string(f"{_FAILURE}: %s (status %s, text %s)", "fault", "status", "body")
-    instead = F.array() if failure_col else F.raise_error(complaint)
-    answers = F.when(F.col("fault").isNull(), F.col("predictions")).otherwise(instead)
-    unpacked = calls.select("fault", F.inline(F.arrays_zip("rows", answers)).alias("row", "answer"))
-    failure = [F.col("fault").alias(failure_col)] if failure_col else []
+    is_good, message = F.col("fault").isNull(), complaint(F.col("batch_rows"))
+    instead = F.array() if failure_col else F.raise_error(F.concat(F.lit(f"{_FAILURE}: "), message))
+    answers = F.when(is_good, F.col("predictions")).otherwise(instead)
+    unpacked = calls.withColumn("failure", F.when(~is_good, message)).select(
+        "failure", F.inline(F.arrays_zip("rows", answers)).alias("row", "answer")
+    )
+    failure = [F.col("failure").alias(failure_col)] if failure_col else []
     return unpacked.select("row.*", F.col("answer").alias(prediction_col), *failure)
 
 
+def require_no_failure(messages: DataFrame, what: str) -> None:
+    """Raise if a table of one column holds any ``complaint``; ``what`` names its rows."""
+    n_failed, example = messages.toDF("message").agg(F.count("message"), F.max("message")).first()
+    if n_failed:
+        raise EndpointError(f"{_FAILURE} for {n_failed:,} {what}, for example: {example}")
+
+
 @contextmanager
 def endpoint_errors() -> Iterator[None]:
     """Turn a scoring failure inside a Spark action into an ``EndpointError``."""

@@ -6,7 +6,9 @@ so they exercise the whole path from payload to checked reply without a network.
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +17,12 @@ from pyspark.sql import functions as F
 from coppice.functions import wire
 from coppice.operators import batches, prediction
 from coppice.operators.batches import OK
+from coppice.operators.ordered import ROW_IDENTITY, with_row_identity
 from coppice.operators.remote import (
     ATTEMPT_FIELDS,
     ROWS_PER_CALL,
     endpoint_errors,
+    require_no_failure,
     score_remotely,
     send_payloads,
 )
@@ -28,7 +32,8 @@ from coppice.plans.call_logs import BATCH, numbered_measurements
 from coppice.plans.training import CATALOGUE_RUN, SPECIMEN_ROLES
 from coppice.runtime import checkpoint, scratch_folder
 from coppice.serving import stand_ins
-from coppice.serving.protocol import Capacity, Endpoint, RetryPolicy
+from coppice.serving.protocol import Capacity, Endpoint, RetryPolicy, until_refused
+from coppice.sources import files
 from coppice.sources.catalog import (
     MEASURE_COLUMNS,
     MEASURES,
@@ -39,12 +44,16 @@ from coppice.sources.catalog import (
 from coppice.sources.tables import Table, write_and_read
 from coppice.sources.tracking import RunStore
 
-# A prepared batch is sent whole up to this size, a few megabytes, and in parts beyond it.
-MAX_ROWS_PER_PAYLOAD = 100_000
-
 # Long jobs commit their replies about this often, which bounds what a stop can lose.
 ROWS_PER_COMMIT = 10_000_000
 
+# Models that answer with something other than a label: each one's column, endpoint and type.
+TYPED_MODELS = {
+    "class_id": (stand_ins.petal_class_ids, "bigint"),
+    "probabilities": (stand_ins.petal_probabilities, "array<double>"),
+    "taxon": (stand_ins.petal_taxa, "struct<label: string, taxon_id: bigint>"),
+}
+
 
 def _in_waves(rows: DataFrame, key: Column, n_rows: int, rows_per_wave: int) -> list[DataFrame]:
     """Deal stored rows into parts that can each be read, sent and committed alone."""
@@ -80,9 +89,18 @@ def score_table(
     output: str,
     endpoint: Endpoint,
     columns: Mapping[str, str] | None = None,
+    *,
+    prediction_type: str | None = None,
+    concurrent_calls: int | None = None,
 ) -> DataFrame:
-    """Write a copy of a Parquet table with a ``prediction`` column, or fail with the cause."""
-    scored = score_remotely(spark.read.parquet(source), endpoint, columns)
+    """Write a copy of a Parquet table with a ``prediction`` column, or fail with the cause.
+
+    Every task calls the endpoint, unless ``concurrent_calls`` limits how many there are.
+    """
+    rows = spark.read.parquet(source)
+    if concurrent_calls is not None:
+        rows = rows.coalesce(concurrent_calls)
+    scored = score_remotely(rows, endpoint, columns, prediction_type=prediction_type)
     with endpoint_errors():
         return write_and_read(scored, output)
 
@@ -95,6 +113,31 @@ def remote_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("measurement_id", "site_id", *MEASURE_COLUMNS, "prediction")
 
 
+def remote_score_typed(
+    spark: SparkSession, data_dir: str, models: Mapping[str, tuple[Endpoint, str]] = TYPED_MODELS
+) -> DataFrame:
+    """Every distinct measurement with a class id, a probability list and an object, as sent."""
+    work = scratch_folder(spark, "typed")
+    rows = load(spark, data_dir, "measurements", distinct=True, spread=True).select(
+        "measurement_id", "site_id", *MEASURE_COLUMNS
+    )
+    for name, (endpoint, kind) in models.items():
+        rows = score_remotely(rows, endpoint, MEASURES, prediction_col=name, prediction_type=kind)
+    with endpoint_errors():
+        return write_and_read(rows.drop(*MEASURE_COLUMNS), f"{work}/scored")
+
+
+def _claim_output(rows: DataFrame, output: str, request: Mapping[str, object]) -> None:
+    """Tie a folder to these rows and what is asked about them, and refuse one tied to others."""
+    spark, marker = rows.sparkSession, f"{output}/_input.json"
+    n_rows, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*ROW_IDENTITY))).first()
+    facts = json.dumps({"rows": n_rows, "digest": digest, "schema": rows.dtypes, **request})
+    if not files.exists(spark, marker):
+        files.write_text(spark, marker, facts)
+    elif files.read_text(spark, marker) != facts:
+        raise ValueError(f"'{output}' holds the scores of another input; choose a new folder.")
+
+
 def score_within_capacity(
     rows: DataFrame,
     output: str,
@@ -102,45 +145,39 @@ def score_within_capacity(
     columns: Mapping[str, str] | None = None,
     capacity: Capacity = Capacity(),
     retry: RetryPolicy = RetryPolicy(),
+    *,
+    prediction_type: str | None = None,
     rows_per_commit: int = ROWS_PER_COMMIT,
 ) -> DataFrame:
     """Score a large table against a hosted endpoint without exceeding what it accepts.
 
     However large the cluster, only ``capacity.concurrent_calls`` tasks call at a time, each at its
-    share of the rate. A call that fails for good leaves its cause in ``failure``. Started again on
-    the same rows, the job goes on after the last part it committed.
+    share of the rate. Only scored rows are ever committed. If calls fail for good, the job keeps
+    the others' rows and stops with the cause. Started again on the same rows, it sends just those
+    that are still open; other rows need another ``output``.
     """
+    columns = columns or {name: name for name in rows.columns}
 
     def scored(part: DataFrame) -> DataFrame:
-        callers = part.repartition(capacity.concurrent_calls)
-        paced = capacity.pace(endpoint)
-        return score_remotely(callers, paced, columns, retry=retry, failure_col="failure")
-
-    rows = checkpoint(rows)
-    table = Table(rows.sparkSession, output, scored(rows).schema.toDDL())
-    waves = _in_waves(rows, F.to_json(F.struct("*")), rows.count(), rows_per_commit)
-    for number, wave in enumerate(waves):
-        table.append(scored(wave), token=f"{number}-of-{len(waves)}")
-    return table.read()
-
-
-def live_endpoint_score(
-    spark: SparkSession, data_dir: str, endpoint: Endpoint | None = None
-) -> DataFrame:
-    """Every distinct measurement scored over HTTPS, with a token, pacing and retries.
+        return score_remotely(
+            part.repartition(capacity.concurrent_calls),
+            until_refused(capacity.pace(endpoint)),
+            columns,
+            retry=retry,
+            prediction_type=prediction_type,
+            failure_col="_failure",
+        )
 
-    Pass ``HttpsEndpoint.from_environment()`` to reach a real host. Without an endpoint this is a
-    rehearsal, in which the same client talks to a stand-in instead of a socket.
-    """
-    capacity = Capacity() if endpoint else Capacity(concurrent_calls=8, calls_per_second=800)
-    scored = score_within_capacity(
-        load(spark, data_dir, "measurements", distinct=True),
-        scratch_folder(spark, "live"),
-        endpoint or stand_ins.behind_https(stand_ins.petal_rule),
-        MEASURES,
-        capacity,
-    )
-    return scored.select("measurement_id", "site_id", "prediction", "failure")
+    identity = list(ROW_IDENTITY)
+    rows = with_row_identity(rows)
+    table = Table(rows.sparkSession, output, scored(rows).drop("_failure").schema.toDDL())
+    _claim_output(rows, output, {"columns": columns, "prediction_type": prediction_type})
+    pending = checkpoint(rows.join(table.read().select(identity), identity, "left_anti"))
+    for wave in _in_waves(pending, F.struct(identity), pending.count(), rows_per_commit):
+        answered = checkpoint(scored(wave))
+        table.append(answered.where(F.col("_failure").isNull()))
+        require_no_failure(answered.select("_failure"), "rows")
+    return table.read().drop(*identity)
 
 
 def score_requests(requests: DataFrame, reply_log: str, endpoint: Endpoint) -> DataFrame:
@@ -178,8 +215,8 @@ def remote_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(requests, reply_log, stand_ins.strict_petal_rule)
 
 
-def _payloads(numbered: DataFrame) -> DataFrame:
-    return batches.pack_batches(numbered, BATCH, "measurement_id", MEASURES, MAX_ROWS_PER_PAYLOAD)
+def _payloads(numbered: DataFrame, rows_per_payload: int | None) -> DataFrame:
+    return batches.pack_batches(numbered, BATCH, "measurement_id", MEASURES, rows_per_payload)
 
 
 def _settled_calls(log: DataFrame) -> DataFrame:
@@ -188,6 +225,10 @@ def _settled_calls(log: DataFrame) -> DataFrame:
     return calls.withColumn("fault", batches.call_fault(F.size("predictions"), F.size("ids")))
 
 
+def _good_calls(log: Table) -> DataFrame:
+    return _settled_calls(log.read()).where(F.col("fault").isNull())
+
+
 def _rows_of(calls: DataFrame, *columns: Column) -> DataFrame:
     """One row per id of the ``_settled_calls``; the rows of a failed call have no prediction."""
     answers = F.when(F.col("fault").isNull(), F.col("predictions")).otherwise(F.array())
@@ -200,12 +241,16 @@ def resume_scoring(
     earlier_replies: DataFrame,
     folder: str,
     endpoint: Endpoint,
+    *,
     rows_per_commit: int = ROWS_PER_COMMIT,
+    rows_per_payload: int | None = None,
 ) -> DataFrame:
     """Score ``numbered_measurements``, calling only for batches that have no good reply yet.
 
     A batch is ``kept`` if one of the earlier replies is good, and otherwise ``sent``. New replies
-    are logged under ``folder``, so a later start does not send their batches again.
+    are logged under ``folder``, so a later start does not send their batches again. If a call
+    fails, the job stops with its cause before it writes the scored table. A batch is sent whole,
+    or in parts of ``rows_per_payload`` rows for an endpoint that takes no more.
     """
     spark = numbered.sparkSession
     log = Table(spark, f"{folder}/replies", f"{BATCH} bigint, ids array<bigint>, {ATTEMPT_FIELDS}")
@@ -224,17 +269,18 @@ def resume_scoring(
     rows = checkpoint(batches.join_predictions(numbered, first_of_each_length, BATCH, "left"))
 
     part = [BATCH, "ids"]
-    to_send = checkpoint(_payloads(rows.where(~F.col("answered"))))
-    done = _settled_calls(log.read()).where(F.col("fault").isNull())
-    pending = to_send.join(done, part, "left_anti")
+    to_send = checkpoint(_payloads(rows.where(~F.col("answered")), rows_per_payload))
+    pending = to_send.join(_good_calls(log), part, "left_anti")
     n_pending = pending.agg(F.zeroifnull(F.sum(F.size("ids")))).first()[0]
     for wave in _in_waves(pending, F.struct(*part), n_pending, rows_per_commit):
-        log.append(send_payloads(wave, endpoint))
-
-    good_first = F.struct(F.col("fault").isNotNull(), "called_at")
-    best = F.min_by(F.struct("fault", "predictions"), good_first).alias("best")
-    calls = _settled_calls(log.read()).groupBy(*part).agg(best).join(to_send, part, "left_semi")
-    sent = _rows_of(calls.select(*part, "best.*"), F.lit("sent").alias("origin"))
+        token = uuid.uuid4().hex
+        log.append(send_payloads(wave, until_refused(endpoint)), token)
+        failure = F.when(F.col("fault").isNotNull(), batches.complaint(F.size("ids")))
+        require_no_failure(_settled_calls(log.read_commit(token)).select(failure), "calls")
+
+    first_answer = F.min_by("predictions", "called_at").alias("predictions")
+    calls = _good_calls(log).groupBy(*part, "fault").agg(first_answer)
+    sent = _rows_of(calls.join(to_send, part, "left_semi"), F.lit("sent").alias("origin"))
     kept = rows.where("answered").withColumn("origin", F.lit("kept"))
     scored.replace(kept.select(sent.columns).union(sent))
     return scored.read()
@@ -251,15 +297,27 @@ def remote_score_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_retries(
-    numbered: DataFrame, attempt_log: str, endpoint: Endpoint, retry: RetryPolicy = RetryPolicy()
+    numbered: DataFrame,
+    attempt_log: str,
+    endpoint: Endpoint,
+    retry: RetryPolicy = RetryPolicy(),
+    rows_per_payload: int | None = None,
 ) -> DataFrame:
     """Score ``numbered_measurements`` batch by batch, trying again after transient failures.
 
-    Every attempt is written to ``attempt_log``. A batch that gives up keeps its rows, unscored.
+    Every attempt is written to ``attempt_log``. A batch that gives up keeps its rows, unscored. A
+    batch is sent whole, or in parts of ``rows_per_payload`` rows for an endpoint that takes no
+    more. It then has the attempts of its slowest part, and gives up if any part does.
     """
-    log = write_and_read(send_payloads(_payloads(numbered), endpoint, retry), attempt_log)
+    payloads = _payloads(numbered, rows_per_payload)
+    calls = _settled_calls(write_and_read(send_payloads(payloads, endpoint, retry), attempt_log))
+    if rows_per_payload is not None:
+        worst = [F.max(name).alias(name) for name in ("attempt", "fault", "part_no")]
+        every_part = F.explode(F.sequence(F.lit(0), "part_no"))
+        settled = calls.groupBy(BATCH).agg(*worst).withColumn("part_no", every_part)
+        calls = calls.drop("attempt", "fault").join(settled, [BATCH, "part_no"])
     outcome = F.when(F.col("fault").isNull(), OK).otherwise("gave_up").alias("outcome")
-    rows = _rows_of(_settled_calls(log), F.col("attempt").alias("attempts"), outcome)
+    rows = _rows_of(calls, F.col("attempt").alias("attempts"), outcome)
     return rows.select("measurement_id", BATCH, "attempts", "outcome", "prediction")
 
 
@@ -317,7 +375,7 @@ def train_serve_score(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = (
     request_batches,
     remote_score,
-    live_endpoint_score,
+    remote_score_typed,
     remote_score_requests,
     remote_score_resume,
     remote_score_with_retries,

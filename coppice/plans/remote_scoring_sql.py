@@ -14,9 +14,18 @@ from coppice.plans.shared_sql import (
 REMOTE_SCORE_SQL = f"""
 SELECT measurement_id, site_id, {MEASURE_LIST}, {PETAL_RULE} AS prediction FROM measurements"""
 
-LIVE_ENDPOINT_SCORE_SQL = f"""
-SELECT DISTINCT measurement_id, site_id, {PETAL_RULE} AS prediction, NULL::VARCHAR AS failure
-FROM measurements"""
+REMOTE_SCORE_TYPED_SQL = f"""
+SELECT measurement_id, site_id,
+       list_position(['alvora', 'brenthia', 'corvella'], label)::BIGINT - 1 AS class_id,
+       CASE WHEN label IS NOT NULL
+            THEN list_transform(closeness, lambda own: own / list_sum(closeness))
+            END AS probabilities,
+       CASE WHEN label IS NOT NULL
+            THEN {{'label': label, 'taxon_id': 9007199254740993 + class_id}} END AS taxon
+FROM (SELECT DISTINCT *, {PETAL_RULE} AS label,
+             list_transform([2.2, 3.5, 4.9], lambda typical: 1 / (1 + abs(petal_length_cm - typical)))
+                 AS closeness
+      FROM measurements)"""
 
 REMOTE_SCORE_REQUESTS_SQL = f"""
 WITH {PAYLOADS}

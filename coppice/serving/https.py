@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, field
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from ssl import SSLEOFError
 from urllib import request
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 from coppice.serving.protocol import Call, EndpointError, Reply
 
@@ -19,9 +22,31 @@ ENVIRONMENT = {
 }
 
 
+def connect_securely(server: str, timeout: float) -> HTTPConnection:
+    """A TLS connection to a server, tunnelled through the environment's proxy if there is one."""
+    address = request.getproxies().get("https")
+    if not address or request.proxy_bypass(server):
+        return HTTPSConnection(server, timeout=timeout)
+    proxy = urlsplit(address if "://" in address else f"//{address}")
+    headers = {}
+    if proxy.username:
+        login = unquote(f"{proxy.username}:{proxy.password or ''}").encode()
+        headers["Proxy-Authorization"] = f"Basic {base64.b64encode(login).decode()}"
+    connection = HTTPSConnection(proxy.hostname, proxy.port, timeout=timeout)
+    connection.set_tunnel(server, headers=headers)
+    return connection
+
+
+class _IdleConnections(list):
+    """Open connections, which stay behind when their endpoint is copied to a task."""
+
+    def __reduce__(self):
+        return _IdleConnections, ()
+
+
 @dataclass(frozen=True)
 class HttpsEndpoint:
-    """Posts each payload once. Missing settings fail here, before any job starts.
+    """Posts each payload, over one connection per task. Missing settings fail before any job.
 
     The token goes into the request header and nowhere else: the scheme is always HTTPS, redirects
     are not followed, and the token is blanked if a server echoes it.
@@ -31,7 +56,8 @@ class HttpsEndpoint:
     name: str
     token: str = field(repr=False)
     path: str = "/serving-endpoints/{name}/invocations"
-    make_handler: Callable[[], request.BaseHandler] = request.HTTPSHandler
+    connect: Callable[[str, float], HTTPConnection] = connect_securely
+    _idle: list = field(default_factory=_IdleConnections, init=False, repr=False, compare=False)
 
     def __post_init__(self):
         missing = [
@@ -59,19 +85,30 @@ class HttpsEndpoint:
         segment = quote((name or self.name).strip().strip("/"), safe="")
         return f"https://{server}{self.path.format(name=segment)}"
 
-    def __call__(self, call: Call) -> Reply:
+    def _post(self, connection: HTTPConnection, call: Call) -> Reply:
         token = self.token.strip()
         headers = {"Authorization": f"Bearer {token}", "Content-Type": "application/json"}
-        post = request.Request(self.url(call.endpoint), call.payload.encode(), headers)
-        opener = request.OpenerDirector()
-        opener.add_handler(request.ProxyHandler())
-        opener.add_handler(self.make_handler())
+        route = urlsplit(self.url(call.endpoint))._replace(scheme="", netloc="").geturl()
+        try:
+            connection.request("POST", route, call.payload.encode(), headers)
+            answer = connection.getresponse()
+            text = answer.read().decode(errors="replace")
+        except BaseException:
+            connection.close()
+            raise
+        self._idle.append(connection)
+        return Reply(answer.status, text.replace(token, "[token]"))
+
+    def __call__(self, call: Call) -> Reply:
         try:
-            with opener.open(post, timeout=call.timeout) as answer:
-                text = answer.read().decode(errors="replace")
-                return Reply(answer.status, text.replace(token, "[token]"))
-        except OSError as error:
-            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-            return Reply(transport_error="timeout" if timed_out else "connection")
+            if self._idle:
+                # A server may have closed an idle connection, which says nothing about this call.
+                with suppress(ConnectionError, SSLEOFError):
+                    return self._post(self._idle.pop(), call)
+            return self._post(self.connect(urlsplit(self.url()).netloc, call.timeout), call)
+        except TimeoutError:
+            return Reply(transport_error="timeout")
+        except OSError:
+            return Reply(transport_error="connection")
         except HTTPException as error:
             return Reply(transport_error=type(error).__name__)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from coppice.functions.wire import TRANSIENT_ERRORS, TRANSIENT_STATUSES
+from coppice.functions.wire import LASTING_STATUSES, TRANSIENT_ERRORS, TRANSIENT_STATUSES
 
 TIMEOUT_SECONDS = 60
 
@@ -19,13 +19,11 @@ class EndpointError(RuntimeError):
 class Call(NamedTuple):
     """One attempt to have a payload scored.
 
-    ``batch_rows`` is the size of the batch the payload comes from, where that is known.
     ``endpoint`` is set when the request names its own destination.
     """
 
     payload: str
     attempt: int = 1
-    batch_rows: int | None = None
     endpoint: str | None = None
     timeout: float = TIMEOUT_SECONDS
 
@@ -47,6 +45,20 @@ class Reply(NamedTuple):
 Endpoint = Callable[[Call], Reply]
 
 
+def until_refused(endpoint: Endpoint) -> Endpoint:
+    """Once a task is refused for its token or address, its later calls fail without being made."""
+    refusal = None
+
+    def careful(call: Call) -> Reply:
+        nonlocal refusal
+        reply = refusal or endpoint(call)
+        if reply.status in LASTING_STATUSES:
+            refusal = reply
+        return reply
+
+    return careful
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """How often a transient failure is tried again. The wait doubles after each attempt."""

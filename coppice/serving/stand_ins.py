@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import io
 import json
-import secrets
-from email.message import Message
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
-from urllib import request, response
+from operator import itemgetter
 
 import numpy as np
 
 from coppice.operators.forest import Forest
-from coppice.serving.https import HttpsEndpoint
 from coppice.serving.protocol import Call, Endpoint, Reply
 
 PETAL_NAMES = ("PetalLengthCm", "PetalWidthCm")
 THROTTLE_CYCLE = 5
 
+# The species that the petal rule knows, each with its typical petal length, and the first's id.
+SPECIES = {"alvora": 2.2, "brenthia": 3.5, "corvella": 4.9}
+FIRST_TAXON_ID = 9_007_199_254_740_993
+
 
 def _table(call: Call) -> tuple[list[str], list[list]]:
     table = json.loads(call.payload)["dataframe_split"]
@@ -37,33 +38,48 @@ def _all_numbers(rows: list[list]) -> bool:
     return set(map(type, chain.from_iterable(rows))) <= {int, float}
 
 
-def _species_by_petal(length: float | None, width: float | None) -> str | None:
-    if length is None or width is None:
-        return None
-    if length < 2.8:
-        return "alvora"
-    return "brenthia" if width < 1.4 else "corvella"
+def _class_id(length: float, width: float) -> int:
+    return 0 if length < 2.8 else 1 if width < 1.4 else 2
+
+
+def _species(length: float, width: float) -> str:
+    return list(SPECIES)[_class_id(length, width)]
+
+
+def _probabilities(length: float, width: float) -> list[float]:
+    closeness = [1 / (1 + abs(length - typical)) for typical in SPECIES.values()]
+    return [own / sum(closeness) for own in closeness]
+
+
+def _taxon(length: float, width: float) -> dict:
+    return {"label": _species(length, width), "taxon_id": FIRST_TAXON_ID + _class_id(length, width)}
 
 
-def petal_rule(call: Call, numbers_only: bool = False) -> Reply:
+def petal_rule(
+    call: Call, numbers_only: bool = False, predict: Callable[[float, float], object] = _species
+) -> Reply:
     """Names one of three species from the petal's size, or null if that is not known."""
     names, rows = _table(call)
     if any(names.count(name) != 1 for name in PETAL_NAMES):
         return _refusal(400, f"The columns must hold each of {PETAL_NAMES} once.")
     if numbers_only and not _all_numbers(rows):
         return _refusal(400, "Every cell must be a number.")
-    length_at, width_at = map(names.index, PETAL_NAMES)
-    return _answer([_species_by_petal(row[length_at], row[width_at]) for row in rows])
+    petals = map(itemgetter(*map(names.index, PETAL_NAMES)), rows)
+    return _answer([None if None in petal else predict(*petal) for petal in petals])
 
 
 strict_petal_rule: Endpoint = partial(petal_rule, numbers_only=True)
+petal_class_ids: Endpoint = partial(petal_rule, predict=_class_id)
+petal_probabilities: Endpoint = partial(petal_rule, predict=_probabilities)
+petal_taxa: Endpoint = partial(petal_rule, predict=_taxon)
 
 
 def throttled(endpoint: Endpoint) -> Endpoint:
-    """Turns a batch away between zero and four times, depending on its size, before answering."""
+    """Turns a payload away up to four times, depending on its rows, before answering."""
 
     def sometimes_busy(call: Call) -> Reply:
-        if call.attempt <= call.batch_rows % THROTTLE_CYCLE:
+        _, rows = _table(call)
+        if call.attempt <= len(rows) % THROTTLE_CYCLE:
             return _refusal(429, "Too many requests.")
         return endpoint(call)
 
@@ -83,26 +99,3 @@ def serving(forest: Forest) -> Endpoint:
         return _answer(forest.predict(values.reshape(len(rows), len(names))).tolist())
 
     return model_server
-
-
-class _InProcessHost(request.BaseHandler):
-    """Takes the place of the socket: checks the bearer token and hands the body to an endpoint."""
-
-    def __init__(self, endpoint: Endpoint, token: str):
-        self.endpoint = endpoint
-        self.token = token
-
-    def https_open(self, post: request.Request) -> response.addinfourl:
-        if post.get_header("Authorization") == f"Bearer {self.token}":
-            reply = self.endpoint(Call(post.data.decode()))
-        else:
-            reply = _refusal(401, "The token is not valid.")
-        body = io.BytesIO(reply.body.encode())
-        return response.addinfourl(body, Message(), post.full_url, reply.status)
-
-
-def behind_https(endpoint: Endpoint) -> HttpsEndpoint:
-    """The real HTTPS client, with a one-off token, talking to ``endpoint`` instead of a host."""
-    token = secrets.token_hex(16)
-    host = partial(_InProcessHost, endpoint, token)
-    return HttpsEndpoint("stand-in.invalid", "stand-in", token, make_handler=host)

@@ -40,14 +40,20 @@ def spark():
     session.stop()
 
 
+def _tables_at(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")

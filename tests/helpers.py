@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib.util
+import json
 import math
 import uuid
 from collections.abc import Iterator
@@ -102,6 +103,10 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected)
 
 
+def rows_sent(call: Call) -> list[list]:
+    return json.loads(call.payload)["dataframe_split"]["data"]
+
+
 class CallRecorder:
     """Wraps an endpoint and notes its calls in a folder, since they happen in other processes."""
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import io
 import json
+import pickle
 import time
-from email.message import Message
-from http.client import IncompleteRead
-from urllib import error, request, response
+from http.client import IncompleteRead, RemoteDisconnected
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from coppice.operators.forest import Forest, Node
@@ -17,28 +17,42 @@ from coppice.operators.remote import endpoint_errors, score_remotely, send_paylo
 from coppice.plans import remote_scoring, remote_scoring_sql
 from coppice.plans.call_logs import numbered_measurements
 from coppice.serving import stand_ins
-from coppice.serving.https import ENVIRONMENT, HttpsEndpoint
+from coppice.serving.https import ENVIRONMENT, HttpsEndpoint, connect_securely
 from coppice.serving.protocol import Call, Capacity, EndpointError, Reply, RetryPolicy
 from coppice.sources.catalog import MEASURE_COLUMNS, load
-from tests.helpers import CallRecorder, assert_same_rows, duck
+from tests.helpers import CallRecorder, assert_same_rows, duck, rows_sent
 
 # Made up for the tests; it opens nothing.
 TOKEN = "made-up-token"
 
 
+def answering(*predictions) -> Reply:
+    return Reply(200, json.dumps({"predictions": predictions}))
+
+
 def echo_first_cell(call: Call) -> Reply:
-    rows = json.loads(call.payload)["dataframe_split"]["data"]
-    return Reply(201, json.dumps({"predictions": [row[0] for row in rows]}))
+    return answering(*(row[0] for row in rows_sent(call)))._replace(status=201)
 
 
 def hosted(answer, **settings) -> HttpsEndpoint:
-    class Host(request.BaseHandler):
-        def https_open(self, post):
-            status, text = answer(post)
-            return response.addinfourl(io.BytesIO(text.encode()), Message(), post.full_url, status)
+    """The real client, with connections that hand each post to ``answer`` instead of a socket."""
+
+    class Connection:
+        def __init__(self, server, timeout):
+            self.server, self.timeout = server, timeout
+
+        def request(self, method, route, data, headers):
+            self.post = SimpleNamespace(via=self, method=method, route=route, data=data, **headers)
+
+        def getresponse(self):
+            status, text = answer(self.post)
+            return SimpleNamespace(status=status, read=text.encode)
+
+        def close(self):
+            pass
 
     given = {"host": "host.invalid", "name": "model", "token": TOKEN} | settings
-    return HttpsEndpoint(**given, make_handler=Host)
+    return HttpsEndpoint(**given, connect=Connection)
 
 
 def test_the_client_posts_the_payload_over_https_with_its_token():
@@ -48,21 +62,42 @@ def test_the_client_posts_the_payload_over_https_with_its_token():
     )
     assert endpoint(Call("[1]")) == Reply(200, "{}")
     endpoint(Call("[1]", endpoint="x/../y"))
-    assert [post.full_url for post in posts] == [
-        "https://host.invalid/serving-endpoints/a%20b/invocations",
-        "https://host.invalid/serving-endpoints/x%2F..%2Fy/invocations",
+    assert [post.via.server + post.route for post in posts] == [
+        "host.invalid/serving-endpoints/a%20b/invocations",
+        "host.invalid/serving-endpoints/x%2F..%2Fy/invocations",
     ]
-    assert (posts[0].get_method(), posts[0].data, posts[0].timeout) == ("POST", b"[1]", 60)
-    assert posts[0].get_header("Authorization") == f"Bearer {TOKEN}"
-    assert posts[0].get_header("Content-type") == "application/json"
+    assert (posts[0].method, posts[0].data, posts[0].via.timeout) == ("POST", b"[1]", 60)
+    assert posts[0].Authorization == f"Bearer {TOKEN}"
+    assert getattr(posts[0], "Content-Type") == "application/json"
+
+
+def test_a_connection_is_kept_until_the_server_drops_it_and_is_never_copied():
+    used = []
+
+    def drop_the_third(post):
+        used.append(post.via)
+        if len(used) == 3:
+            raise RemoteDisconnected
+        return 200, "{}"
+
+    endpoint = hosted(drop_the_third)
+    assert {endpoint(Call("{}")) for _ in range(4)} == {Reply(200, "{}")}
+    assert [used.index(connection) for connection in used] == [0, 0, 0, 3, 3]
+    assert pickle.loads(cloudpickle.dumps(endpoint))._idle == []
+
+
+def test_connections_use_tls_and_go_through_the_proxy_of_the_environment(monkeypatch):
+    monkeypatch.setenv("https_proxy", "http://proxy.invalid:3128")
+    monkeypatch.setenv("no_proxy", "near.invalid")
+    far, near = (connect_securely(server, 5) for server in ("far.invalid", "near.invalid"))
+    assert (far.host, far.port, near.host, near.port) == ("proxy.invalid", 3128, "near.invalid", 443)
 
 
 @pytest.mark.parametrize(
     ("raised", "reported"),
     [
         (TimeoutError(), "timeout"),
-        (error.URLError(TimeoutError()), "timeout"),
-        (error.URLError(ConnectionRefusedError()), "connection"),
+        (ConnectionRefusedError(), "connection"),
         (IncompleteRead(b""), "IncompleteRead"),
     ],
 )
@@ -74,7 +109,7 @@ def test_the_client_reports_transport_errors(raised, reported):
 
 
 def test_the_token_shows_nowhere():
-    endpoint = hosted(lambda post: (401, f"refused: {post.get_header('Authorization')}"))
+    endpoint = hosted(lambda post: (401, f"refused: {post.Authorization}"))
     assert TOKEN not in repr(endpoint) + endpoint(Call("{}")).body
     with pytest.raises(EndpointError) as refused:
         HttpsEndpoint("host.invalid", "model", f"{TOKEN}\nmore")
@@ -113,7 +148,7 @@ def test_each_row_gets_its_own_answer_in_bounded_calls(spark, tmp_path):
     endpoint = CallRecorder(tmp_path, echo_first_cell)
     scored = score_remotely(rows, endpoint, {"Sent": "a.b"}, rows_per_call=10)
     assert_same_rows(scored, rows.withColumn("prediction", F.col("`a.b`").cast("string")))
-    assert sorted(call.batch_rows for call in endpoint.calls) == [5, 10, 10]
+    assert sorted(len(rows_sent(call)) for call in endpoint.calls) == [5, 10, 10]
     for call in endpoint.calls:
         assert json.loads(call.payload)["dataframe_split"]["columns"] == ["Sent"]
         assert call.timeout == 60
@@ -129,13 +164,13 @@ def test_no_rows_make_no_call(spark, tmp_path):
     ("reply", "cause"),
     [
         (Reply(transport_error="timeout"), "timeout"),
-        (Reply(401, "who are you"), "unauthenticated .*401.*who are you"),
+        (Reply(401, "who are you"), "unauthenticated, .*token is wrong.*401.*who are you"),
         (Reply(503, ""), "unavailable"),
         (Reply(304, '{"predictions":["a","b"]}'), "http_other"),
         (Reply(200, "<html>"), "invalid_json"),
         (Reply(200, "{}"), "missing_predictions"),
         (Reply(200, '{"predictions":"a"}'), "not_a_list"),
-        (Reply(200, '{"predictions":["a"]}'), "count_mismatch"),
+        (Reply(200, '{"predictions":["a"]}'), "count_mismatch.*2 rows sent, 1 predictions"),
     ],
 )
 def test_a_bad_reply_fails_the_job_with_its_cause_and_no_retry(spark, tmp_path, reply, cause):
@@ -145,6 +180,51 @@ def test_a_bad_reply_fails_the_job_with_its_cause_and_no_retry(spark, tmp_path,
     assert len(endpoint.calls) == 1
 
 
+@pytest.mark.parametrize(
+    ("kind", "answer", "misfits"),
+    [
+        ("bigint", 2**63 - 1, [2**63, 1.5, "1", True, [1]]),
+        ("tinyint", -128, [128]),
+        ("string", "1", [1, {}]),
+        ("boolean", False, [0, "true"]),
+        ("array<double>", [0.1 + 0.2, None, 1e-300], [0.5, ["NaN"], [[1]]]),
+        ("map<string, double>", {"a": 0.25}, [{"a": "b"}, []]),
+        ("struct<a: bigint, b: string>", {"a": 2**53 + 1, "b": None}, [{"a": 1}, {"A": 1, "b": ""}]),
+    ],
+)
+def test_predictions_keep_their_type_and_a_misfit_is_a_failure(spark, kind, answer, misfits):
+    answers = [answer, None, *misfits]
+    scored = score_remotely(
+        spark.range(0, len(answers), numPartitions=1),
+        lambda call: answering(answers[rows_sent(call)[0][0]]),
+        rows_per_call=1,
+        prediction_type=kind,
+        failure_col="failure",
+    )
+    good, null, *bad = (row.asDict(recursive=True) for row in scored.drop("id").collect())
+    assert [good, null] == [{"prediction": sent, "failure": None} for sent in (answer, None)]
+    assert [row["failure"].split(",")[0] for row in bad] == ["wrong_type"] * len(misfits)
+
+
+def test_untyped_numbers_keep_their_spelling(spark):
+    spellings = ["0.0001", "0.12345678901234567890123", "1e400", "-0", '{"1":[2.50,"3.50"]}']
+    reply = Reply(200, f'{{"took": 1, "predictions": [{" , ".join(spellings)}]}}')
+    scored = score_remotely(spark.range(0, 5, numPartitions=1), lambda _: reply)
+    assert [row.prediction for row in scored.collect()] == spellings
+
+
+def test_no_more_tasks_call_than_are_allowed(spark, tmp_path):
+    def task_number(call: Call) -> Reply:
+        return answering(*[TaskContext.get().partitionId()] * len(rows_sent(call)))
+
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.range(0, 40, numPartitions=4).write.parquet(source)
+    scored = remote_scoring.score_table(
+        spark, source, output, task_number, prediction_type="int", concurrent_calls=2
+    )
+    assert {row.prediction for row in scored.collect()} == {0, 1}
+
+
 def test_a_failed_scoring_job_leaves_no_table(spark, tmp_path):
     source, output = str(tmp_path / "in"), tmp_path / "out"
     spark.range(3).write.parquet(source)
@@ -184,66 +264,101 @@ def test_prepared_requests_go_out_once_and_unchanged_or_not_at_all(spark, awkwar
     assert spark.read.parquet(reply_log).dropna(subset=["status", "body"]).count() == len(sent)
 
 
-def test_resuming_sends_only_what_is_still_open(spark, awkward_dir, tmp_path):
+def test_resuming_fails_until_all_is_scored_and_sends_only_what_is_open(
+    spark, awkward_dir, tmp_path
+):
     numbered = numbered_measurements(spark, awkward_dir, *MEASURE_COLUMNS)
     replies = load(spark, awkward_dir, "replies")
     expected = duck(awkward_dir, remote_scoring_sql.REMOTE_SCORE_RESUME_SQL)
 
-    def start(answer):
-        endpoint = CallRecorder(tmp_path, answer)
-        scored = remote_scoring.resume_scoring(
-            numbered, replies, str(tmp_path / "job"), endpoint, rows_per_commit=60
-        )
-        return scored, endpoint.calls
+    def start(endpoint, **options):
+        folder = str(tmp_path / "job")
+        return remote_scoring.resume_scoring(numbered, replies, folder, endpoint, **options)
+
+    def is_odd(call: Call) -> bool:
+        return len(rows_sent(call)) % 2 == 1
 
     def half_down(call: Call) -> Reply:
-        return Reply(503, "") if call.batch_rows % 2 else stand_ins.petal_rule(call)
+        return Reply(503, "") if is_odd(call) else stand_ins.petal_rule(call)
 
-    scored, first_calls = start(half_down)
-    assert scored.count() == len(expected)
     open_batches = {row["request_id"] for row in expected if row["origin"] == "sent"}
-    assert len(first_calls) == len(open_batches)
-    scored, second_calls = start(stand_ins.petal_rule)
-    assert len(second_calls) == sum(call.batch_rows % 2 for call in first_calls) > 0
-    assert_same_rows(scored, expected)
-    scored, third_calls = start(stand_ins.petal_rule)
-    assert third_calls == []
-    assert_same_rows(scored, expected)
-
-
-def test_a_batch_too_large_for_one_call_gives_the_same_rows(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(remote_scoring, "MAX_ROWS_PER_PAYLOAD", 2)
-    assert_same_rows(
-        remote_scoring.remote_score_with_retries(spark, awkward_dir),
-        duck(awkward_dir, remote_scoring_sql.REMOTE_SCORE_WITH_RETRIES_SQL),
-    )
-    assert_same_rows(
-        remote_scoring.remote_score_resume(spark, awkward_dir),
-        duck(awkward_dir, remote_scoring_sql.REMOTE_SCORE_RESUME_SQL),
+    with pytest.raises(EndpointError, match=f"{len(open_batches)} calls.*unauthenticated"):
+        start(lambda _: Reply(401, ""))
+    first = CallRecorder(tmp_path, half_down)
+    with pytest.raises(EndpointError, match="unavailable"):
+        start(first)
+    assert len(first.calls) == len(open_batches) and not (tmp_path / "job" / "scored").exists()
+
+    later = CallRecorder(tmp_path, stand_ins.petal_rule)
+    for _ in range(2):
+        assert_same_rows(start(later, rows_per_commit=60), expected)
+        assert len(later.calls) == sum(map(is_odd, first.calls)) > 0
+
+
+def test_resuming_in_parts_gives_the_same_rows(spark, awkward_dir, tmp_path):
+    scored = remote_scoring.resume_scoring(
+        numbered_measurements(spark, awkward_dir, *MEASURE_COLUMNS),
+        load(spark, awkward_dir, "replies"),
+        str(tmp_path),
+        stand_ins.petal_rule,
+        rows_per_payload=2,
     )
+    assert_same_rows(scored, duck(awkward_dir, remote_scoring_sql.REMOTE_SCORE_RESUME_SQL))
 
 
-def test_a_paced_job_keeps_to_the_rate_keeps_failures_and_does_not_repeat(spark, tmp_path):
-    def stamp(call: Call) -> Reply:
-        ids = [row[0] for row in json.loads(call.payload)["dataframe_split"]["data"]]
-        body = json.dumps({"predictions": [time.time()] * len(ids)})
-        return Reply(400 if 0 in ids else 200, body)
+@pytest.mark.parametrize(
+    ("n_rows", "rows_per_payload", "outcome", "n_calls"),
+    [
+        (100_004, None, (4, "gave_up", None), 4),
+        (14, 5, (4, "gave_up", None), 6),
+        (12, 5, (3, "ok", "alvora"), 5),
+    ],
+)
+def test_a_batch_has_one_outcome_at_any_size(
+    spark, tmp_path, n_rows, rows_per_payload, outcome, n_calls
+):
+    places = ["id measurement_id", "id row_no", "7L request_id"]
+    batch = spark.range(n_rows).selectExpr(*places, *[f"1D {name}" for name in MEASURE_COLUMNS])
+    endpoint, log = stand_ins.throttled(stand_ins.petal_rule), str(tmp_path / "log")
+    retry = RetryPolicy(first_wait_seconds=0)
+    scored = remote_scoring.score_with_retries(batch, log, endpoint, retry, rows_per_payload)
+    (found,) = scored.groupBy("attempts", "outcome", "prediction").count().collect()
+    assert (*found, spark.read.parquet(log).count()) == (*outcome, n_rows, n_calls)
+
+
+def test_a_paced_job_keeps_to_the_rate(spark, tmp_path):
+    rows = remote_scoring.score_within_capacity(
+        spark.range(7_000),
+        str(tmp_path),
+        lambda call: answering(*[time.time()] * len(rows_sent(call))),
+        capacity=Capacity(1, calls_per_second=5),
+        prediction_type="double",
+        rows_per_commit=4_000,
+    ).collect()
+    assert sorted(row.id for row in rows) == list(range(7_000))
+    times = sorted({row.prediction for row in rows})
+    assert min(later - earlier for earlier, later in zip(times, times[1:])) > 0.1
 
-    endpoint, capacity = CallRecorder(tmp_path, stamp), Capacity(1, calls_per_second=5)
 
-    def start():
-        output = str(tmp_path / "out")
-        return remote_scoring.score_within_capacity(
-            spark.range(7_000), output, endpoint, None, capacity, rows_per_commit=4_000
-        ).collect()
+def test_a_paced_job_stops_when_refused_and_resumes_only_its_own_open_rows(spark, tmp_path):
+    rows = spark.range(3_000).selectExpr("id % 1400 AS id")
 
-    rows = start()
-    assert sorted(row.id for row in rows) == list(range(7_000))
-    assert {(row.failure, row.prediction is None) for row in rows} == {
-        (None, False),
-        ("bad_request", True),
-    }
-    times = sorted({float(row.prediction) for row in rows if row.prediction})
-    assert min(later - earlier for earlier, later in zip(times, times[1:])) > 0.1
-    calls = len(endpoint.calls)
-    assert len(start()) == 7_000 and len(endpoint.calls) == calls
+    def start(endpoint, rows=rows):
+        output, capacity = str(tmp_path / "out"), Capacity(1, calls_per_second=1_000)
+        return remote_scoring.score_within_capacity(rows, output, endpoint, capacity=capacity)
+
+    answered = []
+
+    def expiring(call: Call) -> Reply:
+        answered.append(call)
+        return echo_first_cell(call) if len(answered) == 1 else Reply(401, "expired")
+
+    first, later = CallRecorder(tmp_path, expiring), CallRecorder(tmp_path, echo_first_cell)
+    with pytest.raises(EndpointError, match="2,000 rows.*unauthenticated.*expired"):
+        start(first)
+    assert len(first.calls) == 2
+    for _ in range(2):
+        assert_same_rows(start(later), rows.withColumn("prediction", F.col("id").cast("string")))
+        assert sum(len(rows_sent(call)) for call in later.calls) == 2_000
+    with pytest.raises(ValueError, match="another input"):
+        start(later, spark.range(3_000))
