@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from coppice.functions.values import is_drawn
+from coppice.functions.values import any_of, is_drawn
 from coppice.runtime import checkpoint_counted
 
-ROWS_PER_SALT = 5_000
+ROWS_PER_SALT = 1_000
 PROBE_SHARE = 0.01
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_KEY_RANGES = 16
+BANDS_PER_DOUBLING = 16
 
 _KEY = "_key_hash"
 _SALT = "_salt"
@@ -53,9 +57,13 @@ def lookup(
     hot, n_hot = checkpoint_counted(_hot_keys(rows if probe is None else probe, key, row_hash))
     if not n_hot:
         return rows.join(table, list(on), how)
+    if n_hot > MAX_BROADCAST_KEYS:
+        # Fewer keys than that can each need more than an even share of all salts.
+        even_share = hot.agg(F.sum(_SALTS)).first()[0] / MAX_BROADCAST_KEYS
+        hot = hot.withColumn(_SALTS, F.ceil(F.col(_SALTS) / even_share)).where(F.col(_SALTS) > 1)
 
     def with_salts(side: DataFrame, key_hash: Column) -> DataFrame:
-        known = side.withColumn(_KEY, key_hash).join(broadcast_if_small(hot, n_hot), _KEY, "left")
+        known = side.withColumn(_KEY, key_hash).join(F.broadcast(hot), _KEY, "left")
         return known.fillna(1, _SALTS).drop(_KEY)
 
     # Both sides must hash a key alike, which takes equal types.
@@ -66,19 +74,38 @@ def lookup(
     return salted.join(copies, [*on, _SALT], how).drop(_SALT, _SALTS)
 
 
+def _key_ranges(batch: DataFrame, key: str) -> tuple[list[tuple], int]:
+    """A few ranges that hold all of a batch's keys and little else, and its number of rows.
+
+    Numbers are grouped by their distance from the median, ever more coarsely, so a stray key gets
+    a range of its own instead of stretching that of the others.
+    """
+    band = F.lit(0.0)
+    if isinstance(batch.schema[key].dataType, NumericType):
+        median = batch.agg(F.percentile_approx(F.col(key).cast("double"), 0.5, 100)).scalar()
+        distance = F.col(key) - median
+        band = F.signum(distance) * F.floor(BANDS_PER_DOUBLING * F.log2(F.abs(distance) + 1))
+    bands = batch.dropna(subset=key).select(key, band.alias("_band")).groupBy("_band")
+    found = sorted(row[1:] for row in bands.agg(F.min(key), F.max(key), F.count("*")).collect())
+    by_gap = sorted(range(1, len(found)), key=lambda at: found[at - 1][1] - found[at][0])
+    cuts = pairwise(sorted({0, *by_gap[: MAX_KEY_RANGES - 1], len(found)}))
+    return [(found[start][0], found[stop - 1][1]) for start, stop in cuts], sum(n for *_, n in found)
+
+
 def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that rids a large table of rows that cannot match a batch, before any shuffle.
 
-    The span of the batch's keys lets the scan skip files. If the batch is small enough, its keys
+    The ranges of the batch's keys let the scan skip files. If the batch is small enough, its keys
     are broadcast as well, and only the rows that do match are left.
     """
-    lowest, highest, n_rows = batch.agg(F.min(key), F.max(key), F.count("*")).first()
+    ranges, n_rows = _key_ranges(batch, key)
+    is_near = any_of([F.lit(False), *(F.col(key).between(*span) for span in ranges)])
 
     def narrow(table: DataFrame) -> DataFrame:
-        in_span = table.where(F.col(key).between(lowest, highest))
+        near = table.where(is_near)
         if n_rows > MAX_BROADCAST_KEYS:
-            return in_span
+            return near
         keys = F.broadcast(batch.select(F.col(key).alias("_wanted")))
-        return in_span.join(keys, F.col(key) == F.col("_wanted"), "left_semi")
+        return near.join(keys, F.col(key) == F.col("_wanted"), "left_semi")
 
     return narrow

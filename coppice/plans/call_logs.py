@@ -21,11 +21,17 @@ from coppice.sources.tables import write_and_read
 BATCH = "request_id"
 
 
-def with_request_facts(replies: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add to distinct replies their request's ``n_rows`` and ``endpoint``, '' if it has none."""
+def with_request_facts(
+    replies: DataFrame, requests: DataFrame, logged: DataFrame | None = None
+) -> DataFrame:
+    """Add to distinct replies their request's ``n_rows`` and ``endpoint``, '' if it has none.
+
+    ``logged`` is the plain table that the replies were computed from, if they are not stored.
+    """
     endpoint = wire.endpoint_of(F.col("endpoint_name")).alias("endpoint")
     facts = requests.select(BATCH, endpoint, "n_rows").distinct()
-    return lookup(replies, facts, [BATCH], row_id=["reply_id"]).fillna({"endpoint": ""})
+    informed = lookup(replies, facts, [BATCH], row_id=["reply_id"], probe=logged)
+    return informed.fillna({"endpoint": ""})
 
 
 def judged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +42,9 @@ def judged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = batches.with_answer(load(spark, data_dir, "replies", spread=True))
     counted = answers.withColumn("n_predictions", F.array_size("predictions")).drop("predictions")
     calls = with_request_facts(
-        counted.dropDuplicates(["reply_id"]), load(spark, data_dir, "requests")
+        counted.dropDuplicates(["reply_id"]),
+        load(spark, data_dir, "requests"),
+        load(spark, data_dir, "replies"),
     )
     return calls.withColumn("cause", batches.call_fault(F.col("n_predictions"), F.col("n_rows")))
 

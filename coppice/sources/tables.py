@@ -1,11 +1,13 @@
 """Result tables that can be appended to, replaced and merged into without deleting a file.
 
 Each write goes to a new ``commit=...`` subfolder and counts once its marker exists. A job that
-stops half-way therefore leaves nothing visible, and earlier files are never touched.
+stops half-way therefore leaves nothing visible, and earlier files are never touched. A commit may
+supersede all commits from some number on, which is how rows are replaced and files compacted.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -31,7 +33,7 @@ def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None)
 
 class _Commit(NamedTuple):
     number: int
-    replaces_all: bool
+    replaces_from: float
     token: str
     path: str
 
@@ -52,21 +54,39 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, token: str = "") -> None:
-        self._write(rows, "append", token)
+        self._write(rows, None, token)
 
     def replace(self, rows: DataFrame, token: str = "") -> None:
         """Make ``rows`` the whole table; they may be computed from its current contents."""
-        self._write(rows, "replace", token)
+        self._write(rows, 0, token)
 
-    def is_fragmented(self) -> bool:
-        """Whether so many commits have piled up that the table should be rewritten as one."""
-        return len(self.folders()) > COMPACT_AFTER_COMMITS
+    def compact(self, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Once many commits have piled up, store the ``fold`` of the newer ones' history as one.
+
+        A commit is rewritten only when those after it have grown as large, so a row is rewritten
+        a logarithmic number of times however long the table lives.
+        """
+        live = self._live()
+        if len(live) <= COMPACT_AFTER_COMMITS:
+            return
+        sizes = [files.size_in_bytes(self.spark, commit.path) for commit in live]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        self._rewrite(live[next(outgrown, -2) :], fold)
+
+    def remove(self, keys: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> None:
+        """Drop the rows that match ``keys``, rewriting only from the first commit that has one.
+
+        ``narrow`` may rid the search of rows that cannot match.
+        """
+        matching = narrow(self.history()).join(keys, keys.columns, "left_semi")
+        first = matching.agg(F.min(COMMIT)).first()[0]
+        if first is not None:
+            stale = [commit for commit in self._live() if commit.number >= int(first.split("-")[0])]
+            self._rewrite(stale, lambda rows: rows.join(keys, keys.columns, "left_anti"))
 
     def folders(self) -> list[str]:
         """The commit folders that make up the table now, oldest first."""
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.replaces_all), default=0)
-        return [commit.path for commit in commits[start:]]
+        return [commit.path for commit in self._live()]
 
     def read(self) -> DataFrame:
         return self.history().drop(COMMIT)
@@ -93,14 +113,25 @@ class Table:
         for marker in files.glob(self.spark, f"{self.path}/{COMMIT}=*/{MARKER}"):
             folder = marker.removesuffix(f"/{MARKER}")
             number, mode, _, token = folder.rsplit(f"/{COMMIT}=", 1)[1].split("-", 3)
-            commits.append(_Commit(int(number), mode == "replace", token, folder))
+            replaces_from = math.inf if mode == "append" else int(mode.removeprefix("replace") or 0)
+            commits.append(_Commit(int(number), replaces_from, token, folder))
         return commits
 
-    def _write(self, rows: DataFrame, mode: str, token: str) -> None:
+    def _live(self) -> list[_Commit]:
+        live = []
+        for commit in self._commits():
+            live = [*(kept for kept in live if kept.number < commit.replaces_from), commit]
+        return live
+
+    def _rewrite(self, newest: list[_Commit], change: Callable[[DataFrame], DataFrame]) -> None:
+        self._write(change(self._load([commit.path for commit in newest])), newest[0].number, "")
+
+    def _write(self, rows: DataFrame, replaces_from: int | None, token: str) -> None:
         commits = self._commits()
         if token and any(commit.token == token for commit in commits):
             return
         number = commits[-1].number + 1 if commits else 0
+        mode = "append" if replaces_from is None else f"replace{replaces_from or ''}"
         folder = f"{self.path}/{COMMIT}={number:010d}-{mode}-{uuid.uuid4().hex[:12]}-{token}"
         rows.select(*self._columns()).write.save(
             folder, self.file_format, partitionBy=self.partition_by, **self.options
@@ -144,7 +175,7 @@ class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
     An upsert writes only the rows it is given, so its cost follows the change and not the table.
-    Readers fold each key's rows with ``merge``, and every so often the fold is stored.
+    Readers fold each key's rows with ``merge``, and every so often the newer folds are stored.
     """
 
     def __init__(
@@ -161,12 +192,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, token: str = "") -> None:
         self.log.append(rows, token)
-        if self.log.is_fragmented():
-            self.compact()
-
-    def compact(self) -> None:
-        """Store the fold in key order, so that a read of some keys can skip most files."""
-        self.log.replace(self.read().orderBy(self.key))
+        # In key order, so that a read of some keys can skip most files.
+        self.log.compact(lambda history: self.merge(history, self.key).orderBy(self.key))
 
     def read(self) -> DataFrame:
         return self.merge(self.log.history(), self.key)

@@ -18,7 +18,7 @@ from coppice.sources.catalog import (
     SCHEMAS,
 )
 from coppice.sources.tables import KeyedTable, Table, keep_latest
-from coppice.streaming.job import MergingJob, replay
+from coppice.streaming.job import DELIVERIES, MergingJob, replay
 
 FILE = ["dataset_version", "file_name"]
 
@@ -65,22 +65,22 @@ class UploadIngest(MergingJob):
             lambda: self.rows.append(rows, token),
         )
         self.current.upsert(batch.where(is_fit & (F.col("part_no") == 0)), token)
-        if self.rows.is_fragmented():
-            self.rows.replace(self.result())
+        self.rows.compact(self._still_current)
+
+    def _still_current(self, rows: DataFrame) -> DataFrame:
+        current = self.current.read()
+        return lookup(rows, current, ["file_id"], "left_semi", row_id=["file_id", "row_no"])
 
     def result(self) -> DataFrame:
-        return lookup(
-            self.rows.read(),
-            self.current.read(),
-            ["file_id"],
-            "left_semi",
-            row_id=["file_id", "row_no"],
-        )
+        return self._still_current(self.rows.read())
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, deliveries: int | None = DELIVERIES
+) -> DataFrame:
     """The rows of the latest accepted upload of every file; a rejected upload replaces nothing."""
-    return replay(UploadIngest(spark, scratch_folder(spark, "stream-ingest")), data_dir)
+    job = UploadIngest(spark, scratch_folder(spark, "stream-ingest"))
+    return replay(job, data_dir, deliveries)
 
 
 JOBS = (stream_csv_ingest,)

@@ -106,15 +106,14 @@ class MergingJob(StreamJob):
         return stream.writeStream.outputMode(self.output_mode).foreachBatch(each_batch)
 
 
-def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def replay(job: StreamJob, data_dir: str, deliveries: int | None = DELIVERIES) -> DataFrame:
     """Backfill a job from the stored tables it reads, and return its result.
 
-    Tables that fill several batches by themselves are streamed from where they lie. Smaller ones
-    are delivered in parts, so that even they take the job through its checkpoint and its merges.
+    The rows are copied to an inbox in so many ``deliveries``, with a restart from the checkpoint
+    for each. With None they are streamed from where they lie, which spares a large table the copy.
     """
     spark = job.spark
-    sizes = [files.size_in_bytes(spark, table_path(data_dir, table)) for table in job.reads]
-    if max(sizes) > MAX_BYTES_PER_BATCH:
+    if deliveries is None:
         # The braces make each path a pattern, which unlike a plain path may also match one file.
         patterns = {table: table_path(data_dir, "{" + table + "}") for table in job.reads}
         streams = [open_stream(spark, pattern, table) for table, pattern in patterns.items()]

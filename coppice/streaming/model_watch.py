@@ -15,7 +15,7 @@ from coppice.runtime import scratch_folder
 from coppice.sources.catalog import MEASURE_COLUMNS, MEASURES, SCHEMAS, load
 from coppice.sources.models import ModelRegistry
 from coppice.sources.tables import KeyedTable, add_up, keep_latest
-from coppice.streaming.job import MergingJob, replay
+from coppice.streaming.job import DELIVERIES, MergingJob, replay
 
 
 class BestRuns(MergingJob):
@@ -51,9 +51,12 @@ class BestRuns(MergingJob):
         return self.leaders.read()
 
 
-def stream_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_best_run(
+    spark: SparkSession, data_dir: str, deliveries: int | None = DELIVERIES
+) -> DataFrame:
     """The run with the highest test F1 in every experiment and dataset version."""
-    return replay(BestRuns(spark, scratch_folder(spark, "stream-best-run")), data_dir)
+    job = BestRuns(spark, scratch_folder(spark, "stream-best-run"))
+    return replay(job, data_dir, deliveries)
 
 
 class LiveConfusion(MergingJob):
@@ -102,12 +105,14 @@ class LiveConfusion(MergingJob):
         return self.counts.read().where(F.col("n_rows") > 0)
 
 
-def stream_live_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_confusion(
+    spark: SparkSession, data_dir: str, deliveries: int | None = DELIVERIES
+) -> DataFrame:
     """The newest model's predictions against the labels that currently stand."""
     _, forest = ModelRegistry(spark, data_dir).newest()
     measurements = load(spark, data_dir, "measurements")
     job = LiveConfusion(spark, scratch_folder(spark, "stream-confusion"), measurements, forest)
-    return replay(job, data_dir)
+    return replay(job, data_dir, deliveries)
 
 
 JOBS = (stream_best_run, stream_live_confusion)

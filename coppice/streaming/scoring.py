@@ -19,7 +19,7 @@ from coppice.sources import files
 from coppice.sources.catalog import MEASURE_COLUMNS, MEASURES
 from coppice.sources.models import ModelRegistry
 from coppice.sources.tables import Table
-from coppice.streaming.job import MergingJob, StreamJob, replay
+from coppice.streaming.job import DELIVERIES, MergingJob, StreamJob, replay
 
 
 class StoredModelScoring(StreamJob):
@@ -47,11 +47,13 @@ class StoredModelScoring(StreamJob):
         return self.spark.read.schema(self.schema).parquet(self.output)
 
 
-def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score(
+    spark: SparkSession, data_dir: str, deliveries: int | None = DELIVERIES
+) -> DataFrame:
     """Every measurement, repeats included, scored on arrival by the newest stored model."""
     model_id, forest = ModelRegistry(spark, data_dir).newest()
     job = StoredModelScoring(spark, scratch_folder(spark, "stream-score"), model_id, forest)
-    return replay(job, data_dir)
+    return replay(job, data_dir, deliveries)
 
 
 class RemoteScoring(MergingJob):
@@ -77,15 +79,18 @@ class RemoteScoring(MergingJob):
         rows = answered.unionByName(batch.where(~scorable), allowMissingColumns=True)
         outcome = F.when(scorable, OK).otherwise("unscorable")
         self.scored.append(rows.withColumn("outcome", outcome), token)
+        self.scored.compact(lambda stored: stored.orderBy("measurement_id"))
 
     def result(self) -> DataFrame:
         return self.scored.read()
 
 
-def stream_remote_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_remote_score(
+    spark: SparkSession, data_dir: str, deliveries: int | None = DELIVERIES
+) -> DataFrame:
     """Every distinct measurement, scored on arrival by an endpoint; redeliveries cost no call."""
     job = RemoteScoring(spark, scratch_folder(spark, "stream-remote"), stand_ins.petal_rule)
-    return replay(job, data_dir)
+    return replay(job, data_dir, deliveries)
 
 
 JOBS = (stream_score, stream_remote_score)

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,45 +10,38 @@ from coppice.functions.times import milliseconds_between
 from coppice.functions.values import any_infinite, any_missing
 from coppice.operators.joins import lookup, narrowing_to
 from coppice.plans.call_logs import BATCH, with_request_facts
-from coppice.runtime import checkpoint, run_concurrently, scratch_folder
+from coppice.runtime import checkpoint, scratch_folder
 from coppice.serving.protocol import TIMEOUT_SECONDS
 from coppice.sources.catalog import MEASURE_COLUMNS, load
 from coppice.sources.tables import KeyedTable, Table, add_up, keep_latest
-from coppice.streaming.job import MergingJob, replay
+from coppice.streaming.job import DELIVERIES, MergingJob, replay
 
 LATE_AFTER_MS = 60 * 60 * 1000
 WINDOW_LENGTH, WINDOW_STEP = "1 hour", "15 minutes"
 
 
 def first_deliveries(stream: DataFrame, id_col: str, forget_after: str | None = None) -> DataFrame:
-    """Each id once, however late it comes again.
+    """Each row once, however late a copy of it comes. The query must run in update mode.
 
-    Where senders redeliver only for a known time, ``forget_after`` (such as "7 days") bounds the
-    state. It counts from a row's arrival, so no row is dropped for being late.
+    A row is new if the first and the last batch that brought it are the same. Unlike a stream's
+    ``dropDuplicates``, this aggregate thins out a flood of copies where they are read.
 
-    A stream's ``dropDuplicates`` sends all copies of a row to one task. Copies within an Arrow
-    batch are therefore dropped first, where they are read, which thins out a flood of them.
+    Where senders redeliver only for a known time, ``forget_after`` (such as "7 days") bounds the
+    state instead. It counts from a row's arrival, so no row is dropped for being late.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_col].to_numpy(), return_index=True)[1])
-
-    thinned = stream.mapInArrow(thin, stream.schema)
-    if forget_after is None:
-        return thinned.dropDuplicates([id_col])
-    return (
-        thinned.withColumn("_arrived_at", F.current_timestamp())
-        .withWatermark("_arrived_at", forget_after)
-        .dropDuplicatesWithinWatermark([id_col])
-        .drop("_arrived_at")
-    )
+    arrived = stream.withColumn("_arrived_at", F.current_timestamp())
+    if forget_after is not None:
+        watched = arrived.withWatermark("_arrived_at", forget_after)
+        return watched.dropDuplicatesWithinWatermark([id_col]).drop("_arrived_at")
+    is_new = (F.min("_arrived_at") == F.max("_arrived_at")).alias("_is_new")
+    return arrived.groupBy(stream.columns).agg(is_new).where("_is_new").drop("_is_new")
 
 
 class InputQuality(MergingJob):
     """Counts per site and day, to which every batch adds its share."""
 
     reads = ("measurements",)
+    output_mode = "update"
     key = ("site_id", "measured_date")
     flags = ("n_missing", "n_infinite", "n_late")
 
@@ -88,15 +77,19 @@ class InputQuality(MergingJob):
         return self.counts.read().select(*self.key, "n_rows", n_repeats, *self.flags)
 
 
-def stream_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_input_quality(
+    spark: SparkSession, data_dir: str, deliveries: int | None = DELIVERIES
+) -> DataFrame:
     """Per site and day of measuring: how many rows were repeated, incomplete, infinite or late."""
-    return replay(InputQuality(spark, scratch_folder(spark, "stream-quality")), data_dir)
+    job = InputQuality(spark, scratch_folder(spark, "stream-quality"))
+    return replay(job, data_dir, deliveries)
 
 
 class FailureWindows(MergingJob):
     """Totals per endpoint and sliding window; a late reply adds to the windows of its own time."""
 
     reads = ("replies",)
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, folder: str, requests: DataFrame, forget_after: str | None = None
@@ -132,11 +125,13 @@ class FailureWindows(MergingJob):
         return self.totals.read().withColumn("failure_rate", F.col("n_failed") / F.col("n_calls"))
 
 
-def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_windows(
+    spark: SparkSession, data_dir: str, deliveries: int | None = DELIVERIES
+) -> DataFrame:
     """Each endpoint's failed and throttled calls in one-hour windows, every quarter of an hour."""
     requests = load(spark, data_dir, "requests")
     job = FailureWindows(spark, scratch_folder(spark, "stream-failures"), requests)
-    return replay(job, data_dir)
+    return replay(job, data_dir, deliveries)
 
 
 class ReplyMatching(MergingJob):
@@ -144,7 +139,7 @@ class ReplyMatching(MergingJob):
 
     Without a watermark Spark's own stream join would hold both streams forever, and all replies
     to one request in one task. Here a reply is settled as soon as its request is known. Only
-    replies that come before their request are stored, in ``early``.
+    replies that come before their request are stored, in ``early``, and only until it comes.
     """
 
     reads = ("requests", "replies")
@@ -191,20 +186,23 @@ class ReplyMatching(MergingJob):
         )
         outcomes = timely.unionByName(new_requests, allowMissingColumns=True)
         orphans = paired.where(F.col("created_at").isNull() & F.col("is_new"))
-        run_concurrently(
-            self.spark,
-            lambda: self.matches.upsert(outcomes, token),
-            lambda: self.early.append(orphans, token),
-        )
+        self.matches.upsert(outcomes, token)
+        # Only now are the early replies settled; a crash before this must find them again.
+        self.early.remove(new_requests.select(BATCH).distinct(), narrow)
+        self.early.append(orphans, token)
+        self.early.compact(lambda stored: stored.orderBy(BATCH))
 
     def result(self) -> DataFrame:
         in_time = F.col("reply_id").isNotNull().alias("in_time")
         return self.matches.read().select(BATCH, in_time, "reply_id", "wait_ms")
 
 
-def stream_reply_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reply_match(
+    spark: SparkSession, data_dir: str, deliveries: int | None = DELIVERIES
+) -> DataFrame:
     """Every request, and whether a successful answer came within 60 seconds of its creation."""
-    return replay(ReplyMatching(spark, scratch_folder(spark, "stream-match")), data_dir)
+    job = ReplyMatching(spark, scratch_folder(spark, "stream-match"))
+    return replay(job, data_dir, deliveries)
 
 
 JOBS = (stream_input_quality, stream_failure_windows, stream_reply_match)

@@ -111,11 +111,21 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
         assert largest_task_share(lookup(rows, table, ["key"], "inner", row_id=["id"])) < 0.45
 
 
-def test_a_table_is_narrowed_to_a_small_batch_and_to_the_span_of_a_large_one(spark, monkeypatch):
-    def ids_left(batch) -> list[int]:
-        return sorted(row.id for row in narrowing_to(batch, "id")(spark.range(10)).collect())
+def test_every_one_of_many_hot_keys_is_spread(spark, monkeypatch):
+    monkeypatch.setattr("coppice.operators.joins.ROWS_PER_SALT", 20)
+    monkeypatch.setattr("coppice.operators.joins.PROBE_SHARE", 0.5)
+    rows, table = spark.range(ROWS).selectExpr("id", "id % 400 key"), spark.range(400).toDF("key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        placed = lookup(rows, table, ["key"], row_id=["id"]).select("key", F.spark_partition_id())
+        assert placed.distinct().groupBy("key").count().where("count > 1").count() == 400
+
+
+def test_a_table_is_narrowed_to_a_small_batch_and_to_the_ranges_of_a_large_one(spark, monkeypatch):
+    def ids_left(batch) -> set[int]:
+        return {row.id for row in narrowing_to(batch, "id")(spark.range(100_000)).collect()}
 
-    assert ids_left(spark.range(0)) == []
-    assert ids_left(spark.range(3, 7, 3)) == [3, 6]
+    assert ids_left(spark.range(0)) == set()
+    assert ids_left(spark.range(3, 7, 3)) == {3, 6}
     monkeypatch.setattr("coppice.operators.joins.MAX_BROADCAST_KEYS", 1)
-    assert ids_left(spark.range(3, 7, 3)) == [3, 4, 5, 6]
+    left = ids_left(spark.range(90_000, 91_000, 2).union(spark.range(5, 6)))
+    assert {5, *range(90_000, 91_000, 2)} <= left <= {5, *range(90_000, 91_000)}

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import csv
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.plans import bookkeeping, curation, curation_sql, run_updates, stored_models
+from coppice.plans import (
+    bookkeeping,
+    call_logs,
+    curation,
+    curation_sql,
+    run_updates,
+    stored_models,
+)
 from coppice.plans.evaluation import run_pair_counts
 from coppice.plans.run_updates_sql import RUN_UPDATE_MERGE_SQL
-from coppice.plans.shared_sql import MEASURE_LIST, TRAINABLE
+from coppice.plans.shared_sql import ANSWERS, MEASURE_LIST, PAYLOADS, TRAINABLE
 from coppice.sources import tables
 from coppice.sources.catalog import MEASURES, SCHEMAS, load
 from coppice.sources.models import ModelRegistry
@@ -46,6 +54,42 @@ def test_compaction_changes_no_total_and_forgets_no_token(spark, tmp_path, monke
     assert len(totals.log.folders()) == 2
 
 
+def test_compaction_and_removal_leave_older_commits_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_COMMITS", 2)
+    table = tables.Table(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(10, 50_000))
+    (large,) = table.folders()
+    for batch in range(4):
+        table.append(spark.range(batch, batch + 1))
+        table.compact(lambda rows: rows)
+    table.remove(spark.range(2), narrow=lambda rows: rows)
+    assert table.folders()[:-1] == [large]
+    assert ids(table.read().where("id < 11")) == [2, 3, 10]
+
+
+def test_failed_calls_are_totalled_by_cause(spark, awkward_dir, tmp_path):
+    failed = call_logs.report_failures(call_logs.judged_calls(spark, awkward_dir), str(tmp_path))
+    totals = dict(spark.read.parquet(str(tmp_path / "totals")).collect())
+    assert len(totals) > 5 and totals == Counter(row.cause for row in failed.collect())
+
+
+def test_every_request_that_gives_no_scored_rows_is_quarantined_whole(spark, awkward_dir, tmp_path):
+    requests = load(spark, awkward_dir, "requests", distinct=True)
+    replies = load(spark, awkward_dir, "replies")
+    scored = call_logs.rebuild_scored_rows(requests, replies, str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    expected = f"""
+        WITH {PAYLOADS}, {ANSWERS},
+        good AS (
+            SELECT request_id FROM payloads JOIN last_answers USING (request_id)
+            WHERE well_formed AND len(names) > 0 AND true NOT IN is_ragged
+              AND len(predictions) = len(lines))
+        SELECT DISTINCT * FROM requests ANTI JOIN good USING (request_id)"""
+    assert_same_rows(quarantine.drop("failed_check"), duck(awkward_dir, expected))
+    assert {"unreadable", "no_reply"} < {row.failed_check for row in quarantine.collect()}
+    assert scored.join(quarantine, "request_id").isEmpty()
+
+
 def test_a_release_is_plain_csv_that_holds_each_kept_row_once(spark, awkward_dir, tmp_path):
     release = curation.Release(spark, str(tmp_path))
     specimens = load(spark, awkward_dir, "specimens")

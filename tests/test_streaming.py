@@ -8,15 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coppice.jobs import available_jobs
-from coppice.plans.shared_sql import ALL_FINITE
+from coppice.operators.joins import narrowing_to
+from coppice.plans.shared_sql import ALL_FINITE, ANSWERED, CSV_VERDICTS
 from coppice.serving import stand_ins
 from coppice.sources import tables
+from coppice.sources.catalog import MEASURE_COLUMNS
 from coppice.sources.models import ModelRegistry
+from coppice.streaming.ingest import UploadIngest
 from coppice.streaming.job import StreamJob, open_stream, replay
 from coppice.streaming.scoring import RemoteScoring, StoredModelScoring
 from coppice.streaming.traffic import InputQuality, ReplyMatching
 from coppice.streaming.traffic_sql import STREAM_INPUT_QUALITY_SQL, STREAM_REPLY_MATCH_SQL
-from tests.helpers import CallRecorder, assert_same_rows, duck, statement_of
+from tests.helpers import CallRecorder, assert_same_rows, duck, rows_sent, statement_of
 
 MERGING_JOBS = [name for name in available_jobs() if name.startswith("stream_")]
 MERGING_JOBS.remove("stream_score")
@@ -49,16 +52,58 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, awkward_dir, m
     assert crashed
 
 
-def test_large_tables_are_streamed_in_place(spark, awkward_dir, tmp_path, monkeypatch):
+def test_tables_can_be_streamed_in_place(spark, awkward_dir, tmp_path, monkeypatch):
     replies = spark.read.parquet(f"{awkward_dir}/replies.parquet")
     replies.repartition(3).write.parquet(str(tmp_path / "replies.parquet"))
     shutil.copy(f"{awkward_dir}/requests.parquet", tmp_path)
     monkeypatch.setattr("coppice.streaming.job.MAX_BYTES_PER_BATCH", 1)
     job = ReplyMatching(spark, str(tmp_path / "job"))
-    assert_same_rows(replay(job, str(tmp_path)), duck(awkward_dir, STREAM_REPLY_MATCH_SQL))
+    result = replay(job, str(tmp_path), deliveries=None)
+    assert_same_rows(result, duck(awkward_dir, STREAM_REPLY_MATCH_SQL))
     assert len(job.matches.log.folders()) == 3
 
 
+@pytest.mark.parametrize("name", [*MERGING_JOBS, "stream_score"])
+def test_streaming_in_place_gives_the_same_table(spark, awkward_dir, name):
+    job = available_jobs()[name]
+    assert_same_rows(job(spark, awkward_dir, deliveries=None), duck(awkward_dir, statement_of(job)))
+
+
+def test_an_early_reply_is_kept_only_until_its_request_comes(spark, awkward_dir, tmp_path):
+    job = ReplyMatching(spark, str(tmp_path))
+    replay(job, awkward_dir)
+    never_asked = f"""
+        SELECT DISTINCT request_id, reply_id, called_at, latency_ms
+        FROM replies ANTI JOIN requests USING (request_id) WHERE {ANSWERED}"""
+    assert_same_rows(job.early.read(), duck(awkward_dir, never_asked))
+
+
+def test_a_batch_meets_few_stored_rows_however_many_came_before(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_COMMITS", 3)
+    monkeypatch.setattr("coppice.operators.joins.MAX_BROADCAST_KEYS", 0)
+    job = RemoteScoring(spark, str(tmp_path), stand_ins.petal_rule)
+    columns = ["id measurement_id", "1L site_id", *[f"1D {name}" for name in MEASURE_COLUMNS]]
+    for number in range(8):
+        new_and_one_late = spark.range(number * 500, (number + 1) * 500).union(spark.range(1))
+        batch = new_and_one_late.selectExpr(*columns)
+        assert narrowing_to(batch, "measurement_id")(job.result()).count() == min(number, 1)
+        job.merge(job.prepare(batch), f"batch{number}")
+        assert len(job.scored.folders()) <= 3
+    assert job.result().count() == 4_000
+
+
+def test_rejected_uploads_are_quarantined_whole_with_their_reason(spark, awkward_dir, tmp_path):
+    job = UploadIngest(spark, str(tmp_path))
+    replay(job, awkward_dir, deliveries=None)
+    quarantine = job.quarantine.read()
+    unfit = f"""
+        WITH {CSV_VERDICTS}
+        SELECT file_id, content, nullif(verdict, 'valid') AS verdict
+        FROM verdicts ANTI JOIN fit_files USING (file_id)"""
+    rule = quarantine.replace(["other_columns", "infinite_values"], None, "verdict")
+    assert_same_rows(rule.select("file_id", "content", "verdict"), duck(awkward_dir, unfit))
+
+
 def test_bounded_state_still_counts_rows_that_are_years_late(spark, awkward_dir, tmp_path):
     job = InputQuality(spark, str(tmp_path), forget_after="1 hour")
     assert_same_rows(replay(job, awkward_dir), duck(awkward_dir, STREAM_INPUT_QUALITY_SQL))
@@ -68,7 +113,7 @@ def test_a_redelivered_row_is_never_sent_again(spark, awkward_dir, tmp_path):
     endpoint = CallRecorder(tmp_path, stand_ins.strict_petal_rule)
     replay(RemoteScoring(spark, str(tmp_path / "job"), endpoint), awkward_dir, deliveries=5)
     scorable = duck(awkward_dir, f"SELECT DISTINCT * FROM measurements WHERE {ALL_FINITE}")
-    assert sum(call.batch_rows for call in endpoint.calls) == len(scorable)
+    assert sum(len(rows_sent(call)) for call in endpoint.calls) == len(scorable)
 
 
 def test_a_replayed_batch_is_not_appended_to_the_scored_table_again(spark, awkward_dir, tmp_path):
