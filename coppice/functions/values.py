@@ -6,6 +6,7 @@ import math
 import operator
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,16 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: Iterable[str], fold: Callable[[str], str] = str.lower) -> list[str]:
+    """The names, with ``.1``, ``.2`` and so on after those that ``fold`` like an earlier one."""
+    chosen = {}
+    for name in names:
+        variants = chain([name], (f"{name}.{number}" for number in count(1)))
+        free = next(variant for variant in variants if fold(variant) not in chosen)
+        chosen[fold(free)] = free
+    return list(chosen.values())
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 

@@ -3,32 +3,32 @@
 MLlib's trees see a feature only as one of a few dozen bins, so rows with the same label and bins
 are the same to them. Such rows are counted first, in one aggregation, and MLlib is given the
 counts as weights. Every row takes part, but a table with few features shrinks to a bounded number
-of points however long it is.
+of points however long it is. The bins' edges are exact quantiles of all rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from coppice.functions.values import column, is_drawn, is_finite
+from coppice.functions.values import column, is_finite
 from coppice.operators.forest import Forest, Node, Tree
+from coppice.operators.ordered import group_size, previous
 from coppice.operators.prediction import signature_inputs
-from coppice.runtime import checkpoint, collect_bounded, scratch_folder
+from coppice.operators.quantiles import value_ranks
+from coppice.runtime import checkpoint, collect_bounded, run_concurrently, scratch_folder
 
-MAX_CLASSES = 1_000
-
-# As in MLlib, the bins' edges are quantiles of about this many rows drawn at random.
-ROWS_FOR_EDGES = 10_000
+MAX_MLLIB_DEPTH = 30
 
 # The fit's partition count follows from the data alone, never from the cluster's size.
 SMALL_FIT_PARTITIONS = 8
@@ -60,6 +60,7 @@ class ForestSettings:
 
     Up to ``bootstrap_units`` rows, a tree's bootstrap sample draws single rows. From a longer table
     it draws blocks of equal rows, none larger than one ``bootstrap_units``-th of the table.
+    ``max_classes`` guards against a target that is really an id, since every node counts each class.
     """
 
     n_estimators: int = 100
@@ -67,6 +68,7 @@ class ForestSettings:
     random_state: int = 42
     max_bins: int = 32
     bootstrap_units: int = 100_000
+    max_classes: int = 100_000
 
 
 class _UnwrappedTreesModel(RandomForestClassificationModel):
@@ -98,7 +100,7 @@ class TrainingSet:
         """Gini trees on bootstrap samples, trying ``floor(sqrt(features))`` features per split."""
         model = _Classifier(
             numTrees=settings.n_estimators,
-            maxDepth=settings.max_depth,
+            maxDepth=min(settings.max_depth, MAX_MLLIB_DEPTH),
             seed=settings.random_state,
             maxBins=max(map(len, self.edges)) + 1,
             featureSubsetStrategy=str(math.isqrt(len(self.signature))),
@@ -131,13 +133,16 @@ class TrainingSet:
         return Node(counts, feature, threshold, saved["leftChild"], saved["rightChild"])
 
 
-def _class_sizes(examples: DataFrame, signature: Sequence[str]) -> dict[str, int]:
-    """Count the rows per label, in the same pass that refuses missing and infinite values."""
-    fit = [F.every(is_finite(F.get("values", at))) for at in range(len(signature))]
-    per_class = examples.groupBy("label").agg(
-        F.count("*").alias("n_rows"), F.array(*fit).alias("fit")
+def _class_facts(examples: DataFrame, signature: Sequence[str], limit: int) -> list[Row]:
+    """Each group's labels with their rows and ranges. Missing and infinite values are refused."""
+    values = [F.get("values", at) for at in range(len(signature))]
+    per_class = examples.groupBy("group", "label").agg(
+        F.count("*").alias("n_rows"),
+        F.array(*[F.every(is_finite(value)) for value in values]).alias("fit"),
+        F.array(*map(F.min, values)).alias("lowest"),
+        F.array(*map(F.max, values)).alias("highest"),
     )
-    found = collect_bounded(per_class, MAX_CLASSES, "classes in the target")
+    found = collect_bounded(per_class, limit, "classes in the target (max_classes)")
     if not found:
         raise ValueError("There are no rows to train on.")
     if any(entry.label is None for entry in found):
@@ -145,17 +150,48 @@ def _class_sizes(examples: DataFrame, signature: Sequence[str]) -> dict[str, int
     offenders = [name for at, name in enumerate(signature) if not all(e.fit[at] for e in found)]
     if offenders:
         raise ValueError(f"Features hold missing or infinite values: {offenders}.")
-    return {entry.label: entry.n_rows for entry in found}
+    return found
+
+
+def _quantile_edges(examples: DataFrame, max_bins: int) -> dict[tuple[int, int], list[float]]:
+    """Per group and feature, midpoints that cut all its values into bins of about equal size.
+
+    A feature with few enough values gets a bin for each.
+    """
+    cells = examples.select("group", F.posexplode("values").alias("feature", "cell"))
+    ranks = value_ranks(
+        cells,
+        ["group", "feature"],
+        F.col("cell"),
+        lower=previous(F.struct("value", "n_equal")),
+        n_distinct=group_size(),
+    )
+
+    def bin_after(n_rows: Column) -> Column:
+        return F.floor(n_rows * max_bins / F.col("n_values"))
 
+    n_below = F.col("n_below")
+    is_last = n_below + F.col("n_equal") == F.col("n_values")
+    starts_bin = (
+        (F.col("n_distinct") <= max_bins)
+        | (bin_after(n_below) > bin_after(n_below - F.col("lower.n_equal")))
+        | (is_last & (bin_after(n_below) < max_bins - 1))
+    )
+    midpoint = F.col("lower.value") / 2 + F.col("value") / 2
+    chosen = ranks.where(starts_bin).select("group", "feature", midpoint.alias("edge")).dropna()
+    edges = defaultdict(list)
+    for group, feature, edge in chosen.collect():
+        edges[group, feature].append(edge)
+    return edges
 
-def _edges(values: np.ndarray, max_bins: int) -> list[float]:
-    """Midpoints between neighbouring values that cut them into bins of about equal size."""
-    distinct, counts = np.unique(values, return_counts=True)
-    midpoints = distinct[:-1] / 2 + distinct[1:] / 2
-    if len(distinct) > max_bins:
-        ranks = np.arange(1, max_bins) * len(values) / max_bins
-        midpoints = midpoints.take(np.searchsorted(counts.cumsum(), ranks), mode="clip")
-    return np.unique(midpoints).tolist() or distinct.tolist()
+
+def _separating_edges(classes: Sequence[Row], feature: int, limit: int) -> list[float]:
+    """Midpoints of the widest gaps that no class spans. Quantiles would pass over a rare class."""
+    ranges = sorted((entry.lowest[feature], entry.highest[feature]) for entry in classes)
+    lowest, highest = np.array(ranges).T / 2
+    below, above = np.maximum.accumulate(highest)[:-1], lowest[1:]
+    widest = np.argsort(below - above, kind="stable")[:limit]
+    return (below + above)[widest[(below < above)[widest]]].tolist()
 
 
 def _count_by_bins(examples: DataFrame, edges: Sequence[Sequence[float]]) -> DataFrame:
@@ -171,19 +207,20 @@ def _count_by_bins(examples: DataFrame, edges: Sequence[Sequence[float]]) -> Dat
     return binned.groupBy("label", F.array(*bins).cast("array<smallint>").alias("bins")).count()
 
 
-def _lay_out(cells: DataFrame, classes: Sequence[str], block_rows: int, width: int) -> DataFrame:
+def _lay_out(
+    cells: DataFrame, classes: Sequence[str], block_rows: int, max_points: int, width: int
+) -> DataFrame:
     """Turn the counts into points of at most ``block_rows`` rows, in a repeatable order.
 
     MLlib draws its bootstrap samples by partition and position, so a seed alone does not make a
     fit repeatable. The points are therefore partitioned and sorted by their content.
     """
-    blocks = checkpoint(cells).withColumn(
+    blocks = cells.withColumn(
         "offset", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(block_rows)))
     )
-    n_points = blocks.count()
     partitions = max(
-        min(SMALL_FIT_PARTITIONS, math.ceil(n_points / MIN_POINTS_PER_PARTITION)),
-        math.ceil(n_points / MAX_POINTS_PER_PARTITION),
+        min(SMALL_FIT_PARTITIONS, math.ceil(max_points / MIN_POINTS_PER_PARTITION)),
+        math.ceil(max_points / MAX_POINTS_PER_PARTITION),
     )
     identity = ["label", "bins", "offset"]
     laid_out = checkpoint(blocks.repartition(partitions, *identity).sortWithinPartitions(identity))
@@ -199,26 +236,48 @@ def _lay_out(cells: DataFrame, classes: Sequence[str], block_rows: int, width: i
     )
 
 
-def training_set(
-    rows: DataFrame, roles: ColumnRoles, settings: ForestSettings = ForestSettings()
-) -> TrainingSet:
-    """Check, bin and count stored rows. The result does not depend on their order or layout."""
+def training_sets(
+    rows: DataFrame, roles: ColumnRoles, settings: ForestSettings, group: Column
+) -> Callable[[int], TrainingSet]:
+    """Check stored rows and find the bins of every ``group`` of them, all in the same passes.
+
+    Returns a function that bins and counts one group. Nothing depends on row order or layout.
+    """
     signature = tuple(roles.features)
     examples = rows.select(
-        F.xxhash64(*map(column, roles.id_cols)).alias("row_hash"),
+        group.alias("group"),
         roles.label().alias("label"),
         F.array(*signature_inputs(rows, signature, roles.features)).alias("values"),
     )
-    sizes = _class_sizes(examples, signature)
-    classes, n_rows = tuple(sorted(sizes)), sum(sizes.values())
+    facts, quantiles = run_concurrently(
+        rows.sparkSession,
+        partial(_class_facts, examples, signature, settings.max_classes),
+        partial(_quantile_edges, examples, settings.max_bins),
+    )
 
-    drawn = examples.where(is_drawn(F.col("row_hash"), ROWS_FOR_EDGES / n_rows)).select("values")
-    flat = drawn.toArrow()["values"].combine_chunks().flatten().to_numpy()
-    edges = [_edges(values, settings.max_bins) for values in flat.reshape(-1, len(signature)).T]
+    def prepare(number: int) -> TrainingSet:
+        own = sorted(entry for entry in facts if entry.group == number)
+        classes, sizes = zip(*((entry.label, entry.n_rows) for entry in own))
+        edges = [
+            sorted({*quantiles[number, at], *_separating_edges(own, at, settings.max_bins)})
+            or [own[0].lowest[at]]
+            for at in range(len(signature))
+        ]
+        block_rows = math.ceil(sum(sizes) / settings.bootstrap_units)
+        max_cells = len(classes) * math.prod(len(cuts) + 1 for cuts in edges)
+        max_points = min(sum(sizes), settings.bootstrap_units + max_cells)
+        cells = _count_by_bins(examples.where(F.col("group") == number), edges)
+        points = _lay_out(cells, classes, block_rows, max_points, len(signature))
+        return TrainingSet(points, edges, signature, classes, sizes)
 
-    block_rows = math.ceil(n_rows / settings.bootstrap_units)
-    points = _lay_out(_count_by_bins(examples, edges), classes, block_rows, len(signature))
-    return TrainingSet(points, edges, signature, classes, tuple(map(sizes.get, classes)))
+    return prepare
+
+
+def training_set(
+    rows: DataFrame, roles: ColumnRoles, settings: ForestSettings = ForestSettings()
+) -> TrainingSet:
+    """Check, bin and count stored rows."""
+    return training_sets(rows, roles, settings, F.lit(0).cast("bigint"))(0)
 
 
 def fit_forest(

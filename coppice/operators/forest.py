@@ -53,28 +53,20 @@ class _Walker:
         self.shares = counts / counts.sum(axis=1, keepdims=True)
         self.depth = max(no.bit_length() - 1 for tree in trees for no, _ in heap_order(tree))
 
-    def leaf_shares(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """The class shares by tree and row, for as many rows at a time as fit the CPU's cache."""
+    def paths(self, values: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Level by level the node of each tree and row, for as many rows as fit the CPU's cache."""
         steps = 1 + len(values) * len(self.roots) // _NODES_PER_STEP
         for rows in np.array_split(values, steps):
             row_starts = np.arange(len(rows)) * values.shape[1]
-            at = self.roots[:, None].repeat(len(rows), axis=1)
+            path = [at := self.roots[:, None].repeat(len(rows), axis=1)]
             for _ in range(self.depth):
                 goes_right = rows.take(row_starts + self.feature.take(at)) > self.threshold.take(at)
-                at = self.children.take(2 * at + goes_right)
-            yield self.shares.take(at, axis=0)
-
+                path.append(at := self.children.take(2 * at + goes_right))
+            yield path
 
-def _cut_tree(tree: Tree, depth: int, at: int = 0, new_at: int = 0) -> Tree:
-    node = tree[at]
-    if node.is_leaf or depth == 0:
-        return (Node(node.counts),)
-    left = _cut_tree(tree, depth - 1, node.left_node, new_at + 1)
-    right_at = new_at + 1 + len(left)
-    right = _cut_tree(tree, depth - 1, node.right_node, right_at)
-    if len(left) == len(right) == 1 and np.argmax(left[0].counts) == np.argmax(right[0].counts):
-        return (Node(node.counts),)
-    return (node._replace(left_node=new_at + 1, right_node=right_at), *left, *right)
+    def leaf_shares(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """The class shares by tree and row, for the same rows at a time."""
+        return (self.shares.take(path[-1], axis=0) for path in self.paths(values))
 
 
 def heap_order(tree: Tree, at: int = 0, number: int = 1) -> Iterator[tuple[int, Node]]:
@@ -121,12 +113,23 @@ class Forest:
         stages = (shares.cumsum(axis=0) / n_trees for shares in self._walker.leaf_shares(values))
         return np.concatenate([winning_class(stage) for stage in stages], axis=1)
 
-    def cut_to_depth(self, depth: int) -> Forest:
-        """The forest that a fit limited to ``depth`` grows, since trees grow from the top down.
+    def explain(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's winning class, that class's mean share at the roots, and each feature's part.
 
-        As in the fit, two sibling leaves that predict the same class become one.
+        A step down a tree credits the change in the class's share to the feature that it tests.
         """
-        return replace(self, trees=tuple(_cut_tree(tree, depth) for tree in self.trees))
+        walker, width = self._walker, len(self.signature)
+        winners, credits = [], []
+        for path in walker.paths(values):
+            winner = winning_class(walker.shares.take(path[-1], axis=0).mean(axis=0))
+            nodes = np.stack(path)
+            gains = np.diff(walker.shares[nodes, winner], axis=0)
+            cells = np.arange(len(winner)) * width + walker.feature.take(nodes[:-1])
+            winners.append(winner)
+            credits.append(np.bincount(cells.ravel(), gains.ravel(), len(winner) * width))
+        winners = np.concatenate(winners)
+        base = walker.shares[walker.roots].mean(axis=0)[winners]
+        return winners, base, np.concatenate(credits).reshape(-1, width) / len(self.trees)
 
     def extended_by(self, other: Forest) -> Forest:
         if (self.signature, self.classes) != (other.signature, other.classes):

@@ -1,22 +1,24 @@
 """Classification metrics for any number of groups at once.
 
-Only ``pair_counts`` reads the scored rows. Everything else is derived from its result, which has
-one row per true and predicted label however large the group is.
+Of the metrics on labels, only ``pair_counts`` reads the scored rows. The others are derived from
+its result, which has one row per true and predicted label however large the group is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.values import column, record
+from coppice.operators.ordered import group_sum, scan_in_order, sum_before
 from coppice.operators.split import TEST, TRAIN
 
 METRICS = ("accuracy", "precision_weighted", "recall_weighted", "f1_weighted")
 SPLIT_METRICS = tuple(f"{side}_{metric}" for side in (TRAIN, TEST) for metric in METRICS)
 SPLIT_SIZES = ("train_rows", "test_rows", "class_count")
+LABELS_PER_TILE = 64
 _SCORES = ("precision", "recall", "f1")
 
 
@@ -111,21 +113,22 @@ def run_summary(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def nested_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group: sorted ``classes``, ``accuracy``, ``macro_avg`` and ``weighted_avg``."""
+def _averages() -> list[Column]:
+    """Aggregates over ``class_scores``: ``accuracy``, ``macro_avg`` and ``weighted_avg``."""
     n_rows = F.sum("support")
     macro = {score: _exact_sum(F.col(score)) / F.count("*") for score in _SCORES}
     weighted = {"precision": _weighted("precision"), "recall": _accuracy(), "f1": _weighted("f1")}
-    return (
-        class_scores(pairs, by)
-        .groupBy(*by)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("label", *_SCORES, "support"))).alias("classes"),
-            _accuracy().alias("accuracy"),
-            record(**macro, support=n_rows).alias("macro_avg"),
-            record(**weighted, support=n_rows).alias("weighted_avg"),
-        )
-    )
+    return [
+        _accuracy().alias("accuracy"),
+        record(**macro, support=n_rows).alias("macro_avg"),
+        record(**weighted, support=n_rows).alias("weighted_avg"),
+    ]
+
+
+def nested_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group: sorted ``classes``, ``accuracy``, ``macro_avg`` and ``weighted_avg``."""
+    classes = F.sort_array(F.collect_list(F.struct("label", *_SCORES, "support")))
+    return class_scores(pairs, by).groupBy(*by).agg(classes.alias("classes"), *_averages())
 
 
 def flat_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -136,27 +139,31 @@ def flat_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return record(kind=kind, label=label, **values, support=scores["support"])
 
     accuracy = dict.fromkeys(_SCORES, F.col("accuracy"))
-    lines = F.concat(
-        F.transform("classes", lambda scores: line("class", scores["label"], scores)),
-        F.array(
-            line("accuracy", "accuracy", record(**accuracy, support=F.col("macro_avg.support"))),
-            line("macro", "macro avg", F.col("macro_avg")),
-            line("weighted", "weighted avg", F.col("weighted_avg")),
-        ),
+    summary_lines = F.array(
+        line("accuracy", "accuracy", record(**accuracy, support=F.col("macro_avg.support"))),
+        line("macro", "macro avg", F.col("macro_avg")),
+        line("weighted", "weighted avg", F.col("weighted_avg")),
     )
-    return nested_report(pairs, by).select(*by, F.inline(lines))
+    class_line = line("class", F.col("label"), F.struct(*_SCORES, "support"))
+    scores = class_scores(pairs, by)
+    summaries = scores.groupBy(*by).agg(*_averages()).select(*by, F.inline(summary_lines))
+    return scores.select(*by, F.inline(F.array(class_line))).union(summaries)
 
 
 def confusion_cells(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From pair counts by ``split``: the test side's dense matrix, one row per cell.
 
     Both axes are the true labels of the whole group, so the matrix keeps its shape when a class
-    is absent from the test side. Predictions outside those labels fall in no cell.
+    is absent from the test side. Predictions outside those labels fall in no cell. A large matrix
+    is built in bands of true labels, by as many tasks.
     """
-    domains = pairs.groupBy(*by).agg(F.collect_set("label").alias("labels"))
-    grid = domains.select(*by, "labels", F.explode("labels").alias("label")).select(
-        *by, "label", F.explode("labels").alias("prediction")
-    )
+    n_tiles = F.ceil(F.count("*").over(Window.partitionBy(*by)) / LABELS_PER_TILE)
+    labels = pairs.dropna(subset="label").select(*by, "label").distinct()
+    labels = labels.withColumn("n_tiles", n_tiles)
+    own_tile = F.pmod(F.xxhash64("label"), F.col("n_tiles")).alias("tile")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
+    across = labels.select(*by, F.col("label").alias("prediction"), every_tile)
+    grid = labels.select(*by, "label", own_tile).join(across.hint("shuffle_hash"), [*by, "tile"])
     cell = [*by, "label", "prediction"]
     counted = grid.join(pairs.where(F.col("split") == TEST), cell, "left")
     return counted.select(*cell, F.zeroifnull("n_rows").alias("n_rows"))
@@ -173,3 +180,39 @@ def confusion_arrays(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*by)
         .agg(lines["label"].alias("labels"), lines["counts"].alias("matrix"))
     )
+
+
+def ranking_metrics(
+    scored: DataFrame, score_col: str, is_positive: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """``n_positive``, ``n_negative``, ``roc_auc`` and ``average_precision`` of each group.
+
+    Every distinct score is a threshold, and a tie between a positive and a negative counts half. A
+    metric is null without the rows it needs. Rows are counted by score before they are ordered.
+    """
+    counts = scored.groupBy(*by, column(score_col).alias("score")).agg(
+        F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+    )
+    positives, negatives = F.col("positives"), F.col("negatives")
+    thresholds = scan_in_order(
+        counts,
+        by,
+        ["score"],
+        positives_below=sum_before(positives),
+        negatives_below=sum_before(negatives),
+        all_positives=group_sum(positives),
+        all_negatives=group_sum(negatives),
+    )
+    hits = F.col("all_positives") - F.col("positives_below")
+    false_alarms = F.col("all_negatives") - F.col("negatives_below")
+    beaten = F.try_divide(F.col("negatives_below") + negatives / 2, "all_negatives")
+
+    def mean_over_positives(share: Column) -> Column:
+        return F.try_divide(_exact_sum(positives * share), F.sum(positives))
+
+    return thresholds.groupBy(*by).agg(
+        F.sum(positives).alias("n_positive"),
+        F.sum(negatives).alias("n_negative"),
+        mean_over_positives(beaten).alias("roc_auc"),
+        mean_over_positives(hits / (hits + false_alarms)).alias("average_precision"),
+    )

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,10 @@ def _matrix(features: Sequence[pa.Array]) -> np.ndarray:
     return np.column_stack([feature.to_numpy(zero_copy_only=False) for feature in features])
 
 
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _labels(forest: Forest, values: np.ndarray) -> np.ndarray:
     scorable = np.isfinite(values).all(axis=1)
     labels = np.full(len(scorable), None, dtype=object)
@@ -94,26 +98,58 @@ def with_routed_prediction(
     return rows.withColumn("prediction", routed_label(column(model_col), *inputs))
 
 
+def class_shares(forest: Forest, inputs: Sequence[Column], decimals: int) -> Column:
+    """Each class's rounded probability, as a list, for finite ``signature_inputs``."""
+
+    @F.arrow_udf("array<double>")
+    def forest_shares(*features: pa.Array) -> pa.Array:
+        return _lists(forest.probabilities(_matrix(features)).round(decimals))
+
+    return forest_shares(*inputs)
+
+
+def _with_scores(rows: DataFrame, forest: Forest, columns: ColumnMap, score: Callable) -> DataFrame:
+    """The scorable rows, with the fields of the struct that ``score`` makes of their features."""
+    require_new_column(rows, "prediction")
+    inputs = signature_inputs(rows, forest.signature, columns)
+    for value in inputs:
+        rows = rows.where(is_finite(value))
+    return rows.withColumn("_scores", score(*inputs)).select("*", "_scores.*").drop("_scores")
+
+
 def with_probabilities(rows: DataFrame, forest: Forest, columns: ColumnMap = None) -> DataFrame:
     """The scorable rows with ``prediction``, ``confidence`` and per-class ``probabilities``."""
 
     @F.arrow_udf("prediction string, confidence double, probabilities array<double>")
     def forest_probabilities(*features: pa.Array) -> pa.Array:
         shares = forest.probabilities(_matrix(features))
-        offsets = np.arange(len(shares) + 1) * len(forest.classes)
         fields = {
             "prediction": pa.array(forest.classes).take(winning_class(shares)),
             "confidence": pa.array(shares.max(axis=1)),
-            "probabilities": pa.ListArray.from_arrays(offsets, shares.ravel()),
+            "probabilities": _lists(shares),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    require_new_column(rows, "prediction")
-    inputs = signature_inputs(rows, forest.signature, columns)
-    for value in inputs:
-        rows = rows.where(is_finite(value))
-    scored = rows.withColumn("_scores", forest_probabilities(*inputs))
-    return scored.select("*", "_scores.*").drop("_scores")
+    return _with_scores(rows, forest, columns, forest_probabilities)
+
+
+def with_explanation(rows: DataFrame, forest: Forest, columns: ColumnMap = None) -> DataFrame:
+    """The scorable rows with ``prediction``, ``base`` and per-feature ``contributions``.
+
+    The base and the contributions add up to the predicted class's probability.
+    """
+
+    @F.arrow_udf("prediction string, base double, contributions array<double>")
+    def forest_explanation(*features: pa.Array) -> pa.Array:
+        winners, base, contributions = forest.explain(_matrix(features))
+        fields = {
+            "prediction": pa.array(forest.classes).take(winners),
+            "base": pa.array(base),
+            "contributions": _lists(contributions),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    return _with_scores(rows, forest, columns, forest_explanation)
 
 
 def accuracy_by_tree_count(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from coppice.functions.values import column
 from coppice.operators.joins import lookup
-from coppice.operators.ordered import group_sum, row_index, scan_in_order
 from coppice.operators.validation import require_new_column
 from coppice.runtime import checkpoint
 
@@ -42,18 +41,17 @@ def class_quotas(sizes: DataFrame, test_size: float, by: Sequence[str] = ()) ->
     and to the smaller label among equals. Products are decimals, since they outgrow 64 bits.
     """
     check_test_size(test_size)
-    totals = scan_in_order(sizes, by, ["label"], _all=group_sum(F.col("n_rows")))
+    group = Window.partitionBy(*by)
     claims = (
-        totals.withColumn("_places", F.col("_all") - F.ceil(F.col("_all") * test_size))
+        sizes.withColumn("_all", F.sum("n_rows").over(group))
+        .withColumn("_places", F.col("_all") - F.ceil(F.col("_all") * test_size))
         .withColumn("_product", F.col("n_rows").cast("decimal(19, 0)") * F.col("_places"))
         .withColumn("_whole", F.expr("_product div _all"))
-        .withColumn("_shortfall", F.expr("_all - _product % _all"))
     )
-    shares = scan_in_order(
-        claims, by, ["_shortfall", "label"], _turn=row_index(), _given=group_sum(F.col("_whole"))
-    )
-    n_train = F.col("_whole") + (F.col("_turn") < F.col("_places") - F.col("_given")).cast("int")
-    return shares.select(*sizes.columns, n_train.alias("n_train")).withColumn(
+    turn = F.row_number().over(group.orderBy(F.expr("_product % _all").desc(), "label"))
+    left_over = F.col("_places") - F.sum("_whole").over(group)
+    n_train = F.col("_whole") + (turn <= left_over).cast("int")
+    return claims.select(*sizes.columns, n_train.alias("n_train")).withColumn(
         "n_test", F.col("n_rows") - F.col("n_train")
     )
 

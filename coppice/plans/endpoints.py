@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions import wire
@@ -12,12 +12,11 @@ from coppice.operators import batches
 from coppice.operators.labels import confirmed_labels
 from coppice.operators.metrics import pair_counts, summary_metrics
 from coppice.operators.ordered import previous, scan_in_order, sum_before
-from coppice.operators.prediction import with_routed_prediction
 from coppice.operators.quantiles import quantile, value_ranks
 from coppice.plans.call_logs import BATCH, judged_calls, numbered_measurements, with_request_facts
-from coppice.runtime import checkpoint
+from coppice.runtime import checkpoint, map_concurrently
 from coppice.sources.catalog import MEASURE_COLUMNS, MEASURES, load
-from coppice.sources.models import ModelRegistry
+from coppice.sources.models import ModelLimits, ModelRegistry
 
 MIN_OUTAGE_CALLS = 3
 COLD_AFTER_IDLE_MS = 30 * 60 * 1000
@@ -26,8 +25,8 @@ LATENCY_SKETCH_ACCURACY = 2_000
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    replies = load(spark, data_dir, "replies").drop("body").distinct()
-    return with_request_facts(replies, load(spark, data_dir, "requests"))
+    replies = load(spark, data_dir, "replies").drop("body")
+    return with_request_facts(replies.distinct(), load(spark, data_dir, "requests"), replies)
 
 
 def _request_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,19 +188,18 @@ def served_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("endpoint", "n_rows", "accuracy", "precision_weighted", "f1_weighted")
 
 
-def served_stored_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+def served_stored_parity(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """Served labels against those of the model that should have been serving, pair by pair."""
-    registry = ModelRegistry(spark, data_dir)
+    registry = ModelRegistry(spark, data_dir, limits)
     served = _served_rows(
         numbered_measurements(spark, data_dir, *MEASURE_COLUMNS),
         load(spark, data_dir, "replies"),
         registry.with_active_model(_request_headers(spark, data_dir)).select(BATCH, "model_id"),
     )
-    rescored = with_routed_prediction(
-        served.dropna(subset=["model_id"]).withColumnRenamed("prediction", "served_label"),
-        registry.forests(registry.periods()),
-        "model_id",
-        MEASURES,
+    rescored = registry.with_served_prediction(
+        served.dropna(subset=["model_id"]).withColumnRenamed("prediction", "served_label")
     )
     # Unscorable rows count as 0; a filter on the label itself would score every row twice.
     return (
@@ -212,6 +210,46 @@ def served_stored_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _served_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(call_date, label, n_served)`` over each request's last reply, if that one is good."""
+    answers = batches.last_answers(
+        load(spark, data_dir, "replies"), BATCH, labels_only=True, keep=["called_at"]
+    )
+    sizes = load(spark, data_dir, "requests").select(BATCH, "n_rows").distinct()
+    good = answers.join(sizes, BATCH).where(F.array_size("predictions") == F.col("n_rows"))
+    labels = good.select(F.to_date("called_at"), F.explode("predictions"))
+    served = labels.toDF("call_date", "label").dropna()
+    return served.groupBy("call_date", "label").agg(F.count("*").alias("n_served"))
+
+
+def prediction_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's mix of served labels against the training classes, before labels are confirmed.
+
+    ``mix_distance`` is the share of the day's labels that would have to change to match training.
+    """
+    labelled = load(spark, data_dir, "specimens", F.col("species").isNotNull(), distinct=True)
+    classes = labelled.groupBy(F.col("species").alias("label")).agg(F.count("*").alias("n_training"))
+    served, classes = map_concurrently(
+        spark, checkpoint, [_served_label_counts(spark, data_dir), classes]
+    )
+    # The calendar bounds the days, so every class can be given the list of them.
+    days = served.agg(F.collect_set("call_date")).scalar()
+    share = F.col("n_training") / classes.agg(F.sum("n_training")).scalar()
+    expected = classes.withColumns({"training_share": share, "days": days}).withColumn(
+        "call_date", F.explode("days")
+    )
+    day = Window.partitionBy("call_date")
+    distance = F.sum(F.abs(F.col("served_share") - F.col("training_share"))).over(day) / 2
+    counts = ["call_date", "label", "n_served", "n_training"]
+    return (
+        served.join(expected, ["call_date", "label"], "full")
+        .fillna(0)
+        .withColumn("served_share", F.col("n_served") / F.sum("n_served").over(day))
+        .select(*counts, "served_share", "training_share")
+        .withColumn("mix_distance", F.least(distance, F.lit(1.0)))
+    )
+
+
 JOBS = (
     endpoint_model_history,
     endpoint_health_daily,
@@ -220,4 +258,5 @@ JOBS = (
     approx_latency_percentiles,
     served_quality,
     served_stored_parity,
+    prediction_mix_drift,
 )

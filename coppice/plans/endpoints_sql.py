@@ -82,3 +82,25 @@ inputs AS (SELECT measurement_id AS id, * FROM served),
 SELECT model_id, inputs.prediction AS served_label, stored.prediction AS stored_label,
        count(*) AS n_rows, served_label = stored_label AS agrees
 FROM inputs JOIN stored USING (id, model_id) GROUP BY 1, 2, 3"""
+
+PREDICTION_MIX_DRIFT_SQL = f"""
+WITH {ANSWERS},
+served AS (
+    SELECT call_date, label, count(*) AS n
+    FROM (SELECT called_at::DATE AS call_date, unnest(predictions) AS label,
+                 unnest(prediction_types) AS kind
+          FROM last_answers JOIN (SELECT DISTINCT * FROM requests) USING (request_id)
+          WHERE len(predictions) = n_rows)
+    WHERE kind = 'VARCHAR' GROUP BY ALL),
+training AS (
+    SELECT species AS label, count(DISTINCT specimen_id) AS n FROM specimens
+    WHERE species IS NOT NULL GROUP BY ALL),
+shares AS (
+    SELECT call_date, label, coalesce(served.n, 0) AS n_served,
+           coalesce(expected.n, 0) AS n_training,
+           n_served / sum(n_served) OVER (PARTITION BY call_date) AS served_share,
+           coalesce(n_training / (SELECT sum(n) FROM training), 0) AS training_share
+    FROM served FULL JOIN (FROM training, (SELECT DISTINCT call_date FROM served)) expected
+        USING (call_date, label))
+SELECT *, sum(abs(served_share - training_share)) OVER (PARTITION BY call_date) / 2 AS mix_distance
+FROM shares"""

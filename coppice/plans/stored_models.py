@@ -12,45 +12,42 @@ from coppice.operators import prediction
 from coppice.operators.forest import TIE_TOLERANCE, Forest
 from coppice.operators.joins import lookup
 from coppice.operators.labels import confirmed_labels
-from coppice.operators.metrics import pair_counts, summary_metrics
+from coppice.operators.metrics import pair_counts, ranking_metrics, summary_metrics
 from coppice.operators.resampling import feature_importance
 from coppice.plans.training import SPECIMEN_ROLES
-from coppice.runtime import checkpoint, collect_bounded, scratch_folder
+from coppice.runtime import checkpoint, scratch_folder
 from coppice.sources import files, models
 from coppice.sources.catalog import MEASURE_COLUMNS, MEASURES, load, trainable_specimens
-from coppice.sources.models import MAX_MODELS, ModelRegistry
+from coppice.sources.models import ModelLimits, ModelRegistry
 from coppice.sources.tables import Table, write_and_read
 
+# Probabilities that agree this far are tied, in whatever order their trees were added up.
+SCORE_DECIMALS = 9
+
 
 def _measurements(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     return load(spark, data_dir, "measurements", where, distinct=True, spread=True)
 
 
-def _with_each_prediction(rows: DataFrame, forests: dict[int, Forest]) -> DataFrame:
-    """Add ``predictions``, a map from model id to label. The features cross to Python once."""
-    labels = [
-        prediction.predicted_label(
-            forest, prediction.signature_inputs(rows, forest.signature, MEASURES)
-        )
-        for forest in forests.values()
-    ]
-    model_ids = F.lit(list(forests)).cast("array<bigint>")
-    return rows.withColumn(
-        "predictions", F.map_from_arrays(model_ids, F.array(*labels).cast("array<string>"))
-    )
-
-
-def score_with_run(rows: DataFrame, artifact_root: str, run_id: str, output: str) -> DataFrame:
+def score_with_run(
+    rows: DataFrame,
+    artifact_root: str,
+    run_id: str,
+    output: str,
+    limits: ModelLimits = ModelLimits(),
+) -> DataFrame:
     """Score a table with the model in a run's folder and write the result to ``output``."""
     spark = rows.sparkSession
     files.require(spark, models.run_folder(artifact_root, run_id), f"run {run_id!r}")
-    forest = models.load_model(spark, models.model_folder(artifact_root, run_id))
+    forest = models.load_model(spark, models.model_folder(artifact_root, run_id), limits)
     return write_and_read(prediction.with_prediction(rows, forest, MEASURES), output)
 
 
-def model_reload_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_reload_score(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """Export the newest model to a folder, and score every measurement with the exported copy."""
-    registry, work = ModelRegistry(spark, data_dir), scratch_folder(spark, "reload")
+    registry, work = ModelRegistry(spark, data_dir, limits), scratch_folder(spark, "reload")
     model_id, forest = registry.newest()
     run_id = registry.models.where(F.col("model_id") == model_id).first().run_id
     models.save_model(spark, models.model_folder(work, run_id), forest)
@@ -59,17 +56,20 @@ def model_reload_score(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("measurement_id", "site_id", *MEASURE_COLUMNS)
         .withColumn("model_id", F.lit(model_id).cast("bigint"))
     )
-    return score_with_run(rows, work, run_id, f"{work}/scored")
+    return score_with_run(rows, work, run_id, f"{work}/scored", limits)
 
 
-def signature_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+def signature_conform(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """Every measurement as each stored signature would take it, or the columns that rule it out."""
-    newest = load(spark, data_dir, "models").groupBy("signature").agg(F.max("model_id"))
+    registry = ModelRegistry(spark, data_dir, limits)
+    newest = registry.models.groupBy("signature").agg(F.max("model_id"))
     rows = load(spark, data_dir, "measurements", distinct=True)
     inputs = F.array(
         *[
             record(model_id=model_id, input=prediction.conformed(rows, signature, MEASURES))
-            for signature, model_id in collect_bounded(newest, MAX_MODELS, "signatures")
+            for signature, model_id in registry.listed(newest)
         ]
     ).cast(
         """array<struct<model_id: bigint,
@@ -79,20 +79,52 @@ def signature_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformed.select("model_id", "measurement_id", "input.*")
 
 
-def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_probabilities(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """The newest model's probability for every class, so that uncertain rows can be looked at."""
-    _, forest = ModelRegistry(spark, data_dir).newest()
+    _, forest = ModelRegistry(spark, data_dir, limits).newest()
     scored = prediction.with_probabilities(_measurements(spark, data_dir), forest, MEASURES)
     return scored.select("measurement_id", "prediction", "confidence", "probabilities")
 
 
-def confidence_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+def prediction_explain(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
+    """How much each measure raised or lowered the probability of the newest model's prediction."""
+    _, forest = ModelRegistry(spark, data_dir, limits).newest()
+    explained = prediction.with_explanation(_measurements(spark, data_dir), forest, MEASURES)
+    return explained.select("measurement_id", "prediction", "base", "contributions")
+
+
+def class_roc_auc(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
+    """How well each stored model's probabilities set each of its classes apart from the rest."""
+
+    def by_label(forest: Forest, inputs: list[Column]) -> Column:
+        shares = prediction.class_shares(forest, inputs, SCORE_DECIMALS)
+        return F.arrays_zip(F.lit(list(forest.classes)).alias("label"), shares.alias("score"))
+
+    registry = ModelRegistry(spark, data_dir, limits)
+    answered = registry.with_each_answer(
+        trainable_specimens(spark, data_dir), by_label, "array<struct<label string, score double>>"
+    )
+    scores = answered.select("species", F.explode_outer("answers").alias("model_id", "scores"))
+    scores = scores.select("species", "model_id", F.inline("scores"))
+    is_positive = F.col("species") == F.col("label")
+    return ranking_metrics(scores, "score", is_positive, by=["model_id", "label"])
+
+
+def confidence_calibration(
+    spark: SparkSession, data_dir: str, bands: int = 10, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """How often the newest model is right at each level of confidence, by the confirmed labels.
 
     It shows whether a confidence can be taken at its word, and below which one a person should
     look at a row. Band k holds the confidences from k / bands up to the next band.
     """
-    _, forest = ModelRegistry(spark, data_dir).newest()
+    _, forest = ModelRegistry(spark, data_dir, limits).newest()
     labels = confirmed_labels(load(spark, data_dir, "confirmations"))
     labelled = load(spark, data_dir, "measurements", distinct=True).join(labels, "measurement_id")
     band = F.least(F.floor((F.col("confidence") + TIE_TOLERANCE) * bands), F.lit(bands - 1))
@@ -109,11 +141,14 @@ def confidence_calibration(spark: SparkSession, data_dir: str, bands: int = 10)
     )
 
 
-def stored_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_evaluate(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """All stored models on the same labelled rows, ranked within each dataset version."""
-    forests = ModelRegistry(spark, data_dir).forests()
-    scored = _with_each_prediction(trainable_specimens(spark, data_dir), forests).select(
-        "dataset_version", "species", F.explode_outer("predictions").alias("model_id", "prediction")
+    registry = ModelRegistry(spark, data_dir, limits)
+    specimens = trainable_specimens(spark, data_dir)
+    scored = registry.with_each_answer(specimens, prediction.predicted_label, "string").select(
+        "dataset_version", "species", F.explode_outer("answers").alias("model_id", "prediction")
     )
     group = ["model_id", "dataset_version"]
     rank = F.rank().over(Window.partitionBy("dataset_version").orderBy(F.desc("n_correct")))
@@ -122,14 +157,21 @@ def stored_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_swap_impact(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """For each replacement of an endpoint's model: which labels turn into which, and how widely."""
-    registry = ModelRegistry(spark, data_dir)
+    registry = ModelRegistry(spark, data_dir, limits)
     successions = registry.periods().select("previous_model_id", "model_id").dropna()
-    swaps = collect_bounded(successions, MAX_MODELS, "model swaps")
+    swaps = registry.listed(successions)
     involved = F.col("model_id").isin([model_id for swap in swaps for model_id in swap])
-    forests = registry.forests(registry.models.where(involved))
-    label = F.col("predictions")
+    scored = registry.with_each_answer(
+        _measurements(spark, data_dir),
+        prediction.predicted_label,
+        "string",
+        registry.models.where(involved),
+    )
+    label = F.col("answers")
     changes = F.array(
         *[F.struct(F.lit(new), label[old], label[new], F.lit(old)) for old, new in swaps]
     ).cast(
@@ -137,36 +179,43 @@ def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         old_model_id: bigint>>"""
     )
     return (
-        _with_each_prediction(_measurements(spark, data_dir), forests)
-        .select("site_id", F.inline(changes))
+        scored.select("site_id", F.inline(changes))
         .dropna()
         .groupBy("new_model_id", "old_prediction", "new_prediction", "old_model_id")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("site_id").alias("n_sites"))
     )
 
 
-def tree_count_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_count_curve(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """The newest model's accuracy with its first tree, its first two, and so on."""
-    _, forest = ModelRegistry(spark, data_dir).newest()
+    _, forest = ModelRegistry(spark, data_dir, limits).newest()
     specimens = trainable_specimens(spark, data_dir)
     return prediction.accuracy_by_tree_count(specimens, forest, "species", MEASURES)
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """How much accuracy the newest model loses when each of its features is shuffled."""
-    _, forest = ModelRegistry(spark, data_dir).newest()
+    _, forest = ModelRegistry(spark, data_dir, limits).newest()
     specimens = checkpoint(trainable_specimens(spark, data_dir))
     return feature_importance(specimens, forest, SPECIMEN_ROLES)
 
 
 def backfill_predictions(
-    spark: SparkSession, data_dir: str, output: str, only_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    only_date: date | None = None,
+    limits: ModelLimits = ModelLimits(),
 ) -> DataFrame:
     """Score requested rows with the model their endpoint served at the time, by request date.
 
     With ``only_date`` just that day is scored again, and it alone is replaced in ``output``.
     """
-    registry = ModelRegistry(spark, data_dir)
+    registry = ModelRegistry(spark, data_dir, limits)
     requests = load(spark, data_dir, "requests").select("request_id", "endpoint_name", "created_at")
     routes = registry.with_active_model(requests.distinct()).select(
         "request_id", "model_id", F.to_date("created_at").alias("request_date")
@@ -175,9 +224,9 @@ def backfill_predictions(
         routes = routes.where(F.col("request_date") == only_date)
     requested = _measurements(spark, data_dir, F.col("request_id").isNotNull())
     how = "inner" if only_date else "left"
-    routed = lookup(requested, routes, ["request_id"], how, row_id=["measurement_id"])
-    forests = registry.forests(registry.periods())
-    scored = prediction.with_routed_prediction(routed, forests, "model_id", MEASURES)
+    scan = load(spark, data_dir, "measurements")
+    routed = lookup(requested, routes, ["request_id"], how, row_id=["measurement_id"], probe=scan)
+    scored = registry.with_served_prediction(routed)
 
     schema = """measurement_id bigint, request_id bigint, model_id bigint, prediction string,
         request_date date"""
@@ -186,16 +235,20 @@ def backfill_predictions(
     return table.read_newest_partitions()
 
 
-def score_with_active_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_active_model(
+    spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """Every requested measurement with the label its endpoint's model of the day would give it."""
     output = scratch_folder(spark, "backfill")
-    return backfill_predictions(spark, data_dir, output).drop("request_date")
+    return backfill_predictions(spark, data_dir, output, limits=limits).drop("request_date")
 
 
 JOBS = (
     model_reload_score,
     signature_conform,
     class_probabilities,
+    prediction_explain,
+    class_roc_auc,
     confidence_calibration,
     stored_model_evaluate,
     model_swap_impact,

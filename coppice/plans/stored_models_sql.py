@@ -25,6 +25,48 @@ CLASS_PROBABILITIES_SQL = f"""
 WITH RECURSIVE {NEWEST_PREDICTIONS}
 SELECT id AS measurement_id, prediction, confidence, probabilities FROM stored"""
 
+PREDICTION_EXPLAIN_SQL = f"""
+WITH RECURSIVE {NEWEST_PREDICTIONS},
+visits AS (
+    SELECT id, tree_no, node_no, feature,
+           CASE WHEN vector[feature + 1] <= threshold THEN left_node ELSE right_node END AS child,
+           counts[list_position(classes, prediction)] / list_sum(counts) AS share
+    FROM walk JOIN nodes USING (model_id, tree_no, node_no) JOIN stored USING (id, model_id)
+    JOIN models USING (model_id)),
+roots AS (
+    SELECT id, avg(share) AS base, count(*) AS n_trees FROM visits WHERE node_no = 0 GROUP BY id),
+credits AS (
+    SELECT id, above.feature, sum(below.share - above.share) AS credit
+    FROM visits above JOIN visits below USING (id, tree_no)
+    WHERE below.node_no = above.child GROUP BY ALL)
+SELECT id AS measurement_id, prediction, base,
+       list(coalesce(credit, 0) / n_trees ORDER BY feature) AS contributions
+FROM (SELECT id, prediction, unnest(range(len(signature))) AS feature
+      FROM stored JOIN models USING (model_id))
+JOIN roots USING (id) LEFT JOIN credits USING (id, feature) GROUP BY ALL"""
+
+CLASS_ROC_AUC_SQL = f"""
+WITH RECURSIVE {TRAINABLE},
+inputs AS (
+    SELECT specimen_id AS id, unnest((SELECT list(model_id) FROM models)) AS model_id, *
+    FROM trainable),
+{STORED_PREDICTIONS},
+ranked AS (
+    SELECT model_id, label, is_positive,
+           (rank() OVER rising + count(*) OVER rising) / 2 AS middle_rank,
+           avg(is_positive::INTEGER) OVER (PARTITION BY model_id, label ORDER BY score DESC)
+               AS share_above
+    FROM (SELECT model_id, classes[class_no] AS label, round(probability, 9) AS score,
+                 species = label AS is_positive
+          FROM class_shares JOIN inputs USING (id, model_id) JOIN models USING (model_id))
+    WINDOW rising AS (PARTITION BY model_id, label ORDER BY score))
+SELECT model_id, label, count(*) FILTER (is_positive) AS n_positive,
+       count(*) - n_positive AS n_negative,
+       (sum(middle_rank) FILTER (is_positive) - n_positive * (n_positive + 1) / 2)
+           / nullif(n_positive * n_negative, 0) AS roc_auc,
+       avg(share_above) FILTER (is_positive) AS average_precision
+FROM ranked GROUP BY model_id, label"""
+
 CONFIRMED_PREDICTIONS = f"""{LABELS},
 inputs AS (
     SELECT DISTINCT measurement_id AS id, {NEWEST_MODEL} AS model_id, *

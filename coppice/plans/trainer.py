@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import json
+import platform
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyspark
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +24,13 @@ from coppice.operators import validation
 from coppice.operators.fitting import ColumnRoles, ForestSettings, fit_forest
 from coppice.operators.forest import Forest
 from coppice.operators.metrics import SPLIT_METRICS, SPLIT_SIZES, pair_counts, run_summary
-from coppice.operators.ordered import row_index, scan_in_order
-from coppice.operators.prediction import predicted_label, signature_inputs, with_prediction
+from coppice.operators.ordered import ROW_IDENTITY, with_row_identity
+from coppice.operators.prediction import (
+    predicted_label,
+    signature_inputs,
+    with_prediction,
+    with_routed_prediction,
+)
 from coppice.operators.split import TEST, TRAIN, check_test_size, require_splittable, with_split
 from coppice.runtime import checkpoint, local_frame, run_concurrently
 from coppice.sources.models import load_model, model_folder, run_folder, save_model
@@ -28,6 +38,7 @@ from coppice.sources.tracking import EvaluationStore, Experiment, RunStore
 
 EXAMPLE_ROWS = 5
 RELOAD_CHECK_ROWS = 3
+LIBRARIES = (pyspark, pa, np, pd)
 
 # Told of each finished step of a run: "evaluated", "stored", "verified" and "recorded".
 Progress = Callable[[str], None]
@@ -43,6 +54,7 @@ class RunSettings:
     project_version: str = __version__
     author: str = "unknown"
     purpose: str = "baseline"
+    source_run_id: str | None = None
     artifact_location: str | None = None
     test_size: float = 0.2
     primary_metric: str = "test_f1_weighted"
@@ -96,10 +108,10 @@ def split_rows(rows: DataFrame, roles: ColumnRoles, settings: RunSettings) -> Da
 def prepare(
     rows: DataFrame, roles: ColumnRoles, store: RunStore, settings: RunSettings
 ) -> tuple[DataFrame, Experiment]:
-    """Store and split the rows, and meanwhile find or create the experiment."""
+    """Split stored rows, and meanwhile find or create the experiment."""
     sides, experiment = run_concurrently(
         store.spark,
-        lambda: split_rows(checkpoint(rows), roles, settings),
+        lambda: split_rows(rows, roles, settings),
         lambda: settings.experiment_in(store),
     )
     return sides, experiment
@@ -117,6 +129,20 @@ def evaluate(sides: DataFrame, roles: ColumnRoles, forest: Forest) -> Evaluation
     return Evaluation(forest, roles, scored, pairs, run_summary(pairs).first().asDict())
 
 
+def evaluate_groups(
+    sides: DataFrame, roles: ColumnRoles, forests: Mapping[int, Forest], group_col: str
+) -> dict[int, Evaluation]:
+    """Score both sides of several groups, each with its own forest, in one pass."""
+    scored = with_routed_prediction(sides, forests, group_col, roles.features)
+    pairs = checkpoint(pair_counts(scored, roles.target_col, by=[group_col, "split"])).coalesce(1)
+    evaluations = {}
+    for summary in (row.asDict() for row in run_summary(pairs, [group_col]).collect()):
+        group = summary.pop(group_col)
+        own = (rows.where(F.col(group_col) == group) for rows in (scored, pairs))
+        evaluations[group] = Evaluation(forests[group], roles, *own, summary)
+    return evaluations
+
+
 def count_disagreements(rows: DataFrame, roles: ColumnRoles, one: Forest, other: Forest) -> int:
     inputs = signature_inputs(rows, one.signature, roles.features)
     differs = ~predicted_label(one, inputs).eqNullSafe(predicted_label(other, inputs))
@@ -130,6 +156,12 @@ def input_example(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     return rows.select(*ids, *features).orderBy(*ids).limit(EXAMPLE_ROWS)
 
 
+def software_versions() -> dict[str, str]:
+    """The tags that say what has to be installed to repeat a run."""
+    libraries = {f"{library.__name__}_version": library.__version__ for library in LIBRARIES}
+    return {"python_version": platform.python_version(), "coppice_version": __version__} | libraries
+
+
 def _run_record(
     run: Run, settings: RunSettings, started_at: datetime, extra_params: Mapping[str, object]
 ) -> dict:
@@ -143,7 +175,14 @@ def _run_record(
         **extra_params,
     }
     described_by = ("project_version", "author", "purpose", "primary_metric")
-    tags = {"model_type": "RandomForestClassifier", "dataset": settings.dataset_version}
+    tags = {
+        "model_type": "RandomForestClassifier",
+        "dataset": settings.dataset_version,
+        **{name: getattr(settings, name) for name in described_by},
+        **software_versions(),
+    }
+    if settings.source_run_id is not None:
+        tags["source_run_id"] = settings.source_run_id
     return {
         "run_id": run.run_id,
         "experiment": settings.experiment,
@@ -153,34 +192,29 @@ def _run_record(
         "ended_at": utc_now(),
         "model_path": run.model_path,
         "params": {name: str(value) for name, value in params.items()},
-        "tags": tags | {name: getattr(settings, name) for name in described_by},
+        "tags": tags,
         "metrics": {name: summary[name] for name in SPLIT_METRICS if summary[name] is not None},
     }
 
 
-def execute_run(
-    sides: DataFrame,
-    roles: ColumnRoles,
+def record_run(
+    evaluation: Evaluation,
     experiment: Experiment,
     settings: RunSettings,
-    *,
-    forest: Forest | None = None,
+    started_at: datetime,
     extra_params: Mapping[str, object] | None = None,
     progress: Progress = lambda step: None,
 ) -> Run:
-    """Fit on rows that are already split, unless given the ``forest``, and record a new run.
+    """Store an evaluated forest with its evidence, and record it as a new run.
 
     The record is appended last, after the stored model has been loaded and tried. A run that
     stops earlier leaves only files under an id that no record names, and needs no clean-up.
     """
-    spark, started_at, run_id = sides.sparkSession, utc_now(), new_run_id()
-    forest = forest or fit_forest(training_side(sides), roles, settings.forest)
-    evaluation = evaluate(sides, roles, forest)
-    progress("evaluated")
-
+    spark, run_id = experiment.store.spark, new_run_id()
+    forest, roles = evaluation.forest, evaluation.roles
     root = experiment.artifact_root
     run = Run(run_id, run_folder(root, run_id), model_folder(root, run_id), evaluation)
-    example = input_example(training_side(sides), roles)
+    example = input_example(evaluation.side(TRAIN), roles)
     pairs = evaluation.pairs.withColumn("run_id", F.lit(run_id))
     run_concurrently(
         spark,
@@ -201,27 +235,48 @@ def execute_run(
     return run
 
 
-def train(
+def execute_run(
+    sides: DataFrame,
+    roles: ColumnRoles,
+    experiment: Experiment,
+    settings: RunSettings,
+    *,
+    forest: Forest | None = None,
+    extra_params: Mapping[str, object] | None = None,
+    progress: Progress = lambda step: None,
+) -> Run:
+    """Fit on rows that are already split, unless given the ``forest``, and record a new run."""
+    started_at = utc_now()
+    forest = forest or fit_forest(training_side(sides), roles, settings.forest)
+    evaluation = evaluate(sides, roles, forest)
+    progress("evaluated")
+    return record_run(evaluation, experiment, settings, started_at, extra_params, progress)
+
+
+def train_stored(
     rows: DataFrame,
     roles: ColumnRoles,
     store: RunStore,
     settings: RunSettings = RunSettings(),
     progress: Progress = lambda step: None,
 ) -> Run:
-    """Split clean labelled rows with unique ids, and execute one run on them."""
+    """Split clean labelled rows with unique ids, which are cheap to read, and execute one run."""
     sides, experiment = prepare(rows, roles, store, settings)
     return execute_run(sides, roles, experiment, settings, progress=progress)
 
 
-def _with_row_identity(rows: DataFrame) -> DataFrame:
-    """Tell rows apart by their content and, among equal rows, by a copy number."""
-    content = F.xxhash64(*map(column, rows.columns))
-    placed = rows.withColumns({"_content": content, "_place": F.monotonically_increasing_id()})
-    numbered = scan_in_order(checkpoint(placed), ["_content"], ["_place"], _copy=row_index())
-    return numbered.drop("_place")
+def train(
+    rows: DataFrame,
+    roles: ColumnRoles,
+    store: RunStore,
+    settings: RunSettings = RunSettings(),
+    progress: Progress = lambda step: None,
+) -> Run:
+    """``train_stored`` for rows that take work to compute, which is then done only once."""
+    return train_stored(checkpoint(rows), roles, store, settings, progress)
 
 
-def train_strictly(
+def train_on_table(
     rows: DataFrame,
     id_col: str,
     target_col: str,
@@ -236,6 +291,6 @@ def train_strictly(
     validation.validate(rows, id_col, target_col)
     require_splittable(rows, target_col, settings.test_size)
     features = {name: name for name in validation.feature_columns(rows, id_col, target_col)}
-    roles = ColumnRoles([id_col, "_content", "_copy"], target_col, features)
-    identified = _with_row_identity(validation.project_features(rows, id_col, target_col))
+    roles = ColumnRoles([id_col, *ROW_IDENTITY], target_col, features)
+    identified = with_row_identity(validation.project_features(rows, id_col, target_col))
     return train(identified, roles, store, settings)

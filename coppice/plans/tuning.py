@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import datetime, timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,25 +81,19 @@ def search_forest_sizes(
 ) -> DataFrame:
     """Record one run, with its model, per tree count and depth on one split, and rank them.
 
-    A shallow tree is the top of the deep tree grown from the same seed. So each tree count is
-    fitted once, at the greatest depth, and cut back for the other depths.
+    The rows are binned and counted once, and every combination is fitted on those counts.
     """
     spark = store.spark
-    sides, experiment = trainer.prepare(rows, roles, store, settings)
+    sides, experiment = trainer.prepare(checkpoint(rows), roles, store, settings)
     training_rows = training_set(trainer.training_side(sides), roles, settings.forest)
 
-    def runs_with(n_estimators: int) -> list[dict]:
-        deepest = settings.with_forest(n_estimators=n_estimators, max_depth=max(depths))
-        grown = training_rows.fit(deepest.forest)
+    def run_with(size: tuple[int, int]) -> dict:
+        own = settings.with_forest(n_estimators=size[0], max_depth=size[1])
+        forest = training_rows.fit(own.forest)
+        run = trainer.execute_run(sides, roles, experiment, own, forest=forest)
+        return asdict(own.forest) | run.evaluation.summary
 
-        def run_at(depth: int) -> dict:
-            own, forest = deepest.with_forest(max_depth=depth), grown.cut_to_depth(depth)
-            run = trainer.execute_run(sides, roles, experiment, own, forest=forest)
-            return asdict(own.forest) | run.evaluation.summary
-
-        return map_concurrently(spark, run_at, depths)
-
-    results = [run for runs in map_concurrently(spark, runs_with, tree_counts) for run in runs]
+    results = map_concurrently(spark, run_with, product(tree_counts, depths))
     best_first = sorted((run["test_f1_weighted"] for run in results), reverse=True)
     return local_frame(
         spark,
@@ -129,7 +124,7 @@ def repeat_with_seeds(
     """
     spark = store.spark
     first_settings = settings.with_forest(random_state=seeds[0])
-    first_sides, experiment = trainer.prepare(rows, roles, store, first_settings)
+    first_sides, experiment = trainer.prepare(checkpoint(rows), roles, store, first_settings)
     marked = first_sides.withColumn("first_split", F.col("split"))
 
     def run_with(seed: int) -> dict:
@@ -168,7 +163,7 @@ def grow_until_stable(
 
     Each step keeps the trees it has and fits only the additional ones, from a seed of their own.
     """
-    sides, experiment = trainer.prepare(rows, roles, store, settings)
+    sides, experiment = trainer.prepare(checkpoint(rows), roles, store, settings)
     training_rows = training_set(trainer.training_side(sides), roles, settings.forest)
     tested = sides.where(F.col("split") == TEST).withColumn("before", F.lit(None).cast("string"))
     prediction = F.col("prediction")

@@ -8,20 +8,21 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions import wire
+from coppice.functions.values import distinct_names
 from coppice.operators.forest import Forest, Node, Tree
-from coppice.runtime import collect_bounded, local_frame
+from coppice.operators.joins import broadcast_if_small
+from coppice.operators.prediction import signature_inputs, with_routed_prediction
+from coppice.runtime import checkpoint, collect_bounded, local_frame
 from coppice.sources import files
-from coppice.sources.catalog import load
-
-MAX_MODELS = 1_000
-MAX_NODE_COUNTS = 20_000_000
+from coppice.sources.catalog import MEASURES, load
 
 _TREES = """tree_no int, nodes array<struct<feature: int, threshold: double, left_node: int,
     right_node: int, counts: array<bigint>>>"""
@@ -34,20 +35,42 @@ def _trees(stored: Iterable[dict]) -> tuple[Tree, ...]:
     )
 
 
+@dataclass(frozen=True)
+class ModelLimits:
+    """How much of the stored models one process may hold.
+
+    ``node_counts`` bounds the class counts in all nodes of the forests that are loaded together.
+    Jobs over many models take them in groups within it, so only a single larger one is refused.
+    """
+
+    models: int = 100_000
+    node_counts: int = 20_000_000
+
+    def admit(self, node_counts: int, what: str) -> None:
+        if node_counts > self.node_counts:
+            raise ValueError(
+                f"{what} holds {node_counts:,} class counts; ModelLimits allows {self.node_counts:,}."
+            )
+
+
+def _node_counts() -> Column:
+    return F.zeroifnull(F.sum(F.size(F.flatten("nodes.counts")))).alias("node_counts")
+
+
 class ModelRegistry:
     """The ``models`` and ``model_trees`` tables of a data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()):
         self.models = load(spark, data_dir, "models")
         self.trees = load(spark, data_dir, "model_trees")
+        self.limits = limits
 
-    def forests(self, models: DataFrame | None = None) -> dict[int, Forest]:
-        """The given models, or all, ready to be shipped to tasks. Their size is checked first."""
-        chosen = collect_bounded(self.models if models is None else models, MAX_MODELS, "models")
-        trees = self.trees.where(F.col("model_id").isin([model.model_id for model in chosen]))
-        size = trees.agg(F.zeroifnull(F.sum(F.size(F.flatten("nodes.counts"))))).first()[0]
-        if size > MAX_NODE_COUNTS:
-            raise ValueError(f"The models hold {size:,} class counts; load fewer at a time.")
+    def listed(self, models: DataFrame) -> list[Row]:
+        """The rows of a table that has one per model at most."""
+        return collect_bounded(models, self.limits.models, "models (ModelLimits)")
+
+    def _load(self, models: list[Row]) -> dict[int, Forest]:
+        trees = self.trees.where(F.col("model_id").isin([model.model_id for model in models]))
         by_model = defaultdict(list)
         for tree in trees.toArrow().to_pylist():
             by_model[tree["model_id"]].append(tree)
@@ -55,16 +78,77 @@ class ModelRegistry:
             model.model_id: Forest(
                 tuple(model.signature), tuple(model.classes), _trees(by_model[model.model_id])
             )
-            for model in chosen
+            for model in models
         }
 
+    def forest_groups(self, models: DataFrame | None = None) -> Iterator[dict[int, Forest]]:
+        """The given models, or all, loaded one group at a time that can be shipped to tasks."""
+        chosen = self.listed(self.models if models is None else models)
+        trees = self.trees.where(F.col("model_id").isin([model.model_id for model in chosen]))
+        sizes = dict(trees.groupBy("model_id").agg(_node_counts()).collect())
+        group, held = [], 0
+        for model in chosen:
+            size = sizes.get(model.model_id, 0)
+            self.limits.admit(size, f"Model {model.model_id}")
+            if held + size > self.limits.node_counts:
+                yield self._load(group)
+                group, held = [], 0
+            group.append(model)
+            held += size
+        yield self._load(group)
+
     def newest(self) -> tuple[int, Forest]:
         """The model with the highest id."""
-        forests = self.forests(self.models.orderBy(F.desc("model_id")).limit(1))
+        (forests,) = self.forest_groups(self.models.orderBy(F.desc("model_id")).limit(1))
         if not forests:
             raise LookupError("The registry holds no model.")
         return forests.popitem()
 
+    def _through_groups(
+        self,
+        rows: DataFrame,
+        models: DataFrame | None,
+        score: Callable[[DataFrame, dict[int, Forest]], DataFrame],
+    ) -> DataFrame:
+        """Apply ``score`` for each group in turn, storing the rows so that it can be let go."""
+        for number, forests in enumerate(self.forest_groups(models)):
+            rows = score(checkpoint(rows) if number else rows, forests)
+        return rows
+
+    def with_each_answer(
+        self,
+        rows: DataFrame,
+        answer: Callable[[Forest, list[Column]], Column],
+        answer_type: str,
+        models: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add ``answers``, a map from model id to that model's ``answer`` for a row's measures."""
+
+        def add(rows: DataFrame, forests: dict[int, Forest]) -> DataFrame:
+            answers = [
+                F.create_map(
+                    F.lit(model_id).cast("bigint"),
+                    answer(forest, signature_inputs(rows, forest.signature, MEASURES)),
+                )
+                for model_id, forest in forests.items()
+            ]
+            return rows.withColumn("answers", F.map_concat("answers", *answers))
+
+        no_answers = F.create_map().cast(f"map<bigint, {answer_type}>")
+        return self._through_groups(rows.withColumn("answers", no_answers), models, add)
+
+    def with_served_prediction(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction`` of the published model that a row's ``model_id`` names, if any."""
+
+        def fill(rows: DataFrame, forests: dict[int, Forest]) -> DataFrame:
+            rows = rows.withColumnRenamed("prediction", "_earlier")
+            routed = with_routed_prediction(rows, forests, "model_id", MEASURES)
+            merged = routed.withColumn("prediction", F.coalesce("_earlier", "prediction"))
+            return merged.drop("_earlier")
+
+        unscored = rows.withColumn("prediction", F.lit(None).cast("string"))
+        return self._through_groups(unscored, self.periods(), fill)
+
     def periods(self) -> DataFrame:
         """Each published model with the time it was active and the model it replaced."""
         in_turn = Window.partitionBy("endpoint_name").orderBy("published_at", "model_id")
@@ -86,8 +170,7 @@ class ModelRegistry:
             "signature",
         )
         # One endpoint may get most requests, so they should not be shuffled by endpoint.
-        if self.models.count() <= MAX_MODELS:
-            periods = F.broadcast(periods)
+        periods = broadcast_if_small(periods, self.models.count())
         created_at, active_to = F.col("created_at"), F.col("active_to")
         is_active = (
             (wire.endpoint_of(F.col("endpoint_name")) == F.col("served_at"))
@@ -116,12 +199,14 @@ def save_model(
         for tree_no, tree in enumerate(forest.trees)
     ]
     local_frame(spark, trees, _TREES).coalesce(1).write.parquet(f"{path}/trees")
-    if example is not None:
-        example.write.parquet(f"{path}/example")
     signature = {
         "inputs": [{"name": name, "type": "double"} for name in forest.signature],
         "output": {"type": "string", "classes": forest.classes},
     }
+    if example is not None:
+        # Parquet cannot hold names that differ only in case, so the signature keeps the true ones.
+        example.toDF(*distinct_names(example.columns)).write.parquet(f"{path}/example")
+        signature["example_columns"] = example.columns
     files.write_text(spark, f"{path}/signature.json", json.dumps(signature, indent=2))
 
 
@@ -131,12 +216,14 @@ def load_signature(spark: SparkSession, path: str) -> dict:
 
 
 def load_example(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/example")
+    names = load_signature(spark, path)["example_columns"]
+    return spark.read.parquet(f"{path}/example").toDF(*names)
 
 
-def load_model(spark: SparkSession, path: str) -> Forest:
-    """The forest in a model folder; nothing outside the folder is needed."""
+def load_model(spark: SparkSession, path: str, limits: ModelLimits = ModelLimits()) -> Forest:
+    """The forest in a model folder, if it is within the limits; nothing else is needed."""
     signature = load_signature(spark, path)
-    trees = spark.read.schema(_TREES).parquet(f"{path}/trees").toArrow().to_pylist()
+    trees = spark.read.schema(_TREES).parquet(f"{path}/trees").coalesce(1)
+    limits.admit(trees.agg(_node_counts()).first().node_counts, f"The model at '{path}'")
     names = tuple(entry["name"] for entry in signature["inputs"])
-    return Forest(names, tuple(signature["output"]["classes"]), _trees(trees))
+    return Forest(names, tuple(signature["output"]["classes"]), _trees(trees.toArrow().to_pylist()))

@@ -16,7 +16,7 @@ from coppice.operators.split import TEST
 from coppice.runtime import checkpoint, local_frame, map_concurrently
 from coppice.sources import files
 from coppice.sources.catalog import SCHEMAS
-from coppice.sources.models import load_model
+from coppice.sources.models import ModelLimits, load_model
 from coppice.sources.tables import COMMIT, KeyedTable, Table
 
 _SCORES = "precision: double, recall: double, f1: double, support: bigint"
@@ -90,13 +90,13 @@ class RunStore:
         runs = self.runs.read().where(is_finished())
         return runs if experiment is None else runs.where(F.col("experiment") == experiment)
 
-    def load_model(self, run_id: str) -> Forest:
+    def load_model(self, run_id: str, limits: ModelLimits = ModelLimits()) -> Forest:
         run = self.finished_runs().where(F.col("run_id") == run_id).select("model_path").first()
         if run is None:
             raise LookupError(f"There is no finished run {run_id!r}.")
         if run.model_path is None:
             raise FileNotFoundError(f"Run {run_id!r} stored no model.")
-        return load_model(self.spark, run.model_path)
+        return load_model(self.spark, run.model_path, limits)
 
     def record_endpoints(self, served: DataFrame) -> None:
         """Note which ``run_id`` and ``dataset_version`` each endpoint serves as of today."""

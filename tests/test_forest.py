@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coppice.jobs import available_jobs
 from coppice.operators.exact_tree import grow_exact_tree
 from coppice.operators.fitting import ColumnRoles, ForestSettings, fit_forest, training_set
 from coppice.operators.forest import Forest, Node
@@ -21,7 +22,7 @@ from coppice.plans.training import gini_tree_grow
 from coppice.runtime import local_frame
 from coppice.sources import models
 from coppice.sources.catalog import MEASURE_COLUMNS
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, duck, statement_of
 
 ROLES = ColumnRoles(["id"], "kind", {"X": "x", "Y": "y", "Z": "z"})
 SMALL = ForestSettings(n_estimators=12)
@@ -61,8 +62,19 @@ def test_the_fit_depends_on_the_seed_and_not_on_the_layout(rows, forest):
     assert fit_forest(rows, ROLES, replace(SMALL, random_state=1)) != forest
 
 
-def test_cutting_a_deep_forest_gives_the_forest_of_a_shallow_fit(rows, forest):
-    assert fit_forest(rows, ROLES, replace(SMALL, max_depth=8)).cut_to_depth(4) == forest
+@pytest.mark.parametrize("usual", ["id % 10", "id / 30000"])
+def test_a_rare_class_that_stands_apart_gets_an_edge_and_is_learned(spark, usual):
+    rows = spark.range(300_000).selectExpr(
+        "id", f"double(if(id < 15, 50, {usual})) x", "if(id < 15, 'rare', 'usual') kind"
+    )
+    fitted = fit_forest(rows, ColumnRoles(["id"], "kind", {"X": "x"}), SMALL)
+    assert accuracy(rows, fitted) == 1
+
+
+def test_the_bins_hold_equal_shares_of_all_rows(rows):
+    values = np.array(rows.select("z").collect()).ravel()
+    edges = training_set(rows, ROLES, replace(SMALL, max_bins=6)).edges[2]
+    assert np.bincount(np.searchsorted(edges, values)).tolist() == [100] * 6
 
 
 def test_a_long_table_shrinks_to_few_points_that_carry_all_its_rows(spark):
@@ -81,8 +93,10 @@ def test_a_long_table_shrinks_to_few_points_that_carry_all_its_rows(spark):
 def test_one_row_one_class_and_many_classes_can_be_fitted(spark):
     one = spark.createDataFrame([(1, 1.0, 1.0, 1.0, "only")], SCHEMA)
     assert fit_forest(one, ROLES, SMALL).probabilities(np.ones((1, 3))).tolist() == [[1.0]]
-    many = spark.range(300).selectExpr("id", "id x", "id y", "id z", "string(id div 2) kind")
-    assert len(fit_forest(many, ROLES, replace(SMALL, max_depth=1)).classes) == 150
+    many = spark.range(2_002).selectExpr("id", "id x", "id y", "id z", "string(id div 2) kind")
+    assert len(fit_forest(many, ROLES, replace(SMALL, max_depth=1)).classes) == 1_001
+    with pytest.raises(ValueError, match="max_classes"):
+        fit_forest(many, ROLES, replace(SMALL, max_classes=1_000))
 
 
 @pytest.mark.parametrize(
@@ -142,10 +156,29 @@ def test_an_unknown_run_and_a_run_without_a_model_are_errors(rows, tmp_path):
             score_with_run(rows, str(tmp_path), run_id, str(tmp_path / "out"))
 
 
-def test_models_too_large_to_ship_are_refused(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(models, "MAX_NODE_COUNTS", 10)
-    with pytest.raises(ValueError, match="load fewer"):
-        models.ModelRegistry(spark, sample_dir).forests()
+def test_a_single_model_too_large_to_ship_is_refused(spark, sample_dir, tmp_path):
+    tight = models.ModelLimits(node_counts=5)
+    models.save_model(spark, str(tmp_path), STUMP)
+    with pytest.raises(ValueError, match="holds 6 class counts"):
+        models.load_model(spark, str(tmp_path), tight)
+    with pytest.raises(ValueError, match="ModelLimits allows 5"):
+        models.ModelRegistry(spark, sample_dir, tight).newest()
+
+
+@pytest.mark.parametrize("name", ["model_swap_impact", "score_with_active_model"])
+def test_models_that_do_not_fit_at_once_are_scored_in_groups(spark, awkward_dir, name):
+    size = "sum(len(flatten(list_transform(nodes, lambda node: node.counts)))) AS size"
+    sizes = duck(awkward_dir, f"SELECT {size} FROM model_trees GROUP BY model_id")
+    limits = models.ModelLimits(node_counts=max(row["size"] for row in sizes))
+    assert len(list(models.ModelRegistry(spark, awkward_dir, limits).forest_groups())) > 1
+    job = available_jobs()[name]
+    assert_same_rows(job(spark, awkward_dir, limits), duck(awkward_dir, statement_of(job)))
+
+
+def test_an_explanation_adds_up_to_the_predicted_probability(forest):
+    values = np.random.default_rng(0).random((50, 3))
+    _, base, contributions = forest.explain(values)
+    assert base + contributions.sum(axis=1) == pytest.approx(forest.probabilities(values).max(axis=1))
 
 
 def grow_by_brute_force(rows: list[dict], features, node_no: int = 1) -> list[dict]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import platform
 from collections import Counter
 from dataclasses import replace
 
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 
 from coppice.functions.run_fields import STANDARD_PARAMS, STANDARD_TAGS
+from coppice.operators.fitting import TrainingSet, fit_forest
 from coppice.operators.metrics import SPLIT_METRICS
 from coppice.plans import remote_scoring, trainer, training, tuning
 from coppice.plans.shared_sql import (
@@ -23,7 +25,7 @@ from coppice.plans.shared_sql import (
 )
 from coppice.plans.trainer import RunSettings
 from coppice.sources.catalog import MEASURES, load, trainable_specimens
-from coppice.sources.models import load_example
+from coppice.sources.models import load_example, load_model
 from coppice.sources.tracking import EvaluationStore, RunStore
 from tests.helpers import assert_same_rows, duck
 
@@ -54,6 +56,19 @@ def stored_files(folder) -> dict:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def recorded_forests(store: RunStore) -> list[tuple]:
+    """Each finished run's record, with the forest that loads from it."""
+    return [(run, load_model(store.spark, run.model_path)) for run in store.finished_runs().collect()]
+
+
+@pytest.fixture
+def work(tmp_path, monkeypatch):
+    """The folder that a job run by name writes to."""
+    for module in (remote_scoring, tuning):
+        monkeypatch.setattr(module, "scratch_folder", lambda *_: str(tmp_path))
+    return tmp_path
+
+
 @pytest.mark.parametrize("change", [{"test_size": 1.0}, {"primary_metric": "train_accuracy"}])
 def test_bad_settings_fail_before_any_data_is_read(change):
     with pytest.raises(ValueError):
@@ -86,7 +101,10 @@ def test_a_run_leaves_complete_evidence_and_a_stopped_one_leaves_none(spark, sam
     assert steps == ["evaluated", "stored", "verified", "recorded"]
 
     (record,) = store.finished_runs("species").collect()
-    assert record.params.keys() >= set(STANDARD_PARAMS) and record.tags.keys() == set(STANDARD_TAGS)
+    assert record.params.keys() >= set(STANDARD_PARAMS)
+    assert record.tags.keys() == {*STANDARD_TAGS, *trainer.software_versions()}
+    assert record.tags["python_version"] == platform.python_version()
+    assert record.tags["pyspark_version"] == spark.version
     assert json.loads(record.params["feature_columns"]) == list(MEASURES)
     assert record.metrics.keys() == set(SPLIT_METRICS)
     assert record.metrics["test_accuracy"] == share_right(run.evaluation.side("test").collect())
@@ -203,7 +221,7 @@ def test_appending_predictions_leaves_the_other_columns_alone(spark, sample_dir)
         assert share_right([row for row in rows if row.split == side]) >= 0.8
 
 
-def test_a_served_model_answers_as_the_fitted_one_does(spark, sample_dir):
+def test_a_served_model_answers_as_the_fitted_one_does(spark, sample_dir, work):
     rows = remote_scoring.train_serve_score(spark, sample_dir).collect()
     served = {row.measurement_id: row for row in rows}
     scorable = duck(sample_dir, f"SELECT measurement_id FROM measurements WHERE {ALL_FINITE}")
@@ -216,44 +234,82 @@ def test_a_served_model_answers_as_the_fitted_one_does(spark, sample_dir):
     ]
     assert np.mean(right) >= 0.75
 
+    unscorable = spark.read.parquet(str(work / "unscorable")).where("size(bad_columns) > 0")
+    others = f"SELECT DISTINCT measurement_id FROM measurements WHERE NOT {ALL_FINITE}"
+    assert_same_rows(unscorable.select("measurement_id"), duck(sample_dir, others))
+    store = RunStore(spark, str(work / "store"))
+    (run,), (entry,) = store.finished_runs().collect(), store.endpoints.read().collect()
+    assert entry[:3] == ("stand-in", run.run_id, "catalogue")
+
 
-def test_cross_validation_never_shows_a_forest_its_own_fold(spark, sample_dir):
+def test_cross_validation_never_shows_a_forest_its_own_fold(spark, sample_dir, work, monkeypatch):
+    fitted_on = {}
+
+    def noting_fit(rows, *options):
+        forest = fit_forest(rows, *options)
+        fitted_on[frozenset(row.specimen_id for row in rows.collect())] = forest
+        return forest
+
+    monkeypatch.setattr(tuning, "fit_forest", noting_fit)
     rows = tuning.cross_validate(spark, sample_dir).collect()
-    assert len(rows) == len(usable_specimens(sample_dir))
-    for fold in range(5):
+    measures = {row["specimen_id"]: [*row.values()][1:5] for row in usable_specimens(sample_dir)}
+    fold_metrics = spark.read.parquet(str(work / "fold_metrics")).orderBy("fold").collect()
+    assert len(rows) == len(measures) and len(fitted_on) == len(fold_metrics) == 5
+    for fold, metrics in enumerate(fold_metrics):
         own = [row for row in rows if row.fold == fold]
-        assert {row.prediction for row in own} <= {r.species for r in rows if r.fold != fold}
-        assert share_right(own) >= 0.8
+        forest = fitted_on[frozenset(measures.keys() - {row.specimen_id for row in own})]
+        expected = forest.predict(np.array([measures[row.specimen_id] for row in own]))
+        assert [row.prediction for row in own] == expected.tolist()
+        assert metrics.n_rows == len(own) and metrics.accuracy == share_right(own) >= 0.8
+
 
+def test_the_search_fits_records_and_ranks_every_size(spark, sample_dir, work, monkeypatch):
+    fit, fitted = TrainingSet.fit, []
 
-def test_the_search_ranks_every_size_on_one_split(spark, sample_dir):
+    def noting_fit(training_rows, settings):
+        fitted.append((settings.n_estimators, settings.max_depth))
+        return fit(training_rows, settings)
+
+    monkeypatch.setattr(TrainingSet, "fit", noting_fit)
     rows = tuning.hyperparameter_search(spark, sample_dir).collect()
-    assert [row[:2] for row in rows] == [(trees, d) for trees in (50, 100) for d in (2, 4, 8)]
+    sizes = [(trees, depth) for trees in (50, 100) for depth in (2, 4, 8)]
+    assert [row[:2] for row in rows] == sorted(fitted) == sizes
+    recorded = [
+        (len(forest.trees), int(run.params["max_depth"]), run.metrics["test_f1_weighted"])
+        for run, forest in recorded_forests(RunStore(spark, str(work)))
+    ]
+    assert sorted(recorded) == [(*row[:2], row.test_f1_weighted) for row in rows]
     for row in rows:
         assert row[2:4] == split_sizes(len(usable_specimens(sample_dir)))
         assert row.f1_rank == 1 + sum(r.test_f1_weighted > row.test_f1_weighted for r in rows)
         assert row.f1_rank > 1 if row.max_depth == 2 else min(row[4:7]) >= 0.8
 
 
-def test_each_seed_draws_its_own_test_side(spark, sample_dir):
+def test_each_seed_draws_its_own_test_side(spark, sample_dir, work):
     first, *others = rows = tuning.seed_sensitivity(spark, sample_dir).collect()
     assert [row.random_state for row in rows] == [42, 43, 44, 45, 46]
     assert first.shared_test_rows == first.test_rows
     assert all(0 < row.shared_test_rows < row.test_rows / 2 for row in others)
     scores = [row.test_f1_weighted for row in rows]
     assert min(scores) >= 0.8 and {row.f1_range for row in rows} == {max(scores) - min(scores)}
+    runs, forests = zip(*recorded_forests(RunStore(spark, str(work))))
+    recorded = {int(run.params["random_state"]): run.metrics["test_f1_weighted"] for run in runs}
+    assert recorded == dict(zip(range(42, 47), scores)) and len(set(forests)) == 5
 
 
-def test_growth_stops_at_the_first_stable_size(spark, sample_dir):
+def test_growth_stops_at_the_first_stable_size(spark, sample_dir, work):
     steps = tuning.forest_grow_until_stable(spark, sample_dir).collect()
     assert [step.n_trees for step in steps] == [25, 50, 100, 200, 400][: len(steps)]
     assert steps[0].n_changed is None and not any(step.stable for step in steps[:-1])
     assert all(step.stable == (step.n_changed * 200 <= step.test_rows) for step in steps[1:])
     assert steps[-1].stable or steps[-1].n_trees == 400
     assert min(step.test_accuracy for step in steps) >= 0.8
+    ((run, forest),) = recorded_forests(RunStore(spark, str(work)))
+    assert len(forest.trees) == int(run.params["n_estimators"]) == steps[-1].n_trees
+    assert run.metrics["test_accuracy"] == steps[-1].test_accuracy
 
 
-def test_the_challenger_and_the_stored_model_meet_on_the_last_week(spark, data_dir, sample_dir):
+def test_challenger_and_stored_model_meet_on_the_last_week(spark, data_dir, sample_dir, work):
     (facts,) = duck(
         data_dir,
         f"""WITH RECURSIVE {LABELS},
@@ -272,3 +328,6 @@ def test_the_challenger_and_the_stored_model_meet_on_the_last_week(spark, data_d
     assert verdict[:4] == (train_rows, facts["newer"], facts["model"], facts["accuracy"])
     assert verdict.promote == (verdict.new_accuracy > verdict.stored_accuracy)
     assert data_dir != sample_dir or verdict.new_accuracy >= 0.6
+    ((run, forest),) = recorded_forests(RunStore(spark, str(work)))
+    assert (run.run_name, len(forest.trees)) == ("challenger", 100)
+    assert run.metrics["test_accuracy"] == verdict.new_accuracy
