@@ -13,14 +13,15 @@ from pyspark.errors import AnalysisException
 from coppice.jobs import available_jobs, summary_of
 from coppice.operators.fitting import ForestSettings
 from coppice.operators.prediction import with_prediction
+from coppice.plans.rebuilding import rebuild_run
 from coppice.plans.remote_scoring import score_table, score_within_capacity
-from coppice.plans.trainer import RunSettings, train_strictly
+from coppice.plans.strict_training import train_on_csv
+from coppice.plans.trainer import Run, RunSettings, train_on_table
 from coppice.plans.training import train_from_folder
 from coppice.runtime import build_session
 from coppice.serving.https import HttpsEndpoint
 from coppice.serving.protocol import Capacity, EndpointError
-from coppice.sources.catalog import FILE_ID_COLUMN, FILE_TARGET_COLUMN
-from coppice.sources.csv_folder import read_csv_table
+from coppice.sources.catalog import FILE_ID_COLUMN, FILE_TARGET_COLUMN, MEASURES, load
 from coppice.sources.tracking import RunStore
 
 # What the library and Spark raise about bad input; their message is all that a user needs.
@@ -44,20 +45,37 @@ def _column_map(arguments: argparse.Namespace) -> dict[str, str] | None:
     return {name: source or name for name, _, source in pairs} or None
 
 
+def _report(run: Run) -> None:
+    outcome = {"run_id": run.run_id, "model_path": run.model_path, **run.evaluation.summary}
+    print(json.dumps(outcome, indent=2))
+
+
 def _train(arguments: argparse.Namespace) -> None:
     settings = _run_settings(arguments)
     spark = build_session()
-    store = RunStore(spark, arguments.store)
+    options = {
+        "id_col": arguments.id_column,
+        "target_col": arguments.target_column,
+        "store": RunStore(spark, arguments.store),
+        "settings": settings,
+    }
     if arguments.uploads:
-        run, _ = train_from_folder(arguments.uploads, store, settings)
+        run, _ = train_from_folder(arguments.uploads, features=arguments.features, **options)
+    elif arguments.csv:
+        run = train_on_csv(arguments.csv, **options)
     else:
-        if arguments.csv:
-            rows = read_csv_table(spark, arguments.csv, multi_line=arguments.multi_line)
-        else:
-            rows = spark.read.parquet(arguments.parquet)
-        run = train_strictly(rows, arguments.id_column, arguments.target_column, store, settings)
-    outcome = {"run_id": run.run_id, "model_path": run.model_path, **run.evaluation.summary}
-    print(json.dumps(outcome, indent=2))
+        run = train_on_table(spark.read.parquet(arguments.parquet), **options)
+    _report(run)
+
+
+def _rebuild(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    runs = load(spark, arguments.data, "runs")
+    specimens = load(spark, arguments.data, "specimens", distinct=True)
+    run = rebuild_run(arguments.run_id, runs, specimens, RunStore(spark, arguments.store))
+    if run is None:
+        raise ValueError("The run's dataset version has too few rows to fill both sides.")
+    _report(run)
 
 
 def _score(arguments: argparse.Namespace) -> None:
@@ -69,13 +87,15 @@ def _score(arguments: argparse.Namespace) -> None:
 
 def _score_remote(arguments: argparse.Namespace) -> None:
     endpoint = HttpsEndpoint.from_environment(host=arguments.host, name=arguments.endpoint)
-    spark, columns = build_session(), _column_map(arguments)
+    spark, kind = build_session(), arguments.prediction_type
+    request = arguments.output, endpoint, _column_map(arguments)
     if arguments.calls_per_second is None:
-        score_table(spark, arguments.input, arguments.output, endpoint, columns)
+        at_once = arguments.concurrent_calls
+        score_table(spark, arguments.input, *request, prediction_type=kind, concurrent_calls=at_once)
     else:
         capacity = Capacity(arguments.concurrent_calls, arguments.calls_per_second)
         rows = spark.read.parquet(arguments.input)
-        score_within_capacity(rows, arguments.output, endpoint, columns, capacity)
+        score_within_capacity(rows, *request, capacity, prediction_type=kind)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
@@ -106,9 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--parquet", help="one Parquet table, used whole or rejected whole")
     source.add_argument("--uploads", help="a folder of CSV files, each accepted or rejected alone")
     train.add_argument("--store", required=True, help="where runs and models are kept")
-    train.add_argument("--multi-line", action="store_true", help="--csv has line breaks in cells")
     train.add_argument("--id-column", default=FILE_ID_COLUMN)
     train.add_argument("--target-column", default=FILE_TARGET_COLUMN)
+    train.add_argument("--features", nargs="+", default=list(MEASURES), help="those of --uploads")
     for settings in (RunSettings, ForestSettings):
         for name, default in _setting_defaults(settings).items():
             variable = f"COPPICE_{name.upper()}"
@@ -119,6 +139,11 @@ def _parser() -> argparse.ArgumentParser:
                 help=f"default: ${variable}, or else {default}",
             )
 
+    rebuild = command("rebuild", _rebuild, "Train again as the record of an earlier run describes.")
+    rebuild.add_argument("--run-id", required=True)
+    rebuild.add_argument("--data", required=True, help="the folder of the runs and specimens")
+    rebuild.add_argument("--store", required=True)
+
     score = command("score", _score, "Score a Parquet table with the model of a recorded run.")
     score.add_argument("--store", required=True)
     score.add_argument("--run-id", required=True)
@@ -130,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         "--calls-per-second", type=float, help="pace the calls, retry them and allow a restart"
     )
     remote.add_argument("--concurrent-calls", type=int, default=Capacity.concurrent_calls)
+    remote.add_argument("--prediction-type", help="such as bigint or 'array<double>'; default: text")
     for scoring in (score, remote):
         scoring.add_argument("--input", required=True)
         scoring.add_argument("--output", required=True)

@@ -64,6 +64,19 @@ def _quoted_cells(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), pattern), _unquoted)
 
 
+def _quotes_close(terminated: Column) -> Column:
+    return terminated.rlike(rf"\A(?:{_RECORD}\r?\n)*+\z")
+
+
+def has_open_quote(content: Column) -> Column:
+    """Whether the text ends inside a quoted cell."""
+    return content.contains('"') & ~_quotes_close(_terminated(content))
+
+
+def has_records(content: Column) -> Column:
+    return ~content.rlike(rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+\z")
+
+
 def records(content: Column) -> Column:
     """A file's header and rows as lists of cells; null if it is null or a quote never closes."""
 
@@ -71,8 +84,7 @@ def records(content: Column) -> Column:
         plain = F.transform(lines(text), lambda line: F.split(line, ","))
         logical_lines = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})\r?\n"))
         quoted = F.transform(_non_empty(logical_lines), _quoted_cells)
-        quotes_close = text.rlike(rf"\A(?:{_RECORD}\r?\n)*+\z")
-        return F.when(~text.contains('"'), plain).when(quotes_close, quoted)
+        return F.when(~text.contains('"'), plain).when(_quotes_close(text), quoted)
 
     return bind(_terminated(content), cut)
 

@@ -169,18 +169,42 @@ def judge_files(
     ).drop(*facts)
 
 
+def verdict_error(verdict: str, offenders: Sequence[str], subject: str) -> Exception:
+    """The error that rejects a file or a dataset, naming its verdict and what is at fault."""
+    if verdict == "not_found":
+        return FileNotFoundError(f"{subject} was not found.")
+    rejection = f"{subject} is rejected as {verdict}"
+    if verdict in _BROKEN_RULE:
+        return rule_error(_BROKEN_RULE[verdict], offenders, f", so {rejection}")
+    return ValueError(f"{rejection}: {list(offenders)}." if offenders else f"{rejection}.")
+
+
 def require_valid(judged: DataFrame, key: str) -> None:
     """Strict form of ``judge_files``: raise for the first file that is not valid."""
     rejected = judged.where(F.col("verdict") != VALID).select(key, "verdict", "offenders")
-    first = rejected.orderBy(key).first()
-    if first is None:
-        return
-    name, verdict, offenders = first
-    if verdict == "not_found":
-        raise FileNotFoundError(f"File {name!r} was not found.")
-    if verdict in _BROKEN_RULE:
-        raise rule_error(_BROKEN_RULE[verdict], offenders, f" in file {name!r}")
-    raise ValueError(f"File {name!r} is rejected as {verdict}: {offenders}.")
+    if first := rejected.orderBy(key).first():
+        raise verdict_error(first.verdict, first.offenders, repr(first[key]))
+
+
+def _first_row_no() -> Column:
+    """The number of a part's first data row in its file. The header is record 0 of part 0."""
+    return F.greatest(F.col("part_no").cast("bigint") * RECORDS_PER_PART, F.lit(1))
+
+
+def with_examples(judged: DataFrame, target_name: str, signature: Sequence[str]) -> DataFrame:
+    """Add to valid files ``examples``: each row's ``row_no``, ``label`` and feature ``values``."""
+    positions = [csv_text.position(F.col("header"), name) for name in (target_name, *signature)]
+
+    def examples(at: Column) -> Column:
+        def example(cells: Column, index: Column) -> Column:
+            label, *values = (F.get(cells, at[i]) for i in range(len(positions)))
+            numbers = F.array(*values).cast("array<double>")
+            return record(row_no=_first_row_no() + index, label=label, values=numbers)
+
+        return F.transform("rows", example)
+
+    is_valid = F.col("verdict") == VALID
+    return judged.withColumn("examples", F.when(is_valid, bind(F.array(*positions), examples)))
 
 
 def named_cells(parsed: DataFrame, keep: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
@@ -189,10 +213,8 @@ def named_cells(parsed: DataFrame, keep: Sequence[str], columns: Mapping[str, st
     ``columns`` maps header names to output columns. A column the file lacks is null.
     """
     positions = F.array(*[csv_text.position(F.col("header"), name) for name in columns])
-    # The header is record 0 of part 0.
-    first_row_no = F.greatest(F.col("part_no").cast("bigint") * RECORDS_PER_PART, F.lit(1))
     rows = parsed.withColumn("_at", positions).select(
         *keep, "_at", "part_no", F.posexplode("rows").alias("_index", "cells")
     )
     cells = [F.get("cells", F.col("_at")[i]).alias(out) for i, out in enumerate(columns.values())]
-    return rows.select(*keep, (first_row_no + F.col("_index")).alias("row_no"), *cells, "cells")
+    return rows.select(*keep, (_first_row_no() + F.col("_index")).alias("row_no"), *cells, "cells")

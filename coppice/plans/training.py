@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.run_fields import metric, param
+from coppice.functions.times import utc_now
 from coppice.functions.values import any_infinite, any_missing, column, first_case, is_finite
-from coppice.operators.csv_checks import VALID, judge_files, named_cells
+from coppice.operators.csv_checks import VALID, judge_files, with_examples
 from coppice.operators.exact_tree import grow_exact_tree
-from coppice.operators.fitting import ColumnRoles, fit_forest, training_set
+from coppice.operators.fitting import ColumnRoles, fit_forest, training_set, training_sets
 from coppice.operators.forest import heap_order
 from coppice.operators.metrics import METRICS, SPLIT_METRICS, SPLIT_SIZES
 from coppice.operators.prediction import with_prediction
@@ -26,6 +28,7 @@ from coppice.runtime import (
     collect_bounded,
     local_frame,
     map_concurrently,
+    run_concurrently,
     scratch_folder,
 )
 from coppice.sources import models
@@ -37,44 +40,49 @@ from coppice.sources.catalog import (
     load,
     trainable_specimens,
 )
-from coppice.sources.csv_folder import read_files, unread_files
+from coppice.sources.csv_folder import read_files
 from coppice.sources.tables import Table, write_and_read
-from coppice.sources.tracking import RunStore
+from coppice.sources.tracking import Experiment, RunStore
 
 SPECIMEN_ROLES = ColumnRoles(["specimen_id"], "species", MEASURES)
 CATALOGUE_RUN = RunSettings(dataset_version="catalogue")
-MAX_VERSIONS = 10_000
+VERSIONS_AT_ONCE = 32
 
 
 def train_from_folder(
     folder: str,
     store: RunStore,
     settings: RunSettings = RunSettings(),
+    *,
+    id_col: str = FILE_ID_COLUMN,
+    target_col: str = FILE_TARGET_COLUMN,
     features: Sequence[str] = tuple(MEASURES),
     manifest: DataFrame | None = None,
 ) -> tuple[Run, DataFrame]:
     """Train on the pooled rows of a folder's fit files; returns the run and every file's verdict.
 
-    A file is fit if it passes all rules and has exactly the given features, all finite. Before the
-    fit, all verdicts are written to ``file_verdicts`` in the store, with the offending columns.
-    With a ``manifest`` they include the files that should be in the folder and are not.
+    A file is fit if it passes all rules and has exactly the given features, all finite. All
+    verdicts are written to ``file_verdicts`` in the store, with the offending columns. With a
+    ``manifest`` of names they include the files that should be in the folder and are not.
     """
     spark = store.spark
-    parts = judge_files(
-        read_files(spark, folder), "name", FILE_ID_COLUMN, FILE_TARGET_COLUMN, features
-    )
-    judged = checkpoint(parts.drop("content").hint("rebalance"))
-    read = judged.where(F.col("part_no") == 0).select("name", "verdict", "offenders")
-    unread = unread_files(folder, read, manifest).withColumn("offenders", F.array())
-    verdicts = Table(spark, f"{store.root}/file_verdicts", read.schema.toDDL())
-    verdicts.replace(read.union(unread))
+    parts = judge_files(read_files(spark, folder), "name", id_col, target_col, features)
+    judged = checkpoint(with_examples(parts, target_col, features).drop("content", "header", "rows"))
+    listed = judged.where(F.col("part_no") == 0).select("name", "verdict", "offenders")
+    if manifest is not None:
+        absent = manifest.join(listed, "name", "left_anti")
+        listed = listed.union(absent.select("name", F.lit("not_found"), F.array()))
+    verdicts = Table(spark, f"{store.root}/file_verdicts", listed.schema.toDDL())
 
     sources = {name: f"feature_{at}" for at, name in enumerate(features)}
-    fit = judged.where(F.col("verdict") == VALID)
-    cells = named_cells(fit, ["name"], {**sources, FILE_TARGET_COLUMN: "label"})
-    values = [F.col(source).cast("double") for source in sources.values()]
-    rows = cells.select("name", "row_no", *values, "label").hint("rebalance")
-    run = trainer.train(rows, ColumnRoles(["name", "row_no"], "label", sources), store, settings)
+    values = [F.get("values", at).alias(source) for at, source in enumerate(sources.values())]
+    rows = judged.select("name", F.inline("examples")).select("name", "row_no", *values, "label")
+    roles = ColumnRoles(["name", "row_no"], "label", sources)
+    _, run = run_concurrently(
+        spark,
+        lambda: verdicts.replace(listed),
+        lambda: trainer.train_stored(rows, roles, store, settings),
+    )
     return run, verdicts.read()
 
 
@@ -139,22 +147,42 @@ def _version_outcomes(
     )
 
 
+def _train_side_by_side(
+    sides: DataFrame, roles: ColumnRoles, experiment: Experiment, runs: Mapping[int, RunSettings]
+) -> list[Run]:
+    """Execute the run of each ``version_no``. Only the fits and the writes are made one by one."""
+    spark, started_at = sides.sparkSession, utc_now()
+    forest_settings = next(iter(runs.values())).forest
+    sides = sides.where(F.col("version_no").isin(*runs))
+    prepare = training_sets(sides, roles, forest_settings, F.col("version_no"))
+    forests = map_concurrently(spark, lambda number: prepare(number).fit(forest_settings), runs)
+    evaluations = trainer.evaluate_groups(sides, roles, dict(zip(runs, forests)), "version_no")
+
+    def record(number: int) -> Run:
+        return trainer.record_run(evaluations[number], experiment, runs[number], started_at)
+
+    return map_concurrently(spark, record, runs)
+
+
 def train_versions(
     rows: DataFrame,
     roles: ColumnRoles,
     version_col: str,
     store: RunStore,
     settings: RunSettings = RunSettings(),
+    max_versions: int = 10_000,
 ) -> DataFrame:
     """One strict run per version. An unfit version is reported and does not stop the others.
 
-    All versions are checked and split together, and stored apart so each fit reads only its own.
+    The versions are checked, split, binned and evaluated together, and stored apart so that each
+    fit reads only its own. ``max_versions`` guards against a version column that is really an id.
     """
     spark = store.spark
     rows = checkpoint(rows)
     outcomes = checkpoint(_version_outcomes(rows, roles, version_col, settings.test_size))
     fit = outcomes.where(F.col("outcome") == "trained").orderBy(F.desc("n_rows"), version_col)
-    versions = [row[version_col] for row in collect_bounded(fit, MAX_VERSIONS, "versions to train")]
+    found = collect_bounded(fit, max_versions, "versions to train (max_versions)")
+    versions = [row[version_col] for row in found]
 
     version_no = F.array_position(F.lit(versions).cast("array<string>"), F.col(version_col)) - 1
     sides = with_split(
@@ -168,15 +196,14 @@ def train_versions(
     stored = write_and_read(sides, f"{scratch_folder(spark, 'versions')}/sides", "version_no")
     experiment = settings.experiment_in(store)
 
-    def train_one(version_no: int) -> dict:
-        own_sides = stored.where(F.col("version_no") == version_no)
-        own_settings = replace(settings, dataset_version=versions[version_no])
-        run = trainer.execute_run(own_sides, roles, experiment, own_settings)
-        return {version_col: versions[version_no], **run.evaluation.summary}
-
+    summaries = []
+    for wave in batched(enumerate(versions), VERSIONS_AT_ONCE):
+        planned = {number: replace(settings, dataset_version=name) for number, name in wave}
+        runs = _train_side_by_side(stored, roles, experiment, planned)
+        summaries += [run.evaluation.summary for run in runs]
     results = local_frame(
         spark,
-        map_concurrently(spark, train_one, range(len(versions))),
+        [{version_col: name, **summary} for name, summary in zip(versions, summaries)],
         f"""{version_col} string, train_rows bigint, test_rows bigint, test_accuracy double,
         test_f1_weighted double""",
     )

@@ -27,16 +27,20 @@ from coppice.sources.catalog import (
 from coppice.sources.csv_folder import read_files, write_files
 from coppice.sources.tables import write_and_read
 
+# Uploads lie in so many subfolders, which as many tasks can list.
+UPLOAD_SHARDS = 256
+
 # The cells of a training file under the column names of the typed tables.
 FILE_COLUMNS = {FILE_ID_COLUMN: "id_text", **MEASURES, FILE_TARGET_COLUMN: "species"}
 
 
 def restore_uploads(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Put every upload in ``folder`` as ``<file_id>.csv``; returns their names and sizes."""
+    """Put every upload in ``folder`` as ``<shard>/<file_id>.csv``, and return their names."""
     uploads = load(spark, data_dir, "csv_files", spread=True)
-    named = uploads.select(F.concat("file_id", F.lit(".csv")).alias("name"), "content")
+    shard = F.pmod(F.xxhash64("file_id"), F.lit(UPLOAD_SHARDS))
+    named = uploads.withColumn("name", F.format_string("%03d/%d.csv", shard, "file_id"))
     write_files(named, folder)
-    return named.select("name", F.octet_length("content").alias("n_bytes"))
+    return named.select("name")
 
 
 def scan_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -66,7 +70,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "csv-scan")
     restore_uploads(spark, data_dir, f"{work}/uploads")
     rows = scan_csv_folder(spark, f"{work}/uploads", work)
-    file_id = F.substring_index("name", ".", 1).cast("bigint").alias("file_id")
+    file_id = F.regexp_extract("name", r"/(.*)\.csv", 1).cast("bigint").alias("file_id")
     return rows.select(file_id, *rows.columns[1:])
 
 

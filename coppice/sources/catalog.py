@@ -25,6 +25,8 @@ FILE_TARGET_COLUMN = "Species"
 SCHEMAS = {
     "csv_files": """file_id bigint, dataset_version string, file_name string,
         uploaded_at timestamp_ntz, content string""",
+    "dataset_files": """dataset_file_id bigint, dataset_version string, file_name string,
+        content string""",
     "specimens": f"specimen_id bigint, {MEASURE_FIELDS}, species string, dataset_version string",
     "measurements": f"""measurement_id bigint, site_id bigint, request_id bigint,
         measured_at timestamp_ntz, received_at timestamp_ntz, {MEASURE_FIELDS}""",

@@ -1,19 +1,30 @@
-"""CSV on storage: folders of uploads that differ from file to file, and large uniform tables."""
+"""Folders of CSV files as rows of text: a row per file, or per part of a file of any size.
+
+Spark's own file sources pass over empty files and over names that begin with ``_`` or ``.``, and
+list every file in one process. Data that is judged file by file must lose none, so here the tasks
+list and read the files themselves.
+"""
 
 from __future__ import annotations
 
+import io
+import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions import csv_text
-from coppice.runtime import local_frame
+from coppice.runtime import checkpoint
 from coppice.sources import files
 
+PART_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+
 # Standard quoting, with spaces kept as part of a cell.
 CSV_DIALECT = {
     "header": "true",
@@ -22,88 +33,162 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_CONVERSIONS = {
-    "bigint": csv_text.as_integer,
-    "double": csv_text.as_number,
-    "boolean": lambda cell: cell.cast("boolean"),
-    "string": csv_text.as_text,
-}
+# What writers leave beside the data: markers, checksums and unfinished files.
+_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS$|_COMMITTED$|_temporary/|\.[^/]*\.(crc|unfinished)$)")
+
+# The file systems on which a file can be seen before it is whole.
+_WRITTEN_IN_PLACE = ("local", "hdfs")
 
 
 def write_files(contents: DataFrame, folder: str) -> None:
     """Write each ``(name, content)`` row as a file, byte for byte; null content gives none.
 
-    A file gets its name only once it is complete, so a task that is lost or run twice cannot leave
-    half of one.
+    A file appears only once it is whole, so a task that is lost or run twice leaves no half of one.
     """
     files.make_folder(contents.sparkSession, folder)
-    uri = files.full_uri(contents.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = files.full_uri(contents.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
-        unfinished = f"{root}/.{uuid.uuid4().hex}"
+        system, root = files.open_in_task(uri)
+        make_folder = cache(system.create_dir)
+        unfinished = f"{root}/.{uuid.uuid4().hex}.unfinished"
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                with system.open_output_stream(unfinished, compression=None) as file:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                path = f"{root}/{name}"
+                draft = unfinished if system.type_name in _WRITTEN_IN_PLACE else path
+                with system.open_output_stream(draft, compression=None) as file:
                     file.write(content.as_buffer())
-                system.move(unfinished, f"{root}/{name.as_py()}")
+                if draft != path:
+                    make_folder(path.rpartition("/")[0])
+                    system.move(draft, path)
             yield batch.select(["name"])
 
     found = contents.select("name", "content").where(F.col("content").isNotNull())
     found.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def _name_within(root: str, uri: Column) -> Column:
-    """A file's path below the folder. Spark spells the same URI in more than one way."""
+def _dealt_out(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows over all shuffle partitions, which Spark would merge because they look so small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """``(name, path, n_bytes)`` of a file, or of all below a folder, a subfolder per task."""
+    schema = pa.schema({"name": pa.string(), "path": pa.string(), "n_bytes": pa.int64()})
+
+    def listed(entries: list[fs.FileInfo], root: str) -> pa.RecordBatch:
+        rows = [
+            {"name": name, "path": entry.path, "n_bytes": entry.size}
+            for entry in entries
+            if not _BOOKKEEPING.search(name := entry.path[len(root) + 1 :] or entry.base_name)
+        ]
+        return pa.RecordBatch.from_pylist(rows, schema)
+
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = files.open_in_task(uri)
+        top = system.get_file_info(root)
+        yield listed([top] if top.is_file else system.get_file_info(fs.FileSelector(root)), root)
+
+    def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = files.open_in_task(uri)
+        for batch in batches:
+            yield batch.drop_null()
+            for folder in batch["path"].filter(batch["n_bytes"].is_null()).to_pylist():
+                below = system.get_file_info(fs.FileSelector(folder, recursive=True))
+                yield listed(below, root).drop_null()
+
+    columns = "name string, path string, n_bytes bigint"
+    top = spark.range(1, numPartitions=1).mapInArrow(list_top, columns)
+    return _dealt_out(top, "name").mapInArrow(list_below, columns)
 
-    def path_of(text: Column) -> Column:
-        encoded = F.regexp_replace(text, r"\A[^:/]+:(?://[^/]*)?|/+\z", "")
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
-    return F.substr(path_of(uri), F.length(path_of(F.lit(root))) + 2)
+def _lines_starting_in(file: pa.NativeFile, start: int, stop: int) -> bytes:
+    with io.BufferedReader(file) as stream:
+        if start:
+            stream.seek(start - 1)
+            stream.readline()
+        text = stream.read(max(stop - stream.tell(), 0))
+        return text if text.endswith(b"\n") or not text else text + stream.readline()
+
+
+def _with_content(ranges: DataFrame, uri: str) -> DataFrame:
+    """Add ``content``: the whole lines that begin from byte ``start`` up to ``stop`` of ``path``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = files.open_in_task(uri)
+        for batch in batches:
+            texts, n_bytes = [], 0
+            for done, row in enumerate(batch.to_pylist(), 1):
+                file = system.open_input_file(row["path"])
+                texts.append(_lines_starting_in(file, row["start"], row["stop"]))
+                n_bytes += len(texts[-1])
+                if n_bytes >= BATCH_BYTES or done == len(batch):
+                    content = pa.array(texts, pa.binary())
+                    yield batch[done - len(texts) : done].append_column("content", content)
+                    texts, n_bytes = [], 0
+
+    columns = f"{ranges.schema.toDDL()}, content binary"
+    contents = _dealt_out(ranges, "name", "start").mapInArrow(read, columns)
+    return contents.withColumn("content", F.col("content").cast("string"))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(name, content)`` of every non-empty ``.csv`` file under a folder, one row per file."""
+    """``(name, content)`` of every file under a folder, whatever it is called, one row per file."""
     files.require(spark, folder, "folder of CSV files")
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    name = _name_within(files.full_uri(spark, folder), F.col("_metadata.file_path"))
-    return found.select(name.alias("name"), F.col("content").cast("string"))
+    uri = files.full_uri(spark, folder)
+    whole = _list_files(spark, uri).selectExpr("name", "path", "0L AS start", "n_bytes AS stop")
+    return _with_content(whole, uri).select("name", "content")
 
 
-def unread_files(folder: str, read: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
-    """The files that ``read_files`` gave no row for, with the ``verdict`` empty or not_found.
+def _as_own_text() -> Column:
+    """``content``, made safe from having a later part's first character read as a byte-order mark."""
+    return F.concat(F.when(F.col("start") > 0, "\n").otherwise(""), "content")
 
-    ``manifest`` lists the ``name`` and ``n_bytes`` of the files that belong in the folder; without
-    it the folder is listed.
+
+def _record_ranges(chunks: DataFrame, uri: str) -> DataFrame:
+    """Join every chunk that begins inside a quoted cell, or before the header, to the one before.
+
+    Each chunk is read as if it began outside quotes and as if it began inside. That makes it keep,
+    flip or reset the state, and the true states follow from these without the text.
     """
-    spark = read.sparkSession
-    if manifest is None:
-        uris = [{"uri": uri} for uri in read_files(spark, folder).inputFiles()]
-        name = _name_within(files.full_uri(spark, folder), F.col("uri")).alias("name")
-        manifest = local_frame(spark, uris, "uri string").select(name, F.lit(0).alias("n_bytes"))
-    verdict = F.when(F.col("n_bytes") == 0, "empty").otherwise("not_found").alias("verdict")
-    return manifest.join(read, "name", "left_anti").select("name", verdict)
+    effects = _with_content(chunks, uri).select(
+        *chunks.columns,
+        csv_text.has_open_quote(_as_own_text()).alias("from_outside"),
+        csv_text.has_open_quote(F.concat(F.lit('" '), "content")).alias("from_inside"),
+        csv_text.has_records(F.col("content")).alias("has_records"),
+    )
+    in_order = Window.partitionBy("name").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    flipped = F.count_if(from_outside & ~from_inside).over(in_order) % 2 == 1
+    reset = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
+    unflipped = F.coalesce(F.last(reset, ignorenulls=True).over(in_order), F.lit(False))
+    begins_part = ~F.lag("is_open").over(in_order) & F.bool_or("has_records").over(earlier)
+    # A quote that never closes shows in the chunk where it opens; the rest need not be read.
+    stop = F.when(F.max_by("is_open", "start"), F.min(F.when(F.col("is_open"), F.col("stop"))))
+    return (
+        effects.withColumn("flipped", flipped)
+        .withColumn("is_open", unflipped != F.col("flipped"))
+        .withColumn("part_no", F.count_if(begins_part).over(in_order))
+        .groupBy("name", "path", "part_no")
+        .agg(F.min("start").alias("start"), stop.otherwise(F.max("stop")).alias("stop"))
+        .drop("part_no")
+    )
 
 
-def read_csv_table(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
-    """One typed table from CSV files of any size that share a header.
+def read_parts(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """``(name, start, content)``: a file, or all under a folder, cut between whole CSV records.
 
-    Types are inferred from all cells in one pass, and the usual spellings of a missing value
-    become null. A short row is padded with nulls; a row with a value beyond the header is an
-    error. Files are split across tasks unless ``multi_line`` allows line breaks inside cells.
+    A part has about ``part_bytes``, even where quoted cells hold line breaks. The part that starts
+    at 0 holds the header.
     """
     files.require(spark, path, "CSV data")
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line)
-    names = reader.csv(path).columns
-    cells = [F.col(f"_{at}") for at in range(len(names) + 1)]
-    schema = ", ".join(f"_{at} string" for at in range(len(cells)))
-    text = reader.schema(schema).csv(path)
-
-    *named, spare = cells
-    too_long, *types = text.agg(F.count(spare), *map(csv_text.inferred_type, named)).first()
-    if too_long:
-        raise ValueError(f"{too_long:,} rows in '{path}' have more cells than the header.")
-    return text.select(
-        *[_CONVERSIONS[kind](cell).alias(name) for name, kind, cell in zip(names, types, named)]
-    )
+    uri = files.full_uri(spark, path)
+    last_byte = F.greatest(F.col("n_bytes") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(part_bytes)))
+    chunks = checkpoint(_list_files(spark, uri)).withColumn("start", starts)
+    chunks = chunks.withColumn("stop", F.col("start") + part_bytes)
+    is_long = F.col("n_bytes") > part_bytes
+    short, long = (chunks.where(kind).drop("n_bytes") for kind in (~is_long, is_long))
+    parts = _with_content(short.unionByName(_record_ranges(long, uri)), uri)
+    return parts.select("name", "start", _as_own_text().alias("content"))

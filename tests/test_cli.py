@@ -36,6 +36,29 @@ def test_a_csv_table_is_trained_on_and_its_model_scores_new_rows(spark, run, tmp
     assert dict(scored.select("size", "prediction").collect()) == {0.5: "10", 9.0: "2"}
 
 
+def test_uploads_are_judged_by_the_given_columns_and_listed_with_reasons(spark, run, tmp_path):
+    uploads = {
+        "_good.CSV": "key,size,kind\n" + "1,1,small\n2,9,large\n" * 10,
+        "gap.csv": "key,size,kind\n1,,small\n2,9,large\n",
+        "usual.csv": "Id,size,Species\n1,1,a\n2,9,b\n",
+        "wider.csv": "key,size,age,kind\n1,1,1,a\n2,9,2,b\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in uploads.items():
+        (tmp_path / "in" / name).write_text(text)
+    columns = ["--id-column", "key", "--target-column", "kind", "--features", "size"]
+    paths = ["--uploads", tmp_path / "in", "--store", tmp_path / "store"]
+    outcome = json.loads(run("train", *paths, *columns, "--n-estimators", 3))
+    assert (outcome["train_rows"], outcome["test_rows"], outcome["test_accuracy"]) == (16, 4, 1)
+    verdicts = spark.read.parquet(str(tmp_path / "store" / "file_verdicts")).collect()
+    assert {row.name: (row.verdict, row.offenders) for row in verdicts} == {
+        "_good.CSV": ("valid", []),
+        "gap.csv": ("missing_values", ["size"]),
+        "usual.csv": ("missing_columns", ["key", "kind"]),
+        "wider.csv": ("other_columns", []),
+    }
+
+
 def test_a_table_with_a_gap_is_rejected_whole(run, tmp_path):
     (tmp_path / "table.csv").write_text("Id,x,Species\n1,NA,a\n2,1.5,b\n")
     with pytest.raises(SystemExit, match=r"missing values: \['x'\]"):

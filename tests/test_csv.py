@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import pandas as pd
 import pytest
@@ -13,7 +14,8 @@ from coppice.operators import csv_checks
 from coppice.operators.csv_checks import judge_files, require_valid
 from coppice.plans import uploads
 from coppice.runtime import local_frame
-from coppice.sources.csv_folder import read_csv_table, read_files, unread_files, write_files
+from coppice.sources.csv_folder import read_files, read_parts, write_files
+from coppice.sources.csv_table import read_csv_table
 from coppice.streaming import ingest
 from tests.helpers import assert_same_rows, duck, largest_task_share, statement_of
 
@@ -109,19 +111,31 @@ def test_the_strict_form_stops_at_the_first_broken_rule(spark, content, error, m
         require_valid(judged, "name")
 
 
-def test_files_come_back_from_a_folder_byte_for_byte(spark, tmp_path):
+def test_every_file_comes_back_from_a_folder_byte_for_byte(spark, tmp_path):
     contents = {"a b+%41.csv": 'x\r\n"\xe9\n', "\xf1.csv": "y", "empty.csv": "", "lost.csv": None}
-    folder = str(tmp_path / "up loads")
-    written = spark.createDataFrame(contents.items(), "name string, content string")
-    write_files(written, folder)
-    read = read_files(spark, folder)
-    manifest = written.select("name", F.octet_length("content").alias("n_bytes"))
-    assert dict(read.collect()) == {name: text for name, text in contents.items() if text}
-    assert dict(unread_files(folder, read).collect()) == {"empty.csv": "empty"}
-    assert dict(unread_files(folder, read, manifest).collect()) == {
-        "empty.csv": "empty",
-        "lost.csv": "not_found",
-    }
+    contents |= dict.fromkeys(["UP.CSV", "_x.csv", ".hidden", "_v1/deep/notes.txt"], "z")
+    folder = tmp_path / "up loads"
+    write_files(spark.createDataFrame(contents.items(), "name string, content string"), str(folder))
+    for marker in ("_SUCCESS", ".a.csv.crc"):
+        (folder / marker).touch()
+    del contents["lost.csv"]
+    assert dict(read_files(spark, str(folder)).collect()) == contents
+
+
+@pytest.mark.parametrize("part_bytes", [1, 7])
+def test_files_are_cut_only_between_records(spark, tmp_path, part_bytes):
+    chance = random.Random(part_bytes)
+    texts = ["".join(chance.choices('a,,""\n\n\n\r', k=chance.randrange(30))) for _ in range(300)]
+    for number, text in enumerate(texts):
+        (tmp_path / str(number)).write_bytes(text.encode())
+    parts = read_parts(spark, str(tmp_path), part_bytes)
+    parsed = sorted(parts.withColumn("content", csv_text.records(F.col("content"))).collect())
+    assert len(parsed) > 1.2 * len(texts)
+    for number, text in enumerate(texts):
+        own = [part.content for part in parsed if part.name == str(number)]
+        whole = None if None in own else sum(own, [])
+        assert whole == read_by_character(text), repr(text)
+        assert not whole or own[0][0] == whole[0]
 
 
 def test_a_scan_quarantines_malformed_files_whole(spark, tmp_path):
@@ -157,7 +171,19 @@ def test_a_csv_table_gets_the_values_and_types_that_pandas_gives_it(spark, tmp_p
     pd.testing.assert_frame_equal(table.orderBy("Id").toPandas(), expected)
 
 
-def test_a_csv_table_with_a_row_beyond_its_header_is_refused(spark, tmp_path):
-    (tmp_path / "table.csv").write_text("a,b\n1,2\n3,4,5\n")
-    with pytest.raises(ValueError, match="more cells than the header"):
-        read_csv_table(spark, str(tmp_path / "table.csv"))
+@pytest.mark.parametrize(
+    ("name", "text", "message"),
+    [
+        ("b.csv", "Id,x,Species\n2,2.0,b,9\n", "more cells than the header in 'b.csv'"),
+        ("b.csv", "Id,x,Species\n2,2.0,b,,9\n", "more cells than the header"),
+        ("b.csv", "Id,x,Species\n2,2.0,b,\n", "more cells than the header"),
+        ("b.csv", 'Id,x,Species\n2,2.0,"b\n3,3.0,c\n', "quote never closes"),
+        ("b.csv", "x,Id,Species\n2.0,2,b\n", "headers differ"),
+        ("_B.CSV", "", "headers differ"),
+    ],
+)
+def test_one_unfit_file_refuses_a_whole_csv_table(spark, tmp_path, name, text, message):
+    (tmp_path / "a.csv").write_text("Id,x,Species\n1,1.0,a\n")
+    (tmp_path / name).write_text(text)
+    with pytest.raises(ValueError, match=message):
+        read_csv_table(spark, str(tmp_path))
