@@ -40,6 +40,14 @@ def runs(words: list[str], length: int) -> list[tuple[str, ...]]:
     return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
 
 
+def paragraph_fingerprint(text: str | None) -> bytes:
+    lanes = [0] * 128
+    for paragraph in filter(None, (text or "").replace("\r", "\n").split("\n")):
+        for lane, byte in enumerate(hashlib.shake_128(paragraph.encode()).digest(128)):
+            lanes[lane] += 2 * (byte - 256 * (byte > 127)) + 1
+    return b"".join((lane % 2**32).to_bytes(4, "little") for lane in lanes)
+
+
 def majority(features: list[str]) -> int:
     hashes = [f"{xxhash.xxh64_intdigest(feature.encode(), 42):064b}" for feature in features]
     bits = ["01"[2 * votes.count("1") > len(votes)] for votes in zip(*hashes)]

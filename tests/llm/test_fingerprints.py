@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from hashlib import shake_128
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,19 +12,12 @@ from coppice.llm.fingerprints import (
     fingerprint_documents,
     likeness,
 )
+from tests.llm.brute_force import paragraph_fingerprint as by_brute_force
 from tests.llm.corpus import awkward_docs, prose, rows_of, table, with_clashing_columns
 
 PAIRS = "one string, other string"
 
 
-def by_brute_force(text: str | None) -> bytes:
-    lanes = [0] * 128
-    for paragraph in filter(None, (text or "").replace("\r", "\n").split("\n")):
-        for lane, byte in enumerate(shake_128(paragraph.encode()).digest(128)):
-            lanes[lane] += 2 * (byte - 256 * (byte > 127)) + 1
-    return b"".join((lane % 2**32).to_bytes(4, "little") for lane in lanes)
-
-
 @pytest.mark.parametrize("docs", [awkward_docs(), []], ids=["awkward", "empty"])
 def test_every_row_gets_the_sum_of_its_paragraphs_vectors(spark, docs):
     found = fingerprint_documents(with_clashing_columns(table(spark, docs)))
