@@ -90,8 +90,8 @@ def _score_remote(arguments: argparse.Namespace) -> None:
     spark, kind = build_session(), arguments.prediction_type
     request = arguments.output, endpoint, _column_map(arguments)
     if arguments.calls_per_second is None:
-        at_once = arguments.concurrent_calls
-        score_table(spark, arguments.input, *request, prediction_type=kind, concurrent_calls=at_once)
+        calls = arguments.concurrent_calls
+        score_table(spark, arguments.input, *request, prediction_type=kind, concurrent_calls=calls)
     else:
         capacity = Capacity(arguments.concurrent_calls, arguments.calls_per_second)
         rows = spark.read.parquet(arguments.input)
@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         "--calls-per-second", type=float, help="pace the calls, retry them and allow a restart"
     )
     remote.add_argument("--concurrent-calls", type=int, default=Capacity.concurrent_calls)
-    remote.add_argument("--prediction-type", help="such as bigint or 'array<double>'; default: text")
+    remote.add_argument("--prediction-type", help="such as 'array<double>'; default: text")
     for scoring in (score, remote):
         scoring.add_argument("--input", required=True)
         scoring.add_argument("--output", required=True)

@@ -60,7 +60,7 @@ class ForestSettings:
 
     Up to ``bootstrap_units`` rows, a tree's bootstrap sample draws single rows. From a longer table
     it draws blocks of equal rows, none larger than one ``bootstrap_units``-th of the table.
-    ``max_classes`` guards against a target that is really an id, since every node counts each class.
+    ``max_classes`` guards against a target that is really an id, as every node counts each class.
     """
 
     n_estimators: int = 100

@@ -89,7 +89,8 @@ def _key_ranges(batch: DataFrame, key: str) -> tuple[list[tuple], int]:
     found = sorted(row[1:] for row in bands.agg(F.min(key), F.max(key), F.count("*")).collect())
     by_gap = sorted(range(1, len(found)), key=lambda at: found[at - 1][1] - found[at][0])
     cuts = pairwise(sorted({0, *by_gap[: MAX_KEY_RANGES - 1], len(found)}))
-    return [(found[start][0], found[stop - 1][1]) for start, stop in cuts], sum(n for *_, n in found)
+    ranges = [(found[start][0], found[stop - 1][1]) for start, stop in cuts]
+    return ranges, sum(n_rows for *_, n_rows in found)
 
 
 def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

@@ -15,7 +15,7 @@ from coppice.operators.ordered import previous, scan_in_order, sum_before
 from coppice.operators.quantiles import quantile, value_ranks
 from coppice.plans.call_logs import BATCH, judged_calls, numbered_measurements, with_request_facts
 from coppice.runtime import checkpoint, map_concurrently
-from coppice.sources.catalog import MEASURE_COLUMNS, MEASURES, load
+from coppice.sources.catalog import MEASURE_COLUMNS, load
 from coppice.sources.models import ModelLimits, ModelRegistry
 
 MIN_OUTAGE_CALLS = 3
@@ -228,7 +228,7 @@ def prediction_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``mix_distance`` is the share of the day's labels that would have to change to match training.
     """
     labelled = load(spark, data_dir, "specimens", F.col("species").isNotNull(), distinct=True)
-    classes = labelled.groupBy(F.col("species").alias("label")).agg(F.count("*").alias("n_training"))
+    classes = labelled.groupBy("species").count().toDF("label", "n_training")
     served, classes = map_concurrently(
         spark, checkpoint, [_served_label_counts(spark, data_dir), classes]
     )

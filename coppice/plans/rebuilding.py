@@ -54,8 +54,8 @@ _REQUIREMENTS: dict[str, Callable[[str], object]] = {
 
 def faulty_parameters(params: Mapping[str, str | None] | None) -> list[str]:
     """The parameters that a record lacks, or holds in a form that no run can be rebuilt from."""
-    found = {name: text for name, text in (params or {}).items() if text is not None}
-    return [name for name, fits in _REQUIREMENTS.items() if not (name in found and fits(found[name]))]
+    found = {name: (params or {}).get(name) for name in _REQUIREMENTS}
+    return [name for name, text in found.items() if text is None or not _REQUIREMENTS[name](text)]
 
 
 def _rebuild(record: Row, specimens: DataFrame, store: RunStore) -> Run | None:

@@ -23,8 +23,8 @@ SELECT measurement_id, site_id,
        CASE WHEN label IS NOT NULL
             THEN {{'label': label, 'taxon_id': 9007199254740993 + class_id}} END AS taxon
 FROM (SELECT DISTINCT *, {PETAL_RULE} AS label,
-             list_transform([2.2, 3.5, 4.9], lambda typical: 1 / (1 + abs(petal_length_cm - typical)))
-                 AS closeness
+             list_transform([2.2, 3.5, 4.9],
+                            lambda typical: 1 / (1 + abs(petal_length_cm - typical))) AS closeness
       FROM measurements)"""
 
 REMOTE_SCORE_REQUESTS_SQL = f"""

@@ -70,9 +70,10 @@ def judge_tables(tables: CsvTables, id_col: str, target_col: str, test_size: flo
         faulty = F.filter(positions, lambda at: ~F.col("facts")[at][fact].eqNullSafe(wanted))
         return F.transform(faulty, lambda at: F.get(header, at))
 
+    all_columns = F.transform(header, lambda _, at: at)
     offenders = {
         "missing_columns": F.array_except(F.lit(sorted([id_col, target_col])), header),
-        "missing_values": names(F.transform(header, lambda _, at: at), "n_present", F.col("n_rows")),
+        "missing_values": names(all_columns, "n_present", F.col("n_rows")),
         "non_numeric": names("features", "numeric", True),
     }
     rules = {

@@ -67,7 +67,8 @@ def train_from_folder(
     """
     spark = store.spark
     parts = judge_files(read_files(spark, folder), "name", id_col, target_col, features)
-    judged = checkpoint(with_examples(parts, target_col, features).drop("content", "header", "rows"))
+    typed = with_examples(parts, target_col, features)
+    judged = checkpoint(typed.drop("content", "header", "rows"))
     listed = judged.where(F.col("part_no") == 0).select("name", "verdict", "offenders")
     if manifest is not None:
         absent = manifest.join(listed, "name", "left_anti")

@@ -112,7 +112,7 @@ def _lines_starting_in(file: pa.NativeFile, start: int, stop: int) -> bytes:
 
 
 def _with_content(ranges: DataFrame, uri: str) -> DataFrame:
-    """Add ``content``: the whole lines that begin from byte ``start`` up to ``stop`` of ``path``."""
+    """Add ``content``: the lines of ``path`` that begin from byte ``start`` up to ``stop``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = files.open_in_task(uri)
@@ -141,7 +141,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_own_text() -> Column:
-    """``content``, made safe from having a later part's first character read as a byte-order mark."""
+    """``content``, such that a later part's first character is never a byte-order mark."""
     return F.concat(F.when(F.col("start") > 0, "\n").otherwise(""), "content")
 
 

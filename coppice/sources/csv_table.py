@@ -53,7 +53,7 @@ class CsvTables:
         return cls(write_and_read(parts, f"{scratch_folder(spark, 'csv')}/parts", "table"))
 
     def shapes(self) -> DataFrame:
-        """``(table, malformed, headers_differ, header, n_rows)``; ``malformed`` says how, or null."""
+        """``(table, malformed, headers_differ, header, n_rows)``; ``malformed`` says how."""
         fault = first_case(
             {
                 "a quote never closes": F.bool_or(F.col("n_rows").isNull()),

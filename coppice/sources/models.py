@@ -48,9 +48,8 @@ class ModelLimits:
 
     def admit(self, node_counts: int, what: str) -> None:
         if node_counts > self.node_counts:
-            raise ValueError(
-                f"{what} holds {node_counts:,} class counts; ModelLimits allows {self.node_counts:,}."
-            )
+            allowed = f"ModelLimits allows {self.node_counts:,}"
+            raise ValueError(f"{what} holds {node_counts:,} class counts; {allowed}.")
 
 
 def _node_counts() -> Column:

@@ -178,7 +178,8 @@ def test_models_that_do_not_fit_at_once_are_scored_in_groups(spark, awkward_dir,
 def test_an_explanation_adds_up_to_the_predicted_probability(forest):
     values = np.random.default_rng(0).random((50, 3))
     _, base, contributions = forest.explain(values)
-    assert base + contributions.sum(axis=1) == pytest.approx(forest.probabilities(values).max(axis=1))
+    confidence = forest.probabilities(values).max(axis=1)
+    assert base + contributions.sum(axis=1) == pytest.approx(confidence)
 
 
 def grow_by_brute_force(rows: list[dict], features, node_no: int = 1) -> list[dict]:

@@ -90,7 +90,8 @@ def test_connections_use_tls_and_go_through_the_proxy_of_the_environment(monkeyp
     monkeypatch.setenv("https_proxy", "http://proxy.invalid:3128")
     monkeypatch.setenv("no_proxy", "near.invalid")
     far, near = (connect_securely(server, 5) for server in ("far.invalid", "near.invalid"))
-    assert (far.host, far.port, near.host, near.port) == ("proxy.invalid", 3128, "near.invalid", 443)
+    assert (far.host, far.port) == ("proxy.invalid", 3128)
+    assert (near.host, near.port) == ("near.invalid", 443)
 
 
 @pytest.mark.parametrize(
@@ -189,7 +190,7 @@ def test_a_bad_reply_fails_the_job_with_its_cause_and_no_retry(spark, tmp_path,
         ("boolean", False, [0, "true"]),
         ("array<double>", [0.1 + 0.2, None, 1e-300], [0.5, ["NaN"], [[1]]]),
         ("map<string, double>", {"a": 0.25}, [{"a": "b"}, []]),
-        ("struct<a: bigint, b: string>", {"a": 2**53 + 1, "b": None}, [{"a": 1}, {"A": 1, "b": ""}]),
+        ("struct<a: long, b: string>", {"a": 2**53 + 1, "b": None}, [{"a": 1}, {"A": 1, "b": ""}]),
     ],
 )
 def test_predictions_keep_their_type_and_a_misfit_is_a_failure(spark, kind, answer, misfits):

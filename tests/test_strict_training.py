@@ -134,7 +134,8 @@ def test_one_run_is_rebuilt_by_its_id(spark, awkward_dir, tmp_path):
         [(run_id, "trials", params) for run_id, params in records.items()],
         "run_id string, experiment string, params map<string, string>",
     )
-    given = runs, load(spark, awkward_dir, "specimens", distinct=True), RunStore(spark, str(tmp_path))
+    specimens = load(spark, awkward_dir, "specimens", distinct=True)
+    given = runs, specimens, RunStore(spark, str(tmp_path))
     evaluation = rebuilding.rebuild_run("good", *given).evaluation
     assert (len(evaluation.forest.trees), evaluation.summary["test_rows"]) == (7, 12)
     assert rebuilding.rebuild_run("no rows", *given) is None

@@ -58,7 +58,8 @@ def stored_files(folder) -> dict:
 
 def recorded_forests(store: RunStore) -> list[tuple]:
     """Each finished run's record, with the forest that loads from it."""
-    return [(run, load_model(store.spark, run.model_path)) for run in store.finished_runs().collect()]
+    runs = store.finished_runs().collect()
+    return [(run, load_model(store.spark, run.model_path)) for run in runs]
 
 
 @pytest.fixture
