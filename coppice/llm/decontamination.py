@@ -84,7 +84,7 @@ def _with_majority(rows: DataFrame, votes: list[str], kept: list[str]) -> DataFr
 
 
 def _window_fingerprints(rows: DataFrame, stride: Column, largest: int) -> DataFrame:
-    """A row with ``start`` and ``fingerprint`` per window of ``size`` of a row's word ``hashes``."""
+    """A row with ``start`` and ``fingerprint`` per window of ``size`` of the word ``hashes``."""
     last = F.size("hashes") - F.col("size")
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, stride))
     windows = rows.withColumn("start", F.explode(starts)).withColumn(
@@ -194,7 +194,8 @@ def _similarity(by_weight: Column, shingles: Column) -> Column:
         )
 
     start = record(both=0.0, either=F.size(shingles).cast("double"))
-    return F.aggregate(by_weight, start, add, lambda sums: F.round(sums["both"] / sums["either"], 9))
+    share = F.aggregate(by_weight, start, add, lambda sums: sums["both"] / sums["either"])
+    return F.round(share, 9)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:

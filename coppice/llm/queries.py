@@ -98,10 +98,11 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and its decoded text."""
     docs = load(spark, data_dir, "documents", spread=True)
+    spelt_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return bpe.encode(docs, tokenizer_path(ENCODING_TOKENIZER), with_decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelt_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

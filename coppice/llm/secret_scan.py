@@ -126,7 +126,8 @@ def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame |
         if index is None:
             wanted = set().union(*map(trigrams.trigrams_of, indexed.values()))
             index = trigrams.trigram_index(docs, sorted(wanted))
-        blocks = broadcast_if_small(*checkpoint_counted(trigrams.search(index, [*indexed.values()])))
+        found = trigrams.search(index, list(indexed.values()))
+        blocks = broadcast_if_small(*checkpoint_counted(found))
         docs = docs.withColumn("block", trigrams.posting_block()).join(blocks, "block", "left")
         for at, rule in enumerate(indexed):
             bitmap = F.zeroifnull(F.col("candidates")[at])

@@ -59,7 +59,7 @@ def row_key() -> Column:
 def keeping_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a filter or rewrite that needs helper columns, and return the corpus's own columns.
 
-    ``change`` sees ``doc_id`` and ``text`` by name, and the others under names it cannot clash with.
+    ``change`` sees ``doc_id`` and ``text`` by name, and the others under names that cannot clash.
     """
     names = [f"_kept_{at}" for at in range(len(docs.columns))]
     for name in ("doc_id", "text"):

@@ -78,7 +78,7 @@ def space_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of ``values[start:stop]`` for every two neighbouring bounds, which span all values."""
+    """The sum of ``values[start:stop]`` for neighbouring bounds, which span all values."""
     sums = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype)
     filled = np.diff(bounds) > 0
     sums[filled] = np.add.reduceat(values, bounds[:-1][filled])

@@ -86,7 +86,7 @@ def _cut(batches: Iterator[pa.RecordBatch], step: int, overlap: int) -> Iterator
 
 
 def _piece_starts(encoding: Encoding, tokens: range, zone: range) -> Iterator[tuple[int, int]]:
-    """Going through ``tokens``, the pieces that start in a zone: where in it, and at which token."""
+    """Going through ``tokens``, the pieces that start in a zone: where in it, at which token."""
     for token in tokens:
         start = encoding.token_to_chars(token)[0]
         if start >= zone.stop if tokens.step > 0 else start < zone.start:

@@ -135,7 +135,7 @@ def posting_bit() -> Column:
 
 
 def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
-    """``(trigram, block, postings)``: a bit for each of a block's 64 ids whose text has the trigram.
+    """``(trigram, block, postings)``: a bit for each id of a block whose text has the trigram.
 
     It covers the given trigrams, or all of them if it is to be stored for rules yet to come. A
     trigram's list is as many rows as there are blocks, so a common one is no hot key.

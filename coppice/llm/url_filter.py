@@ -85,7 +85,7 @@ class GlobAutomaton:
         return bit + 1
 
     def _run(self, urls: list[str]) -> np.ndarray:
-        """The state after each URL. The longest come first, so those still read are the top rows."""
+        """The state after each URL. The longest come first, so the unfinished are the top rows."""
         codes = np.frombuffer("".join(urls).encode("utf-32-le"), np.uint32)
         rows = np.searchsorted(self._letters, codes)
         rows[self._letters.take(rows, mode="clip") != codes] = len(self._letters)

@@ -102,7 +102,8 @@ def _companions(records: DataFrame) -> DataFrame:
             return companions
         neighbours = settled.withColumnRenamed("record_id", "neighbour")
         reached = lookup(links, neighbours, ["neighbour"], "inner", row_id=["record_id"])
-        settled = checkpoint(reached.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
+        least_id = F.min("capture_id").alias("capture_id")
+        settled = checkpoint(reached.groupBy("record_id").agg(least_id))
         if not settled.count():
             return companions
         companions = companions.union(settled)
@@ -169,4 +170,5 @@ def with_original(captures: DataFrame, *fields: Column | str) -> DataFrame:
         F.col("capture_id").alias("refers_to_id"), F.struct(*fields).alias("original")
     )
     referring = captures.withColumn("refers_to_id", F.col("response.headers")["warc-refers-to"])
-    return lookup(referring, originals, ["refers_to_id"], row_id=["capture_id"]).drop("refers_to_id")
+    resolved = lookup(referring, originals, ["refers_to_id"], row_id=["capture_id"])
+    return resolved.drop("refers_to_id")

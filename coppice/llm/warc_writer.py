@@ -34,9 +34,10 @@ def _record_id(role: str, page_id: int | None, url: str | None, digest: str) ->
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, json.dumps([role, page_id, url, digest])).urn}>"
 
 
-def _transaction(page: dict, date: str) -> Iterator[tuple[dict[str, str], bytes]]:
+def _transaction(
+    page_id: int | None, url: str | None, payload: bytes, original: dict | None, date: str
+) -> Iterator[tuple[dict[str, str], bytes]]:
     """The headers and block of each of a page's three records."""
-    page_id, url, payload, original = page["page_id"], page["url"], page["payload"], page["original"]
     digest, target = payload_digest(payload), _target(url)
 
     def headers(role: str, content_type: str) -> dict[str, str]:
@@ -120,7 +121,7 @@ def write_pages(
         unfinished = f"{root}/.{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
             for page in chain([first], rows):
-                for headers, block in _transaction(page, date):
+                for headers, block in _transaction(**page, date=date):
                     file.write(compressed_record(headers, block, compression_level))
         name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
         system.move(unfinished, f"{root}/{name}")

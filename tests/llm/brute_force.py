@@ -106,8 +106,8 @@ def contamination(docs: list[tuple], items: list[tuple]) -> dict[tuple, float]:
     n_items = Counter(shingle for own in shingles.values() for shingle in own)
 
     def similarity(item: set, window: set) -> float:
-        weight = sum(1 / n_items[shingle] for shingle in item)
-        return sum(1 / n_items[shingle] for shingle in item & window) / (weight + len(window - item))
+        either = sum(1 / n_items[shingle] for shingle in item) + len(window - item)
+        return sum(1 / n_items[shingle] for shingle in item & window) / either
 
     found = {}
     for doc_id, text in docs:

@@ -33,7 +33,8 @@ PLANTED = {
 def planted_dir(tmp_path_factory) -> str:
     docs, labels = labelled_docs()
     docs += [*awkward_docs(), *PLANTED.items()]
-    return write_corpus(tmp_path_factory.mktemp("planted"), docs, labels=labels, benchmark=[(1, ITEM)])
+    folder = tmp_path_factory.mktemp("planted")
+    return write_corpus(folder, docs, labels=labels, benchmark=[(1, ITEM)])
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, planted_dir, tmp_path):

@@ -76,12 +76,13 @@ def test_the_index_names_just_the_documents_with_a_querys_trigrams(spark):
 def test_only_the_documents_in_a_stored_index_are_searched_by_indexed_rules(spark):
     docs = table(spark, [(doc_id, f"{ACCESS_KEY} {HEX_KEY}") for doc_id in (1, 2)])
     found = find_secrets(docs, index=trigrams.trigram_index(docs.where("doc_id = 1")))
-    assert dict(found.select("doc_id", "spans.kind").collect()) == {1: ["access", "hex"], 2: ["hex"]}
+    kinds = dict(found.select("doc_id", "spans.kind").collect())
+    assert kinds == {1: ["access", "hex"], 2: ["hex"]}
 
 
 def test_random_mixtures_have_the_spans_that_pythons_patterns_find(spark):
-    pieces = ["token", "PassWord", "api_key", "=", ": ", " ", '"', "abc", "\U0001f337", "\n", "AKIA"]
-    pieces += [ACCESS_KEY, HEX_KEY[:23], "to\N{KELVIN SIGN}en", "secret=x"]
+    pieces = ["token", "PassWord", "api_key", "=", ": ", " ", '"', "abc", "\U0001f337", "\n"]
+    pieces += ["AKIA", ACCESS_KEY, HEX_KEY[:23], "to\N{KELVIN SIGN}en", "secret=x"]
     chance = random.Random(0)
     docs = [(at % 150, "".join(chance.choices(pieces, k=at % 40))) for at in range(400)]
     docs.append((None, f"\U0001f337 token={HEX_KEY} " * 3_000))
@@ -99,7 +100,8 @@ def test_published_formats_are_found_whole(spark):
 
 def test_spans_with_the_same_start_follow_the_order_of_their_rules(spark):
     rules = [SecretRule("z", r"\d{4}"), SecretRule("a", r"\d{3}")]
-    assert find_secrets(table(spark, [(1, "1234")]), rules).first().spans == [("z", 0, 4), ("a", 0, 3)]
+    found = find_secrets(table(spark, [(1, "1234")]), rules)
+    assert found.first().spans == [("z", 0, 4), ("a", 0, 3)]
 
 
 def test_redaction_replaces_each_stretch_of_spans_and_touches_nothing_else(spark):

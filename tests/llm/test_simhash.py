@@ -47,7 +47,8 @@ def test_crowded_buckets_are_cut_until_small_and_keep_every_close_pair(spark):
     buckets = [row[1] for row in rows.groupBy("bucket").agg(F.collect_set("fingerprint")).collect()]
     assert len(prints) > 100 and max(map(len, buckets)) <= 40
     together = {pair for bucket in buckets for pair in combinations(sorted(bucket), 2)}
-    assert {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 4} <= together
+    close = {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 4}
+    assert close <= together
 
 
 def test_a_crowd_of_near_copies_is_grouped_as_by_comparing_all_pairs(spark):

@@ -82,7 +82,8 @@ def test_awkward_rows_are_each_scored_and_only_toxic_ones_dropped(spark, model):
 def test_the_training_sample_keeps_to_both_bounds_with_whole_texts(spark):
     docs, labels = labelled_docs()
     given = table(spark, docs * 2), table(spark, labels, LABELS)
-    by_rows, by_bytes = (toxicity._training_sample(*given, *bound) for bound in [(9, 10**6), (99, 4_000)])
+    by_rows = toxicity._training_sample(*given, max_rows=9, max_bytes=10**6)
+    by_bytes = toxicity._training_sample(*given, max_rows=99, max_bytes=4_000)
     assert Counter(by_rows["toxic"].to_pylist()) == {0: 9, 1: 9}
     assert 4_000 < sum(len(text.encode()) for text in by_bytes["text"].to_pylist()) <= 8_000
     assert set(by_bytes["text"].to_pylist()) <= {text for _, text in docs}

@@ -38,7 +38,7 @@ def test_hundreds_of_globs_across_many_words_match_as_their_patterns_do(monkeypa
 
 def test_the_longest_rule_wins_and_of_equals_a_blocking_one(spark):
     rules = [UrlRule("allow", "a.tes?/"), UrlRule("block", "A.TEST/"), UrlRule("allow", "*/*.html")]
-    pages = [(1, "http://a.test/"), (1, "http://a.test/"), (None, "x://b.A.test/c/d.html"), (3, None)]
+    pages = [(1, "http://a.test/")] * 2 + [(None, "x://b.A.test/c/d.html"), (3, None)]
     judged = judge_urls(with_clashing_columns(table(spark, pages, URLS)), rules, default="block")
     assert rows_of(judged) == Counter(
         {
