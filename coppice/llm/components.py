@@ -50,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the links of a popular root are never brought together.
     """
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
+        by_node = links.repartition("node").sortWithinPartitions("node", "root")
         links = checkpoint(by_node.mapInArrow(_contract, LINK_SCHEMA))
         if _are_stars(links):
             return links

@@ -149,9 +149,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
         raise ValueError(f"Shingles need a word at least, and the distance is 0 to {BITS - 1}.")
     prints = checkpoint(_fingerprints(docs, shingle_words))
     buckets = _bounded_buckets(prints, max_distance, bucket_rows)
+    # In a total order, so that a task that is run again emits the very same forest.
     links = (
         buckets.repartition("bucket")
-        .sortWithinPartitions("bucket")
+        .sortWithinPartitions("bucket", "fingerprint")
         .mapInArrow(partial(_link_buckets, max_distance=max_distance), LINK_SCHEMA)
     )
     roots = connected_components(links).toDF("fingerprint", "root")
