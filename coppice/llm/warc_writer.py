@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from coppice.llm.tables import pick
 from coppice.llm.warc_format import compressed_record, payload_digest
-from coppice.operators.joins import broadcast_if_small, lookup
-from coppice.runtime import checkpoint_counted
+from coppice.operators.joins import lookup
+from coppice.runtime import checkpoint
 from coppice.sources import files
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "page-id"
 
+# A short list of originals, at this size each besides the URL, spares the payloads a shuffle.
+ORIGINAL_BYTES = 128
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def _target(url: str | None) -> str:
     return quote(url, safe=punctuation) if url else "about:blank"
@@ -82,9 +86,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     first = F.min(F.struct(F.col("page_id").isNull(), page))["page"].alias("original")
     groups = keyed.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     shared = groups.agg(first, F.count("*").alias("n_pages")).where("n_pages > 1").drop("n_pages")
-    originals, n_originals = checkpoint_counted(shared)
-    if (small := broadcast_if_small(originals, n_originals)) is not originals:
-        return keyed.join(small, "content", "left").drop("content")
+    originals = checkpoint(shared)
+    row_bytes = ORIGINAL_BYTES + F.zeroifnull(F.octet_length("original.url"))
+    if originals.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES:
+        return keyed.join(F.broadcast(originals), "content", "left").drop("content")
     return lookup(keyed, originals, ["content"], row_id=["page_id", "url"]).drop("content")
 
 

@@ -67,7 +67,7 @@ def test_records_find_their_capture_whichever_way_they_point_and_wherever_they_l
 
 @pytest.mark.parametrize("max_broadcast", [0, 1_000])
 def test_pages_come_back_whole_through_their_revisits(spark, tmp_path, monkeypatch, max_broadcast):
-    monkeypatch.setattr("coppice.operators.joins.MAX_BROADCAST_KEYS", max_broadcast)
+    monkeypatch.setattr("coppice.llm.warc_writer.MAX_BROADCAST_BYTES", max_broadcast)
     large, folder = "<p>é</p>\r\n\r\n" * 9, str(tmp_path / "out")
     pages = [
         (None, "http://a.test/", large),
