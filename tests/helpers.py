@@ -6,7 +6,7 @@ import importlib.util
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -31,9 +31,9 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def duck(data_dir: str, sql: str) -> list[dict]:
+def duck(data_dir: str, sql: str, tables: Iterable[str] = tuple(SCHEMAS)) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = table_path(data_dir, name)
             if Path(path).exists():
                 connection.sql(f"CREATE VIEW {name} AS FROM '{path}'")
