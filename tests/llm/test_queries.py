@@ -1,4 +1,4 @@
-"""Every report against brute force: on the sample tables, on awkward rows and on no rows."""
+"""Every report against brute force and SQL: on the sample tables, on awkward rows and on no rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from coppice.llm import queries
+from coppice.llm.tables import COLUMNS
 from coppice.sources.catalog import table_path
+from tests.helpers import assert_same_rows, duck, statement_of
 from tests.llm import brute_force
 from tests.llm.corpus import awkward_docs, prose, write_corpus
 
@@ -57,9 +59,12 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_equals_brute_force(results, folders, name, tables):
+def test_a_report_equals_brute_force_and_its_sql(results, folders, name, tables):
     source, columns = ("pages", None) if name in PAGE_REPORTS else ("documents", ["doc_id", "text"])
     rows = pq.read_table(table_path(folders[tables], source), columns=columns).to_pylist()
     expected = getattr(brute_force, name)([tuple(row.values()) for row in rows])
     width = len(expected[0]) if expected else 0
-    assert Counter(row[:width] for row in results[name, tables].result()) == Counter(expected)
+    found = results[name, tables].result()
+    assert Counter(row[:width] for row in found) == Counter(expected)
+    if sql := statement_of(getattr(queries, name)):
+        assert_same_rows([row.asDict() for row in found], duck(folders[tables], sql, COLUMNS))
