@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from coppice.functions.values import any_of, is_drawn
-from coppice.runtime import checkpoint_counted
+from coppice.runtime import local_frame
 
 ROWS_PER_SALT = 1_000
 PROBE_SHARE = 0.01
+MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_KEY_RANGES = 16
 BANDS_PER_DOUBLING = 16
@@ -29,11 +30,19 @@ def broadcast_if_small(keys: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(keys) if n_rows <= MAX_BROADCAST_KEYS else keys
 
 
-def _hot_keys(rows: DataFrame, key: Column, row_hash: Column) -> DataFrame:
-    """Every heavy key with the number of salts it needs, estimated from a draw of the rows."""
-    drawn = rows.where(is_drawn(row_hash, PROBE_SHARE))
-    salts = F.ceil(F.count("*") / (ROWS_PER_SALT * PROBE_SHARE)).alias(_SALTS)
-    return drawn.groupBy(key.alias(_KEY)).agg(salts).where(F.col(_SALTS) > 1)
+def _hot_keys(rows: DataFrame, key: Column, row_hash: Column) -> list[dict]:
+    """Every heavy key with the number of salts it needs, estimated from a draw of the rows.
+
+    If there are too many to broadcast, each salt takes more rows, so the lightest need just one.
+    """
+    counts = rows.where(is_drawn(row_hash, PROBE_SHARE)).groupBy(key.alias(_KEY)).count()
+    drawn_per_salt = ROWS_PER_SALT * PROBE_SHARE
+    while True:
+        salts = counts.select(_KEY, F.ceil(F.col("count") / drawn_per_salt).alias(_SALTS))
+        hot = salts.where(F.col(_SALTS) > 1).take(MAX_HOT_KEYS + 1)
+        if len(hot) <= MAX_HOT_KEYS:
+            return [row.asDict() for row in hot]
+        drawn_per_salt = counts.agg(F.sum("count")).first()[0] / MAX_HOT_KEYS
 
 
 def lookup(
@@ -45,22 +54,19 @@ def lookup(
     row_id: Sequence[str],
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table of any size that has one row per key.
+    """Join ``rows`` to a table of any size that has one row per key, or a few.
 
     The rows of every hot key are salted by ``row_id`` over as many tasks as they need, and only
-    that key's table row is copied to them. ``how`` is inner, left, left_semi or left_anti.
+    that key's table rows are copied to them. ``how`` is inner, left, left_semi or left_anti.
 
     Hot keys are looked for in ``rows``, or in ``probe`` if they are costly to compute: a plain scan
     with the same key and id columns. That decides how work is spread, never what is returned.
     """
     key, row_hash = F.xxhash64(*on), F.xxhash64(*row_id)
-    hot, n_hot = checkpoint_counted(_hot_keys(rows if probe is None else probe, key, row_hash))
-    if not n_hot:
+    found = _hot_keys(rows if probe is None else probe, key, row_hash)
+    if not found:
         return rows.join(table, list(on), how)
-    if n_hot > MAX_BROADCAST_KEYS:
-        # Fewer keys than that can each need more than an even share of all salts.
-        even_share = hot.agg(F.sum(_SALTS)).first()[0] / MAX_BROADCAST_KEYS
-        hot = hot.withColumn(_SALTS, F.ceil(F.col(_SALTS) / even_share)).where(F.col(_SALTS) > 1)
+    hot = local_frame(rows.sparkSession, found, f"{_KEY} bigint, {_SALTS} bigint")
 
     def with_salts(side: DataFrame, key_hash: Column) -> DataFrame:
         known = side.withColumn(_KEY, key_hash).join(F.broadcast(hot), _KEY, "left")
