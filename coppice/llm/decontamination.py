@@ -209,14 +209,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) ->
         .withColumn("similarity", _similarity(F.col("by_weight"), F.col("shingles")))
     )
     match = F.struct("start_word", F.size("passage").alias("n_words"), "distance", "similarity")
-    best = F.max_by(match, F.struct("similarity", -F.col("start_word"))).alias("best")
-    return (
-        scored.groupBy("key", "item")
-        .agg(best)
-        .where(F.col("best.similarity") >= settings.min_similarity)
-        .join(items, "item")
-        .select("key", "item_id", "best.*")
-    )
+    best = F.min_by(match, F.struct(-F.col("similarity"), "start_word", "distance")).alias("best")
+    verified = scored.groupBy("key", "item").agg(best)
+    verified = verified.where(F.col("best.similarity") >= settings.min_similarity)
+    named = lookup(verified, items, ["item"], "inner", row_id=["key"], probe=candidates)
+    return named.select("key", "item_id", "best.*")
 
 
 def find_contamination(

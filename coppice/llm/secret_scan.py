@@ -6,6 +6,7 @@ certain for, such as a run of hexadecimal digits, runs on all of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ from coppice.runtime import checkpoint_counted
 
 SCAN_BLOCK = 256
 
+# So many rules' bitmaps count as one short row when their size is checked for a broadcast.
+BITMAPS_PER_ROW = 8
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -54,7 +58,7 @@ FORMAT_RULES = (
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
     SecretRule("stripe", r"[rs]k_live_[A-Za-z0-9]{24,}"),
-    SecretRule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule(
         "private_key",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----",
@@ -126,8 +130,8 @@ def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame |
         if index is None:
             wanted = set().union(*map(trigrams.trigrams_of, indexed.values()))
             index = trigrams.trigram_index(docs, sorted(wanted))
-        found = trigrams.search(index, list(indexed.values()))
-        blocks = broadcast_if_small(*checkpoint_counted(found))
+        found, n_blocks = checkpoint_counted(trigrams.search(index, list(indexed.values())))
+        blocks = broadcast_if_small(found, n_blocks * math.ceil(len(indexed) / BITMAPS_PER_ROW))
         docs = docs.withColumn("block", trigrams.posting_block()).join(blocks, "block", "left")
         for at, rule in enumerate(indexed):
             bitmap = F.zeroifnull(F.col("candidates")[at])

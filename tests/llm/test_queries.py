@@ -1,4 +1,4 @@
-"""Every report against brute force and SQL: on the sample tables, on awkward rows and on no rows."""
+"""Every report against brute force and SQL, on the sample tables, on awkward rows and on none."""
 
 from __future__ import annotations
 
