@@ -8,13 +8,15 @@ is judged as an empty one, texts of any length count whole, and no rows give no
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm import bpe, decontamination, queries, secret_scan, simhash, toxicity
 from coppice.llm.tables import COLUMNS, load, pick
 from coppice.llm.tokenizer_files import tokenizer_path
-from coppice.runtime import scratch_folder
+from coppice.runtime import build_session, scratch_folder
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -75,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
         stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}", compression="zstd")
         docs = spark.read.parquet(f"{work_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder, which gets one table per stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
