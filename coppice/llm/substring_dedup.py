@@ -18,7 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -35,8 +35,14 @@ COVERS = {
     31: (0, 1, 3, 8, 12, 18),
 }
 
+# Anchors that collide only cost a needless extension. Windows decide, by 64 bits and a check.
+ANCHOR_BITS = 48
+WINDOW_CHECK_BITS = 32
+
 TEXT_BYTES_PER_BUCKET = 16 << 20
 TEXT_BYTES_PER_PACK = 8 << 20
+PACKS = "bucket int, settled boolean, records binary"
+ID_MIXER = 0x61C8864680B583EB
 
 # Given each record's document and the first and last document with its hash, marks records.
 Verdict = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -77,23 +83,24 @@ class _Windows:
         self.period = max(period for period in COVERS if 2 * period - 1 <= self.n_words)
         self.in_cover = np.isin(np.arange(self.period), COVERS[self.period])
         self.anchor = _coefficients(self.n_words - self.period + 1, seed=0)
-        self.halves = [_coefficients(self.n_words, seed) for seed in (1, 2)]
+        self.window, self.check = (_coefficients(self.n_words, seed) for seed in (1, 2))
 
     def _anchors(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = np.arange(len(words) - len(self.anchor) + 1)
         starts = starts[self.in_cover[starts % self.period]]
-        return starts, _run_hashes(words, self.anchor, starts)
+        return starts, _run_hashes(words, self.anchor, starts) & (2**ANCHOR_BITS - 1)
 
     def anchor_hashes(self, text: bytes) -> np.ndarray:
         return self._anchors(_word_hashes(text))[1][:, None]
 
     def around(self, text: bytes, shared_anchors: np.ndarray) -> np.ndarray:
-        """The 128-bit hashes, as two columns, of all windows that hold one of the anchors."""
+        """The hash and the check, as two columns, of all windows that hold one of the anchors."""
         words = _word_hashes(text)
         anchor_starts, anchors = self._anchors(words)
         earliest = anchor_starts[np.isin(anchors, shared_anchors)] - self.period + 1
         starts = _covered(earliest, self.period, max(len(words) - self.n_words + 1, 0))
-        return np.column_stack([_run_hashes(words, half, starts) for half in self.halves])
+        checks = _run_hashes(words, self.check, starts) & (2**WINDOW_CHECK_BITS - 1)
+        return np.column_stack([_run_hashes(words, self.window, starts), checks])
 
     def cut(self, text: bytes, repeats: np.ndarray) -> tuple[bytes, int, int]:
         """The text without the given windows, its number of words, and how many were removed."""
@@ -102,7 +109,7 @@ class _Windows:
         word_starts = np.flatnonzero(np.diff(in_word, prepend=False))[::2]
         if not len(repeats) or len(word_starts) < self.n_words:
             return text, len(word_starts), 0
-        is_repeat = np.isin(_run_hashes(_word_hashes(text), self.halves[0]), repeats)
+        is_repeat = np.isin(_run_hashes(_word_hashes(text), self.window), repeats)
         removed = _covered(np.flatnonzero(is_repeat), self.n_words, len(word_starts))
         widths = np.diff(word_starts, prepend=0, append=len(text))
         kept = content[np.repeat(np.append(True, ~removed), widths)]
@@ -135,20 +142,29 @@ def _judge(records: np.ndarray, verdict: Verdict) -> tuple[np.ndarray, np.ndarra
     return records, verdict(doc_ids, doc_ids[first], doc_ids[last]), (at == first) | (at == last)
 
 
-def _packs(records: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
-    """One row per bucket with its records side by side, which shuffles far smaller than rows."""
+def _packed(records: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
+    """One row per bucket with its records, which shuffles far smaller than a row for each.
+
+    The bytes are ordered by their place in a record, so the unused ones compress to nothing.
+    """
     order = np.argsort(buckets, kind="stable")
     present, starts = np.unique(buckets[order], return_index=True)
-    packed = [part.tobytes() for part in np.split(records[order], starts)[1:]]
+    parts = np.split(np.ascontiguousarray(records[order]).view(np.uint8), starts)[1:]
     return pa.record_batch(
         {
             "bucket": pa.array(present, pa.int32()),
             "settled": np.full(len(present), settled),
-            "records": pa.array(packed, pa.binary()),
+            "records": pa.array([part.T.tobytes() for part in parts], pa.binary()),
         }
     )
 
 
+def _unpacked(packs: pa.Table, n_longs: int) -> np.ndarray:
+    parts = (np.frombuffer(pack, np.uint8) for pack in [b"", *packs["records"].to_pylist()])
+    by_place = np.hstack([part.reshape(8 * n_longs, -1) for part in parts])
+    return np.ascontiguousarray(by_place.T).view(np.int64)
+
+
 def _shared_hashes(
     docs: DataFrame, hashes_of: Callable, width: int, verdict: Verdict, n_buckets: int
 ) -> DataFrame:
@@ -167,27 +183,28 @@ def _shared_hashes(
             records = np.column_stack([doc_ids, np.concatenate(hashes)])
             records, marked, is_outer = _judge(records, verdict)
             outer, inner = records[is_outer], records[marked & ~is_outer]
-            yield _packs(outer, outer[:, 1] % n_buckets, settled=False)
-            yield _packs(inner, (inner[:, 0] + inner[:, 1]) % n_buckets, settled=True)
+            yield _packed(outer, outer[:, 1] % n_buckets, settled=False)
+            yield _packed(inner, (inner[:, 0] + inner[:, 1]) % n_buckets, settled=True)
 
-    def unpack(packs: pa.Table) -> np.ndarray:
-        joined = b"".join(packs["records"].to_pylist())
-        return np.frombuffer(joined, np.int64).reshape(-1, 1 + width)
-
-    def gather(packs: pa.Table) -> pa.Table:
+    def compare(packs: pa.Table) -> pa.Table:
         settled = packs["settled"].to_numpy()
-        records, marked, _ = _judge(unpack(packs.filter(~settled)), verdict)
-        found = np.concatenate([records[marked], unpack(packs.filter(settled))])
-        by_document = pa.table({"key": found[:, 0], "hashes": found[:, 1]}).group_by("key", False)
-        return by_document.aggregate([("hashes", "list")]).rename_columns(["key", "hashes"])
-
-    found = (
-        docs.mapInArrow(scatter, "bucket int, settled boolean, records binary")
-        .repartitionById(n_buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(gather, "key bigint, hashes array<bigint>")
-    )
-    return found.groupBy("key").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+        records, marked, _ = _judge(_unpacked(packs.filter(~settled), 1 + width), verdict)
+        found = np.vstack([records[marked], _unpacked(packs.filter(settled), 1 + width)])[:, :2]
+        by_document = (found[:, 0] * ID_MIXER >> 32) % n_buckets
+        return pa.table(_packed(found, by_document, settled=True))
+
+    def list_by_document(packs: pa.Table) -> pa.Table:
+        found = pa.table(list(_unpacked(packs, 2).T), ["key", "hashes"])
+        lists = found.group_by("key", use_threads=False).aggregate([("hashes", "list")])
+        return lists.rename_columns(found.column_names)
+
+    def by_bucket(packs: DataFrame) -> GroupedData:
+        return packs.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+    # Where a record goes depends on its batch, so a task that is run again must form the same.
+    in_order = docs.sortWithinPartitions("key", "text")
+    found = by_bucket(in_order.mapInArrow(scatter, PACKS)).applyInArrow(compare, PACKS)
+    return by_bucket(found).applyInArrow(list_by_document, "key bigint, hashes array<bigint>")
 
 
 def _in_two_documents(doc_id: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -203,7 +220,7 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 13) -> Data
 
     Words lie between ASCII white space and compare exactly. A word goes, with the white space after
     it, if it lies in ``window_words`` consecutive words that a document with a smaller id has too.
-    Windows are judged on the input, and compared by a 128-bit hash.
+    Windows are judged on the input, and compared by a 96-bit hash.
 
     A null text is an empty one, and texts of any length count whole. Rows with the same id take
     nothing from each other, and each keeps its row. A row with a null id neither loses words nor
