@@ -20,6 +20,7 @@ from coppice.operators.joins import broadcast_if_small
 from coppice.runtime import checkpoint_counted
 
 SCAN_BLOCK = 256
+PAGE_CHARS = 256
 
 # So many rules' bitmaps count as one short row when their size is checked for a broadcast.
 BITMAPS_PER_ROW = 8
@@ -165,19 +166,21 @@ def _redacted(placeholder: str) -> Column:
     """``text`` with every stretch that its non-empty ``spans`` cover replaced."""
     ends = F.col("spans.end")
 
-    def rewrite(characters: Column) -> Column:
+    def rewrite(pages: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = F.floor(start / PAGE_CHARS), F.floor(end / PAGE_CHARS)
+            nearby = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return F.substr(nearby, start % PAGE_CHARS + 1, end - start)
 
         def up_to(span: Column, covered: Column) -> Column:
             piece = F.concat(between(covered, span["start"]), F.lit(placeholder))
             return F.when(span["start"] >= covered, piece)
 
         pieces = F.zip_with("spans", _running(ends, lambda a, b: F.greatest(a, b)), up_to)
-        return F.concat(F.array_join(pieces, ""), between(F.array_max(ends), F.size(characters)))
+        return F.concat(F.array_join(pieces, ""), between(F.array_max(ends), F.length("text")))
 
-    # A list of characters can be cut anywhere at once, while a string is walked from its start.
-    return bind(F.split("text", ""), rewrite)
+    # A substring is found by walking from the string's start, so a long text is cut up first.
+    return bind(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0), rewrite)
 
 
 def redact_secrets(

@@ -40,6 +40,9 @@ def folders(sample_dir, tmp_path_factory) -> dict[str, str]:
     return {
         "sample": sample_dir,
         "awkward": write_corpus(tmp_path_factory.mktemp("awkward"), awkward_docs(), pages=pages),
+        "blank": write_corpus(
+            tmp_path_factory.mktemp("blank"), [(1, None), (None, "")], pages=[(1, None, None)]
+        ),
         "empty": write_corpus(tmp_path_factory.mktemp("empty"), []),
     }
 
@@ -57,7 +60,7 @@ def results(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "blank", "empty"])
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_equals_brute_force_and_its_sql(results, folders, name, tables):
     source, columns = ("pages", None) if name in PAGE_REPORTS else ("documents", ["doc_id", "text"])
