@@ -19,6 +19,9 @@ from coppice.llm.texts import WordMemo, slice_bounds, sums_between
 NGRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BYTES_AT_ONCE = 1 << 19
 
+# A softmax over two classes depends only on this combination of their logits, the margin.
+CONTRAST = np.array([-1.0, 1.0])
+
 
 @dataclass(frozen=True)
 class BagSettings:
@@ -67,9 +70,8 @@ def _known_ngrams(words: pa.Array, vocabulary: pa.Array, lengths: range) -> np.n
     return np.hstack(found)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+def _second_of_softmax(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
 
 
 @dataclass(frozen=True)
@@ -81,9 +83,8 @@ class _Sparse:
     values: np.ndarray | float
     shape: tuple[int, int]
 
-    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        products = (self.values * column.take(self.columns) for column in dense.T.copy())
-        return np.column_stack([np.bincount(self.rows, own, self.shape[0]) for own in products])
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector.take(self.columns), self.shape[0])
 
     def transposed(self) -> _Sparse:
         return _Sparse(self.columns, self.rows, self.values, self.shape[::-1])
@@ -106,17 +107,17 @@ class SubwordBag:
     def _word_margins(self, words: pa.Array) -> pa.Array:
         """Each word's vector, projected on the difference between the two classes' weights."""
         owner, rows = _known_ngrams(words, self.vocabulary, self.settings.ngram_lengths)
-        margins = self.vectors @ (self.weights[:, 1] - self.weights[:, 0])
+        margins = self.vectors @ self.weights @ CONTRAST
         return pa.array(np.bincount(owner, margins[rows], len(words)), pa.float64())
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each whole text."""
-        margins = np.zeros((len(texts), 2))
+        margins = np.zeros(len(texts))
         for part in slice_bounds(texts):
             words, bounds = _split(texts[part])
             sums = sums_between(self._memo.results(words, self._word_margins).to_numpy(), bounds)
-            margins[part, 1] = sums / (np.diff(bounds) + self.settings.blank_words)
-        return _softmax(margins + self.bias)[:, 1]
+            margins[part] = sums / (np.diff(bounds) + self.settings.blank_words)
+        return _second_of_softmax(margins + self.bias @ CONTRAST)
 
 
 def _word_shares(texts: pa.Array, blank_words: int) -> tuple[pa.Array, _Sparse]:
@@ -128,13 +129,12 @@ def _word_shares(texts: pa.Array, blank_words: int) -> tuple[pa.Array, _Sparse]:
         owner = np.repeat(np.arange(len(lengths)), lengths)
         pairs, counts = np.unique(owner << 32 | coded.indices.to_numpy(), return_counts=True)
         owner, word = pairs >> 32, (pairs & 0xFFFFFFFF) + sum(map(len, dictionaries))
-        shares = (counts / (lengths[owner] + blank_words)).astype(np.float32)
-        entries.append(((owner + part.start).astype(np.int32), word.astype(np.int32), shares))
+        entries.append((owner + part.start, word, counts / (lengths[owner] + blank_words)))
         dictionaries.append(coded.dictionary)
     merged = pa.concat_arrays(dictionaries).dictionary_encode()
     owner, word, shares = map(np.concatenate, zip(*entries))
-    shape = len(texts), len(merged.dictionary)
-    return merged.dictionary, _Sparse(owner, merged.indices.to_numpy()[word], shares, shape)
+    word = merged.indices.to_numpy().astype(np.intp)[word]
+    return merged.dictionary, _Sparse(owner, word, shares, (len(texts), len(merged.dictionary)))
 
 
 def _telling_ngrams(
@@ -187,10 +187,11 @@ def train(
     rates = [evidence[:, None] / evidence.max(initial=1.0), 0.1, 1.0]
     moments = [np.zeros((2, *values.shape)) for values in parameters]
     for step in range(1, settings.steps + 1):
-        # Averaging is linear, so the vectors can be projected on the two classes before it.
-        errors = _softmax(shares @ (subwords @ (vectors @ weights)) + bias) - np.eye(2)[labels]
-        by_ngram = subwords.transposed() @ (shares.transposed() @ errors)
-        gradients = [by_ngram @ weights.T, vectors.T @ by_ngram, errors.sum(axis=0)]
+        # Averaging is linear, so the vectors can be projected on the classes' contrast before it.
+        margins = shares @ (subwords @ (vectors @ weights @ CONTRAST)) + bias @ CONTRAST
+        errors = _second_of_softmax(margins) - labels
+        by_ngram = np.outer(subwords.transposed() @ (shares.transposed() @ errors), CONTRAST)
+        gradients = [by_ngram @ weights.T, vectors.T @ by_ngram, errors.sum() * CONTRAST]
         for values, rate, (mean, square), gradient in zip(parameters, rates, moments, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.llm.subword_bag import BagSettings, SubwordBag, train
 from coppice.llm.tables import keeping_columns, pick, row_key, texts_of
-from coppice.operators.ordered import first_rows
+from coppice.runtime import checkpoint
 
 N_FOLDS = 5
 THRESHOLD = 0.5
@@ -20,26 +23,29 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % N_FOLDS == 0
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+) -> DataFrame:
     """Distinct labelled texts, drawn by hash. Only keys and lengths are shuffled to draw them."""
     known = pick(labels, doc_id="bigint", toxic="int").where(F.col("toxic").isin(0, 1))
     keyed = texts_of(docs).withColumn("key", row_key())
     sized = keyed.select("key.*", F.octet_length("text").alias("n_bytes"))
-    distinct = (
-        sized.join(known, "doc_id")
+    distinct = checkpoint(
+        sized.where(F.col("n_bytes") <= max_bytes)
+        .join(known, "doc_id")
         .groupBy("text_hash", "n_bytes")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .where(F.col("n_bytes") <= max_bytes)
     )
-    so_far = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy("row_no"))
+    by_hash = distinct.orderBy("text_hash", "n_bytes")
+    clean, toxic = (by_hash.where(F.col("toxic") == label).limit(max_rows) for label in (0, 1))
+    so_far = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy("text_hash", "n_bytes"))
     drawn = (
-        first_rows(distinct, ["toxic"], ["text_hash", "n_bytes"], max_rows)
+        clean.union(toxic)
         .withColumn("so_far", so_far)
         .where(F.col("so_far") <= max_bytes)
         .select(F.struct("doc_id", "text_hash").alias("key"), "toxic")
     )
-    sample = keyed.join(F.broadcast(drawn), "key").select("key.text_hash", "text", "toxic")
-    return sample.distinct().toArrow().sort_by("text_hash")
+    return keyed.join(F.broadcast(drawn), "key").select("text", "toxic").distinct()
 
 
 def fit_toxicity(
@@ -52,16 +58,24 @@ def fit_toxicity(
 ) -> SubwordBag:
     """Train on the texts that ``labels``, with ``doc_id`` and ``toxic``, marks as 0 or 1.
 
-    The model is fitted in one process, on a sample of whole texts: of each class at most
+    The model is fitted by one task, on a sample of whole texts: of each class at most
     ``rows_per_class``, with at most ``bytes_per_class`` in all. Only the text is an input.
 
     Null labels, null ids and labels without a document are skipped, and a null text is an empty
     one. Copies of a text count once, as toxic if any is. Without examples of both classes, every
     text gets the same score, which is below one half unless all examples are toxic.
     """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if examples := list(batches):
+            texts, classes = pa.concat_batches(examples).sort_by("text").columns
+            model = train(texts, classes.to_numpy(), settings)
+            yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
+
     sample = _training_sample(docs, labels, rows_per_class, bytes_per_class)
-    classes = sample["toxic"].to_numpy().astype(np.int8)
-    return train(sample["text"].combine_chunks(), classes, settings)
+    if fitted := sample.repartition(1).mapInArrow(fit, "model binary").collect():
+        return cloudpickle.loads(fitted[0].model)
+    return train(pa.array([], pa.string()), np.empty(0, int), settings)
 
 
 def _score(spark: SparkSession, model: SubwordBag) -> Column:

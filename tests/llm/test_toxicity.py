@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from coppice.llm import queries, toxicity
+from coppice.llm.subword_bag import train
 from coppice.llm.tables import load
 from coppice.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import (
@@ -82,8 +83,8 @@ def test_awkward_rows_are_each_scored_and_only_toxic_ones_dropped(spark, model):
 def test_the_training_sample_keeps_to_both_bounds_with_whole_texts(spark):
     docs, labels = labelled_docs()
     given = table(spark, docs * 2), table(spark, labels, LABELS)
-    by_rows = toxicity._training_sample(*given, max_rows=9, max_bytes=10**6)
-    by_bytes = toxicity._training_sample(*given, max_rows=99, max_bytes=4_000)
+    by_rows = toxicity._training_sample(*given, max_rows=9, max_bytes=10**6).toArrow()
+    by_bytes = toxicity._training_sample(*given, max_rows=99, max_bytes=4_000).toArrow()
     assert Counter(by_rows["toxic"].to_pylist()) == {0: 9, 1: 9}
     assert 4_000 < sum(len(text.encode()) for text in by_bytes["text"].to_pylist()) <= 8_000
     assert set(by_bytes["text"].to_pylist()) <= {text for _, text in docs}
@@ -94,3 +95,9 @@ def test_without_both_classes_every_text_gets_the_same_score(spark, labels, scor
     docs = table(spark, [(1, "some text"), (2, None)])
     scores = score_toxicity(docs, fit_toxicity(docs, table(spark, labels, LABELS))).collect()
     assert [row.score for row in scores] == pytest.approx([score, score])
+
+
+@pytest.mark.parametrize("texts", [["", " "], ["a", "!"]])
+def test_texts_with_hardly_any_subwords_can_be_trained_on(texts):
+    scores = train(pa.array(texts), np.array([0, 1])).probabilities(pa.array([*texts, "new"]))
+    assert ((scores >= 0) & (scores <= 1)).all()
