@@ -71,14 +71,14 @@ def require_splittable(rows: DataFrame, target_col: str, test_size: float) -> No
         raise ValueError("A side of the split would have fewer rows than there are classes.")
 
 
-def _locate_ranks(drawn: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per class, ``_targets``: the slot in which each of its ``ranks`` lies, and how far in."""
+def _locate_ranks(drawn: DataFrame) -> DataFrame:
+    """Per class, ``_targets``: the slot in which each of its ``_ranks`` lies, and how far in."""
     before = F.sum("count").over(Window.partitionBy("_class").orderBy("_slot")) - F.col("count")
     return (
-        drawn.groupBy("_class", "_slot")
+        drawn.groupBy("_class", "_ranks", "_slot")
         .count()
         .withColumn("before", before)
-        .join(classes.select("_class", F.explode("ranks").alias("rank")), "_class")
+        .withColumn("rank", F.explode("_ranks"))
         .withColumn("offset", F.col("rank") - F.col("before"))
         .where(F.col("offset").between(0, F.col("count") - 1))
         .groupBy("_class")
@@ -111,7 +111,7 @@ def _with_segment(
     ``plan`` is the ``class_sizes`` with a list ``ranks`` of where to cut, counted from 0.
     """
     classes = checkpoint(plan.select(F.struct(*by, "label").alias("_class"), "n_rows", "ranks"))
-    class_count, largest = classes.agg(F.count("*"), F.max("n_rows")).first()
+    class_count, largest = classes.coalesce(1).agg(F.count("*"), F.max("n_rows")).first()
     slot_bits = max(1, (largest or 0).bit_length() // 2)
 
     ids = [column(name) for name in id_cols]
@@ -129,7 +129,8 @@ def _with_segment(
             return drawn.join(F.broadcast(per_class), "_class", how)
         return lookup(drawn, per_class, ["_class"], how, row_id=["_draw"])
 
-    cuts = checkpoint(_draws_at_targets(drawn_with(_locate_ranks(drawn, classes), "inner")))
+    targets = _locate_ranks(drawn_with(classes.selectExpr("_class", "ranks AS _ranks"), "inner"))
+    cuts = checkpoint(_draws_at_targets(drawn_with(targets, "inner")))
     passed = F.array_size(F.filter("_cuts", lambda cut: cut <= F.col("_draw")))
     return drawn_with(cuts, "left").select(
         *map(column, rows.columns), F.zeroifnull(passed).alias("_segment")
