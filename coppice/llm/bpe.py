@@ -25,7 +25,7 @@ from coppice.llm.tables import pick, texts_of
 from coppice.llm.texts import WordMemo, slice_bounds, slices, space_segments
 from coppice.llm.tokenizer_files import BYTE_LEVEL, WORD_ENDS, read_tokenizer
 
-TRIE_BYTES = 1 << 19
+TRIE_BYTES = 1 << 18
 IDS = pa.list_(pa.int32())
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 
-REMEMBERED_PAIRS = 1 << 19
+REMEMBERED_PAIRS = 1 << 18
 NO_TOKEN = -1
 
 

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from coppice.llm.texts import WordMemo, slice_bounds, sums_between
 
 NGRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
-WORD_BYTES_AT_ONCE = 1 << 19
+WORD_BYTES_AT_ONCE = 1 << 18
+COUNTING_PASSES = 8
 
 # A softmax over two classes depends only on this combination of their logits, the margin.
 CONTRAST = np.array([-1.0, 1.0])
@@ -51,7 +52,8 @@ def _ngrams(words: pa.Array, lengths: range) -> Iterator[tuple[np.ndarray, np.nd
     for bounds in slice_bounds(words, WORD_BYTES_AT_ONCE):
         bare = pc.utf8_lower(pc.utf8_trim(words[bounds], punctuation))
         codes = np.frombuffer(f"<{'><'.join(bare.to_pylist())}>".encode("utf-32-le"), np.uint32)
-        owner = np.repeat(np.arange(bounds.start, bounds.stop), pc.utf8_length(bare).to_numpy() + 2)
+        positions = np.arange(bounds.start, bounds.stop, dtype=np.int32)
+        owner = np.repeat(positions, pc.utf8_length(bare).to_numpy() + 2)
         hashes = np.zeros(len(codes) + 1, np.uint64)
         for length in range(1, lengths[-1] + 1):
             hashes = (hashes[:-1] + codes[length - 1 :]) * NGRAM_BASE
@@ -62,7 +64,7 @@ def _ngrams(words: pa.Array, lengths: range) -> Iterator[tuple[np.ndarray, np.nd
 
 def _known_ngrams(words: pa.Array, vocabulary: pa.Array, lengths: range) -> np.ndarray:
     """Two rows: a word's position and the vocabulary position of one of its n-grams."""
-    found = [np.empty((2, 0), np.int64)]
+    found = [np.empty((2, 0), np.int32)]
     for owner, hashes in _ngrams(words, lengths):
         rows = pc.index_in(hashes, vocabulary).fill_null(-1).to_numpy()
         known = np.flatnonzero(rows >= 0)
@@ -129,14 +131,31 @@ def _word_shares(texts: pa.Array, blank_words: int) -> tuple[pa.Array, _Sparse]:
         owner = np.repeat(np.arange(len(lengths)), lengths)
         pairs, counts = np.unique(owner << 32 | coded.indices.to_numpy(), return_counts=True)
         owner, word = pairs >> 32, (pairs & 0xFFFFFFFF) + sum(map(len, dictionaries))
-        entries.append((owner + part.start, word, counts / (lengths[owner] + blank_words)))
+        shares = counts / (lengths[owner] + blank_words)
+        entries.append((np.int32(owner + part.start), np.int32(word), np.float32(shares)))
         dictionaries.append(coded.dictionary)
     merged = pa.concat_arrays(dictionaries).dictionary_encode()
     owner, word, shares = map(np.concatenate, zip(*entries))
-    word = merged.indices.to_numpy().astype(np.intp)[word]
+    word = merged.indices.to_numpy()[word]
     return merged.dictionary, _Sparse(owner, word, shares, (len(texts), len(merged.dictionary)))
 
 
+def _ngram_uses(
+    words: pa.Array, uses: np.ndarray, lengths: range
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The distinct n-grams, a share at a time, with the sums of their words' ``uses``."""
+    for length in lengths:
+        batches = list(_ngrams(words, range(length, length + 1)))
+        for share in range(COUNTING_PASSES):
+            chosen = ((batch, batch[1] % COUNTING_PASSES == share) for batch in batches)
+            parts = ([column[mask] for column in batch] for batch, mask in chosen)
+            owner, hashes = map(np.concatenate, zip(*parts))
+            coded = pa.array(hashes).dictionary_encode()
+            sums = [np.bincount(coded.indices, own[owner]) for own in uses]
+            yield coded.dictionary, np.stack(sums)
+        batches.clear()
+
+
 def _telling_ngrams(
     words: pa.Array, uses: np.ndarray, settings: BagSettings
 ) -> tuple[pa.Array, np.ndarray]:
@@ -146,12 +165,9 @@ def _telling_ngrams(
     """
     expected = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
     hashes, evidence = np.empty(0, np.uint64), np.empty(0)
-    for length in settings.ngram_lengths:
-        owner, found = map(np.concatenate, zip(*_ngrams(words, range(length, length + 1))))
-        coded = pa.array(found).dictionary_encode()
-        counts = np.stack([np.bincount(coded.indices, own[owner]) for own in uses])
+    for found, counts in _ngram_uses(words, uses, settings.ngram_lengths):
         ratios = np.maximum(counts, 1) / (counts.sum(axis=0) * expected)
-        hashes = np.append(hashes, coded.dictionary)
+        hashes = np.append(hashes, found)
         evidence = np.append(evidence, 2 * (counts * np.log(ratios)).sum(axis=0))
         best = np.argsort(-evidence, kind="stable")[: settings.max_ngrams]
         hashes, evidence = hashes[best], evidence[best]

@@ -10,20 +10,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 RUN_BYTES = 1 << 20
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 24 << 20
 
 _ASCII_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts into stretches of about ``max_bytes``; a longer text stays whole."""
+    """Cut texts into stretches of about ``max_bytes``; a longer text stays whole.
+
+    Arrow is told to give back what each stretch used, or a worker would keep it for its whole life.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         if start < stop:
             yield slice(start, stop)
+            pa.default_memory_pool().release_unused()
 
 
 def slices(

@@ -68,12 +68,14 @@ def fit_toxicity(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if examples := list(batches):
-            texts, classes = pa.concat_batches(examples).sort_by("text").columns
+            texts, classes = pa.concat_batches(examples).columns
+            examples.clear()
             model = train(texts, classes.to_numpy(), settings)
             yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
 
     sample = _training_sample(docs, labels, rows_per_class, bytes_per_class)
-    if fitted := sample.repartition(1).mapInArrow(fit, "model binary").collect():
+    in_one_task = sample.repartition(1).sortWithinPartitions("text")
+    if fitted := in_one_task.mapInArrow(fit, "model binary").collect():
         return cloudpickle.loads(fitted[0].model)
     return train(pa.array([], pa.string()), np.empty(0, int), settings)
 
