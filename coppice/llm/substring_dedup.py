@@ -41,6 +41,7 @@ WINDOW_CHECK_BITS = 32
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
 TEXT_BYTES_PER_PACK = 8 << 20
+MAX_TASKS = 100_000
 PACKS = "bucket int, settled boolean, records binary"
 ID_MIXER = 0x61C8864680B583EB
 
@@ -65,6 +66,12 @@ def _run_hashes(words: np.ndarray, coefficients: np.ndarray, starts=slice(None))
     return np.lib.stride_tricks.sliding_window_view(words, len(coefficients))[starts] @ coefficients
 
 
+def _is_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``np.isin`` for a non-empty ``wanted``, at a fraction of its cost on short arrays."""
+    wanted = np.sort(wanted)
+    return wanted.take(np.searchsorted(wanted, hashes), mode="clip") == hashes
+
+
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Marks the positions below ``size`` within ``length`` of a start, which may be negative."""
     opened = np.bincount(starts.clip(0, size), minlength=size + 1)
@@ -97,7 +104,7 @@ class _Windows:
         """The hash and the check, as two columns, of all windows that hold one of the anchors."""
         words = _word_hashes(text)
         anchor_starts, anchors = self._anchors(words)
-        earliest = anchor_starts[np.isin(anchors, shared_anchors)] - self.period + 1
+        earliest = anchor_starts[_is_among(anchors, shared_anchors)] - self.period + 1
         starts = _covered(earliest, self.period, max(len(words) - self.n_words + 1, 0))
         checks = _run_hashes(words, self.check, starts) & (2**WINDOW_CHECK_BITS - 1)
         return np.column_stack([_run_hashes(words, self.window, starts), checks])
@@ -109,7 +116,7 @@ class _Windows:
         word_starts = np.flatnonzero(np.diff(in_word, prepend=False))[::2]
         if not len(repeats) or len(word_starts) < self.n_words:
             return text, len(word_starts), 0
-        is_repeat = np.isin(_run_hashes(_word_hashes(text), self.window), repeats)
+        is_repeat = _is_among(_run_hashes(_word_hashes(text), self.window), repeats)
         removed = _covered(np.flatnonzero(is_repeat), self.n_words, len(word_starts))
         widths = np.diff(word_starts, prepend=0, append=len(text))
         kept = content[np.repeat(np.append(True, ~removed), widths)]
@@ -175,6 +182,9 @@ def _shared_hashes(
     document, so a passage found everywhere crowds no bucket.
     """
 
+    def by_document(records: np.ndarray) -> pa.RecordBatch:
+        return _packed(records, (records[:, 0] * ID_MIXER >> 32) % n_buckets, settled=True)
+
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identified = (batch.filter(batch["doc_id"].is_valid()) for batch in batches)
         for batch in slices(identified, TEXT_BYTES_PER_PACK):
@@ -184,14 +194,13 @@ def _shared_hashes(
             records, marked, is_outer = _judge(records, verdict)
             outer, inner = records[is_outer], records[marked & ~is_outer]
             yield _packed(outer, outer[:, 1] % n_buckets, settled=False)
-            yield _packed(inner, (inner[:, 0] + inner[:, 1]) % n_buckets, settled=True)
+            yield by_document(inner)
 
     def compare(packs: pa.Table) -> pa.Table:
         settled = packs["settled"].to_numpy()
         records, marked, _ = _judge(_unpacked(packs.filter(~settled), 1 + width), verdict)
         found = np.vstack([records[marked], _unpacked(packs.filter(settled), 1 + width)])[:, :2]
-        by_document = (found[:, 0] * ID_MIXER >> 32) % n_buckets
-        return pa.table(_packed(found, by_document, settled=True))
+        return pa.table(by_document(found))
 
     def list_by_document(packs: pa.Table) -> pa.Table:
         found = pa.table(list(_unpacked(packs, 2).T), ["key", "hashes"])
@@ -199,7 +208,7 @@ def _shared_hashes(
         return lists.rename_columns(found.column_names)
 
     def by_bucket(packs: DataFrame) -> GroupedData:
-        return packs.repartitionById(n_buckets, "bucket").groupBy("bucket")
+        return packs.repartitionById(min(n_buckets, MAX_TASKS), "bucket").groupBy("bucket")
 
     # Where a record goes depends on its batch, so a task that is run again must form the same.
     in_order = docs.sortWithinPartitions("key", "text")

@@ -38,6 +38,8 @@ def test_a_passage_of_just_one_window_is_found_at_every_two_offsets(spark, windo
 
 def test_texts_of_two_words_in_many_batches_are_cut_as_by_brute_force(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_PACK", 500)
+    monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_BUCKET", 1_000)
+    monkeypatch.setattr(substring_dedup, "MAX_TASKS", 5)
     chance = random.Random(0)
     texts = (" ".join(chance.choices("ab", [5, 1], k=chance.randrange(60))) for _ in range(300))
     assert_as_brute_force(spark, [(chance.randrange(-99, 99), text) for text in texts], 13)
