@@ -20,7 +20,7 @@ from xxhash import xxh64_digest
 
 from coppice.llm.components import LINK_SCHEMA, connected_components, star_links
 from coppice.llm.hamming import BITS, block_masks, signed
-from coppice.llm.tables import keeping_columns, row_key, texts_of
+from coppice.llm.tables import ROW_KEY, keeping_columns, row_key, texts_of
 from coppice.llm.texts import as_bytes, slices, word_runs
 from coppice.operators.joins import broadcast_if_small, lookup
 from coppice.runtime import checkpoint, checkpoint_counted
@@ -57,7 +57,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield batch.select(["key"]).append_column("fingerprint", pa.array(prints, pa.int64()))
 
     keyed = texts_of(docs).select(row_key().alias("key"), "text")
-    return keyed.mapInArrow(compute, f"key {keyed.dtypes[0][1]}, fingerprint bigint")
+    return keyed.mapInArrow(compute, f"key {ROW_KEY}, fingerprint bigint")
 
 
 def table_masks(n_fingerprints: int, max_distance: int) -> list[int]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.sources import files
-from coppice.sources.catalog import table_path
+from coppice.sources.catalog import SMALL_BYTES_PER_CORE, table_path
 
 COLUMNS = {
     "documents": {
@@ -23,7 +23,7 @@ COLUMNS = {
     "benchmark": {"item_id": "bigint", "text": "string"},
 }
 
-SMALL_BYTES_PER_CORE = 4 << 20
+ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def pick(rows: DataFrame, **types: str) -> DataFrame:
@@ -52,8 +52,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """Tells a document from all rows but its exact repeats, even if its id is null or shared."""
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).cast(ROW_KEY)
 
 
 def keeping_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from coppice.llm.tables import row_key, texts_of
+from coppice.llm.tables import ROW_KEY, row_key, texts_of
 from coppice.llm.texts import WordMemo, slices, space_segments, sums_between
 from coppice.llm.tokenizer_files import BYTE_LEVEL, read_tokenizer
 from coppice.operators.joins import broadcast_if_small
@@ -118,7 +118,7 @@ def _encode_chunks(
 
 def _spliced(texts: DataFrame, counter: Broadcast, step: int, overlap: int) -> DataFrame:
     """``(key, n_bytes, copies, n_tokens, n_chunks)``; no count if some chunks did not align."""
-    owner = f"key {dict(texts.dtypes)['key']}, n_bytes bigint"
+    owner = f"key {ROW_KEY}, n_bytes bigint"
     chunks = texts.mapInArrow(
         partial(_cut, step=step, overlap=overlap), f"{owner}, start bigint, text string"
     )

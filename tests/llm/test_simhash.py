@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -83,6 +84,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert all(names[doc] == doc[0] for doc in survivors)
 
 
+def test_the_texts_are_shuffled_only_once_to_drop_duplicates(spark, capsys):
+    docs = spark.range(9).selectExpr("id doc_id", "string(id % 3) text")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        simhash.drop_near_duplicates(docs).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*(text|first)#", capsys.readouterr().out)) == 1
+
+
 def test_bad_settings_are_refused(spark):
     with pytest.raises(ValueError, match="distance"):
         simhash.near_duplicate_groups(table(spark, []), max_distance=64)
