@@ -24,6 +24,7 @@ from coppice.llm.bpe_trie import MergeTable
 from coppice.llm.tables import pick, texts_of
 from coppice.llm.texts import WordMemo, slice_bounds, slices, space_segments
 from coppice.llm.tokenizer_files import BYTE_LEVEL, WORD_ENDS, read_tokenizer
+from coppice.runtime import broadcast_object
 
 TRIE_BYTES = 1 << 18
 IDS = pa.list_(pa.int32())
@@ -127,7 +128,7 @@ class BpeCodec:
 
 def _shared_codec(rows: DataFrame, tokenizer_file: str) -> Broadcast:
     """A worker keeps a broadcast from task to task, and with it the words already encoded."""
-    return rows.sparkSession.sparkContext.broadcast(BpeCodec(tokenizer_file))
+    return broadcast_object(rows.sparkSession, BpeCodec(tokenizer_file))
 
 
 def encode(docs: DataFrame, tokenizer_file: str, *, with_decoded: bool = False) -> DataFrame:

@@ -25,7 +25,7 @@ from coppice.llm.tables import ROW_KEY, row_key, texts_of
 from coppice.llm.texts import WordMemo, slices, space_segments, sums_between
 from coppice.llm.tokenizer_files import BYTE_LEVEL, read_tokenizer
 from coppice.operators.joins import broadcast_if_small
-from coppice.runtime import checkpoint
+from coppice.runtime import broadcast_object, checkpoint
 
 WIDENING = 8
 WORDS_AT_ONCE = 4_096
@@ -158,7 +158,7 @@ def count_tokens(
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")
     spec = read_tokenizer(tokenizer_file, BYTE_LEVEL)
-    counter = docs.sparkSession.sparkContext.broadcast(_TokenCounter(spec))
+    counter = broadcast_object(docs.sparkSession, _TokenCounter(spec))
     texts = texts_of(docs).withColumn("n_bytes", F.octet_length("text").cast("bigint"))
     is_long = F.col("n_bytes") > chunk_chars
 

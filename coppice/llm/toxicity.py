@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm.subword_bag import BagSettings, SubwordBag, train
 from coppice.llm.tables import keeping_columns, pick, row_key, texts_of
-from coppice.runtime import checkpoint
+from coppice.runtime import broadcast_object, checkpoint
 
 N_FOLDS = 5
 THRESHOLD = 0.5
@@ -81,7 +81,7 @@ def fit_toxicity(
 
 
 def _score(spark: SparkSession, model: SubwordBag) -> Column:
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_object(spark, model)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.tables import pick
+from coppice.runtime import broadcast_object
 
 VERDICTS = ("block", "allow")
 STATE_WORDS = 1 << 18
@@ -144,7 +145,7 @@ def judge_urls(
             "verdict": [default, *(rule.verdict for rule in ranked)],
         }
     )
-    shared = pages.sparkSession.sparkContext.broadcast((GlobAutomaton(ranked, max_bytes), outcomes))
+    shared = broadcast_object(pages.sparkSession, (GlobAutomaton(ranked, max_bytes), outcomes))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton, outcomes = shared.value
