@@ -5,7 +5,7 @@
    copy of the item, wherever it starts, thus holds a corpus window equal to one of the item's.
 2. A window's fingerprint is the bitwise majority of its words' hashes.
 3. Fingerprints within ``radius`` bits differ by at most ``radius // n_blocks`` bits in some block.
-   The index lists the items' blocks with all such flips, so a join on blocks misses none of them.
+   One side's blocks are listed with all such flips, so a join on blocks misses none of them.
 4. A hit says where the item would start. The words there, as many as the item has, are compared
    with the item by the exact weighted Jaccard similarity of their shingles.
 """
@@ -29,13 +29,16 @@ from coppice.runtime import checkpoint, checkpoint_counted
 WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 15, 19, 23, 31, 39, 47, 63)
 WINDOW_STRIDES = {size: size // 4 + 1 for size in WINDOW_SIZES}
 
+# The mask of a block, and the bits that are flipped in it.
+Variant = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class MatchSettings:
     """What counts as a match, and how the index is laid out.
 
     ``n_blocks`` and ``index_rows`` change no result. An index of more than ``index_rows`` rows is
-    broadcast in parts, and the corpus is read once for each.
+    made compact. If it is still too large it is broadcast in parts, each with a read of the corpus.
     """
 
     shingle_words: int = 5
@@ -45,7 +48,8 @@ class MatchSettings:
     index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.radius < 0 or not 1 <= self.n_blocks <= BITS:
+        counts = self.shingle_words, self.n_blocks, self.index_rows
+        if min(counts) < 1 or self.radius < 0 or self.n_blocks > BITS:
             raise ValueError(f"Invalid match settings: {self}.")
 
 
@@ -100,13 +104,28 @@ def _with_hashes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
 
-def _block_keys(probes: list[tuple[int, int]]) -> Column:
-    """A join key for each (block mask, flipped bits) of a window's ``size`` and ``fingerprint``."""
-    keys = [
-        f"xxhash64({signed(mask)}L, size, (fingerprint ^ {signed(flips)}L) & {signed(mask)}L)"
-        for mask, flips in probes
-    ]
-    return F.explode(F.expr(f"array({', '.join(keys)})"))
+def _with_blocks(windows: DataFrame, variants: list[Variant]) -> DataFrame:
+    """A row with a join key, ``block``, for each window and variant of its fingerprint."""
+    listed = ", ".join(
+        f"struct({signed(mask)}L AS mask, {signed(flips)}L AS flips)" for mask, flips in variants
+    )
+    varied = windows.selectExpr("*", f"inline(array({listed}))")
+    block = "xxhash64(mask, size, (fingerprint ^ flips) & mask) AS block"
+    return varied.selectExpr(*windows.columns, block)
+
+
+def _layout(n_windows: int, settings: MatchSettings) -> tuple[list[Variant], list[Variant], int]:
+    """The variants of the items' windows, those of the corpus's, and the index's number of parts.
+
+    Flipping bits on either side finds the same pairs. On the items' side it makes a read of the
+    corpus cheap, and on the corpus's side it keeps the index small and the reads few.
+    """
+    masks, max_flips = block_masks(settings.n_blocks), settings.radius // settings.n_blocks
+    plain = [(mask, 0) for mask in masks]
+    flipped = [(mask, flips) for mask in masks for flips in flips_within(mask, max_flips)]
+    if n_windows * len(flipped) <= settings.index_rows:
+        return flipped, plain, 1
+    return plain, flipped, math.ceil(n_windows * len(plain) / settings.index_rows)
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
@@ -145,24 +164,19 @@ def _candidates(docs: DataFrame, wordings: DataFrame, settings: MatchSettings) -
     wordings = wordings.withColumn("size", _window_size(F.size("words")))
     per_size = wordings.groupBy("size").agg(F.sum(F.size("words") - F.col("size") + 1))
     n_windows = dict(per_size.collect()) or {1: 1}
-    masks = block_masks(settings.n_blocks)
-    max_flips = settings.radius // settings.n_blocks
-    variants = [(mask, flips) for mask in masks for flips in flips_within(mask, max_flips)]
-    n_parts = math.ceil(sum(n_windows.values()) * len(variants) / settings.index_rows)
+    of_items, of_corpus, n_parts = _layout(sum(n_windows.values()), settings)
 
     item_windows = _item_windows(wordings, max(n_windows))
-    probes = _corpus_windows(docs, sorted(n_windows)).withColumn(
-        "block", _block_keys([(mask, 0) for mask in masks])
-    )
+    probes = _with_blocks(_corpus_windows(docs, sorted(n_windows)), of_corpus)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     aligned = F.col("start") - F.col("offset")
     start = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", start + 1, F.col("item_words") + aligned - start)
 
     def search(part: int) -> DataFrame:
+        own = item_windows.where(F.pmod(F.xxhash64("item", "offset"), n_parts) == part)
         index = (
-            item_windows.where(F.pmod(F.xxhash64("item", "offset"), n_parts) == part)
-            .withColumn("block", _block_keys(variants))
+            _with_blocks(own, of_items)
             .withColumnRenamed("fingerprint", "item_fingerprint")
             .drop("size")
         )

@@ -44,6 +44,14 @@ def test_the_index_holds_a_block_of_every_fingerprint_within_the_radius(radius,
         assert any(differing & mask in flips for mask, flips in variants.items())
 
 
+@pytest.mark.parametrize(
+    ("n_windows", "expected"), [(29_000, (68, 4, 1)), (500_000, (4, 68, 1)), (500_001, (4, 68, 2))]
+)
+def test_a_growing_index_is_made_compact_before_it_is_cut_into_parts(n_windows, expected):
+    of_items, of_corpus, n_parts = decontamination._layout(n_windows, MatchSettings())
+    assert (len(of_items), len(of_corpus), n_parts) == expected
+
+
 def test_copies_of_items_of_every_length_are_found_at_every_offset(spark):
     items = {length: prose(length, seed=length) for length in [*range(1, 85), 400]}
     docs = [
@@ -56,7 +64,7 @@ def test_copies_of_items_of_every_length_are_found_at_every_offset(spark):
     assert sorted(found.collect()) == expected
 
 
-@pytest.mark.parametrize("index_rows", [MatchSettings.index_rows, 2_000])
+@pytest.mark.parametrize("index_rows", [MatchSettings.index_rows, 150])
 def test_light_edits_match_by_their_exact_similarity_and_shared_wording_does_not(spark, index_rows):
     template = prose(50, seed=1)
     items = [(number, f"{template} {prose(8, seed=number)}") for number in (2, 3, 4)]
