@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
 
     Its time zone is not UTC, and small shuffles are not merged, so that even tiny tables are cut
     into several partitions. It starts in an empty folder, so that its Python workers cannot import
-    this package, as on a cluster.
+    this package, as on a cluster. Stages may be redone as often as the recovery tests make them.
     """
     settings = {
         "spark.master": "local[4]",
@@ -32,6 +32,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     with chdir(tmp_path_factory.mktemp("session")):
