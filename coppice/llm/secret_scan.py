@@ -62,7 +62,8 @@ FORMAT_RULES = (
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----",
+        # Inside a JSON or source string, the key's line breaks are written with backslashes.
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s\\]+-----END [A-Z ]*PRIVATE KEY-----",
     ),
 )
 
@@ -153,7 +154,8 @@ def find_secrets(
 
     Positions count code points from 0, and ``end`` is exclusive. Spans of different rules may
     overlap; they are ordered by start, and equal starts as the rules are. ``index`` may be a stored
-    ``trigram_index`` of the same documents; without it, one is built for these rules.
+    ``trigram_index``, which must cover these documents and the trigrams of all these rules; without
+    it, one is built.
 
     A null or empty text has no spans, and texts of any length are searched whole. Rows with a null
     or shared id, and repeated rows, each get the spans of their own text. Other columns are

@@ -20,8 +20,8 @@ MAX_SPELLINGS = 32
 DOCS_PER_BLOCK = 64
 
 # What Java, which runs the patterns, and Python, which reads them here, understand differently:
-# class intersections, nested classes, two escapes, and the flags for comments and Unicode case.
-_DIALECTS_DIFFER = re.compile(r"&&|\[(?:\\.|[^\]\\])*\[|\\[v0]|\(\?[a-zA-Z-]*[xuU]")
+# class intersections, nested classes, some escapes, and the flags for comments and Unicode case.
+_DIALECTS_DIFFER = re.compile(r"&&|\[(?:\\.|[^\]\\])*\[|\\(?:[v0]|\d{3}|b\{)|\(\?[a-zA-Z-]*[xuU]")
 _REPEATS = (regex_ops.MAX_REPEAT, regex_ops.MIN_REPEAT, regex_ops.POSSESSIVE_REPEAT)
 _ZERO_WIDTH = (regex_ops.AT, regex_ops.ASSERT, regex_ops.ASSERT_NOT)
 _UNKNOWN_TEXT = (regex_ops.ANY, None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import re
 from collections import Counter
@@ -98,6 +99,17 @@ def test_published_formats_are_found_whole(spark):
     assert spans == [[(kind, 2, 2 + len(text))] for kind, text in FORMATS.items()]
 
 
+def test_a_private_key_in_a_json_string_is_redacted(spark):
+    docs = table(spark, [(1, json.dumps({"key": FORMATS["private_key"]}))])
+    assert json.loads(redact_secrets(docs).first().text) == {"key": "[REDACTED]"}
+
+
+def test_escapes_that_only_java_reads_as_meant_lose_no_match(spark):
+    rules = [SecretRule("group", r"(a)\101bc"), SecretRule("grapheme", r"key\b{g}=1")]
+    found = find_secrets(table(spark, [(1, "aa01bc key=1")]), rules)
+    assert found.first().spans == [("group", 0, 6), ("grapheme", 7, 12)]
+
+
 def test_spans_with_the_same_start_follow_the_order_of_their_rules(spark):
     rules = [SecretRule("z", r"\d{4}"), SecretRule("a", r"\d{3}")]
     found = find_secrets(table(spark, [(1, "1234")]), rules)
