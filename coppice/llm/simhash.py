@@ -193,8 +193,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_groups``, with all its columns.
 
-    It is the row with the least id. Null ids come last, rows with the same id are ranked by a hash
-    of their text, and of exact repeats one stays.
+    It is the row with the least id, nulls last, and rows with the same id are ranked by a hash
+    of their text. Rows equal in both are repeats, whatever their other columns hold, and one stays.
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_rows)
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
