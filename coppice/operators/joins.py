@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
@@ -16,6 +17,7 @@ ROWS_PER_SALT = 1_000
 PROBE_SHARE = 0.01
 MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
+KEYS_PER_TASK = 250_000
 MAX_KEY_RANGES = 16
 BANDS_PER_DOUBLING = 16
 
@@ -99,20 +101,29 @@ def _key_ranges(batch: DataFrame, key: str) -> tuple[list[tuple], int]:
     return ranges, sum(n_rows for *_, n_rows in found)
 
 
-def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def narrowing_to(batch: DataFrame, key: str) -> Callable[..., DataFrame]:
     """A function that rids a large table of rows that cannot match a batch, before any shuffle.
 
     The ranges of the batch's keys let the scan skip files. If the batch is small enough, its keys
     are broadcast as well, and only the rows that do match are left.
+
+    Called with ``exactly``, it leaves only those for a larger batch too. The table is then shuffled
+    to as many tasks as the keys need, and streams past them without being sorted or held.
     """
     ranges, n_rows = _key_ranges(batch, key)
     is_near = any_of([F.lit(False), *(F.col(key).between(*span) for span in ranges)])
 
-    def narrow(table: DataFrame) -> DataFrame:
-        near = table.where(is_near)
-        if n_rows > MAX_BROADCAST_KEYS:
+    def narrow(table: DataFrame, *, exactly: bool = False) -> DataFrame:
+        near, keys = table.where(is_near), batch.select(F.col(key).alias("_wanted"))
+        if n_rows <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        elif exactly:
+            cores = batch.sparkSession.sparkContext.defaultParallelism
+            tasks = max(cores, math.ceil(n_rows / KEYS_PER_TASK))
+            near = near.repartition(tasks, key)
+            keys = keys.distinct().repartition(tasks, "_wanted").hint("shuffle_hash")
+        else:
             return near
-        keys = F.broadcast(batch.select(F.col(key).alias("_wanted")))
         return near.join(keys, F.col(key) == F.col("_wanted"), "left_semi")
 
     return narrow

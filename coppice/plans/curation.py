@@ -127,8 +127,8 @@ class LabelledMeasurements:
         """Insert, correct and withdraw labels; those of unknown measurements are quarantined."""
         key = "measurement_id"
         narrow = narrowing_to(confirmations, key)
-        candidates = narrow(measurements).select(key, *MEASURE_COLUMNS).dropDuplicates([key])
-        measured = checkpoint(candidates.join(confirmations.select(key).distinct(), key))
+        confirmed = narrow(measurements.select(key, *MEASURE_COLUMNS), exactly=True)
+        measured = checkpoint(confirmed.dropDuplicates([key]))
         unknown = lookup(
             confirmations.distinct(), measured, [key], "left_anti", row_id=["confirmation_id"]
         )

@@ -91,7 +91,7 @@ class LiveConfusion(MergingJob):
         key = "measurement_id"
         narrow = narrowing_to(batch, key)
         changes = label_changes(batch, narrow(self.labels.read()))
-        measured = changes.join(narrow(self.measurements).dropDuplicates([key]), key)
+        measured = changes.join(narrow(self.measurements, exactly=True).dropDuplicates([key]), key)
         self.labels.upsert(with_prediction(measured, self.forest, MEASURES), token)
 
         moves = F.array(

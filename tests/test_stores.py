@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from coppice.operators import joins
 from coppice.plans import (
     bookkeeping,
     call_logs,
@@ -20,11 +21,12 @@ from coppice.plans import (
 from coppice.plans.evaluation import run_pair_counts
 from coppice.plans.run_updates_sql import RUN_UPDATE_MERGE_SQL
 from coppice.plans.shared_sql import ANSWERS, MEASURE_LIST, PAYLOADS, TRAINABLE
+from coppice.runtime import checkpoint
 from coppice.sources import tables
-from coppice.sources.catalog import MEASURES, SCHEMAS, load
+from coppice.sources.catalog import MEASURE_COLUMNS, MEASURES, SCHEMAS, load
 from coppice.sources.models import ModelRegistry
 from coppice.sources.tracking import EvaluationStore, RunStore
-from tests.helpers import assert_same_rows, duck, records
+from tests.helpers import assert_same_rows, duck, records, session_settings
 
 
 def ids(rows) -> list[int]:
@@ -119,6 +121,40 @@ def test_labels_merged_newest_first_and_twice_give_the_same_table(spark, awkward
     assert_same_rows(labelled.quarantine.read(), duck(awkward_dir, unknown))
 
 
+def test_a_large_merge_holds_only_confirmed_measurements_and_few_in_a_task(
+    spark, tmp_path, monkeypatch, capsys
+):
+    stored = []
+
+    def explained_checkpoint(rows):
+        rows.explain()
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(curation, "checkpoint", explained_checkpoint)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(joins, "KEYS_PER_TASK", 20, raising=False)
+    measurements = spark.range(4_000).selectExpr(
+        "id div 2 measurement_id", *[f"double(id div 2) {name}" for name in MEASURE_COLUMNS]
+    )
+    confirmations = spark.range(300).selectExpr(
+        "id confirmation_id",
+        "id * 10 measurement_id",
+        "'a' species",
+        "timestamp_ntz '2025-03-01' confirmed_at",
+    )
+    labelled = curation.LabelledMeasurements(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        labelled.merge(confirmations, measurements)
+
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan and "first(" not in plan.split("ShuffledHashJoin")[1]
+    assert stored[0].rdd.getNumPartitions() == 15
+    found = labelled.read().select("measurement_id", "petal_width_cm").collect()
+    assert sorted(found) == [(key, float(key)) for key in range(0, 2_000, 10)]
+    assert labelled.quarantine.read().count() == 100
+
+
 def test_every_named_experiment_is_registered_under_an_id_of_its_own(spark, data_dir):
     registry = bookkeeping.experiment_get_or_create(spark, data_dir)
     expected = """
