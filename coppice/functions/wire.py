@@ -7,6 +7,7 @@ A request is ``{"dataframe_split": {"columns": [...], "data": [[...], ...]}}`` a
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 from functools import reduce
 
@@ -68,6 +69,10 @@ _GAP = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
+# Numbers that are short enough to be read into their type whatever their digits are.
+_SHORT_NUMBER = r"-?+(?:0|[1-9]\d{0,39}+)(?:\.\d{1,40}+)?+(?:[eE][+-]?+\d{1,3}+)?+"
+_SAFE_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "bigint": 18}
+
 
 def endpoint_of(typed_name: Column) -> Column:
     """The endpoint meant by a typed name: outer white space goes first, then outer slashes."""
@@ -241,6 +246,34 @@ def _fits(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(F.is_variant_null(value) | fits, F.lit(False))
 
 
+def _plain_value(kind: T.DataType) -> str:
+    """A pattern for JSON values that are null or fit ``kind`` beyond doubt.
+
+    It leaves to ``_fits`` what a pattern cannot settle: integers near their type's limits, fields
+    in another order, and maps, whose keys might repeat.
+    """
+    match kind:
+        case T.ArrayType():
+            pattern = _list_of(_plain_value(kind.elementType))
+        case T.StructType():
+            fields = [
+                _tokens(re.escape(json.dumps(field.name)), ":", _plain_value(field.dataType))
+                for field in kind
+            ]
+            pattern = r"\{" + ",".join(fields) + r"\}"
+        case T.IntegralType():
+            pattern = rf"-?+(?:0|[1-9]\d{{0,{_SAFE_DIGITS[kind.simpleString()] - 1}}}+)"
+        case T.DoubleType():
+            pattern = _SHORT_NUMBER
+        case T.StringType():
+            pattern = _STRING
+        case T.BooleanType():
+            pattern = "true|false"
+        case _:
+            return "null"
+    return f"(?:{pattern}|null)"
+
+
 def decode_body(
     body: Column, labels_only: bool = False, prediction_type: T.DataType | None = None
 ) -> Column:
@@ -248,7 +281,12 @@ def decode_body(
 
     Predictions that are not strings come as compact JSON, or with ``labels_only`` as null. With a
     ``prediction_type`` they come in that type, and one that does not fit it is a fault.
+
+    A reply that a pattern shows to be good is read straight into its type. Only the others are
+    examined value by value, which costs many times as much.
     """
+    kind = T.StringType() if prediction_type is None else prediction_type
+    typed = F.from_json(body, T.StructType().add("predictions", T.ArrayType(kind)))["predictions"]
 
     def examine(reply: Column) -> Column:
         elements = F.try_variant_get(reply, "$.predictions", "array<variant>")
@@ -259,8 +297,7 @@ def decode_body(
         }
         if prediction_type is not None:
             faults["wrong_type"] = ~F.forall(elements, lambda item: _fits(item, prediction_type))
-            typed = T.StructType().add("predictions", T.ArrayType(prediction_type))
-            predictions = F.from_json(body, typed)["predictions"]
+            predictions = typed
         elif labels_only:
             predictions = F.transform(elements, _text_or_null)
         else:
@@ -270,13 +307,9 @@ def decode_body(
             lambda fault: record(fault=fault, predictions=F.when(fault.isNull(), predictions)),
         )
 
-    examined = bind(strict_json(body), examine)
-    if prediction_type is not None:
-        return examined
-    labels = _list_of(f"(?:{_STRING}|null)")
-    is_plain = _is_exactly(body, r"\{", '"predictions"', ":", labels, r"\}")
-    plain = F.from_json(body, "predictions array<string>")["predictions"]
-    return F.when(is_plain, record(fault=None, predictions=plain)).otherwise(examined)
+    is_plain = _is_exactly(body, r"\{", '"predictions"', ":", _list_of(_plain_value(kind)), r"\}")
+    plain = bind(typed, lambda read: F.when(read.isNotNull(), record(fault=None, predictions=read)))
+    return F.coalesce(F.when(is_plain, plain), bind(strict_json(body), examine))
 
 
 def is_answered() -> Column:

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,20 +95,25 @@ def _send_rows(
 ) -> DataFrame:
     """Cut each partition into calls where it lies; every attempt keeps its ``rows`` as a list."""
     opening, closing = wire.payload_envelope(columns)
+    names = rows.columns
 
     def pack_and_send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            fields = [field.with_name(name) for field, name in zip(batch.schema, names)]
             for start in range(0, len(batch), rows_per_call):
-                part = batch.slice(start, rows_per_call)
+                *values, texts = batch.slice(start, rows_per_call).columns
+                part = pa.StructArray.from_arrays(values, fields=fields)
+                data = pa.ListArray.from_arrays([0, len(part)], texts.cast(pa.string()))
                 call = {
-                    "rows": pa.ListArray.from_arrays([0, len(part)], part["row"]),
+                    "rows": pa.ListArray.from_arrays([0, len(part)], part),
                     "batch_rows": [len(part)],
-                    "payload": [opening + ",".join(part["json"].to_pylist()) + closing],
+                    "payload": [opening + pc.binary_join(data, ",")[0].as_py() + closing],
                 }
                 yield from sender.attempts(pa.record_batch(call))
 
+    # Spark hands flat columns to Arrow faster than a struct, and Arrow nests them without a copy.
     encoded = rows.select(
-        F.struct(*map(column, rows.columns)).alias("row"),
+        *[column(name).alias(f"_{at}") for at, name in enumerate(names)],
         wire.row_json(rows.schema, columns.values()).alias("json"),
     )
     packed = [

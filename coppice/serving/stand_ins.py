@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import chain
+from itertools import chain, compress
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from coppice.operators.forest import Forest
 from coppice.serving.protocol import Call, Endpoint, Reply
@@ -20,6 +22,8 @@ THROTTLE_CYCLE = 5
 SPECIES = {"alvora": 2.2, "brenthia": 3.5, "corvella": 4.9}
 FIRST_TAXON_ID = 9_007_199_254_740_993
 
+Petals = list[tuple[float, float]]
+
 
 def _table(call: Call) -> tuple[list[str], list[list]]:
     table = json.loads(call.payload)["dataframe_split"]
@@ -42,36 +46,56 @@ def _class_id(length: float, width: float) -> int:
     return 0 if length < 2.8 else 1 if width < 1.4 else 2
 
 
-def _species(length: float, width: float) -> str:
-    return list(SPECIES)[_class_id(length, width)]
+def _by_class(petals: Petals, answers: Iterable[object]) -> list[str]:
+    texts = list(map(json.dumps, answers))
+    return [texts[_class_id(length, width)] for length, width in petals]
+
+
+def _class_ids(petals: Petals) -> list[str]:
+    return _by_class(petals, range(len(SPECIES)))
 
 
-def _probabilities(length: float, width: float) -> list[float]:
-    closeness = [1 / (1 + abs(length - typical)) for typical in SPECIES.values()]
-    return [own / sum(closeness) for own in closeness]
+def _species(petals: Petals) -> list[str]:
+    return _by_class(petals, SPECIES)
 
 
-def _taxon(length: float, width: float) -> dict:
-    return {"label": _species(length, width), "taxon_id": FIRST_TAXON_ID + _class_id(length, width)}
+def _probabilities(petals: Petals) -> list[str]:
+    lengths = np.array([length for length, _ in petals], dtype=float)
+    closeness = [1 / (1 + np.abs(lengths - typical)) for typical in SPECIES.values()]
+    totals = np.array(list(map(sum, zip(*(own.tolist() for own in closeness)))))
+    shares = [pa.array(own / totals).cast(pa.string()) for own in closeness]
+    lists = pc.binary_join_element_wise("[", pc.binary_join_element_wise(*shares, ", "), "]", "")
+    return lists.to_numpy(zero_copy_only=False).tolist()
+
+
+def _taxa(petals: Petals) -> list[str]:
+    numbered = enumerate(SPECIES, FIRST_TAXON_ID)
+    return _by_class(petals, [{"label": label, "taxon_id": number} for number, label in numbered])
 
 
 def petal_rule(
-    call: Call, numbers_only: bool = False, predict: Callable[[float, float], object] = _species
+    call: Call, numbers_only: bool = False, predict: Callable[[Petals], list[str]] = _species
 ) -> Reply:
-    """Names one of three species from the petal's size, or null if that is not known."""
+    """Names one of three species from the petal's size, or null if that is not known.
+
+    ``predict`` is given all the known petals of a call, and answers each with a JSON text.
+    """
     names, rows = _table(call)
     if any(names.count(name) != 1 for name in PETAL_NAMES):
         return _refusal(400, f"The columns must hold each of {PETAL_NAMES} once.")
     if numbers_only and not _all_numbers(rows):
         return _refusal(400, "Every cell must be a number.")
-    petals = map(itemgetter(*map(names.index, PETAL_NAMES)), rows)
-    return _answer([None if None in petal else predict(*petal) for petal in petals])
+    petals = list(map(itemgetter(*map(names.index, PETAL_NAMES)), rows))
+    known = [length is not None and width is not None for length, width in petals]
+    answers = iter(predict(list(compress(petals, known))))
+    texts = [next(answers) if is_known else "null" for is_known in known]
+    return Reply(200, '{"predictions": [' + ", ".join(texts) + "]}")
 
 
 strict_petal_rule: Endpoint = partial(petal_rule, numbers_only=True)
-petal_class_ids: Endpoint = partial(petal_rule, predict=_class_id)
+petal_class_ids: Endpoint = partial(petal_rule, predict=_class_ids)
 petal_probabilities: Endpoint = partial(petal_rule, predict=_probabilities)
-petal_taxa: Endpoint = partial(petal_rule, predict=_taxon)
+petal_taxa: Endpoint = partial(petal_rule, predict=_taxa)
 
 
 def throttled(endpoint: Endpoint) -> Endpoint:

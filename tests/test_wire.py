@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from coppice.functions import wire
 from coppice.operators import batches
@@ -151,3 +152,39 @@ def test_the_strict_attachment_fails_on_a_missing_reply_and_on_unequal_counts(sp
     for batch, outcome in {1: "count_mismatch", 2: "no_reply"}.items():
         with pytest.raises(EndpointError, match=outcome):
             batches.require_attached(attached.where(F.col("batch") == batch), "batch")
+
+
+def decoded_as(spark, kind: str, answers: list[str]) -> list[dict]:
+    bodies = [{"body": f'{{"predictions": [{answer}, null]}}'} for answer in answers]
+    decoded = wire.decode_body(F.col("body"), prediction_type=DataType.fromDDL(kind))
+    return records(local_frame(spark, bodies, "body string").select(F.inline(F.array(decoded))))
+
+
+@pytest.mark.parametrize(
+    ("kind", "answer"),
+    [
+        ("bigint", 2**53 + 1),
+        ("array<double>", [0.1 + 0.2, None, 1e-300]),
+        ("struct<`a.b`: string, c: array<boolean>>", {"a.b": '"]}', "c": [True]}),
+    ],
+)
+def test_an_ordinary_typed_reply_is_not_examined_value_by_value(spark, monkeypatch, kind, answer):
+    monkeypatch.setattr(wire, "strict_json", lambda text: F.raise_error(text).cast("variant"))
+    expected = {"fault": None, "predictions": [answer, None]}
+    assert decoded_as(spark, kind, [json.dumps(answer)]) == [expected]
+
+
+@pytest.mark.parametrize(
+    "kind",
+    ["tinyint", "int", "bigint", "double", "boolean", "array<double>", "struct<a: int, b: string>"],
+)
+def test_the_pattern_and_the_examination_agree_on_typed_replies(spark, monkeypatch, kind):
+    answers = [
+        *("9" * digits for digits in (2, 3, 9, 10, 18, 19, 40, 41, 1_100)),
+        *"0 -0 -0.0 01 1. 1.0 1e2 1e400 1e-400 NaN true tru [] [1,] [[1]] [1,null] {}".split(),
+        *['"1"', '{"a":1}', '{"a":1,"b":"x"}', '{"b":"x","a":1}', '{"a":1,"a":2}', '{"a":1,"b":2}'],
+        *['{ "a" : null , "b" : null }', '{"a":1,"b":"x","c":1}', '1], "predictions": [1'],
+    ]
+    with_pattern = decoded_as(spark, kind, answers)
+    monkeypatch.setattr(wire, "_is_exactly", lambda *_: F.lit(False))
+    assert with_pattern == decoded_as(spark, kind, answers)
