@@ -100,6 +100,15 @@ class Forest:
     def _walker(self) -> _Walker:
         return _Walker(self.trees)
 
+    def thresholds(self) -> list[list[float]]:
+        """For each feature, the values that some tree compares it with, in ascending order."""
+        found = [set() for _ in self.signature]
+        for tree in self.trees:
+            for node in tree:
+                if not node.is_leaf:
+                    found[node.feature].add(node.threshold)
+        return [sorted(own) for own in found]
+
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         """Each class's share of the leaf reached, averaged over the trees."""
         return np.concatenate([shares.mean(axis=0) for shares in self._walker.leaf_shares(values)])

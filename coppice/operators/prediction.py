@@ -1,25 +1,30 @@
-"""Score tables with a forest. Only the feature columns leave the JVM, and nothing is shuffled.
+"""Score tables with a forest. Only the feature columns leave the JVM, and no row is shuffled.
 
 ``columns`` maps the names in a signature to table columns, where the two differ.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coppice.functions.values import column, is_finite, names_where, record
+from coppice.functions.values import column, finite_or_null, is_finite, names_where, record
 from coppice.operators.forest import Forest, winning_class
 from coppice.operators.validation import require_new_column
 
 ColumnMap = Mapping[str, str] | None
 
+# Beyond this many cells between a forest's thresholds, few rows can be expected to share one.
+MAX_CELLS = 2_000_000
+
 
 def signature_inputs(
     rows: DataFrame, signature: Sequence[str], columns: ColumnMap = None
@@ -76,6 +81,33 @@ def with_prediction(
     return rows.withColumn(prediction_col, predicted_label(forest, inputs))
 
 
+def prediction_counts(
+    rows: DataFrame, forest: Forest, columns: ColumnMap = None, **by: Column
+) -> DataFrame:
+    """``n_rows`` for each ``prediction`` within the groups that ``by`` names.
+
+    Rows in one cell between the forest's thresholds take the same path through every tree. Unless
+    the cells are too many, their rows are counted first and the forest is asked once for each.
+    """
+    inputs, thresholds = signature_inputs(rows, forest.signature, columns), forest.thresholds()
+    values, cell = ([f"_{kind}_{at}" for at in range(len(inputs))] for kind in ("value", "bin"))
+    # Adding zero turns -0.0, which a Bucketizer would place below 0.0, into 0.0.
+    counted = rows.select(
+        *[key.alias(name) for name, key in by.items()],
+        *[finite_or_null(value + 0.0).alias(name) for name, value in zip(values, inputs)],
+        F.lit(1).alias("n_rows"),
+    )
+    n_rows = F.sum("n_rows").alias("n_rows")
+    if math.prod(len(own) + 1 for own in thresholds) <= MAX_CELLS:
+        # A Bucketizer needs at least two bins, so every feature is also cut at zero.
+        bounds = [{-math.inf, 0.0, *np.nextafter(own, math.inf), math.inf} for own in thresholds]
+        bins = Bucketizer(splitsArray=list(map(sorted, bounds)), inputCols=values, outputCols=cell)
+        corner = [F.min(name).alias(name) for name in values]
+        counted = bins.transform(counted).groupBy(*by, *cell).agg(n_rows, *corner)
+    scored = with_prediction(counted, forest, dict(zip(forest.signature, values)))
+    return scored.groupBy(*by, "prediction").agg(n_rows)
+
+
 def with_routed_prediction(
     rows: DataFrame, forests: Mapping[int, Forest], model_col: str, columns: ColumnMap = None
 ) -> DataFrame:

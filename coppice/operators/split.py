@@ -98,7 +98,7 @@ def _draws_at_targets(drawn: DataFrame) -> DataFrame:
     )
 
 
-def _with_segment(
+def _with_cuts(
     rows: DataFrame,
     id_cols: Sequence[str],
     target_col: str,
@@ -106,7 +106,7 @@ def _with_segment(
     seed: int,
     plan: DataFrame,
 ) -> DataFrame:
-    """Add ``_segment``: how many of its class's cuts lie at or before the row in random order.
+    """Add ``_draw``, the row's place in random order, and the draws at its class's ``_cuts``.
 
     ``plan`` is the ``class_sizes`` with a list ``ranks`` of where to cut, counted from 0.
     """
@@ -131,10 +131,7 @@ def _with_segment(
 
     targets = _locate_ranks(drawn_with(classes.selectExpr("_class", "ranks AS _ranks"), "inner"))
     cuts = checkpoint(_draws_at_targets(drawn_with(targets, "inner")))
-    passed = F.array_size(F.filter("_cuts", lambda cut: cut <= F.col("_draw")))
-    return drawn_with(cuts, "left").select(
-        *map(column, rows.columns), F.zeroifnull(passed).alias("_segment")
-    )
+    return drawn_with(cuts, "left").select(*map(column, rows.columns), "_draw", "_cuts")
 
 
 def with_split(
@@ -152,9 +149,10 @@ def with_split(
     require_new_column(rows, "split")
     quotas = class_quotas(class_sizes(rows, target_col, by), test_size, by)
     plan = quotas.withColumn("ranks", F.array("n_train"))
-    placed = _with_segment(rows, id_cols, target_col, by, seed, plan)
-    side = F.when(F.col("_segment") == 0, TRAIN).otherwise(TEST)
-    return placed.withColumn("split", side).drop("_segment")
+    placed = _with_cuts(rows, id_cols, target_col, by, seed, plan)
+    # Every pass over a side repeats this, and Spark would not compile it if it held a lambda.
+    side = F.when(F.get("_cuts", 0) <= F.col("_draw"), TEST).otherwise(TRAIN)
+    return placed.withColumn("split", side).drop("_draw", "_cuts")
 
 
 def with_folds(
@@ -166,8 +164,9 @@ def with_folds(
     require_new_column(rows, "fold")
     ranks = [F.expr(f"n_rows * {cut} div {folds}") for cut in range(1, folds)]
     plan = class_sizes(rows, target_col).withColumn("ranks", F.array(*ranks))
-    placed = _with_segment(rows, id_cols, target_col, (), seed, plan)
+    placed = _with_cuts(rows, id_cols, target_col, (), seed, plan)
+    passed = F.zeroifnull(F.array_size(F.filter("_cuts", lambda cut: cut <= F.col("_draw"))))
     # Each class starts at its own fold, or all the rare classes would land in the same one.
     start = F.pmod(F.xxhash64(F.lit(seed), column(target_col)), F.lit(folds))
-    fold = ((F.col("_segment") + start) % folds).cast("int")
-    return placed.withColumn("fold", fold).drop("_segment")
+    fold = ((passed + start) % folds).cast("int")
+    return placed.withColumn("fold", fold).drop("_draw", "_cuts")

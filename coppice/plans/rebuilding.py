@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +15,10 @@ from coppice.functions.values import all_finite
 from coppice.operators.fitting import ColumnRoles, ForestSettings
 from coppice.plans import trainer
 from coppice.plans.trainer import Run, RunSettings
-from coppice.runtime import (
-    checkpoint,
-    checkpoint_counted,
-    local_frame,
-    map_concurrently,
-    scratch_folder,
-)
+from coppice.runtime import local_frame, map_concurrently, scratch_folder
 from coppice.sources.catalog import MEASURES, load
 from coppice.sources.models import ModelLimits, ModelRegistry, load_model
-from coppice.sources.tables import Table
+from coppice.sources.tables import Table, write_and_read
 from coppice.sources.tracking import RunStore
 
 
@@ -58,7 +52,34 @@ def faulty_parameters(params: Mapping[str, str | None] | None) -> list[str]:
     return [name for name, text in found.items() if text is None or not _REQUIREMENTS[name](text)]
 
 
-def _rebuild(record: Row, specimens: DataFrame, store: RunStore) -> Run | None:
+def _store_versions(specimens: DataFrame, records: Iterable[Row]) -> Callable[[str], DataFrame]:
+    """Store the dataset versions that the records name, and return a function that reads one.
+
+    A run passes over its rows many times, so each version gets a Parquet folder that all its runs
+    share. The folders are numbered, as not every version's name can be that of a folder.
+    """
+    spark = specimens.sparkSession
+    versions = sorted({record.params["dataset_version"] for record in records})
+    numbers = {version: number for number, version in enumerate(versions)}
+    folders = local_frame(
+        spark,
+        [{"dataset_version": version, "version_no": number} for version, number in numbers.items()],
+        "dataset_version string, version_no int",
+    )
+    named = specimens.where(F.col("dataset_version").isin(versions))
+    stored = write_and_read(
+        named.join(F.broadcast(folders), "dataset_version"),
+        f"{scratch_folder(spark, 'versions')}/specimens",
+        partition_by="version_no",
+    )
+
+    def rows_of(version: str) -> DataFrame:
+        return stored.where(F.col("version_no") == numbers[version]).select(specimens.columns)
+
+    return rows_of
+
+
+def _rebuild(record: Row, rows_of: Callable[[str], DataFrame], store: RunStore) -> Run | None:
     params = record.params
     features = {name: MEASURES[name] for name in json.loads(params["feature_columns"])}
     settings = RunSettings(
@@ -73,10 +94,9 @@ def _rebuild(record: Row, specimens: DataFrame, store: RunStore) -> Run | None:
             random_state=int(params["random_state"]) % 2**63,
         ),
     )
-    in_version = specimens.where(F.col("dataset_version") == settings.dataset_version)
-    rows, n_rows = checkpoint_counted(
-        in_version.dropna(subset="species").where(all_finite(features.values()))
-    )
+    labelled = rows_of(settings.dataset_version).dropna(subset="species")
+    rows = labelled.where(all_finite(features.values()))
+    n_rows = rows.count()
     if math.ceil(settings.test_size * n_rows) == n_rows:
         return None
     roles = ColumnRoles(["specimen_id"], "species", features)
@@ -93,7 +113,7 @@ def rebuild_run(run_id: str, runs: DataFrame, specimens: DataFrame, store: RunSt
         raise LookupError(f"There is no run {run_id!r}.")
     if faults := faulty_parameters(record.params):
         raise ValueError(f"Run {run_id!r} cannot be rebuilt because of its parameters {faults}.")
-    return _rebuild(record, specimens, store)
+    return _rebuild(record, _store_versions(specimens, [record]), store)
 
 
 def rebuild_models(
@@ -103,13 +123,17 @@ def rebuild_models(
 
     Records that are of no use go to ``unusable_records`` in the store, with their ``faults``.
     """
-    spark, specimens = store.spark, checkpoint(specimens)
+    spark = store.spark
     sources = registry.models.join(runs.select("run_id", "experiment", "params"), "run_id", "left")
+    records = registry.listed(sources)
+    rows_of = _store_versions(
+        specimens, (record for record in records if not faulty_parameters(record.params))
+    )
 
     def attempt(record: Row) -> dict:
         faults = faulty_parameters(record.params)
         outcome = {"model_id": record.model_id, "source_run_id": record.run_id, "faults": faults}
-        if not faults and (run := _rebuild(record, specimens, store)):
+        if not faults and (run := _rebuild(record, rows_of, store)):
             forest = load_model(spark, run.model_path, registry.limits)
             outcome.update(run_id=run.run_id, signature=forest.signature, n_trees=len(forest.trees))
         return outcome
@@ -117,7 +141,7 @@ def rebuild_models(
     identified = "model_id bigint, source_run_id string, faults array<string>"
     attempts = local_frame(
         spark,
-        map_concurrently(spark, attempt, registry.listed(sources)),
+        map_concurrently(spark, attempt, records),
         f"{identified}, run_id string, signature array<string>, n_trees int",
     )
     usable = F.size("faults") == 0

@@ -27,6 +27,7 @@ from coppice.operators.metrics import SPLIT_METRICS, SPLIT_SIZES, pair_counts, r
 from coppice.operators.ordered import ROW_IDENTITY, with_row_identity
 from coppice.operators.prediction import (
     predicted_label,
+    prediction_counts,
     signature_inputs,
     with_prediction,
     with_routed_prediction,
@@ -124,8 +125,9 @@ def training_side(sides: DataFrame) -> DataFrame:
 def evaluate(sides: DataFrame, roles: ColumnRoles, forest: Forest) -> Evaluation:
     """Score both sides in one pass."""
     scored = with_prediction(sides, forest, roles.features)
+    by = {"split": F.col("split"), "label": roles.label()}
     # The counts are bounded by the classes; in one partition, what follows needs no shuffle.
-    pairs = checkpoint(pair_counts(scored, roles.target_col, by=["split"])).coalesce(1)
+    pairs = checkpoint(prediction_counts(sides, forest, roles.features, **by)).coalesce(1)
     return Evaluation(forest, roles, scored, pairs, run_summary(pairs).first().asDict())
 
 

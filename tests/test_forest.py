@@ -12,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.jobs import available_jobs
+from coppice.operators import prediction
 from coppice.operators.exact_tree import grow_exact_tree
 from coppice.operators.fitting import ColumnRoles, ForestSettings, fit_forest, training_set
 from coppice.operators.forest import Forest, Node
-from coppice.operators.prediction import with_prediction
+from coppice.operators.prediction import prediction_counts, with_prediction
 from coppice.plans.shared_sql import TRAINABLE
 from coppice.plans.stored_models import score_with_run
+from coppice.plans.trainer import evaluate
 from coppice.plans.training import gini_tree_grow
 from coppice.runtime import local_frame
 from coppice.sources import models
@@ -71,6 +73,52 @@ def test_a_rare_class_that_stands_apart_gets_an_edge_and_is_learned(spark, usual
     assert accuracy(rows, fitted) == 1
 
 
+def test_an_evaluation_asks_the_forest_once_for_rows_that_it_cannot_tell_apart(spark):
+    class Sparing(Forest):
+        def predict(self, values):
+            if len(values) > 20:
+                raise ValueError("The forest was asked row by row.")
+            return super().predict(values)
+
+    sides = spark.range(4_000).selectExpr(
+        "id",
+        "double(id / 1000) x",
+        "if(id <= 2000, 'low', 'high') kind",
+        "if(id % 5 = 0, 'test', 'train') split",
+    )
+    sparing = Sparing(STUMP.signature, STUMP.classes, STUMP.trees)
+    summary = evaluate(sides, ColumnRoles(["id"], "kind", {"X": "x"}), sparing).summary
+    assert (summary["train_rows"], summary["test_rows"]) == (3_200, 800)
+    assert summary["train_accuracy"] == summary["test_accuracy"] == 1
+
+
+@pytest.mark.parametrize("max_cells", [0, prediction.MAX_CELLS])
+def test_counted_predictions_equal_those_of_every_row(spark, rows, forest, monkeypatch, max_cells):
+    monkeypatch.setattr(prediction, "MAX_CELLS", max_cells)
+    edges = [
+        math.nextafter(threshold, towards)
+        for threshold in forest.thresholds()[0]
+        for towards in (-math.inf, threshold, math.inf)
+    ]
+    odd = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1e308]
+    points = [{"x": x, "y": y, "z": 0.5} for x in edges + odd for y in odd]
+    table = rows.unionByName(local_frame(spark, points, SCHEMA))
+    scored = with_prediction(table, forest, ROLES.features)
+    assert_same_rows(
+        prediction_counts(table, forest, ROLES.features, kind=F.col("kind")),
+        scored.groupBy("kind", "prediction").agg(F.count("*").alias("n_rows")),
+    )
+
+
+@pytest.mark.parametrize("threshold", [0.0, -0.0, 5e-324, -5e-324])
+def test_counted_predictions_treat_both_zeros_alike(spark, threshold):
+    stump = replace(STUMP, trees=((Node((3, 3), 0, threshold, 1, 2), Node((3, 1)), Node((0, 2))),))
+    values = [-1.0, -5e-324, -0.0, 0.0, 5e-324, 1.0]
+    table = local_frame(spark, [{"X": value} for value in values], "X double")
+    expected = Counter("low" if value <= threshold else "high" for value in values)
+    assert dict(prediction_counts(table, stump).collect()) == expected
+
+
 def test_the_bins_hold_equal_shares_of_all_rows(rows):
     values = np.array(rows.select("z").collect()).ravel()
     edges = training_set(rows, ROLES, replace(SMALL, max_bins=6)).edges[2]

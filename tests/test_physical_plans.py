@@ -60,6 +60,11 @@ def test_a_split_places_rows_without_shuffling_them(spark, plan_of):
     assert count_of("Exchange", plan) == count_of("Window", plan) == 0
 
 
+def test_a_side_of_a_split_is_selected_in_compiled_code(spark, plan_of):
+    sides = with_split(spark.range(100).selectExpr("id", "id % 3 kind"), ["id"], "kind")
+    assert "lambdafunction" not in plan_of(sides.where("split = 'train'"))
+
+
 def test_a_preview_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of("head_rows"))
 

@@ -143,3 +143,34 @@ def test_one_run_is_rebuilt_by_its_id(spark, awkward_dir, tmp_path):
         rebuilding.rebuild_run("bare", *given)
     with pytest.raises(LookupError):
         rebuilding.rebuild_run("unknown", *given)
+
+
+def test_rebuilds_of_a_version_share_one_copy_of_that_version_alone(spark, tmp_path, monkeypatch):
+    versions = {"a": "one/1", "b": "one/1", "c": "ONE/1", "d": ""}
+    runs = spark.createDataFrame(
+        [(key, "trials", RECORD | {"dataset_version": name}) for key, name in versions.items()],
+        "run_id string, experiment string, params map<string, string>",
+    )
+    names = ["one/1", "ONE/1", "", "unused"] * 10
+    data_dir = write_tables(
+        tmp_path,
+        specimens=[(at, 1.0, 2.0, 3.0, 4.0, "x", name) for at, name in enumerate(names)],
+        models=[(at, run_id, [], [], None, None) for at, run_id in enumerate(versions)],
+        model_trees=[],
+    )
+    given = {}
+    monkeypatch.setattr(
+        rebuilding.trainer,
+        "train_stored",
+        lambda rows, roles, store, settings: given.update({settings.source_run_id: rows}),
+    )
+    specimens, store = load(spark, data_dir, "specimens"), RunStore(spark, f"{data_dir}/store")
+    rebuilding.rebuild_models(ModelRegistry(spark, data_dir), runs, specimens, store)
+
+    files = {}
+    for run_id, version in versions.items():
+        expected = specimens.where(specimens.dataset_version == version).collect()
+        assert sorted(given[run_id].collect()) == sorted(expected)
+        files[run_id] = {row[0] for row in given[run_id].selectExpr("input_file_name()").collect()}
+    assert files["a"] == files["b"] and not files["a"] & files["c"]
+    assert spark.read.parquet(*files["a"]).count() == 10
