@@ -4,25 +4,59 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from coppice.functions import wire
-from coppice.functions.values import first_case
-from coppice.operators.joins import lookup
+from coppice.functions.values import first_case, is_drawn
+from coppice.operators.joins import PROBE_SHARE, lookup
 from coppice.operators.ordered import group_size, row_index, scan_in_order
+from coppice.runtime import checkpoint
 from coppice.serving.protocol import EndpointError
 
 OK = "ok"
 
+LARGE_BATCH_ROWS = 10_000
+LARGE_BATCHES_PER_TASK = 20
+
+
+def in_large_batch(rows: DataFrame, batch_col: str, id_col: str) -> Column:
+    """Whether a row's batch is too large to leave to one task, estimated from a draw of the rows.
+
+    Only the largest need naming, as any other is a small part of what a task gets anyway. The draw
+    decides how work is spread, never what is returned.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = rows.where(is_drawn(F.xxhash64(batch_col, id_col), PROBE_SHARE))
+    largest = (
+        drawn.groupBy(F.col(batch_col).alias("batch"))
+        .count()
+        .where(F.col("count") > LARGE_BATCH_ROWS * PROBE_SHARE)
+        .orderBy(F.desc("count"), "batch")
+        .take(tasks * LARGE_BATCHES_PER_TASK)
+    )
+    return F.coalesce(F.col(batch_col).isin([row.batch for row in largest]), F.lit(False))
+
 
 def number_batch_rows(rows: DataFrame, batch_col: str, id_col: str) -> DataFrame:
-    """The rows that belong to a batch, with ``row_no`` from 0 in id order and ``batch_rows``."""
-    batched = rows.where(F.col(batch_col).isNotNull())
-    return scan_in_order(
-        batched, [batch_col], [id_col], row_no=row_index(), batch_rows=group_size()
+    """The rows that belong to a batch, with ``row_no`` from 0 in id order and ``batch_rows``.
+
+    Large batches are numbered in slices, which takes two shuffles. The others take one, and come
+    out partitioned by batch.
+    """
+    batched = checkpoint(rows.where(F.col(batch_col).isNotNull()))
+    is_large = in_large_batch(batched, batch_col, id_col)
+    large = scan_in_order(
+        batched.where(is_large), [batch_col], [id_col], row_no=row_index(), batch_rows=group_size()
     )
+    in_order = Window.partitionBy(batch_col).orderBy(id_col)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {
+        "row_no": F.row_number().over(in_order).cast("bigint") - 1,
+        "batch_rows": F.count("*").over(whole),
+    }
+    return batched.where(~is_large).withColumns(places).unionByName(large)
 
 
 def pack_batches(
@@ -134,15 +168,7 @@ def last_answers(
     return with_answer(latest, labels_only).select(batch_col, "fault", "predictions", *keep)
 
 
-def join_predictions(
-    numbered: DataFrame, answers: DataFrame, batch_col: str, how: str = "inner"
-) -> DataFrame:
-    """Give row i of a batch element i of its ``predictions``, and ``answered``, if sizes match.
-
-    The list's length is part of the join key. A list of another length therefore matches no row
-    at all, and as the key is unique per row, a huge batch spreads over all tasks. Other columns
-    of ``answers`` are passed on to the rows.
-    """
+def _join_elements(numbered: DataFrame, answers: DataFrame, batch_col: str, how: str) -> DataFrame:
     elements = answers.select(
         *answers.drop("predictions").columns,
         F.array_size("predictions").alias("batch_rows"),
@@ -150,7 +176,37 @@ def join_predictions(
         F.lit(True).alias("answered"),
     )
     # Spark takes the elements to be as few as the replies, and must not broadcast them for that.
-    paired = numbered.join(elements.hint("merge"), [batch_col, "batch_rows", "row_no"], how)
+    return numbered.join(elements.hint("merge"), [batch_col, "batch_rows", "row_no"], how)
+
+
+def _join_lists(numbered: DataFrame, answers: DataFrame, batch_col: str, how: str) -> DataFrame:
+    lists = answers.withColumnRenamed(batch_col, "_batch").hint("merge")
+    # Compared directly, the sizes would become a second join key and cost another shuffle.
+    surplus = F.array_size("predictions") - F.col("batch_rows")
+    paired = numbered.join(lists, (F.col(batch_col) == F.col("_batch")) & (surplus == 0), how)
+    own = {
+        "prediction": F.get("predictions", F.col("row_no").cast("int")),
+        "answered": F.when(F.col("_batch").isNotNull(), True),
+    }
+    return paired.withColumns(own).drop("_batch", "predictions")
+
+
+def join_predictions(
+    numbered: DataFrame,
+    answers: DataFrame,
+    batch_col: str,
+    how: str = "inner",
+    *,
+    spread: bool = True,
+) -> DataFrame:
+    """Give row i of a batch element i of its ``predictions``, and ``answered``, if sizes match.
+
+    A list of another length matches no row at all. The join key is unique per row, so a huge batch
+    spreads over all tasks. Without ``spread`` it is the batch alone, and a side that is partitioned
+    by batch is not shuffled again. Other columns of ``answers`` are passed on to the rows.
+    """
+    join = _join_elements if spread else _join_lists
+    paired = join(numbered, answers, batch_col, how)
     return paired.withColumn("answered", F.col("answered").isNotNull())
 
 

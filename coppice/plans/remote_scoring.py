@@ -236,6 +236,30 @@ def _rows_of(calls: DataFrame, *columns: Column) -> DataFrame:
     return calls.select(BATCH, *columns, pairs)
 
 
+def _with_earlier_predictions(numbered: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add ``answered``, and the ``prediction`` from the first good reply to a row's batch.
+
+    An ordinary batch's replies go to the task that numbers its rows, and are read only there. A
+    batch with very many rows or replies is spread over all tasks instead.
+    """
+
+    def paired(rows: DataFrame, own_replies: DataFrame, spread: bool) -> DataFrame:
+        first_of_each_length = (
+            batches.with_answer(own_replies, labels_only=True)
+            .groupBy(BATCH, F.array_size("predictions"))
+            .agg(F.min_by("predictions", "reply_id").alias("predictions"))
+            .select(BATCH, "predictions")
+        )
+        return batches.join_predictions(rows, first_of_each_length, BATCH, "left", spread=spread)
+
+    replies = replies.where(wire.is_answered())
+    many_rows = batches.in_large_batch(numbered, BATCH, "measurement_id")
+    is_large = many_rows | batches.in_large_batch(replies, BATCH, "reply_id")
+    large = paired(numbered.where(is_large), replies.where(is_large), spread=True)
+    by_batch = replies.where(~is_large).repartition(BATCH)
+    return paired(numbered.where(~is_large), by_batch, spread=False).unionByName(large)
+
+
 def resume_scoring(
     numbered: DataFrame,
     earlier_replies: DataFrame,
@@ -260,13 +284,7 @@ def resume_scoring(
         f"measurement_id bigint, {BATCH} bigint, origin string, prediction string",
     )
 
-    first_of_each_length = (
-        batches.with_answer(earlier_replies.where(wire.is_answered()), labels_only=True)
-        .groupBy(BATCH, F.array_size("predictions"))
-        .agg(F.min_by("predictions", "reply_id").alias("predictions"))
-        .select(BATCH, "predictions")
-    )
-    rows = checkpoint(batches.join_predictions(numbered, first_of_each_length, BATCH, "left"))
+    rows = checkpoint(_with_earlier_predictions(numbered, earlier_replies))
 
     part = [BATCH, "ids"]
     to_send = checkpoint(_payloads(rows.where(~F.col("answered")), rows_per_payload))

@@ -9,6 +9,7 @@ import pytest
 from coppice.jobs import available_jobs
 from coppice.operators.remote import score_remotely
 from coppice.operators.split import with_split
+from coppice.runtime import checkpoint
 from coppice.serving import stand_ins
 from coppice.sources import catalog
 
@@ -28,6 +29,24 @@ def plan_of(spark, sample_dir, capsys, monkeypatch):
     return explain
 
 
+@pytest.fixture
+def first_checkpoint_plan(spark, sample_dir, plan_of, monkeypatch):
+    """The plan that ran for the first rows that a job's own module checkpoints."""
+
+    def explain(name: str) -> str:
+        job, stored = available_jobs()[name], []
+
+        def noted(rows):
+            stored.append(rows)
+            return checkpoint(rows)
+
+        monkeypatch.setattr(f"{job.__module__}.checkpoint", noted)
+        job(spark, sample_dir)
+        return plan_of(stored[0], "simple").split("== Initial Plan ==")[0]
+
+    return explain
+
+
 def count_of(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -83,3 +102,8 @@ def test_payloads_and_bodies_are_not_read_when_not_needed(plan_of, name):
 
 def test_bodies_are_judged_before_the_shuffle(plan_of):
     assert not re.search(r"Exchange\nInput .*\bbody#", plan_of("endpoint_health_daily"))
+
+
+def test_ordinary_batches_are_numbered_and_answered_after_one_shuffle(first_checkpoint_plan):
+    executed = re.sub(r"#\d+L?", "", first_checkpoint_plan("remote_score_resume"))
+    assert re.findall(r"Exchange (.*?\))", executed) == ["hashpartitioning(request_id, 4)"] * 2

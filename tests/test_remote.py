@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import pickle
 import time
+from datetime import datetime
 from http.client import IncompleteRead, RemoteDisconnected
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
+from coppice.operators.batches import in_large_batch
 from coppice.operators.forest import Forest, Node
 from coppice.operators.remote import endpoint_errors, score_remotely, send_payloads
 from coppice.plans import remote_scoring, remote_scoring_sql
@@ -20,7 +22,14 @@ from coppice.serving import stand_ins
 from coppice.serving.https import ENVIRONMENT, HttpsEndpoint, connect_securely
 from coppice.serving.protocol import Call, Capacity, EndpointError, Reply, RetryPolicy
 from coppice.sources.catalog import MEASURE_COLUMNS, load
-from tests.helpers import CallRecorder, assert_same_rows, duck, rows_sent
+from tests.helpers import (
+    CallRecorder,
+    assert_same_rows,
+    duck,
+    largest_task_share,
+    rows_sent,
+    write_tables,
+)
 
 # Made up for the tests; it opens nothing.
 TOKEN = "made-up-token"
@@ -307,6 +316,36 @@ def test_resuming_in_parts_gives_the_same_rows(spark, awkward_dir, tmp_path):
     assert_same_rows(scored, duck(awkward_dir, remote_scoring_sql.REMOTE_SCORE_RESUME_SQL))
 
 
+def test_resuming_spreads_large_batches_and_treats_them_like_the_others(spark, tmp_path):
+    day = datetime(2025, 1, 1)
+    sizes = {1: 20_000, 2: 20_000, 3: 2, 4: 3, 5: 2, 6: 1, None: 2}
+    owners = [batch for batch, size in sizes.items() for _ in range(size)]
+    rows = [(-at, 1, batch, day, day, None, 1.0, at % 5, 1.0) for at, batch in enumerate(owners)]
+    # The broken bodies are made up for the test.
+    unfit = [None, "", '{"predictions": ["a",', answering().body, answering(*"abcde").body]
+    bodies = [
+        *[(batch, body) for batch in (1, 2, 4, 5) for body in unfit],
+        (1, answering(*map(str, range(20_000))).body),
+        *[(3, answering(str(at), None).body) for at in range(20_000)],
+        *[(batch, answering(first, 7, "z").body) for batch in (4, 9, None) for first in "yx"],
+    ]
+    replies = [(at, batch, day, 1, 200, body, None) for at, (batch, body) in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, measurements=rows + rows[::3], replies=replies[::-1] * 2)
+
+    numbered = numbered_measurements(spark, data_dir)
+    for table, id_col, expected in [
+        (numbered, "measurement_id", {1, 2}),
+        (load(spark, data_dir, "replies"), "reply_id", {3}),
+    ]:
+        large = table.where(in_large_batch(table, "request_id", id_col))
+        assert {row.request_id for row in large.select("request_id").collect()} == expected
+    assert largest_task_share(numbered.where("request_id = 1 AND row_no >= 0")) < 0.7
+    assert_same_rows(
+        remote_scoring.remote_score_resume(spark, data_dir),
+        duck(data_dir, remote_scoring_sql.REMOTE_SCORE_RESUME_SQL),
+    )
+
+
 @pytest.mark.parametrize(
     ("n_rows", "rows_per_payload", "outcome", "n_calls"),
     [
