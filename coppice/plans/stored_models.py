@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.values import record
@@ -24,6 +24,9 @@ from coppice.sources.tables import Table, write_and_read
 # Probabilities that agree this far are tied, in whatever order their trees were added up.
 SCORE_DECIMALS = 9
 
+# The answers of more models are wider than the row they are about, and few rows share them all.
+MAX_MODELS_COUNTED_TOGETHER = 8
+
 
 def _measurements(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     return load(spark, data_dir, "measurements", where, distinct=True, spread=True)
@@ -157,6 +160,48 @@ def stored_model_evaluate(
     )
 
 
+def _swap_counts(scored: DataFrame, swaps: list[Row], classes: dict[int, list[str]]) -> DataFrame:
+    """The rows and sites behind each swap's pairs of labels, from ``site_id`` and ``answers``.
+
+    Labels are shuffled as their place among their model's ``classes``. Unless the models are too
+    many, a site's rows with equal answers are counted first, and only the counts go to each swap.
+    """
+    place = {model_id: f"_class_{at}" for at, model_id in enumerate(classes)}
+    places = [
+        F.array_position(F.lit(classes[model_id]), F.col("answers")[model_id]).alias(name)
+        for model_id, name in place.items()
+    ]
+    counted = scored.select("site_id", *places, F.lit(1).alias("n_rows"))
+    n_rows = F.sum("n_rows").alias("n_rows")
+    if len(swaps) > 1 and len(classes) <= MAX_MODELS_COUNTED_TOGETHER:
+        # With each site in one task, counting distinct sites shuffles nothing but the totals.
+        tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counted = counted.groupBy("site_id", *place.values()).agg(n_rows)
+        counted = counted.repartition(tasks, "site_id")
+
+    entries = [F.lit(part) for entry in classes.items() for part in entry]
+    classes_of = F.create_map(*entries).cast("map<bigint, array<string>>")
+
+    def label(side: str) -> Column:
+        own_classes = classes_of[F.col(f"{side}_model_id")]
+        return F.get(own_classes, F.col(f"{side}_class") - 1).alias(f"{side}_prediction")
+
+    def change(old: int, new: int) -> Column:
+        before, after = F.col(place[old]), F.col(place[new])
+        return record(new_model_id=new, old_class=before, new_class=after, old_model_id=old)
+
+    changes = F.array(*[change(old, new) for old, new in swaps]).cast(
+        "array<struct<new_model_id: bigint, old_class: int, new_class: int, old_model_id: bigint>>"
+    )
+    return (
+        counted.select("site_id", "n_rows", F.inline(changes))
+        .dropna()
+        .groupBy("new_model_id", "old_class", "new_class", "old_model_id")
+        .agg(n_rows, F.count_distinct("site_id").alias("n_sites"))
+        .select("new_model_id", label("old"), label("new"), "old_model_id", "n_rows", "n_sites")
+    )
+
+
 def model_swap_impact(
     spark: SparkSession, data_dir: str, limits: ModelLimits = ModelLimits()
 ) -> DataFrame:
@@ -171,19 +216,8 @@ def model_swap_impact(
         "string",
         registry.models.where(involved),
     )
-    label = F.col("answers")
-    changes = F.array(
-        *[F.struct(F.lit(new), label[old], label[new], F.lit(old)) for old, new in swaps]
-    ).cast(
-        """array<struct<new_model_id: bigint, old_prediction: string, new_prediction: string,
-        old_model_id: bigint>>"""
-    )
-    return (
-        scored.select("site_id", F.inline(changes))
-        .dropna()
-        .groupBy("new_model_id", "old_prediction", "new_prediction", "old_model_id")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("site_id").alias("n_sites"))
-    )
+    classes = registry.listed(registry.models.where(involved).select("model_id", "classes"))
+    return _swap_counts(scored, swaps, dict(classes))
 
 
 def tree_count_curve(

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from coppice.operators.exact_tree import grow_exact_tree
 from coppice.operators.fitting import ColumnRoles, ForestSettings, fit_forest, training_set
 from coppice.operators.forest import Forest, Node
 from coppice.operators.prediction import prediction_counts, with_prediction
+from coppice.plans import stored_models
 from coppice.plans.shared_sql import TRAINABLE
 from coppice.plans.stored_models import score_with_run
 from coppice.plans.trainer import evaluate
@@ -24,7 +26,7 @@ from coppice.plans.training import gini_tree_grow
 from coppice.runtime import local_frame
 from coppice.sources import models
 from coppice.sources.catalog import MEASURE_COLUMNS
-from tests.helpers import assert_same_rows, duck, statement_of
+from tests.helpers import assert_same_rows, duck, statement_of, write_tables
 
 ROLES = ColumnRoles(["id"], "kind", {"X": "x", "Y": "y", "Z": "z"})
 SMALL = ForestSettings(n_estimators=12)
@@ -223,6 +225,38 @@ def test_models_that_do_not_fit_at_once_are_scored_in_groups(spark, awkward_dir,
     assert_same_rows(job(spark, awkward_dir, limits), duck(awkward_dir, statement_of(job)))
 
 
+@pytest.mark.parametrize("counted_together", [0, 3])
+def test_a_swap_counts_each_row_once_that_both_of_its_models_can_score(
+    spark, tmp_path, monkeypatch, counted_together
+):
+    monkeypatch.setattr(stored_models, "MAX_MODELS_COUNTED_TOGETHER", counted_together)
+    day, nodes = datetime(2025, 1, 1), [node._asdict() for node in STUMP.trees[0]]
+    sepals = [
+        *[(1, 10, 1.0, 1.0)] * 2,
+        (2, 10, 1.0, 3.0),
+        (3, -(2**62), 1.0, math.nan),
+        (4, 10, 3.0, None),
+        (5, 10, math.inf, 1.0),
+        (6, None, 1.0, 1.0),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        models=[
+            (1, "a", ["SepalLengthCm"], ["low", "high"], "main", day),
+            (2, "b", ["SepalLengthCm"], ["high", "low"], "main", day),
+            (2**40, "c", ["SepalWidthCm"], ["", "wide"], "main", day),
+        ],
+        model_trees=[(model_id, model_id, 0, nodes) for model_id in (1, 2, 2**40)],
+        measurements=[(at, site, None, day, day, *sepal, 1.0, 1.0) for at, site, *sepal in sepals],
+    )
+    assert sorted(map(tuple, stored_models.model_swap_impact(spark, data_dir).collect())) == [
+        (2, "high", "low", 1, 1, 1),
+        (2, "low", "high", 1, 3, 2),
+        (2**40, "high", "", 2, 1, 1),
+        (2**40, "high", "wide", 2, 1, 1),
+    ]
+
+
 def test_an_explanation_adds_up_to_the_predicted_probability(forest):
     values = np.random.default_rng(0).random((50, 3))
     _, base, contributions = forest.explain(values)

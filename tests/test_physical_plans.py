@@ -107,3 +107,9 @@ def test_bodies_are_judged_before_the_shuffle(plan_of):
 def test_ordinary_batches_are_numbered_and_answered_after_one_shuffle(first_checkpoint_plan):
     executed = re.sub(r"#\d+L?", "", first_checkpoint_plan("remote_score_resume"))
     assert re.findall(r"Exchange (.*?\))", executed) == ["hashpartitioning(request_id, 4)"] * 2
+
+
+def test_swaps_are_compared_without_shuffling_labels_or_a_row_per_swap_and_site(plan_of):
+    shuffled = re.findall(r"Exchange\nInput .*", plan_of("model_swap_impact"))
+    by_site = [columns for columns in shuffled if "site_id" in columns]
+    assert by_site and not re.search("model_id|prediction|answers", "".join(by_site))
