@@ -50,11 +50,14 @@ def _with_cells(parts: DataFrame) -> DataFrame:
     return parts.select("*", F.inline(F.array(table))).drop("_heading")
 
 
-def _examine(files: DataFrame, key: str, facts: Mapping[str, _Fact]) -> DataFrame:
+def _examine(
+    files: DataFrame, key: str, facts: Mapping[str, _Fact], is_long: Column | None = None
+) -> DataFrame:
     """One row per part, with its own ``header`` and ``rows`` and the facts of its whole file."""
     content = F.col("content")
     of_parts = {name: fact.of_part for name, fact in facts.items()}
-    is_long = F.zeroifnull(F.octet_length(content)) > LONG_FILE_BYTES
+    if is_long is None:
+        is_long = F.zeroifnull(F.octet_length(content)) > LONG_FILE_BYTES
     whole = files.where(~is_long).withColumns({"part_no": F.lit(0), "_heading": F.lit("")})
 
     cut = F.posexplode(csv_text.parts(content, RECORDS_PER_PART)).alias("part_no", "content")
@@ -81,13 +84,14 @@ def _malformed() -> _Fact:
     return _Fact(F.col("rows").isNull() | too_long, F.bool_or)
 
 
-def parse_files(files: DataFrame, key: str) -> DataFrame:
+def parse_files(files: DataFrame, key: str, is_long: Column | None = None) -> DataFrame:
     """Add ``header`` and ``rows``.
 
     Both are null for a file that was not found, has a quote that never closes, or has a row longer
-    than its header.
+    than its header. ``is_long`` says which files to cut into parts; without it, finding them takes
+    a second pass over all texts.
     """
-    parts = _examine(files, key, {"_malformed": _malformed()})
+    parts = _examine(files, key, {"_malformed": _malformed()}, is_long)
     readable = {name: F.when(~F.col("_malformed"), F.col(name)) for name in ("header", "rows")}
     return parts.withColumns(readable).drop("_malformed")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions import csv_text
 from coppice.functions.values import record
+from coppice.operators import csv_checks
 from coppice.operators.csv_checks import (
     RECORDS_PER_PART,
     VALID,
@@ -49,11 +50,10 @@ def scan_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     A malformed file gives no rows and goes whole to ``output/quarantine``, a long one in parts.
     """
     malformed = F.col("header").isNull()
-    parsed = parse_files(read_files(spark, folder), "name").withColumn(
-        "content", F.when(malformed, F.col("content"))
-    )
-    # Uploads are many, small and uneven; rebalancing turns them into files of a sensible size.
-    kept = checkpoint(parsed.hint("rebalance"))
+    # Tasks get about equal shares of the text, so they write files of a sensible size as they are.
+    contents = read_files(spark, folder, long_above=csv_checks.LONG_FILE_BYTES)
+    parsed = parse_files(contents, "name", F.col("is_long")).drop("is_long")
+    kept = checkpoint(parsed.withColumn("content", F.when(malformed, F.col("content"))))
     kept.where(malformed).select("name", "part_no", "content").write.parquet(f"{output}/quarantine")
     typed = named_cells(kept, ["name"], FILE_COLUMNS).select(
         "name",

@@ -8,6 +8,7 @@ list and read the files themselves.
 from __future__ import annotations
 
 import io
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from coppice.sources import files
 
 PART_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
+TASK_BYTES = 64 << 20
 
 # Standard quoting, with spaces kept as part of a cell.
 CSV_DIALECT = {
@@ -67,9 +69,10 @@ def write_files(contents: DataFrame, folder: str) -> None:
     found.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def _dealt_out(rows: DataFrame, *key: str) -> DataFrame:
-    """The rows over all shuffle partitions, which Spark would merge because they look so small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+def _dealt_out(rows: DataFrame, *key: str, tasks: int | None = None) -> DataFrame:
+    """The rows over ``tasks`` or all shuffle partitions, which Spark would merge as too small."""
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *key)
 
 
 def _list_files(spark: SparkSession, uri: str) -> DataFrame:
@@ -103,6 +106,9 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def _lines_starting_in(file: pa.NativeFile, start: int, stop: int) -> bytes:
+    if start == 0 and stop >= file.size():
+        with file:
+            return file.read()
     with io.BufferedReader(file) as stream:
         if start:
             stream.seek(start - 1)
@@ -111,7 +117,7 @@ def _lines_starting_in(file: pa.NativeFile, start: int, stop: int) -> bytes:
         return text if text.endswith(b"\n") or not text else text + stream.readline()
 
 
-def _with_content(ranges: DataFrame, uri: str) -> DataFrame:
+def _with_content(ranges: DataFrame, uri: str, tasks: int | None = None) -> DataFrame:
     """Add ``content``: the lines of ``path`` that begin from byte ``start`` up to ``stop``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,16 +134,35 @@ def _with_content(ranges: DataFrame, uri: str) -> DataFrame:
                     texts, n_bytes = [], 0
 
     columns = f"{ranges.schema.toDDL()}, content binary"
-    contents = _dealt_out(ranges, "name", "start").mapInArrow(read, columns)
+    contents = _dealt_out(ranges, "name", "start", tasks=tasks).mapInArrow(read, columns)
     return contents.withColumn("content", F.col("content").cast("string"))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(name, content)`` of every file under a folder, whatever it is called, one row per file."""
+def read_files(spark: SparkSession, folder: str, long_above: int | None = None) -> DataFrame:
+    """``(name, content)`` of every file under a folder, whatever it is called, one row per file.
+
+    With ``long_above``, reading is planned from the listed sizes: the tasks are as many as the
+    bytes need, and ``is_long`` marks the files of more bytes than that. A filter on it leaves the
+    other files unopened.
+    """
     files.require(spark, folder, "folder of CSV files")
     uri = files.full_uri(spark, folder)
     whole = _list_files(spark, uri).selectExpr("name", "path", "0L AS start", "n_bytes AS stop")
-    return _with_content(whole, uri).select("name", "content")
+    if long_above is None:
+        return _with_content(whole, uri).select("name", "content")
+
+    listed, size = checkpoint(whole), F.col("stop")
+    kinds = {False: size <= long_above, True: size > long_above}
+    totals = listed.agg(*[F.sum(F.when(kind, size)) for kind in kinds.values()]).first()
+
+    def read(is_long: bool, n_bytes: int | None) -> DataFrame:
+        cores = spark.sparkContext.defaultParallelism
+        tasks = 1 if n_bytes is None else max(cores, math.ceil(n_bytes / TASK_BYTES))
+        contents = _with_content(listed.where(kinds[is_long]), uri, tasks)
+        return contents.select("name", "content", F.lit(is_long).alias("is_long"))
+
+    short, long = map(read, kinds, totals)
+    return short.union(long)
 
 
 def _as_own_text() -> Column:

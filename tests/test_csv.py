@@ -14,6 +14,7 @@ from coppice.operators import csv_checks
 from coppice.operators.csv_checks import judge_files, require_valid
 from coppice.plans import uploads
 from coppice.runtime import local_frame
+from coppice.sources import csv_folder
 from coppice.sources.csv_folder import read_files, read_parts, write_files
 from coppice.sources.csv_table import read_csv_table
 from coppice.streaming import ingest
@@ -151,6 +152,29 @@ def test_a_scan_quarantines_malformed_files_whole(spark, tmp_path):
     assert dict(quarantine.select("name", "content").collect()) == {"bad.csv": "Id\n1\n2,3"}
 
 
+def test_a_scan_reads_each_file_once_whatever_its_size(spark, tmp_path, monkeypatch):
+    reads, read = spark.sparkContext.accumulator(0), csv_folder._lines_starting_in
+
+    def counted(*where):
+        reads.add(1)
+        return read(*where)
+
+    monkeypatch.setattr(csv_folder, "_lines_starting_in", counted)
+    monkeypatch.setattr(csv_checks, "LONG_FILE_BYTES", 6)
+    folder = tmp_path / "in"
+    folder.mkdir()
+    assert uploads.scan_csv_folder(spark, str(folder), str(tmp_path / "nothing")).isEmpty()
+    texts = {"empty": "", "short": "Id\n1\n1", "long": "Id\n2\nNA", "bad": "Id\n3\n4,5"}
+    for name, text in texts.items():
+        (folder / name).write_text(text)
+    rows = uploads.scan_csv_folder(spark, str(folder), str(tmp_path / "out"))
+    found = sorted(map(tuple, rows.select("name", "row_no", "id").collect()))
+    assert found == [("long", 1, 2), ("long", 2, None), ("short", 1, 1), ("short", 2, 1)]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert list(map(tuple, quarantine.collect())) == [("bad", 0, texts["bad"])]
+    assert reads.value == len(texts)
+
+
 @pytest.mark.parametrize("read", [read_files, read_csv_table])
 def test_a_missing_path_is_an_error(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError, match="nowhere"):

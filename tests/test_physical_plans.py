@@ -113,3 +113,8 @@ def test_swaps_are_compared_without_shuffling_labels_or_a_row_per_swap_and_site(
     shuffled = re.findall(r"Exchange\nInput .*", plan_of("model_swap_impact"))
     by_site = [columns for columns in shuffled if "site_id" in columns]
     assert by_site and not re.search("model_id|prediction|answers", "".join(by_site))
+
+
+def test_a_scan_shuffles_neither_texts_nor_cells_of_ordinary_files(first_checkpoint_plan):
+    parsing, *_ = first_checkpoint_plan("csv_scan").split("MapInArrow")
+    assert "regexp_extract_all" in parsing and "Exchange" not in parsing
